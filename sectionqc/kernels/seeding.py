@@ -1,0 +1,48 @@
+"""Starting centres for k-means, from a bounded sample of one panel's tiles."""
+
+import numpy as np
+import pyarrow as pa
+
+_RESTARTS = 4
+_PASSES = 30
+
+
+def _squared_distances(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    norms = (points**2).sum(axis=1)[:, None] + (centres**2).sum(axis=1)
+    return np.maximum(norms - 2 * np.einsum("pg,cg->pc", points, centres), 0)
+
+
+def _one_start(points: np.ndarray, k: int, random: np.random.Generator) -> np.ndarray:
+    """k-means++ (Arthur and Vassilvitskii, 2007), then Lloyd's passes."""
+    centres = points[[random.integers(len(points))]]
+    while len(centres) < k and (gaps := _squared_distances(points, centres).min(axis=1)).any():
+        centres = np.vstack([centres, points[random.choice(len(points), p=gaps / gaps.sum())]])
+    for _ in range(_PASSES):
+        nearest = _squared_distances(points, centres).argmin(axis=1)
+        means = np.array([points[nearest == number].mean(axis=0) for number in np.unique(nearest)])
+        if np.array_equal(means, centres):
+            break
+        centres = means
+    return centres
+
+
+def seed_centres(sample: pa.Table, k: int) -> pa.Table:
+    """The best of a few starts, as one ``share`` per ``domain_no`` and gene."""
+    profiles = sample["profile"].combine_chunks()
+    names, shares = profiles.flatten().flatten()
+    genes = names.dictionary_encode()
+    points = np.zeros((len(profiles), len(genes.dictionary)))
+    points[profiles.value_parent_indices().to_numpy(), genes.indices.to_numpy()] = shares.to_numpy()
+
+    random = np.random.default_rng(0)
+    starts = (_one_start(points, k, random) for _ in range(_RESTARTS))
+    best = min(starts, key=lambda centres: _squared_distances(points, centres).min(axis=1).sum())
+    domain, gene = np.nonzero(best)
+    return pa.table(
+        {
+            "gene_panel": pa.repeat(sample["gene_panel"][0], len(domain)),
+            "domain_no": domain.astype(np.int32),
+            "feature_name": genes.dictionary.take(gene),
+            "share": best[domain, gene],
+        }
+    )
