@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectionqc.functions.csv_text import is_well_quoted, split_fields
@@ -10,13 +12,17 @@ from sectionqc.functions.values import SAVED_NUMBERS
 from sectionqc.schemas import RECORD_FIELDS, RECORD_TYPES
 
 
-def _headers(lines: DataFrame) -> DataFrame:
+def _headers(lines: DataFrame, renames: Mapping[str, str]) -> DataFrame:
     """For each file with a usable header, where it keeps each record field (-1 if nowhere)."""
     text = F.col("line_text")
     fields = ", ".join(f"'{name}'" for name in RECORD_FIELDS)
+
+    def field_name(name: Column) -> Column:
+        return F.coalesce(*(F.when(name == old, new) for old, new in renames.items()), name)
+
     return (
         lines.filter((F.col("line_no") == 1) & is_well_quoted(text))
-        .withColumn("names", split_fields(text))
+        .withColumn("names", F.transform(split_fields(text), field_name))
         .filter("array_contains(names, 'barcode')")
         .selectExpr(
             "file_name",
@@ -27,16 +33,17 @@ def _headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def parse_tracker_lines(lines: DataFrame) -> DataFrame:
+def parse_tracker_lines(lines: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Give every data line a ``status`` and, if that is 'ok', its typed record fields.
 
     Lines are parsed one by one, so a huge file spreads over many tasks: the join to the headers
     is a broadcast while they are small, and otherwise a plain shuffle join that Spark can split.
+    ``renames`` gives the record field for each column that the files call differently.
     """
     text = F.col("line_text")
     cells = (
         lines.filter("line_no != 1 AND line_text != ''")
-        .join(_headers(lines), "file_name", "left")
+        .join(_headers(lines, renames or {}), "file_name", "left")
         .withColumn("fields", F.when(is_well_quoted(text), split_fields(text)))
         .selectExpr(
             "*",

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from sectionqc.functions.grid import coarser_columns
 from sectionqc.kernels.images import draw_pages
 from sectionqc.operators.bins import binned, is_marker
+from sectionqc.operators.stain import project_to_bins
 from sectionqc.operators.tissue import MIN_BIN_MARKERS
 from sectionqc.schemas import AREA_CLASSES, BIN, DEFECT_CLASSES
 from sectionqc.settings import DEFAULTS, Settings
@@ -138,6 +139,14 @@ def rule_class(settings: Settings = DEFAULTS) -> Column:
     )
 
 
+def make_masks(
+    tiles: DataFrame, transcripts: DataFrame, markers: Sequence[str], settings: Settings = DEFAULTS
+) -> DataFrame:
+    """A mask row, by ``rule_class``, for every bin that the stain tiles cover."""
+    counted = with_call_counts(project_to_bins(tiles), transcripts, markers, settings)
+    return counted.select(*BIN, rule_class(settings).alias("mask_class"))
+
+
 def draw_mask_pages(masks: DataFrame) -> DataFrame:
     """One black-and-white TIFF file per experiment, class and page of 256 by 256 bins.
 

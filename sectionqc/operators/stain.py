@@ -32,7 +32,8 @@ def flawed_rows(tiles: DataFrame) -> DataFrame:
     return flaws.filter("reason IS NOT NULL").distinct()
 
 
-def _usable(tiles: DataFrame) -> DataFrame:
+def usable_rows(tiles: DataFrame) -> DataFrame:
+    """The stain rows with exactly 64 pixels, none of them null."""
     return tiles.filter(f"({_FLAW}) IS NULL")
 
 
@@ -41,7 +42,7 @@ def flatten_planes(tiles: DataFrame) -> DataFrame:
     brightest = """aggregate(slice(planes.pixels, 2, size(planes)), planes[0].pixels,
         (so_far, plane) -> zip_with(so_far, plane, (a, b) -> greatest(a, b)))"""
     return (
-        _usable(tiles)
+        usable_rows(tiles)
         .groupBy(*TILE)
         .agg(F.collect_set(F.struct("z_plane", "pixels")).alias("planes"))
         .selectExpr(*TILE, f"{brightest} AS pixels", "size(planes) AS n_planes")
@@ -118,7 +119,7 @@ def find_blur(tiles: DataFrame) -> DataFrame:
         "struct<sharpness: long, mean_brightness: double>",
     )
     best = checkpointed(
-        _usable(tiles)
+        usable_rows(tiles)
         .select(*TILE, "z_plane", measure("pixels").alias("plane"))
         .groupBy(*TILE)
         .agg(F.expr("min(struct(-plane.sharpness AS blur, z_plane, plane)) AS best"))

@@ -2,32 +2,33 @@
 
 from __future__ import annotations
 
-import hashlib
 import json
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import astuple, dataclass
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from sectionqc.kernels.storage import folder_for
 from sectionqc.operators import catalog
 from sectionqc.operators.curves import density_curves, figure_panels, labelled
+from sectionqc.operators.figures import draw_figures
+from sectionqc.operators.masks import due_for_mask, make_masks, with_stored_class
 from sectionqc.operators.metrics import measure_experiments, with_metrics
 from sectionqc.operators.ordering import numbered
-from sectionqc.operators.tracker import fill_upsert
-from sectionqc.schemas import RECORD_FIELDS, TABLES
-from sectionqc.sources.files import Versions
+from sectionqc.operators.skew import experiment_prefilter, salted_join
+from sectionqc.schemas import RECORD_FIELDS, TABLES, TILE
+from sectionqc.sources.files import Versions, save_files
 from sectionqc.sources.stored import AppendTable, KeyedTable, SnapshotTable
 from sectionqc.sources.tables import Tables
 from sectionqc.sources.tracker import Tracker
+from sectionqc.sources.tracker_csv import export_csv
+from sectionqc.upkeep import merge_records
 from sectionqc.workspace import checkpointed, local_frame, run_together
 
 # The JSON records that are kept for each barcode, and their fields.
 BARCODE_RECORDS = {"paths": catalog.PATH_FIELDS, "info": catalog.INFO_FIELDS}
 
-_LONGEST_FOLDER_NAME = 200
-
 
 @dataclass(frozen=True)
 class Request:
@@ -52,14 +53,14 @@ def request_table(spark: SparkSession, requests: Iterable[Request | str]) -> Dat
 class QcPipeline:
     """Runs any number of requests as one Spark job and keeps the results under ``out_dir``.
 
-    ======================  ==============================================================
-    ``records``             every request's status and QC record, one version per run
-    ``failures``            the requests that failed, with the reason
-    ``paths``, ``info``     JSON records of each barcode's latest request
-    ``curves``, ``markers`` the data of the distribution figures
-    ``progress``            what each attempt of a resumable batch achieved
-    ``qc_data/<barcode>``   the JSON files of an experiment that was run alone
-    ======================  ==============================================================
+    - ``tracker``, ``tracker_csv``: the shared tracker, and its export.
+    - ``records``: every request's status and QC record, one version per run.
+    - ``failures``: the requests that failed, with the reason.
+    - ``paths``, ``info``: JSON records of each barcode's latest request.
+    - ``qc_data/<barcode>``: the same as two files, for an experiment that was run alone.
+    - ``curves``, ``markers``, ``figures``: the distribution figures, as data and as drawn.
+    - ``masks``, ``without_image``: regenerated masks, and the experiments that got none.
+    - ``progress``: what each attempt of a resumable batch achieved.
     """
 
     def __init__(self, inputs: Tables, out_dir: str, tracker: Tracker | None = None) -> None:
@@ -76,8 +77,16 @@ class QcPipeline:
         """The experiments' marks in the figures; ``read(barcode)`` gives those of one barcode."""
         return KeyedTable(self.spark, f"{self.out_dir}/markers", ["barcode"])
 
+    def figures(self) -> KeyedTable:
+        """The paths of the drawn figures; ``read(barcode)`` gives those of one barcode."""
+        return KeyedTable(self.spark, f"{self.out_dir}/figures", ["barcode"])
+
+    def masks(self) -> KeyedTable:
+        """The masks that runs use: those made by ``refresh_masks``, else those of the inputs."""
+        return KeyedTable(self.spark, f"{self.out_dir}/masks", base=self.inputs["mask_bins"])
+
     def table(self, name: str) -> SnapshotTable:
-        """The table 'records', 'failures' or 'curves'."""
+        """The table 'records', 'failures', 'without_image' or 'curves'."""
         return SnapshotTable(self.spark, f"{self.out_dir}/{name}")
 
     def discover(self) -> DataFrame:
@@ -95,14 +104,37 @@ class QcPipeline:
             )
         )
 
+    def refresh_masks(self, requests: DataFrame) -> DataFrame:
+        """Make masks from stain and transcripts where requests lack one or force a new one.
+
+        Returns their bins, each with its ``previous_class``. Other masks stay as they are.
+        """
+        inputs, table = self.inputs, self.masks()
+        settings, stored = inputs.settings, table.read()
+        due = checkpointed(due_for_mask(catalog.locate(requests, settings), stored))
+        wanted = experiment_prefilter(due)
+        _, transcripts = inputs.bundles(due)
+
+        tiles = salted_join(inputs["stain_tiles"], due, ["experiment_path"], TILE, "semi")
+        fresh = make_masks(tiles, wanted(transcripts), inputs.marker_genes(), settings)
+        made = checkpointed(with_stored_class(fresh, wanted(stored), "previous_class"))
+        imaged = made.select("experiment_path").distinct()
+        run_together(
+            self.spark,
+            lambda: table.replace(made.drop("previous_class")),
+            lambda: self.table("without_image").publish(due.join(imaged, "experiment_path", "anti")),
+        )
+        return made
+
     def evaluate(self, requests: DataFrame) -> DataFrame:
         """Each request's outcome: its status, paths and QC record. Nothing is written."""
         settings = self.inputs.settings
         located = catalog.locate(requests, settings)
-        files, transcripts, masks = self.inputs.bundles(located)
+        files, transcripts = self.inputs.bundles(located)
         known = catalog.with_info(located, files, self.inputs["panels"], self.inputs["instruments"])
-        outcomes = with_metrics(known, measure_experiments(transcripts, masks, settings))
-        return catalog.with_paths(outcomes, settings).select(
+        wanted = experiment_prefilter(located)
+        measured = measure_experiments(wanted(transcripts), wanted(self.masks().read()), settings)
+        return catalog.with_paths(with_metrics(known, measured), settings).select(
             "request_id",
             "status",
             *RECORD_FIELDS,
@@ -126,7 +158,8 @@ class QcPipeline:
             lambda: self._report_failures(outcomes),
         ]
         if track:
-            steps.append(lambda: self._merge_into_tracker(outcomes))
+            completed = outcomes.filter("status = 'ok'")
+            steps.append(lambda: merge_records(self.tracker, completed, "request_id"))
         run_together(self.spark, *steps)
         return outcomes
 
@@ -171,6 +204,15 @@ class QcPipeline:
         )
         return marks
 
+    def draw_figures(self, marks: DataFrame) -> DataFrame:
+        """Draw what ``write_figures`` stored as SVG files, and return their paths."""
+        drawn = draw_figures(marks, self.table("curves").read())
+        return self.figures().replace(save_files(drawn, f"{self.out_dir}/figures", "barcode"))
+
+    def export_tracker(self) -> str:
+        """Save the tracker as CSV and return the folder that holds it."""
+        return export_csv(self.tracker.read(), f"{self.out_dir}/tracker_csv")
+
     def store_barcode_records(self, kind: str, resolved: DataFrame) -> None:
         """Store the 'paths' or 'info' record of each barcode's latest request."""
         latest = F.max_by(F.struct("request_id", *BARCODE_RECORDS[kind]), "request_id")
@@ -179,10 +221,7 @@ class QcPipeline:
 
     def barcode_folder(self, barcode: str) -> Versions:
         """The folder of a barcode. Its name is escaped, so no barcode leads out of ``out_dir``."""
-        name = quote(barcode, safe="").replace(".", "%2E") or "%"
-        if len(name) > _LONGEST_FOLDER_NAME:
-            name = hashlib.sha256(barcode.encode()).hexdigest()
-        return Versions(self.spark, f"{self.out_dir}/qc_data/{name}")
+        return Versions(self.spark, f"{self.out_dir}/qc_data/{folder_for(barcode)}")
 
     def _write_barcode_folder(self, outcome: Row) -> None:
         versions = self.barcode_folder(outcome.barcode)
@@ -200,12 +239,6 @@ class QcPipeline:
         )
         self.table("failures").publish(failures)
 
-    def _merge_into_tracker(self, outcomes: DataFrame) -> None:
-        before = self.tracker.snapshot()
-        last_seq = before.last_seq()
-        merged = fill_upsert(before.rows, outcomes.filter("status = 'ok'"), "request_id", last_seq)
-        self.tracker.publish(merged, before, used_seq=last_seq)
-
 
 def _as_json(outcome: Row, fields: Sequence[str]) -> str:
     record = {name: outcome[name] for name in fields}

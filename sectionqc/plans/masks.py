@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from sectionqc.operators import ingest, masks, stain
 from sectionqc.operators.bins import occupied_bins
-from sectionqc.operators.catalog import locate
 from sectionqc.operators.metrics import mask_areas
-from sectionqc.operators.skew import experiment_prefilter, salted_join
-from sectionqc.schemas import BIN
+from sectionqc.operators.summaries import files_named
+from sectionqc.pipeline import QcPipeline
+from sectionqc.schemas import IMAGE_FILE
+from sectionqc.sources.files import save_files
+from sectionqc.sources.images import decode_images
 from sectionqc.sources.stored import KeyedTable, SnapshotTable
 from sectionqc.sources.tables import Tables
-from sectionqc.workspace import checkpointed, output_folder, run_together
+from sectionqc.workspace import output_folder, run_together
 
 
 def mask_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -50,42 +51,41 @@ def mask_despeckle(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def mask_regenerate(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Make masks from stain and transcripts where one is missing or a request forces it.
 
-    They replace those experiments' masks in the table ``masks``, which lies over the input masks.
-    Experiments that are due but have no usable image are stored as ``without_image``.
+    They replace those experiments' masks in the table ``masks``, which later runs with the same
+    ``out_dir`` use. Experiments that are due but have no usable image go to ``without_image``.
     """
-    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
-    settings = tables.settings
-    table = KeyedTable(spark, f"{folder}/masks", base=tables["mask_bins"])
-    stored = table.read()
-    due = checkpointed(masks.due_for_mask(locate(tables["run_requests"], settings), stored))
-    wanted = experiment_prefilter(due)
-
-    tiles = salted_join(tables["stain_tiles"], due, ["experiment_path"], ["tile_x", "tile_y"], "semi")
-    counted = masks.with_call_counts(
-        stain.project_to_bins(tiles), wanted(tables["transcripts"]), tables.marker_genes(), settings
-    )
-    classed = counted.select(*BIN, masks.rule_class(settings).alias("mask_class"))
-    made = checkpointed(masks.with_stored_class(classed, wanted(stored), "previous_class"))
-    without_image = due.join(made.select("experiment_path").distinct(), "experiment_path", "anti")
-    run_together(
-        spark,
-        lambda: table.replace(made.drop("previous_class")),
-        lambda: SnapshotTable(spark, f"{folder}/without_image").publish(without_image),
-    )
-    return made
+    tables = Tables(spark, data_dir)
+    return QcPipeline(tables, output_folder(spark, out_dir)).refresh_masks(tables["run_requests"])
 
 
 def mask_image_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Draw every mask as black-and-white TIFF pages, one per class.
+    """Write every mask as black-and-white TIFF files, one per class and page.
 
-    The files are kept as rows of the table ``mask_images``, not as millions of tiny files;
-    ``image_ref`` is that table's path and, after '#', the image's name in it.
+    The table ``mask_images`` lists each experiment's current files under ``image_ref``.
     """
     bins = Tables(spark, data_dir)["mask_bins"]
     path = f"{output_folder(spark, out_dir)}/mask_images"
-    images = KeyedTable(spark, path).replace(masks.draw_mask_pages(bins), keys=bins)
-    place = F.concat(F.lit(f"{path}#"), "experiment_path", F.lit("/"), "file_name")
-    return images.withColumn("image_ref", place).drop("file_name", "content")
+    saved = save_files(masks.draw_mask_pages(bins), path, "experiment_path")
+    return KeyedTable(spark, path).replace(saved.withColumnRenamed("file_path", "image_ref"), bins)
+
+
+def stain_image_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, images: DataFrame | None = None
+) -> DataFrame:
+    """Decode the stain image files into the table ``stain_tiles``, and store ``image_problems``.
+
+    ``images`` lists ``experiment_path`` and ``file_path``; by default all images on the share.
+    """
+    if images is None:
+        images = files_named(Tables(spark, data_dir)["bundle_files"], IMAGE_FILE)
+    folder = output_folder(spark, out_dir)
+    tiles, problems = decode_images(images)
+    stored, _ = run_together(
+        spark,
+        lambda: KeyedTable(spark, f"{folder}/stain_tiles").replace(tiles),
+        lambda: SnapshotTable(spark, f"{folder}/image_problems").publish(problems),
+    )
+    return stored
 
 
 def stain_projection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -12,7 +12,6 @@ from sectionqc.pipeline import QcPipeline, Request, request_table
 from sectionqc.schemas import RECORD_FIELDS
 from sectionqc.sources.tables import Tables
 from sectionqc.sources.tracker import Tracker
-from sectionqc.sources.tracker_csv import export_csv
 from sectionqc.workspace import output_folder
 
 
@@ -34,9 +33,8 @@ def qc_run_to_tracker(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     pipeline = _pipeline(spark, data_dir, out_dir)
     pipeline.run(pipeline.inputs["run_requests"])
-    tracked = pipeline.tracker.read()
-    export_csv(tracked, f"{pipeline.out_dir}/tracker_csv")
-    return tracked
+    pipeline.export_tracker()
+    return pipeline.tracker.read()
 
 
 def qc_run_single(
@@ -103,6 +101,13 @@ def qc_run_figures(spark: SparkSession, data_dir: str, out_dir: str | None = Non
     return pipeline.write_figures(pipeline.run(pipeline.inputs["run_requests"]))
 
 
+def qc_figure_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run and track all requests, draw their figures as SVG files, and return the files' paths."""
+    pipeline = _pipeline(spark, data_dir, out_dir)
+    outcomes = pipeline.run(pipeline.inputs["run_requests"])
+    return pipeline.draw_figures(pipeline.write_figures(outcomes))
+
+
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report the key metrics of every request that completes, as readable text."""
     pipeline = _pipeline(spark, data_dir, None)

@@ -15,17 +15,13 @@ from sectionqc.operators import edits as editing
 from sectionqc.operators.backfill import fill_from_lookups, fill_from_masks
 from sectionqc.operators.csv_import import parse_tracker_lines
 from sectionqc.operators.metrics import mask_areas
-from sectionqc.operators.tracker import (
-    collapse_duplicates,
-    fill_upsert,
-    repair_duplicates,
-    select_cohort,
-)
+from sectionqc.operators.tracker import collapse_duplicates, repair_duplicates, select_cohort
 from sectionqc.schemas import AREA_FIELDS, RECORD_FIELDS
 from sectionqc.sources.stored import SnapshotTable
 from sectionqc.sources.tables import Tables
 from sectionqc.sources.tracker import Tracker
 from sectionqc.sources.tracker_csv import export_csv, read_csv
+from sectionqc.upkeep import merge_records
 from sectionqc.workspace import checkpointed, output_folder, run_together
 
 
@@ -45,10 +41,7 @@ def _revise(tracker: Tracker, change: Callable[[DataFrame], DataFrame]) -> DataF
 def tracker_fill_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge waiting results into the tracker: append new barcodes, fill only empty cells."""
     tables, tracker, _ = _open(spark, data_dir, out_dir)
-    before = tracker.snapshot()
-    last_seq = before.last_seq()
-    merged = fill_upsert(before.rows, tables["qc_results"], "run_seq", last_seq)
-    return tracker.publish(merged, before, used_seq=last_seq)
+    return merge_records(tracker, tables["qc_results"], "run_seq")
 
 
 def tracker_apply_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -87,7 +80,8 @@ def tracker_lookup_backfill(
     """Fill the species and instruments that the tracker lacks and the lookups now know."""
     tables, tracker, _ = _open(spark, data_dir, out_dir)
     lookups = tables["panels"], tables["instruments"]
-    return _revise(tracker, lambda rows: fill_from_lookups(rows, *lookups)).select(
+    filled = _revise(tracker, lambda rows: fill_from_lookups(rows, *lookups))
+    return empty_as_null(filled).select(
         "tracker_seq", "barcode", "species", "instrument", "species_filled", "instrument_filled"
     )
 

@@ -9,7 +9,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from sectionqc.kernels.storage import write_files
 
 _NOTES_FILE = "_notes.json"
 
@@ -28,6 +31,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """The path itself, unless it is relative to the working folder."""
+        return path if path.startswith("/") else self._system.makeQualified(self._path(path)).toString()
+
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
@@ -62,6 +69,26 @@ def require_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def default_system(spark: SparkSession) -> str:
+    """The URI of the file system that paths without a scheme refer to."""
+    return spark._jsc.hadoopConfiguration().get("fs.defaultFS")
+
+
+def save_files(rows: DataFrame, root: str, key: str) -> DataFrame:
+    """Replace ``file_name`` and ``content`` by the ``file_path`` of a file with that content.
+
+    Tasks write the files when the result is computed, into a new folder under ``root`` that has
+    a subfolder per value of column ``key``. Nothing refers to them until the result is stored,
+    and a task that is run again writes the same files again.
+    """
+    spark = rows.sparkSession
+    folder = Files(spark, root).absolute(f"{root}/files-{uuid.uuid4().hex}")
+    system = default_system(spark)
+    write = F.arrow_udf(lambda *columns: write_files(*columns, folder, system), "string")
+    file_path = write.asNondeterministic()(key, "file_name", "content")
+    return rows.withColumn("file_path", file_path).drop("file_name", "content")
+
+
 class Versions:
     """The folders ``<root>/version=0``, ``version=1`` and so on.
 

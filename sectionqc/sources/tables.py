@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 import json
-from typing import Any, NamedTuple
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectionqc.operators.skew import experiment_prefilter
 from sectionqc.schemas import TABLES
 from sectionqc.sources.files import Files
 from sectionqc.sources.lookups import (
@@ -17,7 +16,9 @@ from sectionqc.sources.lookups import (
     read_panels_json,
     settings_from,
 )
+from sectionqc.sources.share import Share
 from sectionqc.sources.tracker import Tracker
+from sectionqc.workspace import local_frame
 
 _JSON_LOOKUPS = {"panels": read_panels_json, "instruments": read_instruments_json}
 
@@ -25,19 +26,13 @@ _JSON_LOOKUPS = {"panels": read_panels_json, "instruments": read_instruments_jso
 _ANY_AGE = "36500d"
 
 
-class Bundles(NamedTuple):
-    """What a QC run reads of the experiments' output folders."""
-
-    files: DataFrame
-    transcripts: DataFrame
-    masks: DataFrame
-
-
 class Tables:
     """Reads the input tables with their declared schemas: ``Tables(spark, folder)["panels"]``.
 
     The two lookups may be given as ``panels.json`` and ``instruments.json`` instead. An optional
     ``config.json`` holds ``Settings``, and entries that win over those of the ``qc_config`` table.
+    If it sets ``read_output_folders``, files and transcripts come from the instruments' output
+    folders, with the column names in ``transcript_columns``, and masks are optional.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -47,18 +42,32 @@ class Tables:
         config = f"{self.folder}/config.json"
         self.config = read_config_json(spark, config) if self._files.exists(config) else {}
         self.settings = settings_from(self.config)
+        self._share = None
+        if self.config.get("read_output_folders"):
+            names = self.config.get("transcript_columns", {})
+            self._share = Share(spark, self.settings.output_root, names)
 
     def __getitem__(self, name: str) -> DataFrame:
         as_json = f"{self.folder}/{name}.json"
         if name in _JSON_LOOKUPS and self._files.exists(as_json):
             return _JSON_LOOKUPS[name](self.spark, as_json)
+        if self._share and name in ("bundle_files", "transcripts"):
+            files = self._share.files(self._share.folders())
+            return files if name == "bundle_files" else self._share.transcripts(files)
+        if self._share and name in ("mask_bins", "qc_config") and not self.has(name):
+            return local_frame(self.spark, [], TABLES[name])
         return self.spark.read.schema(TABLES[name]).parquet(self._existing(name))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self.path(name))
+
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
     def checked(self, name: str) -> DataFrame:
         """The table, after making sure that no declared column would silently read as null."""
+        if self._share and name == "transcripts":
+            return self[name]
         stored = self.spark.read.parquet(self._existing(name)).columns
         missing = [column for column in TABLES[name].names if column not in stored]
         if missing:
@@ -75,10 +84,12 @@ class Tables:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         return reader.option("maxFileAge", _ANY_AGE).parquet(watched)
 
-    def bundles(self, experiments: DataFrame) -> Bundles:
-        """The inputs of the experiments listed; rows of others are dropped at the scan."""
-        wanted = experiment_prefilter(experiments)
-        return Bundles(self["bundle_files"], wanted(self["transcripts"]), wanted(self["mask_bins"]))
+    def bundles(self, experiments: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """``bundle_files`` and ``transcripts`` of at least the listed experiments."""
+        if self._share is None:
+            return self["bundle_files"], self["transcripts"]
+        files = self._share.files(experiments)
+        return files, self._share.transcripts(files)
 
     def tracker(self, path: str) -> Tracker:
         """The tracker published at ``path``, which starts from this folder's tracker table."""
@@ -99,6 +110,6 @@ class Tables:
         return None if row is None else json.loads(row.value_json)
 
     def _existing(self, name: str) -> str:
-        if not self._files.exists(self.path(name)):
+        if not self.has(name):
             raise FileNotFoundError(f"No table {name} at {self.path(name)}")
         return self.path(name)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectionqc.operators.ordering import numbered
+from sectionqc.operators.skew import salted_join
 from sectionqc.schemas import RECORD, RECORD_FIELDS
 from sectionqc.sources.files import Versions, require_path
 from sectionqc.workspace import checkpointed
@@ -36,6 +37,21 @@ def export_csv(tracker: DataFrame, root: str) -> str:
     return f"{versions.folder(number)}/rows"
 
 
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The files at or under ``path`` as a ``tracker_csv_lines`` table."""
+    text = spark.read.text(require_path(spark, path), recursiveFileLookup=True).select(
+        F.col("_metadata.file_path").alias("file_name"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
+    )
+    lines = checkpointed(numbered(checkpointed(text), ["file_name", "block", "position"], "place"))
+    starts = lines.groupBy("file_name").agg(F.min("place").alias("start"))
+    return salted_join(lines, starts, ["file_name"], ["place"]).selectExpr(
+        "file_name", "place - start + 1 AS line_no", "line_text"
+    )
+
+
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
     """Read an export back, with each record's place from 1 as ``row_no``.
 
