@@ -1,36 +1,33 @@
-"""Connectivity and distances within one block of bins.
+"""Connectivity and distances within blocks of bins, for a whole batch of blocks at once.
 
 A block of edge ``e`` holds the bins 0 to ``e`` on both axes; its last row and column belong to
-the next blocks and are only seen here. Bins are numbered column by column, with spare numbers
-between the columns so that no step wraps around.
+the next blocks and are only seen here. A bin's *cell* is ``x * stride + y``, and the blocks of a
+batch are laid side by side. Spare numbers between columns and blocks keep steps from wrapping.
 """
 
 import numpy as np
 import pyarrow as pa
 
 
-def _stride(edge: int) -> int:
+def stride(edge: int) -> int:
+    """The difference between the cells of horizontally adjacent bins."""
     return edge + 3
 
 
-def _cell_numbers(block: pa.Table, edge: int) -> np.ndarray:
-    x, y = (block[f"bin_{axis}"].to_numpy() - block[f"block_{axis}"][0].as_py() for axis in "xy")
-    return x * _stride(edge) + y
+def _side_by_side(cells: pa.ListArray, edge: int) -> np.ndarray:
+    """The ``cell`` of each list element, offset by the place of its block in the batch."""
+    block = np.repeat(np.arange(len(cells)), cells.value_lengths().fill_null(0).to_numpy())
+    return block * stride(edge) ** 2 + cells.flatten().field("cell").to_numpy()
 
 
-def _as_bins(block: pa.Table, numbers: np.ndarray, edge: int) -> pa.StructArray:
-    x, y = np.divmod(numbers, _stride(edge))
-    return pa.StructArray.from_arrays(
-        [x + block["block_x"][0].as_py(), y + block["block_y"][0].as_py()], ["x", "y"]
-    )
-
-
-def _repeated(table: pa.Table, names: list[str], times: int) -> dict[str, pa.Array]:
-    return {name: pa.repeat(table[name][0], times) for name in names}
+def _places(cells: np.ndarray, edge: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The block, x and y of cells that lie side by side."""
+    columns, y = np.divmod(cells, stride(edge))
+    return *np.divmod(columns, stride(edge)), y
 
 
 def lowest_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
-    """For each of ``size`` nodes, the lowest node that the links ``a[i]``-``b[i]`` connect it to."""
+    """For each of ``size`` nodes, the lowest node that the links ``a[i]``-``b[i]`` lead to."""
     label = np.arange(size)
     while (apart := label[a] != label[b]).any():
         a, b = label[a[apart]], label[b[apart]]
@@ -41,109 +38,116 @@ def lowest_linked(size: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 
 def link_roots(links: pa.Table, keys: list[str]) -> pa.Table:
-    """One ``root`` for all the bins that the links between columns ``a`` and ``b`` connect."""
-    ends = pa.concat_arrays(links["a"].chunks + links["b"].chunks)
-    x, y = (np.unique(axis.to_numpy(), return_inverse=True)[1] for axis in ends.flatten())
-    _, seen_at, number = np.unique(x * len(ends) + y, return_index=True, return_inverse=True)
+    """One ``root`` for all the bins with equal keys that the links ``a``-``b`` connect."""
+    both = [links.select([*keys, end]).rename_columns([*keys, "node"]) for end in "ab"]
+    ends = pa.concat_tables(both, promote_options="permissive").combine_chunks()
+    number = np.zeros(len(ends), np.int64)
+    for column in ends.flatten().columns:
+        code = number * len(ends) + column.chunk(0).dictionary_encode().indices.to_numpy()
+        _, seen_at, number = np.unique(code, return_index=True, return_inverse=True)
     nodes = ends.take(seen_at)
-    roots = nodes.take(lowest_linked(len(nodes), *np.split(number, 2)))
-    return pa.table({**_repeated(links, keys, len(nodes)), "node": nodes, "root": roots})
+    roots = lowest_linked(len(nodes), *np.split(number, 2))
+    return nodes.append_column("root", nodes["node"].take(roots))
 
 
 def _pieces(
-    block: pa.Table,
-    keys: list[str],
+    blocks: pa.RecordBatch,
     edge: int,
     runs: tuple[np.ndarray, np.ndarray],
     totals: dict[str, np.ndarray],
     diagonal: bool,
-) -> pa.Table:
+) -> pa.RecordBatch:
     """Join vertical runs of cells into pieces, each with its lowest bin, totals and ports.
 
-    A port is the first bin of each stretch of the piece along a border of the block. The block
+    A port is the first bin of each stretch of the piece along a border of its block. The block
     on the other side sees the same stretch, and so names the same port.
     """
     starts, ends = runs
-    stride = _stride(edge)
-    first = np.searchsorted(ends, starts + stride - diagonal)
-    n_touched = np.searchsorted(starts, ends + stride + diagonal, side="right") - first
+    first = np.searchsorted(ends, starts + stride(edge) - diagonal)
+    n_touched = np.searchsorted(starts, ends + stride(edge) + diagonal, side="right") - first
     left = np.repeat(np.arange(len(starts)), n_touched)
     right = first[left] + np.arange(len(left)) - (np.cumsum(n_touched) - n_touched)[left]
     heads, piece = np.unique(lowest_linked(len(starts), left, right), return_inverse=True)
 
-    found = [starts[starts // stride % edge == 0]]
-    for on_border in (starts[starts % stride == 0], ends[ends % stride == edge]):
-        found.append(on_border[np.diff(on_border, prepend=-2 * stride) != stride])
+    _, x, y = _places(starts, edge)
+    found = [starts[x % edge == 0]]
+    for row in (starts[y == 0], ends[y + ends - starts == edge]):
+        found.append(row[np.diff(row, prepend=-2 * stride(edge)) != stride(edge)])
     ports = np.unique(np.concatenate(found))
     owner = piece[np.searchsorted(ends, ports)]
     order = np.argsort(owner, kind="stable")
     offsets = np.searchsorted(owner[order], np.arange(len(heads) + 1)).astype(np.int32)
-    return pa.table(
+
+    def as_bins(cells: np.ndarray) -> pa.StructArray:
+        block, *inner = _places(cells, edge)
+        corner = (blocks[f"block_{axis}"].to_numpy()[block] for axis in "xy")
+        return pa.StructArray.from_arrays(list(map(np.add, corner, inner)), ["x", "y"])
+
+    named = blocks.drop_columns("cells").take(_places(starts[heads], edge)[0])
+    return pa.RecordBatch.from_pydict(
         {
-            **_repeated(block, [*keys, "block_x", "block_y"], len(heads)),
-            "anchor": _as_bins(block, starts[heads], edge),
-            "ports": pa.ListArray.from_arrays(offsets, _as_bins(block, ports[order], edge)),
+            **dict(zip(named.column_names, named.columns)),
+            "anchor": as_bins(starts[heads]),
+            "ports": pa.ListArray.from_arrays(offsets, as_bins(ports[order])),
             **{name: np.bincount(piece, sums).astype(np.int64) for name, sums in totals.items()},
         }
     )
 
 
-def filled_pieces(
-    block: pa.Table, keys: list[str], sums: list[str], edge: int, diagonal: bool
-) -> pa.Table:
-    """The connected pieces of a block's distinct bins, with ``sums`` over its own bins."""
-    numbers = _cell_numbers(block, edge)
-    order = np.argsort(numbers)
-    cells = numbers[order]
-    is_own = (cells // _stride(edge) < edge) & (cells % _stride(edge) < edge)
+def filled_pieces(blocks: pa.RecordBatch, sums: list[str], edge: int, diagonal: bool) -> pa.RecordBatch:
+    """The connected pieces of each block's distinct ``cells``, with ``sums`` over its own bins."""
+    cells, order = np.unique(_side_by_side(blocks["cells"], edge), return_index=True)
+    _, x, y = _places(cells, edge)
+    is_own, values = (x < edge) & (y < edge), blocks["cells"].flatten()
     run_at = np.flatnonzero(np.diff(cells, prepend=-2) != 1)
-    totals = {name: np.add.reduceat(block[name].to_numpy()[order] * is_own, run_at) for name in sums}
+    totals = {
+        name: np.add.reduceat(values.field(name).to_numpy()[order] * is_own, run_at)
+        for name in sums
+    }
     runs = cells[run_at], np.maximum.reduceat(cells, run_at)
-    return _pieces(block, keys, edge, runs, totals, diagonal)
+    return _pieces(blocks, edge, runs, totals, diagonal)
 
 
-def vacant_pieces(block: pa.Table, keys: list[str], edge: int) -> pa.Table:
-    """The side-connected pieces of the bins that a block does not hold, with their ``n_bins``.
+def vacant_pieces(blocks: pa.RecordBatch, edge: int) -> pa.RecordBatch:
+    """The side-connected pieces of the bins that each block lacks, with their ``n_bins``."""
+    columns = np.arange(len(blocks))[:, None] * stride(edge) + np.arange(edge + 1)
+    bottoms = columns.ravel() * stride(edge)
+    held = _side_by_side(blocks["cells"], edge)
+    walls = np.sort(np.concatenate([held, bottoms - 1, bottoms + edge + 1]))
+    gap_at = np.flatnonzero((np.diff(walls) > 1) & (walls[:-1] % stride(edge) != edge + 1))
+    starts, ends = walls[gap_at] + 1, walls[gap_at + 1] - 1
+    _, x, top = _places(ends, edge)
+    n_bins = (ends - starts + (top < edge)) * (x < edge)
+    return _pieces(blocks, edge, (starts, ends), {"n_bins": n_bins}, diagonal=False)
+
+
+def walk(members: pa.ListArray, offers: pa.ListArray, edge: int, diagonal: bool) -> pa.ListArray:
+    """The fewest steps to each of a block's ``members``, or null, by breadth-first search.
 
-    A full block gives one piece without bins at its corner, so that it is known to exist.
+    A search starts with 0 at each member that ``is_source``, and with ``n_steps`` at each offer.
     """
-    stride = _stride(edge)
-    columns = np.arange(edge + 1) * stride
-    walls = np.sort(np.concatenate([_cell_numbers(block, edge), columns - 1, columns + edge + 1]))
-    gap_at = np.flatnonzero(np.diff(walls) > 1)
-    starts, ends = walls[gap_at] + 1, walls[gap_at + 1] - 1
-    n_bins = (ends - starts + (ends % stride < edge)) * (starts // stride < edge)
-    if not len(gap_at):
-        starts = ends = n_bins = np.zeros(1, np.int64)
-    return _pieces(block, keys, edge, (starts, ends), {"n_bins": n_bins}, diagonal=False)
-
-
-def walk(block: pa.Table, edge: int, diagonal: bool) -> pa.Table:
-    """Breadth-first search from all rows that have ``n_steps``; unreached bins keep a null."""
-    cells, cell_of_row = np.unique(_cell_numbers(block, edge), return_inverse=True)
-    moves = [
-        dx * _stride(edge) + dy
-        for dx in (-1, 0, 1)
-        for dy in (-1, 0, 1)
-        if (dx or dy) and (diagonal or not (dx and dy))
-    ]
-    targets = cells[:, None] + moves
-    nearest = np.minimum(np.searchsorted(cells, targets), len(cells) - 1)
-    neighbours = np.where(cells[nearest] == targets, nearest, np.arange(len(cells))[:, None])
-
-    known = block["n_steps"].fill_null(-1).to_numpy()
-    seeds, seed_steps = cell_of_row[known >= 0], known[known >= 0]
+    cells, by_member = np.unique(_side_by_side(members, edge), return_inverse=True)
+    sources = by_member[members.flatten().field("is_source").to_numpy(zero_copy_only=False)]
+    offered = offers.flatten().field("n_steps").to_numpy()
+    order = np.argsort(offered)
+    seeds = np.concatenate([sources, np.searchsorted(cells, _side_by_side(offers, edge))[order]])
+    seed_steps = np.concatenate([np.zeros_like(sources), offered[order]])
+    around = [(dx, dy) for dx in (-1, 0, 1) for dy in (-1, 0, 1) if dx or dy]
+    moves = [dx * stride(edge) + dy for dx, dy in around if diagonal or not dx * dy]
+
     steps = np.full(len(cells), -1, np.int32)
     frontier, level = seeds[:0], 0
     while len(frontier) or len(seeds):
-        level = level + 1 if len(frontier) else seed_steps.min()
-        due = seed_steps == level
-        frontier = np.concatenate([frontier, seeds[due]])
-        seeds, seed_steps = seeds[~due], seed_steps[~due]
+        level = level + 1 if len(frontier) else seed_steps[0]
+        n_due = np.searchsorted(seed_steps, level, side="right")
+        frontier = np.concatenate([frontier, seeds[:n_due]])
+        seeds, seed_steps = seeds[n_due:], seed_steps[n_due:]
         frontier = np.unique(frontier[steps[frontier] < 0])
         steps[frontier] = level
-        frontier = neighbours[frontier].ravel()
+        targets = (cells[frontier, None] + moves).ravel()
+        nearest = np.searchsorted(cells, targets) % len(cells)
+        frontier = nearest[cells[nearest] == targets]
 
-    by_row = steps[cell_of_row]
-    position = block.column_names.index("n_steps")
-    return block.set_column(position, "n_steps", pa.array(by_row, mask=by_row < 0))
+    found = steps[by_member]
+    offsets = members.offsets.to_numpy()
+    return pa.ListArray.from_arrays(offsets - offsets[0], pa.array(found, mask=found < 0))

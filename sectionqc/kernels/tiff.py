@@ -99,22 +99,28 @@ def list_chunks(file: pa.NativeFile, pixel_um: float) -> Iterator[dict]:
                 }
 
 
-def shrink_chunk(file: pa.NativeFile, chunk: dict, target_um: float) -> dict[str, np.ndarray]:
-    """Per coarse pixel that a chunk touches: the ``light`` (of 65535) of its ``n`` fine pixels."""
+def shrink_chunk(file: pa.NativeFile, chunk: dict, target_um: float, edge: int) -> Iterator[dict]:
+    """The coarse tiles that a chunk touches: per pixel, the ``light`` (of 65535) of ``n`` fine ones."""
     data = _read(file, chunk["offset"], chunk["length"])
     values = np.frombuffer(zlib.decompress(data) if chunk["is_deflated"] else data, chunk["dtype"])
     white = np.iinfo(values.dtype).max
-    light = values.reshape(-1, chunk["stored_width"]).astype(np.int64)
+    light = values.reshape(-1, chunk["stored_width"])
     if chunk["is_differenced"]:
-        light = light.cumsum(axis=1) & white
-    light = light[: chunk["height"], : chunk["width"]] * (65535 // white)
+        light = light.cumsum(axis=1, dtype=values.dtype.newbyteorder("="))
+    light = light[: chunk["height"], : chunk["width"]]
 
-    coarse, counts = [], []
+    places, counts, corner, shape = [], [], [], []
     for axis, origin in enumerate((chunk["y_um"], chunk["x_um"])):
         centres = origin + (np.arange(light.shape[axis]) + 0.5) * chunk["pixel_um"]
-        index, first, n = np.unique(centres // target_um, return_index=True, return_counts=True)
-        light = np.add.reduceat(light, first, axis=axis)
-        coarse.append(index.astype(np.int64))
+        coarse, first, n = np.unique(centres // target_um, return_index=True, return_counts=True)
+        light = np.add.reduceat(light, first, axis=axis, dtype=np.int64)
+        corner.append(int(coarse[0] // edge))
+        places.append(coarse.astype(np.int64) - corner[axis] * edge)
         counts.append(n)
-    y, x = np.meshgrid(*coarse, indexing="ij")
-    return {"x": x.ravel(), "y": y.ravel(), "light": light.ravel(), "n": np.outer(*counts).ravel()}
+        shape.append(places[axis][-1] // edge + 1)
+
+    sums = np.zeros((2, shape[0] * edge, shape[1] * edge), np.int64)
+    sums[:, places[0][:, None], places[1]] = light * (65535 // white), np.outer(*counts)
+    for y, x in np.ndindex(*shape):
+        tile = sums[:, y * edge : (y + 1) * edge, x * edge : (x + 1) * edge].reshape(2, -1)
+        yield {"tile_x": corner[1] + x, "tile_y": corner[0] + y, "light": tile[0], "n": tile[1]}

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Sequence
 
 from pyspark.ml.classification import DecisionTreeClassificationModel, DecisionTreeClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -33,8 +33,8 @@ def describe_bins(
     return with_call_counts(project_to_bins(tiles), transcripts, spellings, settings)
 
 
-def _vector(values: Iterable[str]) -> Column:
-    return array_to_vector(F.expr(f"array({', '.join(f'double({value})' for value in values)})"))
+def _vector() -> Column:
+    return array_to_vector(F.array(*_FEATURES).cast("array<double>"))
 
 
 def fit_bin_classes(bins: DataFrame) -> DecisionTreeClassificationModel | None:
@@ -51,7 +51,7 @@ def fit_bin_classes(bins: DataFrame) -> DecisionTreeClassificationModel | None:
         .agg(F.count("*").alias("n"))
         .select(
             class_no.alias("class_no", metadata=five_classes),
-            _vector(_FEATURES).alias("features"),
+            _vector().alias("features"),
             (F.col("n") / F.sqrt(F.sum("n").over(Window.partitionBy("label")))).alias("weight"),
         )
     )
@@ -69,11 +69,15 @@ def with_predicted_class(
     """Add ``predicted_class`` and ``confidence``; without a model the fixed rule decides."""
     if model is None:
         return bins.withColumns({"predicted_class": rule_class(settings), "confidence": F.lit(0.0)})
-    return model.transform(bins.withColumn("features", _vector(_FEATURES.values()))).select(
-        *bins.columns,
+    # The features take a few ten thousand combinations in all, which are scored once each.
+    described = bins.withColumns({name: F.expr(value) for name, value in _FEATURES.items()})
+    cases = described.select(*_FEATURES).distinct().withColumn("features", _vector())
+    verdicts = model.transform(cases).select(
+        *_FEATURES,
         F.get(F.lit(list(MASK_CLASSES)), F.col("prediction").cast("int")).alias("predicted_class"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
+    return described.join(F.broadcast(verdicts), list(_FEATURES)).drop(*_FEATURES)
 
 
 def accuracy_by_class(predicted: DataFrame) -> DataFrame:

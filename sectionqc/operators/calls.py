@@ -12,7 +12,7 @@ from sectionqc.functions.grid import has_position
 from sectionqc.functions.values import all_finite, finite
 from sectionqc.operators.bins import is_confident, passes_filter
 from sectionqc.operators.ordering import exact_quantiles
-from sectionqc.operators.skew import salted_join
+from sectionqc.operators.skew import salted_join, with_hash_in
 from sectionqc.settings import DEFAULTS, Settings
 from sectionqc.workspace import checkpointed
 
@@ -133,7 +133,7 @@ def seam_pairs(
     close pair meets in some square. A first pass over hashes finds the few squares that two fields
     share. Only those are paired, field against field, so a dense spot in one field costs nothing.
     """
-    edge, reach = 4.0 * distance_um, 1.001 * distance_um
+    edge, reach = 8.0 * distance_um, 1.001 * distance_um
     square = ["experiment_path", "feature_name", "square_x", "square_y"]
     calls = transcripts.filter(passes_filter(settings) & has_position()).dropna(
         subset=["feature_name", "fov_name"]
@@ -149,8 +149,9 @@ def seam_pairs(
         calls.groupBy("square_hash")
         .agg(F.expr("min(xxhash64(fov_name)) != max(xxhash64(fov_name)) AS is_shared"))
         .filter("is_shared")
+        .drop("is_shared")
     )
-    seam = checkpointed(calls.join(shared, "square_hash", "semi").drop("square_hash").distinct())
+    seam = checkpointed(with_hash_in(calls, shared).drop("square_hash").distinct())
 
     fields = seam.select(*square, F.col("fov_name").alias("other_fov")).distinct()
     others = seam.toDF(*square, "other_fov", "other_id", "other_x", "other_y")

@@ -6,9 +6,10 @@ broadcast. A cohort itself may be half of the tracker and is never brought into
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
@@ -169,42 +170,44 @@ def standing_at_entry(tracker: DataFrame, metric: str = DENSITY) -> DataFrame:
     )
 
 
+def _within_reach(kept: Row) -> str | None:
+    """SQL for the values that survive a cohort's next pass, or None if all of them do."""
+    if kept.low == kept.high or max(kept.high - kept.mean, kept.mean - kept.low) <= CLIP_SDS * kept.sd:
+        return None
+    return (
+        f"(metric = '{kept.metric}' AND species = '{kept.species}'"
+        f" AND metric_value BETWEEN {kept.low!r}D AND {kept.high!r}D"
+        f" AND abs(metric_value - ({kept.mean!r}D)) <= {CLIP_SDS * kept.sd!r}D)"
+    )
+
+
 def clipped_baselines(tracker: DataFrame, metrics: Sequence[str] = QUALITY_METRICS) -> DataFrame:
     """Each cohort's statistics after dropping values beyond three deviations until none are left.
 
-    What remains of a cohort is always an interval, so a pass is one aggregation over the stored
+    What remains of a cohort is always an interval, so a pass is one aggregation over the cached
     values with a pair of bounds per unsettled cohort. Only one summary per cohort is collected.
     """
-    values = checkpointed(cohort_values(tracker, metrics))
-    summary = [
-        F.expr(f"{function}(metric_value) AS {name}")
-        for name, function in dict(n="count", mean="avg", sd="stddev", low="min", high="max").items()
-    ]
-    sizes, passes, latest = {}, {}, {}
-    remaining = values
-    while True:
-        bounds = []
-        for kept in remaining.groupBy(*COHORT).agg(*summary).collect():
-            cohort = kept.metric, kept.species
-            sizes.setdefault(cohort, kept.n)
-            passes[cohort] = passes.get(cohort, -1) + 1
-            latest[cohort] = kept
-            reach = CLIP_SDS * kept.sd if kept.low < kept.high else float("inf")
-            if max(kept.high - kept.mean, kept.mean - kept.low) > reach:
-                bounds.append(
-                    f"(metric = '{kept.metric}' AND species = '{kept.species}'"
-                    f" AND metric_value BETWEEN {kept.low!r}D AND {kept.high!r}D"
-                    f" AND abs(metric_value - ({kept.mean!r}D)) <= {reach!r}D)"
-                )
-        if not bounds:
-            break
-        remaining = values.filter(" OR ".join(bounds))
+    functions = {"n": "count", "mean": "avg", "sd": "stddev", "low": "min", "high": "max"}
+    summary = [F.expr(f"{function}(metric_value) AS {name}") for name, function in functions.items()]
+    passes: dict[tuple[str, str], list[Row]] = defaultdict(list)
+    values = cohort_values(tracker, metrics).persist()
+    try:
+        remaining = "true"
+        while remaining:
+            summaries = values.filter(remaining).groupBy(*COHORT).agg(*summary).collect()
+            for kept in summaries:
+                passes[kept.metric, kept.species].append(kept)
+            remaining = " OR ".join(filter(None, map(_within_reach, summaries)))
+    finally:
+        values.unpersist()
+
+    rows = []
+    for cohort, history in passes.items():
+        *_, n_kept, mean, sd, low, high = history[-1]
+        rows.append((*cohort, history[0].n, n_kept, len(history) - 1, mean, sd, low, high))
     return local_frame(
         tracker.sparkSession,
-        [
-            (*cohort, sizes[cohort], kept.n, passes[cohort], kept.mean, kept.sd, kept.low, kept.high)
-            for cohort, kept in latest.items()
-        ],
+        rows,
         "metric string, species string, n_values long, n_kept long, n_rounds int,"
         " kept_mean double, kept_sd double, kept_min double, kept_max double",
     )

@@ -1,50 +1,59 @@
 """Connected components and shortest paths on grids of any size.
 
-A grid is cut into square blocks that overlap by one bin. Each block is solved in one task, and
-only what touches a border is exchanged, so no task holds a whole section and the number of Spark
-passes doesn't follow the length of a chain of bins.
+A grid is cut into square blocks that overlap by one bin. Each block is solved by itself, and only
+what touches a border is exchanged, so no task holds a whole section and a pass advances by blocks
+rather than by bins.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectionqc.kernels.blocks import filled_pieces, link_roots, vacant_pieces, walk
+from sectionqc.kernels.blocks import filled_pieces, link_roots, stride, vacant_pieces, walk
 from sectionqc.schemas import BIN
 from sectionqc.workspace import checkpointed, checkpointed_with_count
 
 COMPONENT_BLOCK = 256
 DISTANCE_BLOCK = 512
 
-# The most links between pieces that one task resolves.
+# The most links between the pieces of one grid that a single task resolves.
 TASK_LINKS = 1_000_000
 
 _POINT = "struct<x: long, y: long>"
-_BLOCK = ["block_x", "block_y"]
+_CORNER = ["block_x", "block_y"]
 
 
-def _in_blocks(bins: DataFrame, edge: int) -> DataFrame:
-    """Add the lowest corner of each bin's block, copying border bins to the blocks below."""
+def _blocks(bins: DataFrame, keys: Sequence[str], values: Sequence[str], edge: int) -> DataFrame:
+    """One row per block: its lowest corner, and its bins with their ``values`` as ``cells``."""
     # Sections start around the origin, so the borders are kept away from it.
     shift = edge // 8
     for axis in "xy":
         corner = f"bin_{axis} - pmod(bin_{axis} + {shift}, {edge})"
         corners = f"if({corner} = bin_{axis}, array({corner}, {corner} - {edge}), array({corner}))"
         bins = bins.withColumn(f"block_{axis}", F.explode(F.expr(corners)))
-    return bins
+    cell = F.expr(f"int((bin_x - block_x) * {stride(edge)} + bin_y - block_y) AS cell")
+    return bins.groupBy(*keys, *_CORNER).agg(F.collect_list(F.struct(cell, *values)).alias("cells"))
 
 
 def _text_fields(keys: Sequence[str]) -> str:
     return ", ".join(f"{key} string" for key in keys)
 
 
-def _piece_schema(keys: Sequence[str], sums: Sequence[str]) -> str:
+def _pieces(
+    blocks: DataFrame,
+    find: Callable[[pa.RecordBatch], pa.RecordBatch],
+    keys: Sequence[str],
+    sums: Sequence[str],
+) -> DataFrame:
     totals = ", ".join(f"{name} long" for name in sums)
-    return f"{_text_fields(keys)}, block_x long, block_y long, anchor {_POINT}, ports array<{_POINT}>, {totals}"
+    places = f"block_x long, block_y long, anchor {_POINT}, ports array<{_POINT}>"
+    schema = f"{_text_fields(keys)}, {places}, {totals}"
+    return checkpointed(blocks.mapInArrow(lambda batches: map(find, batches), schema))
 
 
 def _renamed(rows: DataFrame, roots: DataFrame, keys: list[str], column: str) -> DataFrame:
@@ -57,7 +66,7 @@ def _renamed(rows: DataFrame, roots: DataFrame, keys: list[str], column: str) ->
 def _link_roots(links: DataFrame, keys: list[str], task_links: int) -> DataFrame | None:
     """A common ``root`` for each set of linked nodes, or None if there are no links.
 
-    While some group has too many links for one task, every node merges into the neighbour with
+    While some grid has too many links for one task, every node merges into the neighbour with
     the lowest hash. That shrinks any graph by a constant factor per pass (randomised contraction;
     Bögeholz, Brand and Todor, 2020).
     """
@@ -78,8 +87,9 @@ def _link_roots(links: DataFrame, keys: list[str], task_links: int) -> DataFrame
         links = _renamed(_renamed(links, merges[-1], keys, "a"), merges[-1], keys, "b")
 
     if n_links:
+        bundle = F.pmod(F.xxhash64(*keys), F.lit(1 + 16 * n_links // task_links))
         schema = f"{_text_fields(keys)}, node {_POINT}, root {_POINT}"
-        merges.append(links.groupBy(*keys).applyInArrow(lambda part: link_roots(part, keys), schema))
+        merges.append(links.groupBy(bundle).applyInArrow(lambda rows: link_roots(rows, keys), schema))
     roots = merges.pop() if merges else None
     for earlier in reversed(merges):
         roots = checkpointed(_renamed(earlier, roots, keys, "root"))
@@ -90,10 +100,8 @@ def _merge_pieces(
     pieces: DataFrame, keys: list[str], sums: Sequence[str], task_links: int
 ) -> DataFrame:
     """Add up the pieces that share a port or an anchor; the lowest anchor names the whole."""
-    at_port = Window.partitionBy(*keys, "port")
-    links = pieces.select(*keys, F.col("anchor").alias("a"), F.explode("ports").alias("port")).select(
-        *keys, "a", F.min("a").over(at_port).alias("b")
-    )
+    ports = pieces.select(*keys, F.col("anchor").alias("a"), F.explode("ports").alias("port"))
+    links = ports.select(*keys, "a", F.min("a").over(Window.partitionBy(*keys, "port")).alias("b"))
     roots = _link_roots(links, keys, task_links)
     named = pieces.select(*keys, "anchor", F.col("anchor").alias("whole"), *sums)
     return (
@@ -118,15 +126,9 @@ def components(
     totals of the integer columns ``sums``. Corners connect if ``diagonal``.
     """
     keys, sums = list(keys), ["n_bins", *sums]
-    cells = bins.withColumn("n_bins", F.lit(1)).select(*keys, "bin_x", "bin_y", *sums)
-    pieces = (
-        _in_blocks(cells, edge)
-        .groupBy(*keys, *_BLOCK)
-        .applyInArrow(
-            lambda block: filled_pieces(block, keys, sums, edge, diagonal), _piece_schema(keys, sums)
-        )
-    )
-    return _merge_pieces(checkpointed(pieces), keys, sums, task_links)
+    blocks = _blocks(bins.withColumn("n_bins", F.lit(1)), keys, sums, edge)
+    pieces = _pieces(blocks, lambda batch: filled_pieces(batch, sums, edge, diagonal), keys, sums)
+    return _merge_pieces(pieces, keys, sums, task_links)
 
 
 def enclosed_gaps(
@@ -138,28 +140,24 @@ def enclosed_gaps(
     blocks that hold bins is one rectangle, and whatever lies beyond the outermost is open.
     """
     keys = ["experiment_path"]
-    pieces = checkpointed(
-        _in_blocks(bins.select(*BIN), edge)
-        .groupBy(*keys, *_BLOCK)
-        .applyInArrow(lambda block: vacant_pieces(block, keys, edge), _piece_schema(keys, ["n_bins"]))
-    )
+    blocks = checkpointed(_blocks(bins, keys, [], edge))
+    pieces = _pieces(blocks, lambda batch: vacant_pieces(batch, edge), keys, ["n_bins"])
+
     # A block's top or bottom row is wholly vacant unless the next block exists, so one bin of
     # that row ties the space beyond to the block's pieces.
-    upwards = Window.partitionBy(*keys, "block_x").orderBy("block_y")
     bottom, top, above = (
         f"struct(block_x AS x, {y} AS y)" for y in ("block_y", f"block_y + {edge}", "next_y")
     )
+    height = f"(next_y - block_y - {edge})"
     spaces = f"""stack(3,
-        is_first, {bottom}, array({bottom}), 0L, 1L,
+        previous_y IS NULL, {bottom}, array({bottom}), 0L, 1L,
         next_y IS NULL, {top}, array({top}), 0L, 1L,
-        next_y > block_y + {edge}, {top}, array({top}, {above}), (next_y - block_y - {edge}) * {edge}, 0L
+        {height} > 0, {top}, array({top}, {above}), {height} * {edge}, 0L
     ) AS (applies, anchor, ports, n_bins, n_openings)"""
+    upwards = Window.partitionBy(*keys, "block_x").orderBy("block_y")
     between = (
-        pieces.select(*keys, *_BLOCK)
-        .distinct()
-        .withColumns(
-            {"next_y": F.lead("block_y").over(upwards), "is_first": F.row_number().over(upwards) == 1}
-        )
+        blocks.withColumn("previous_y", F.lag("block_y").over(upwards))
+        .withColumn("next_y", F.lead("block_y").over(upwards))
         .selectExpr(*keys, spaces)
         .filter("applies")
     )
@@ -178,32 +176,43 @@ def step_distances(bins: DataFrame, diagonal: bool, edge: int = DISTANCE_BLOCK)
     until none improves. Each pass stores only those bins and revisits only the blocks that
     learned something.
     """
-    block = ["experiment_path", *_BLOCK]
-    members = checkpointed(
-        _in_blocks(bins.withColumn("n_steps", F.expr("if(is_source, 0, null)")).drop("is_source"), edge)
-        .withColumn("_is_own", F.expr(f"bin_x < block_x + {edge} AND bin_y < block_y + {edge}"))
-    )
-
-    def walked(rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*block).applyInArrow(lambda part: walk(part, edge, diagonal), rows.schema)
-
-    is_shared = "NOT _is_own OR bin_x = block_x OR bin_y = block_y"
-    seam = [*BIN, *_BLOCK, "n_steps"]
-    borders = members.filter(is_shared).select(*seam)
-    stale, settled = borders, borders.isEmpty()
-    while not settled:
-        revisited = members.unionByName(borders, allowMissingColumns=True).join(
-            stale.select(*block).distinct(), block, "semi"
+    block = ["experiment_path", *_CORNER]
+    values = [name for name in bins.columns if name not in BIN]
+    blocks = checkpointed(_blocks(bins, ["experiment_path"], values, edge))
+    search = F.arrow_udf(lambda cells, offers: walk(cells, offers, edge, diagonal), "array<int>")
+    x, y = f"(cell div {stride(edge)})", f"(cell % {stride(edge)})"
+    places = {"bin_x": F.expr(f"block_x + {x}"), "bin_y": F.expr(f"block_y + {y}")}
+
+    def walked(offered: DataFrame) -> DataFrame:
+        cells = F.inline(F.arrays_zip("cells", "n_steps"))
+        searched = offered.withColumn("n_steps", search("cells", "offers"))
+        return searched.select(*block, cells).select(*block, "cells.*", "n_steps")
+
+    def shared(cells: DataFrame) -> DataFrame:
+        return cells.filter(f"{x} % {edge} = 0 OR {y} % {edge} = 0").select(*block, "cell", "n_steps")
+
+    def offers(known: DataFrame) -> DataFrame:
+        return known.groupBy(*block).agg(
+            F.expr("collect_list(struct(cell, n_steps)) FILTER (WHERE n_steps >= 0) AS offers"),
+            F.max("is_news").alias("is_news"),
         )
-        offers, n_stale = checkpointed_with_count(
-            borders.union(walked(revisited).filter(is_shared).select(*seam))
+
+    unknown = blocks.selectExpr(*block, "inline(cells)", "int(null) AS n_steps")
+    borders = shared(unknown).withColumn("is_news", F.lit(True))
+    while borders.filter("is_news").count():
+        found = shared(walked(blocks.join(offers(borders).filter("is_news"), block)))
+        borders = checkpointed(
+            found.unionByName(borders.drop("is_news"))
+            .withColumns(places)
             .repartition(*BIN)
-            .groupBy(*BIN, *_BLOCK)
+            .groupBy(*BIN, *_CORNER, "cell")
             .agg(F.min("n_steps").alias("known"))
             .withColumn("n_steps", F.min("known").over(Window.partitionBy(*BIN)))
-            .withColumn("is_news", F.expr("NOT n_steps <=> known")),
-            where=F.col("is_news"),
+            .selectExpr(*block, "cell", "n_steps", "NOT n_steps <=> known AS is_news")
         )
-        borders, stale, settled = offers.select(*seam), offers.filter("is_news"), not n_stale
-    final = walked(members.unionByName(borders, allowMissingColumns=True))
-    return final.filter("_is_own").drop("_is_own", *_BLOCK)
+    return (
+        walked(blocks.join(offers(borders), block, "left"))
+        .filter(f"{x} < {edge} AND {y} < {edge}")
+        .withColumns(places)
+        .select(*bins.drop("is_source").columns, "n_steps")
+    )

@@ -90,8 +90,11 @@ def draw_figures(marks: DataFrame, curves: DataFrame) -> DataFrame:
 
     The curves are drawn once, at most five figures per metric, and broadcast.
     """
-    panels = marks.groupBy("request_id", "barcode", "metric", "marker_value", "title").agg(
-        F.expr("if(count(*) = 1, max(cohort), 'all') AS view")
+    # A row grows a hundredfold when drawn, so the partitions are not left to follow its size.
+    panels = (
+        marks.repartition(marks.sparkSession.sparkContext.defaultParallelism, "request_id")
+        .groupBy("request_id", "barcode", "metric", "marker_value", "title")
+        .agg(F.expr("if(count(*) = 1, max(cohort), 'all') AS view"))
     )
     framed = panels.join(F.broadcast(_backdrops(curves)), ["metric", "view"], "left").withColumns(
         {"left": F.least("low", "marker_value"), "right": F.greatest("high", "marker_value")}

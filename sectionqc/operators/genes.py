@@ -12,7 +12,7 @@ from sectionqc.operators.metrics import mask_areas
 from sectionqc.operators.skew import salted_join, salts_in_use
 from sectionqc.schemas import BIN
 from sectionqc.settings import DEFAULTS, Settings
-from sectionqc.workspace import checkpointed
+from sectionqc.workspace import checkpointed, staged
 
 MIN_EXPECTED_CALLS = 10
 DROPOUT_FACTOR = 10
@@ -80,7 +80,7 @@ def ventricle_enrichment(
 
 def _counts_by_panel(counts: DataFrame, panels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The counts with their ``gene_panel``, and each panel gene's total as ``pooled``."""
-    own = checkpointed(counts.join(panels, "experiment_path"))
+    own = staged(counts.join(panels, "experiment_path"))
     return own, own.groupBy(*_PANEL_GENE).agg(
         F.sum("n_transcripts").alias("pooled"), salts_in_use(["experiment_path"])
     )

@@ -27,7 +27,7 @@ def _area_aggregates(settings: Settings) -> list[Column]:
 
 
 def count_aggregates(settings: Settings = DEFAULTS) -> list[Column]:
-    """Filtered count, genes and occupied area, over the rows of ``tally_bins_and_genes``."""
+    """Filtered count, genes and occupied area, over the rows of ``_tally_bins_and_genes``."""
     occupied = f"bin_x IS NOT NULL AND n >= {settings.min_bin_transcripts}"
     return [
         F.expr("sum(n) FILTER (WHERE by_bin) AS filtered_transcript_count"),
@@ -36,7 +36,7 @@ def count_aggregates(settings: Settings = DEFAULTS) -> list[Column]:
     ]
 
 
-def tally_bins_and_genes(rows: DataFrame, *also: Column) -> DataFrame:
+def _tally_bins_and_genes(rows: DataFrame, *also: Column) -> DataFrame:
     """Count ``tallied`` rows as ``n``, once per bin (``by_bin``) and once per gene, in one scan."""
     return rows.groupingSets([list(BIN), ["experiment_path", "gene"]], *BIN, "gene").agg(
         (F.grouping("gene") == 1).alias("by_bin"), F.sum("passed").alias("n"), *also
@@ -68,7 +68,7 @@ def transcript_counts(transcripts: DataFrame, settings: Settings = DEFAULTS) ->
 
 def transcript_densities(transcripts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each experiment's count, genes and densities over the area that its transcripts occupy."""
-    tallies = tally_bins_and_genes(tallied(transcripts, settings))
+    tallies = _tally_bins_and_genes(tallied(transcripts, settings))
     totals = tallies.groupBy("experiment_path").agg(*count_aggregates(settings))
     return with_densities(totals, "occupied_area")
 
@@ -90,7 +90,7 @@ def measure_experiments(
     rows = tallied(transcripts, settings).unionByName(coded_masks(masks), allowMissingColumns=True)
     on_tissue = f"coalesce(sum(n) FILTER (WHERE {in_region('transcripts')}), 0)"
     return (
-        tally_bins_and_genes(rows, F.max("region_no").alias("region_no"))
+        _tally_bins_and_genes(rows, F.max("region_no").alias("region_no"))
         .withColumn("region_no", F.expr("if(by_bin, region_no, null)"))
         .groupBy("experiment_path")
         .agg(

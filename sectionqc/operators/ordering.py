@@ -7,7 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_RANGES_PER_PARTITION = 8
+_RANGES_PER_PARTITION = 16
 _MAX_RANGES = 4096
 
 # Rank error of the quantile sketch is 1 / accuracy; the bracket allows for four times that.
@@ -23,12 +23,12 @@ def _with_range(rows: DataFrame, columns: Sequence[str], n_ranges: int) -> DataF
     """
     sample = rows.select(F.struct(*columns).alias("key")).orderBy(F.xxhash64("key"), "key")
     cuts = sample.limit(n_ranges - 1).agg(F.sort_array(F.collect_list("key"))).scalar()
-    steps = ", ".join(str(1 << bit) for bit in reversed(range((n_ranges - 1).bit_length())))
-    bisect = (
-        f"aggregate(array({steps}), 0, (at, step) ->"
-        f" if(get(_cuts, at + step - 1) <= struct({', '.join(columns)}), at + step, at))"
-    )
-    return rows.withColumn("_cuts", cuts).withColumn("_range", F.expr(bisect)).drop("_cuts")
+    ranged = rows.withColumns({"_cuts": cuts, "_range": F.lit(0)})
+    # A binary search, unrolled so that it stays in generated code.
+    for step in (1 << bit for bit in reversed(range((n_ranges - 1).bit_length()))):
+        is_past = f"get(_cuts, _range + {step - 1}) <= struct({', '.join(columns)})"
+        ranged = ranged.withColumn("_range", F.expr(f"if({is_past}, _range + {step}, _range)"))
+    return ranged.drop("_cuts")
 
 
 def running_totals(

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from sectionqc.functions.grid import has_position, square_columns
 from sectionqc.operators.bins import passes_filter
-from sectionqc.operators.skew import salted_join
+from sectionqc.operators.skew import broadcast_or_salted_join
 from sectionqc.settings import DEFAULTS, Settings
 
 FINEST_EDGE_UM = 20
@@ -26,26 +26,34 @@ def density_maps(
 ) -> DataFrame:
     """Transcripts, genes and density per square, at edges that double from ``finest_um``.
 
-    After counting per finest square and gene, the rows are partitioned by their coarsest square.
-    All levels nest inside it, so they are built without a further shuffle.
+    Distinct counts don't add up from level to level, but first sightings do. Along a Z-order
+    curve every square is one stretch, so a gene's previous place tells at which levels a place is
+    its first. The rows per gene are thus handled once, not once per level.
     """
-    top = ["experiment_path", "top_x", "top_y"]
-    square = [*top, "edge_um", "square_x", "square_y"]
+    top, fine = ["experiment_path", "top_x", "top_y"], ["fine_x", "fine_y"]
+    bits = (f"{4**k} * (2 * bit_get(fine_x, {k}) + bit_get(fine_y, {k}))" for k in range(levels))
+    along = Window.partitionBy(*top, "feature_name").orderBy("z_order")
+    sightings = ", ".join(
+        f"count_if(feature_name IS NOT NULL AND shiftright(z_order ^ previous, {2 * level}) != 0)"
+        for level in range(levels)
+    )
     return (
         transcripts.filter(passes_filter(settings) & has_position())
         .groupBy("experiment_path", *square_columns("fine", finest_um), "feature_name")
         .agg(F.count("*").alias("n"))
         .withColumns({f"top_{axis}": F.shiftright(f"fine_{axis}", levels - 1) for axis in "xy"})
         .repartition(*top)
-        .withColumn("level", F.explode(F.lit(list(range(levels)))))
-        .selectExpr(
-            "*",
-            f"shiftleft({finest_um}, level) AS edge_um",
-            "shiftright(fine_x, level) AS square_x",
-            "shiftright(fine_y, level) AS square_y",
+        .withColumn("z_order", F.expr(" + ".join(bits)))
+        .withColumn("previous", F.lag("z_order", default=-1).over(along))
+        .groupBy(*top, *fine)
+        .agg(F.sum("n").alias("n"), F.expr(f"array({sightings}) AS sightings"))
+        .select("*", F.posexplode("sightings").alias("level", "new_genes"))
+        .groupBy(
+            *top,
+            F.expr(f"shiftleft({finest_um}, level) AS edge_um"),
+            *(F.expr(f"shiftright(fine_{axis}, level) AS square_{axis}") for axis in "xy"),
         )
-        .groupBy(*square)
-        .agg(F.sum("n").alias("n_transcripts"), F.count_distinct("feature_name").alias("n_genes"))
+        .agg(F.sum("n").alias("n_transcripts"), F.sum("new_genes").alias("n_genes"))
         .drop("top_x", "top_y")
         .withColumn("density_um2", F.expr("n_transcripts / pow(edge_um, 2)"))
     )
@@ -61,14 +69,13 @@ def preview_sample(
     """
     molecule = ["experiment_path", "transcript_id"]
     draw = F.shiftrightunsigned(F.xxhash64(*molecule), 1)
-    drawn = {"draw": draw, "magnitude": F.floor(F.log2(draw.cast("double") + 1))}
+    magnitude = F.floor(F.log2(draw.cast("double") + 1))
     eligible = transcripts.filter(passes_filter(settings) & has_position())
     experiment = Window.partitionBy("experiment_path")
     limits = (
         eligible.select(*molecule)
         .distinct()
-        .withColumns(drawn)
-        .groupBy("experiment_path", "magnitude")
+        .groupBy("experiment_path", magnitude.alias("magnitude"))
         .agg(F.count("*").alias("n"))
         .withColumn("n_lower", F.sum("n").over(experiment.orderBy("magnitude")) - F.col("n"))
         .groupBy("experiment_path")
@@ -79,11 +86,11 @@ def preview_sample(
     )
     shown = [*molecule, "feature_name", "x_um", "y_um", "n_eligible"]
     return (
-        salted_join(eligible.withColumns(drawn), limits, ["experiment_path"], ["transcript_id"])
-        .filter("magnitude <= last_magnitude")
-        .select(*shown, "draw")
-        .dropDuplicates(molecule)
-        .withColumn("place", F.row_number().over(experiment.orderBy("draw", "transcript_id")))
+        broadcast_or_salted_join(eligible, limits, ["experiment_path"], ["transcript_id"])
+        .filter(magnitude <= F.col("last_magnitude"))
+        .select(*shown)
+        .distinct()
+        .withColumn("place", F.row_number().over(experiment.orderBy(draw, "transcript_id")))
         .filter(F.col("place") <= size)
         .select(*shown)
     )

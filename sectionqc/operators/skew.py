@@ -7,13 +7,16 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from sectionqc.workspace import checkpointed_with_count
+
 SALTS = 16
 
 # Up to this many experiments are named in a filter that reaches the Parquet reader.
 PUSHDOWN_LIMIT = 64
 
-# Up to this many 8-byte path hashes are broadcast.
-BROADCAST_LIMIT = 2_000_000
+# Up to this many 8-byte hashes, or rows of a path and a few numbers, are broadcast.
+BROADCAST_HASHES = 2_000_000
+BROADCAST_ROWS = 200_000
 
 
 def _salt(spread_by: Sequence[str]) -> Column:
@@ -47,6 +50,20 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def broadcast_or_salted_join(
+    rows: DataFrame,
+    per_key: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    how: str = "inner",
+) -> DataFrame:
+    """A ``salted_join`` for rows that are costly to shuffle, and are not if few keys are counted."""
+    per_key, n_keys = checkpointed_with_count(per_key)
+    if n_keys <= BROADCAST_ROWS:
+        return rows.join(F.broadcast(per_key), list(keys), how)
+    return salted_join(rows, per_key, keys, spread_by, how)
+
+
 def lookup_join(
     rows: DataFrame, per_key: DataFrame, keys: Sequence[str], spread_by: Sequence[str]
 ) -> DataFrame:
@@ -55,6 +72,13 @@ def lookup_join(
     return salted_join(rows, needed, keys, spread_by, "left")
 
 
+def with_hash_in(rows: DataFrame, hashes: DataFrame) -> DataFrame:
+    """A semi-join on the one column of ``hashes``, which are broadcast if few are counted."""
+    hashes, n_hashes = checkpointed_with_count(hashes)
+    wanted = F.broadcast(hashes) if n_hashes <= BROADCAST_HASHES else hashes
+    return rows.join(wanted, hashes.columns, "semi")
+
+
 def experiment_prefilter(experiments: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """A filter that sheds the rows of other experiments before they are shuffled.
 
@@ -67,7 +91,7 @@ def experiment_prefilter(experiments: DataFrame) -> Callable[[DataFrame], DataFr
     if len(few) <= PUSHDOWN_LIMIT:
         named = F.col("experiment_path").isin([row.experiment_path for row in few])
         return lambda rows: rows.filter(named)
-    if paths.count() > BROADCAST_LIMIT:
+    if paths.count() > BROADCAST_HASHES:
         return lambda rows: rows
     hashes = F.broadcast(paths.select(F.xxhash64("experiment_path").alias("_wanted")))
     return lambda rows: rows.join(hashes, F.expr("xxhash64(experiment_path) = _wanted"), "semi")

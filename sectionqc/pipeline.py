@@ -16,7 +16,7 @@ from sectionqc.operators.figures import draw_figures
 from sectionqc.operators.masks import due_for_mask, make_masks, with_stored_class
 from sectionqc.operators.metrics import measure_experiments, with_metrics
 from sectionqc.operators.ordering import numbered
-from sectionqc.operators.skew import experiment_prefilter, salted_join
+from sectionqc.operators.skew import broadcast_or_salted_join, experiment_prefilter
 from sectionqc.schemas import RECORD_FIELDS, TABLES, TILE
 from sectionqc.sources.files import Versions, save_files
 from sectionqc.sources.stored import AppendTable, KeyedTable, SnapshotTable
@@ -24,7 +24,7 @@ from sectionqc.sources.tables import Tables
 from sectionqc.sources.tracker import Tracker
 from sectionqc.sources.tracker_csv import export_csv
 from sectionqc.upkeep import merge_records
-from sectionqc.workspace import checkpointed, local_frame, run_together
+from sectionqc.workspace import checkpointed, local_frame, run_together, staged
 
 # The JSON records that are kept for each barcode, and their fields.
 BARCODE_RECORDS = {"paths": catalog.PATH_FIELDS, "info": catalog.INFO_FIELDS}
@@ -115,9 +115,9 @@ class QcPipeline:
         wanted = experiment_prefilter(due)
         _, transcripts = inputs.bundles(due)
 
-        tiles = salted_join(inputs["stain_tiles"], due, ["experiment_path"], TILE, "semi")
+        tiles = broadcast_or_salted_join(inputs["stain_tiles"], due, due.columns, TILE, "semi")
         fresh = make_masks(tiles, wanted(transcripts), inputs.marker_genes(), settings)
-        made = checkpointed(with_stored_class(fresh, wanted(stored), "previous_class"))
+        made = staged(with_stored_class(fresh, wanted(stored), "previous_class"))
         imaged = made.select("experiment_path").distinct()
         run_together(
             self.spark,

@@ -13,7 +13,7 @@ from sectionqc.operators.summaries import known_panels
 from sectionqc.schemas import BIN, DENSITY, MASK_CLASSES
 from sectionqc.sources.stored import KeyedTable, SnapshotTable
 from sectionqc.sources.tables import Tables
-from sectionqc.workspace import checkpointed, output_folder, run_together
+from sectionqc.workspace import checkpointed, output_folder, run_together, staged
 
 
 def _stored(spark: SparkSession, out_dir: str | None, name: str, model: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def pixel_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = N
         tables["stain_tiles"], tables["transcripts"], tables.marker_genes(), tables.settings
     )
     masks = tables["mask_bins"].filter(F.col("mask_class").isin(*MASK_CLASSES))
-    bins = checkpointed(with_stored_class(described, masks, "label"))
+    bins = staged(with_stored_class(described, masks, "label"))
     bins = bins.withColumn("held_out", held_out("experiment_path"))
 
     model = pixels.fit_bin_classes(bins.filter("NOT held_out"))
@@ -53,7 +53,7 @@ def species_from_expression(
     tables = Tables(spark, data_dir)
     counts, labels = run_together(
         spark,
-        lambda: checkpointed(gene_counts(tables["transcripts"], tables.settings)),
+        lambda: staged(gene_counts(tables["transcripts"], tables.settings)),
         lambda: checkpointed(
             species.species_labels(known_panels(tables["bundle_files"]), tables["panels"])
         ),

@@ -2,7 +2,7 @@
 
 An image can be many gigabytes, so the unit of work is not the file but the chunk. A first pass
 reads only the files' directories. The chunks are then spread over all tasks, each of which reads
-and shrinks its own byte ranges, and a shuffle puts the coarse pixels together.
+and shrinks its own byte ranges, and a shuffle joins the parts of each tile.
 """
 
 from __future__ import annotations
@@ -29,7 +29,7 @@ _SOURCE = "experiment_path string, file_path string, problem string, z_plane int
 _CHUNKS = f"""{_SOURCE}, offset long, length long, dtype string, is_deflated boolean,
     is_differenced boolean, stored_width long, width long, height long,
     x_um double, y_um double, pixel_um double"""
-_PIXELS = f"{_SOURCE}, x array<long>, y array<long>, light array<long>, n array<long>"
+_PARTS = f"{_SOURCE}, tile_x long, tile_y long, light array<long>, n array<long>"
 
 # Chunks within this many bytes of a file stay together, so that a task reads in long runs.
 _RUN_BYTES = 16 << 20
@@ -59,12 +59,13 @@ def decode_images(files: DataFrame, pixel_um: float = PIXEL_UM) -> DecodedImages
     """Decode the images at ``file_path`` into tiles of their ``experiment_path``.
 
     Each page is a focal plane. Fine pixels are averaged, and what a tile has beyond the image is
-    black. An experiment may have several files with different stage positions.
+    black. Wholly black tiles were never imaged and are left out. An experiment may have several
+    files with different stage positions.
 
     Args:
         pixel_um: The pixel size of files that don't state theirs.
     """
-    system, target_um = default_system(files.sparkSession), PIXEL_UM
+    system = default_system(files.sparkSession)
 
     def opened(path: str) -> pa.NativeFile:
         file_system, inner = locate(path, system)
@@ -85,32 +86,31 @@ def decode_images(files: DataFrame, pixel_um: float = PIXEL_UM) -> DecodedImages
             with opened(path) as file:
                 for chunk in run:
                     try:
-                        yield chunk | shrink_chunk(file, chunk, target_um)
+                        parts = shrink_chunk(file, chunk, PIXEL_UM, TILE_EDGE_PIXELS)
+                        yield from (chunk | part for part in parts)
                     except BAD_FILE as error:
                         yield chunk | {"problem": str(error)}
 
     tasks = files.sparkSession.sparkContext.defaultParallelism
     chunks = _map_rows(files.select("experiment_path", "file_path").repartition(tasks), find, _CHUNKS)
     spread = chunks.repartition(tasks, "file_path", F.expr(f"offset div {_RUN_BYTES}"))
-    shrunk = checkpointed(_map_rows(spread.sortWithinPartitions("file_path", "offset"), shrink, _PIXELS))
+    shrunk = checkpointed(_map_rows(spread.sortWithinPartitions("file_path", "offset"), shrink, _PARTS))
     problems = shrunk.filter("problem IS NOT NULL").select("experiment_path", "file_path", "problem")
     return DecodedImages(_as_tiles(shrunk), problems.distinct())
 
 
 def _as_tiles(shrunk: DataFrame) -> DataFrame:
-    edge, plane = TILE_EDGE_PIXELS, [*TILE, "z_plane"]
-    row_by_row = f"transform(sequence(0L, {edge * edge - 1}L), at -> coalesce(lit[at], 0))"
+    """Add up the parts of each tile, which are as many as the chunks that meet in it."""
+
+    def total(name: str) -> str:
+        return f"""aggregate(slice(parts.{name}, 2, size(parts)), parts[0].{name},
+            (so_far, part) -> zip_with(so_far, part, (a, b) -> a + b))"""
+
+    brightness = "(light, n) -> int(rint(light / greatest(n, 1) / 257))"
     return (
-        shrunk.selectExpr("experiment_path", "z_plane", "inline(arrays_zip(x, y, light, n))")
-        .selectExpr(
-            "*",
-            *(f"({axis} - pmod({axis}, {edge})) div {edge} AS tile_{axis}" for axis in "xy"),
-            f"pmod(y, {edge}) * {edge} + pmod(x, {edge}) AS at",
-        )
-        .repartition(*plane)
-        .groupBy(*plane, "at")
-        .agg(F.expr("int(rint(sum(light) / sum(n) / 257)) AS brightness"))
-        .groupBy(*plane)
-        .agg(F.expr("map_from_entries(collect_list(struct(at, brightness))) AS lit"))
-        .selectExpr(*plane, f"{row_by_row} AS pixels")
+        shrunk.filter("problem IS NULL")
+        .groupBy(*TILE, "z_plane")
+        .agg(F.collect_list(F.struct("light", "n")).alias("parts"), F.max(F.array_max("light")).alias("peak"))
+        .filter("peak > 0")
+        .selectExpr(*TILE, "z_plane", f"zip_with({total('light')}, {total('n')}, {brightness}) AS pixels")
     )

@@ -12,7 +12,10 @@ from pyspark.sql.types import StructType
 from sectionqc.operators.skew import salted_join
 from sectionqc.sources.files import Versions
 
-_CORES_PER_SHARD = 4
+CORES_PER_SHARD = 4
+
+# With more shards than this, rows are shuffled first, or every task would write to all of them.
+UNSHUFFLED_SHARDS = 4
 
 
 class _StoredTable:
@@ -159,10 +162,10 @@ class KeyedTable(_StoredTable):
         keys: DataFrame | None = None,
         clustered: bool = False,
     ) -> DataFrame:
-        shards = max(1, self.spark.sparkContext.defaultParallelism // _CORES_PER_SHARD)
+        shards = max(1, self.spark.sparkContext.defaultParallelism // CORES_PER_SHARD)
         folders = [*self.split_by, "shard"]
         sharded = rows.withColumn("shard", _shard(F.col(self.keys[0]), shards))
-        if not clustered:
+        if shards > UNSHUFFLED_SHARDS and not clustered:
             sharded = sharded.hint("rebalance", *folders)
         notes = {"schema": rows.schema.jsonValue(), "shards": shards, "whole": whole}
         with self.versions.publishing(number, **notes) as folder:

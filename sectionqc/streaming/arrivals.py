@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from sectionqc.functions.paths import last_segment, parent_folder
 from sectionqc.operators.bins import tallied
-from sectionqc.operators.metrics import count_aggregates, tally_bins_and_genes, with_densities
+from sectionqc.operators.metrics import count_aggregates, with_densities
 from sectionqc.operators.skew import experiment_prefilter
 from sectionqc.pipeline import QcPipeline
 from sectionqc.schemas import BIN, DENSITY, NEEDED_FILES
+from sectionqc.settings import Settings
 from sectionqc.sources.stored import AppendTable, KeyedTable
 from sectionqc.sources.tables import Tables
-from sectionqc.streaming.runner import UNTIL_DONE, Pace, append_once, keep_appending, keep_current
+from sectionqc.streaming.runner import UNTIL_DONE, Pace, keep_appending, keep_current
 from sectionqc.workspace import checkpointed, output_folder
 
 
@@ -80,37 +81,60 @@ def stream_bundle_readiness(
     return keep_current(states, table, pace, enlist)
 
 
+def _tally_new_molecules(batch: DataFrame, earlier: DataFrame | None, settings: Settings) -> DataFrame:
+    """The tallies of the molecules that the ``earlier`` tallies haven't seen.
+
+    There are three kinds: counts per bin, counts per gene, and one bit per molecule id in words
+    of 64. The bits recognise redeliveries at a tiny fraction of the size of a state store.
+    """
+    word = ["experiment_path", "word"]
+    molecules = (
+        tallied(batch, settings, "transcript_id")
+        .distinct()
+        .selectExpr(
+            "*",
+            "shiftright(transcript_id, 6) AS word",
+            "shiftleft(1L, int(transcript_id & 63)) AS bit",
+        )
+    )
+    if earlier is not None:
+        seen = earlier.filter("word IS NOT NULL").groupBy(*word).agg(F.bit_or("ids").alias("seen"))
+        molecules = molecules.join(seen, word, "left").filter("coalesce(seen & bit, 0) = 0")
+    kinds = [list(BIN), ["experiment_path", "gene"], word]
+    return molecules.groupingSets(kinds, *BIN, "gene", "word").agg(
+        (F.grouping("bin_x") == 0).alias("by_bin"),
+        F.sum("passed").alias("n"),
+        F.when(F.grouping("word") == 0, F.bit_or("bit")).alias("ids"),
+    )
+
+
 def stream_transcript_metrics(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = UNTIL_DONE
 ) -> DataFrame:
     """Keep each experiment's count, genes and density current while its transcripts arrive.
 
-    The state only recognises redeliveries. New molecules are reduced to ``tallies`` per bin and
-    gene, and the ``live_metrics`` of the experiments in a batch are summed from their tallies.
+    Each batch's new molecules are appended to ``tallies``, from which the ``live_metrics`` of the
+    experiments in that batch are summed. Earlier transcripts are never read again.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
-    arriving = tables.stream("transcripts", pace.files_per_batch)
-    molecules = tallied(arriving, tables.settings, "transcript_id").dropDuplicates(
-        ["experiment_path", "transcript_id"]
-    )
     tallies = AppendTable(spark, f"{folder}/tallies")
 
     def measure(batch: DataFrame, batch_no: int) -> DataFrame:
-        new = tally_bins_and_genes(batch, F.count("*").alias("molecules"))
-        stored = append_once(tallies, new.sortWithinPartitions("experiment_path"), batch_no)
-        touched = checkpointed(stored.select("experiment_path").distinct())
+        touched = checkpointed(batch.select("experiment_path").distinct())
+        of_touched = experiment_prefilter(touched)
+        earlier = of_touched(tallies.read()) if tallies.exists() else None
+        new = _tally_new_molecules(batch, earlier, tables.settings)
+        tallies.append(new.sortWithinPartitions("experiment_path"), batch_no)
         totals = (
-            experiment_prefilter(touched)(tallies.read())
+            of_touched(tallies.read())
             .groupBy(*BIN, "gene", "by_bin")
-            .agg(F.sum("n").alias("n"), F.sum("molecules").alias("molecules"))
+            .agg(F.sum("n").alias("n"), F.sum(F.bit_count("ids")).alias("n_molecules"))
             .groupBy("experiment_path")
-            .agg(
-                F.expr("sum(molecules) FILTER (WHERE by_bin) AS n_molecules"),
-                *count_aggregates(tables.settings),
-            )
+            .agg(F.sum("n_molecules").alias("n_molecules"), *count_aggregates(tables.settings))
             .join(touched, "experiment_path", "semi")
         )
         return with_densities(totals, "occupied_area").drop("transcript_density_um2")
 
+    arriving = tables.stream("transcripts", pace.files_per_batch).drop("z_um", "fov_name")
     table = KeyedTable(spark, f"{folder}/live_metrics", one_row_per_key=True)
-    return keep_current(molecules, table, pace, measure)
+    return keep_current(arriving, table, pace, measure)

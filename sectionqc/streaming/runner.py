@@ -104,12 +104,12 @@ def keep_appending(
     finish: Callable[[DataFrame], DataFrame] = lambda batch: batch,
 ) -> DataFrame:
     """Append each batch, as ``finish`` turns it into table rows, exactly once."""
-    return _run(rows, table, lambda batch, batch_no: append_once(table, finish(batch), batch_no), pace)
 
+    def write(batch: DataFrame, batch_no: int) -> None:
+        if batch_no in table.versions.numbers():
+            # A replayed batch must still be computed, or its state would never be committed.
+            batch.write.format("noop").mode("append").save()
+        else:
+            table.append(finish(batch), batch_no)
 
-def append_once(table: AppendTable, batch: DataFrame, batch_no: int) -> DataFrame:
-    """Append a batch unless it is stored already, and return it as stored."""
-    if batch_no in table.versions.numbers():
-        # A replayed batch must still be computed, or its state would never be committed.
-        batch.write.format("noop").mode("append").save()
-    return table.append(batch, batch_no)
+    return _run(rows, table, write, pace)

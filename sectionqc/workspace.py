@@ -54,6 +54,13 @@ def checkpointed_with_count(rows: DataFrame, where: Column | None = None) -> tup
     return stored, (stored if where is None else stored.filter(where)).count()
 
 
+def staged(rows: DataFrame) -> DataFrame:
+    """Like ``checkpointed``, but as Parquet: slower to start, far cheaper for very many rows."""
+    path = output_folder(rows.sparkSession, None)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def local_frame(spark: SparkSession, rows: Sequence[tuple], schema: str | StructType) -> DataFrame:
     """A few rows as a relation inside the plan, which needs no Python workers to be read."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema

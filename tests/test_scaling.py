@@ -62,13 +62,22 @@ def test_salting_changes_no_join_result(spark, join):
     assert_same_rows(join(rows, per_key, ["key"], ["id"]), rows.join(per_key, "key", "left").collect())
 
 
-@pytest.mark.parametrize("name", ["qc_run_batch", "mask_regenerate", "stream_transcript_metrics"])
-def test_results_stand_when_the_experiment_list_is_too_long_to_broadcast(
-    spark, awkward_dir, monkeypatch, name
-):
-    monkeypatch.setattr(skew, "PUSHDOWN_LIMIT", 0)
-    monkeypatch.setattr(skew, "BROADCAST_LIMIT", 0)
-    assert_matches_sql(JOBS[name](spark, awkward_dir), name, awkward_dir)
+@pytest.mark.parametrize(
+    "name",
+    [
+        "qc_run_batch",
+        "mask_regenerate",
+        "seam_duplicates",
+        "stream_transcript_metrics",
+        "transcript_preview_sample",
+    ],
+)
+def test_results_stand_when_nothing_may_be_broadcast(spark, awkward_dir, monkeypatch, name):
+    with_broadcasts = JOBS[name](spark, awkward_dir).collect()
+    for limit in ("PUSHDOWN_LIMIT", "BROADCAST_HASHES", "BROADCAST_ROWS"):
+        monkeypatch.setattr(skew, limit, 0)
+    assert with_broadcasts
+    assert_same_rows(JOBS[name](spark, awkward_dir), with_broadcasts)
 
 
 @pytest.mark.parametrize("name", ["experiment_catalog", "tracker_lookup_backfill"])

@@ -37,8 +37,9 @@ def tracker_rows(spark, *barcodes):
     return frame(spark, "qc_tracker", [{"tracker_seq": at, "barcode": b} for at, b in enumerate(barcodes)])
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "json"])
-def test_a_write_replaces_its_own_keys_only(spark, tmp_path, file_format):
+@pytest.mark.parametrize("file_format, cores", [("parquet", 1), ("json", 4)])
+def test_a_write_replaces_its_own_keys_only(spark, tmp_path, monkeypatch, file_format, cores):
+    monkeypatch.setattr("sectionqc.sources.stored.CORES_PER_SHARD", cores)
     table = KeyedTable(spark, tmp_path, file_format=file_format)
     odd = "/../é " * 100
     table.replace(pairs(spark, ("a", 1), ("a", 2), ("b", 3), ("", 4), (odd, 5)))
