@@ -31,7 +31,9 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     pipeline = _pipeline(spark, args)
     overrides = args.barcode, args.species, args.gene_panel
     switches = args.force_mask, args.pixel_classification, args.figures
-    requests = request_table(spark, [Request(name, *overrides, *switches) for name in args.experiments])
+    requests = request_table(
+        spark, [Request(name, *overrides, *switches) for name in args.experiments]
+    )
     if args.pixel_classification and (args.force_mask or pipeline.inputs.has("stain_tiles")):
         pipeline.refresh_masks(requests)
     outcomes = pipeline.run(requests)

@@ -94,7 +94,9 @@ def _pieces(
     )
 
 
-def filled_pieces(blocks: pa.RecordBatch, sums: list[str], edge: int, diagonal: bool) -> pa.RecordBatch:
+def filled_pieces(
+    blocks: pa.RecordBatch, sums: list[str], edge: int, diagonal: bool
+) -> pa.RecordBatch:
     """The connected pieces of each block's distinct ``cells``, with ``sums`` over its own bins."""
     cells, order = np.unique(_side_by_side(blocks["cells"], edge), return_index=True)
     _, x, y = _places(cells, edge)

@@ -45,7 +45,9 @@ def _pages(file: pa.NativeFile) -> Iterator[dict]:
     if head[:4] not in (b"II*\0", b"MM\0*", b"II+\0", b"MM\0+"):
         raise ValueError("not a TIFF file")
     order = "<" if head[:2] == b"II" else ">"
-    counter, pointer = (struct.Struct(order + code) for code in ("QQ" if b"+" in head[:4] else "HI"))
+    counter, pointer = (
+        struct.Struct(order + code) for code in ("QQ" if b"+" in head[:4] else "HI")
+    )
     entry = struct.Struct(f"{order}HH{pointer.format[1]}{pointer.size}s")
     seen, (offset,) = {0}, pointer.unpack_from(head, pointer.size)
     while offset not in seen:
@@ -53,11 +55,12 @@ def _pages(file: pa.NativeFile) -> Iterator[dict]:
         (n_entries,) = counter.unpack(_read(file, offset, counter.size))
         table = _read(file, offset + counter.size, n_entries * entry.size + pointer.size)
         page = {"order": order}
-        for tag, kind, n_values, inline in entry.iter_unpack(table[: -pointer.size]):
+        for tag, kind, n_values, data in entry.iter_unpack(table[: -pointer.size]):
             if tag in _TAGS:
                 dtype = np.dtype(order + _VALUE_TYPES[kind])
                 size = n_values * dtype.itemsize
-                data = inline if size <= pointer.size else _read(file, *pointer.unpack(inline), size)
+                if size > pointer.size:
+                    data = _read(file, *pointer.unpack(data), size)
                 page[_TAGS[tag]] = np.frombuffer(data, dtype, n_values).tolist()
         yield page
         (offset,) = pointer.unpack(table[-pointer.size :])
@@ -100,7 +103,7 @@ def list_chunks(file: pa.NativeFile, pixel_um: float) -> Iterator[dict]:
 
 
 def shrink_chunk(file: pa.NativeFile, chunk: dict, target_um: float, edge: int) -> Iterator[dict]:
-    """The coarse tiles that a chunk touches: per pixel, the ``light`` (of 65535) of ``n`` fine ones."""
+    """A chunk's coarse tiles: per pixel, the summed 16-bit ``light`` of ``n`` fine pixels."""
     data = _read(file, chunk["offset"], chunk["length"])
     values = np.frombuffer(zlib.decompress(data) if chunk["is_deflated"] else data, chunk["dtype"])
     white = np.iinfo(values.dtype).max

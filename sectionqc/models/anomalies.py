@@ -33,6 +33,7 @@ def fit_gaussians(records: DataFrame) -> DataFrame:
 
     Correlations stand in for the covariance, so that the test for singularity has no units.
     """
+    determinant = "1 + 2 * r_xy * r_xz * r_yz - r_xy * r_xy - r_xz * r_xz - r_yz * r_yz"
     return (
         _points(records)
         .groupBy("species")
@@ -45,16 +46,16 @@ def fit_gaussians(records: DataFrame) -> DataFrame:
                 for a, b in combinations(_AXES, 2)
             ),
         )
-        .selectExpr(
-            "*", "1 + 2 * r_xy * r_xz * r_yz - r_xy * r_xy - r_xz * r_xz - r_yz * r_yz AS determinant"
-        )
+        .withColumn("determinant", F.expr(determinant))
         .filter(f"n_records >= {MIN_RECORDS} AND determinant > {_SINGULAR}")
     )
 
 
 def score_records(records: DataFrame, model: DataFrame) -> DataFrame:
     """Add the squared Mahalanobis distance as ``score``, null for a species without a model."""
-    by_adjugate = """(1 - r_yz * r_yz) * x * x + (1 - r_xz * r_xz) * y * y + (1 - r_xy * r_xy) * z * z
+    by_adjugate = """(1 - r_yz * r_yz) * x * x
+        + (1 - r_xz * r_xz) * y * y
+        + (1 - r_xy * r_xy) * z * z
         + 2 * (r_xz * r_yz - r_xy) * x * y
         + 2 * (r_xy * r_yz - r_xz) * x * z
         + 2 * (r_xy * r_xz - r_yz) * y * z"""

@@ -30,4 +30,6 @@ def load_model(spark: SparkSession, kind: type[Model], path: str) -> Model | Non
     """The latest model that ``save_model`` published under ``path``."""
     versions = Versions(spark, path)
     latest = versions.latest()
-    return kind.load(f"{versions.folder(latest)}/model") if versions.notes(latest)["fitted"] else None
+    if not versions.notes(latest)["fitted"]:
+        return None
+    return kind.load(f"{versions.folder(latest)}/model")

@@ -34,7 +34,10 @@ def tile_profiles(
         .groupBy(*TILE, "feature_name")
         .agg(F.count("*").alias("n"))
         .groupBy(*TILE)
-        .agg(F.sum("n").alias("n_transcripts"), F.expr("collect_list(struct(feature_name, n)) AS genes"))
+        .agg(
+            F.sum("n").alias("n_transcripts"),
+            F.expr("collect_list(struct(feature_name, n)) AS genes"),
+        )
         .filter(F.col("n_transcripts") >= MIN_TILE_TRANSCRIPTS)
         .join(panels, "experiment_path")
         .selectExpr(*TILE, "gene_panel", "n_transcripts", f"{shares} AS profile")
@@ -63,7 +66,9 @@ def with_nearest_domain(tiles: DataFrame, centres: DataFrame, name: str = "domai
     by_gene = (
         centres.groupBy("gene_panel", "feature_name")
         .agg(*(F.expr(f"sum(if(domain_no = {k}, share, null)) AS mean_{k}") for k in numbers))
-        .withColumns({f"norm_{k}": F.expr(f"sum(mean_{k} * mean_{k})").over(panel) for k in numbers})
+        .withColumns(
+            {f"norm_{k}": F.expr(f"sum(mean_{k} * mean_{k})").over(panel) for k in numbers}
+        )
     )
     gaps = ", ".join(f"max(norm_{k}) - 2 * coalesce(sum(share * mean_{k}), 0)" for k in numbers)
     nearest = (

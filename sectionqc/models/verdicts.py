@@ -35,7 +35,8 @@ def _with_features(records: DataFrame) -> DataFrame:
 
 def fit_verdicts(records: DataFrame) -> LogisticRegressionModel | None:
     """A logistic regression on the labelled records, or None if there are none."""
-    labelled = records.filter("label IS NOT NULL").withColumn("failed", F.expr("double(label = 'fail')"))
+    failed = F.expr("double(label = 'fail')")
+    labelled = records.filter("label IS NOT NULL").withColumn("failed", failed)
     if labelled.isEmpty():
         return None
     learner = LogisticRegression(labelCol="failed", family="binomial", regParam=1e-3, tol=1e-4)

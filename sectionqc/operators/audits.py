@@ -44,11 +44,14 @@ def completeness(tracker: DataFrame, results: DataFrame) -> DataFrame:
 
     A row's empty cells travel as one bit each, so only barcodes and two numbers are shuffled.
     """
-    empty_bits = " + ".join(f"if({name} IS NULL, {1 << at}, 0)" for at, name in enumerate(RECORD_FIELDS))
+    empty_bits = " + ".join(
+        f"if({name} IS NULL, {1 << at}, 0)" for at, name in enumerate(RECORD_FIELDS)
+    )
     rows = empty_as_null(tracker).selectExpr(
         "tracker_seq", "barcode", f"{empty_bits} AS empty", "coalesce(qc_version, '') AS version"
     )
-    offered = empty_as_null(results).groupBy("barcode").agg(F.expr(f"bit_or(~({empty_bits})) AS has"))
+    filled_bits = F.expr(f"bit_or(~({empty_bits})) AS has")
+    offered = empty_as_null(results).groupBy("barcode").agg(filled_bits)
     fillable = leading_rows(rows, "version", "empty").join(offered, "barcode")
     patterns = (
         rows.selectExpr("version", "1 AS is_row", "empty", "0 AS fillable")

@@ -12,7 +12,7 @@ from sectionqc.schemas import AREA_FIELDS
 
 
 def fill_from_lookups(tracker: DataFrame, panels: DataFrame, instruments: DataFrame) -> DataFrame:
-    """Fill empty species and instruments; ``species_filled`` and ``instrument_filled`` tell where."""
+    """Fill empty species and instruments, and flag each in a column ``<field>_filled``."""
     searched = tracker.withColumn("_folder", F.expr("nullif(experiment_id, '')"))
     rows = with_instrument(
         with_panel_species(searched, panels, "_species"), instruments, "_folder", "_instrument"
@@ -41,6 +41,8 @@ def fill_from_masks(tracker: DataFrame, areas: DataFrame) -> DataFrame:
     return (
         salted_join(tracker, by_folder, ["experiment_id"], ["tracker_seq"], "left")
         .withColumn("n_filled", F.expr(" + ".join(gained)))
-        .withColumns({name: F.expr(f"coalesce({cell}, _mask.{name})") for name, cell in stored.items()})
+        .withColumns(
+            {name: F.expr(f"coalesce({cell}, _mask.{name})") for name, cell in stored.items()}
+        )
         .select(*tracker.columns, "n_filled")
     )

@@ -18,6 +18,9 @@ from sectionqc.settings import DEFAULTS, Settings
 # A bin's region is its mask class, or "other" for a null or unknown one.
 REGIONS = (*MASK_CLASSES, "other")
 
+# The key for joining on bins. Joins sort fastest on a first column that tells rows apart.
+BIN_KEY = ["bin_x", "bin_y", "experiment_path"]
+
 
 def is_confident(settings: Settings = DEFAULTS) -> Column:
     """Whether a call's quality reaches the cutoff. NaN sorts highest in Spark and is ruled out."""

@@ -38,7 +38,10 @@ def sweep_cutoffs(transcripts: DataFrame, cutoffs: Sequence[int] = CUTOFFS) -> D
         "experiment_path", "is_gene", F.expr("if(is_gene, feature_name, null) AS gene")
     ).agg(
         F.count("*").alias("n_all"),
-        *(F.expr(f"count_if(qv >= {cutoff} AND NOT isnan(qv)) AS n_{at}") for at, cutoff in enumerate(cutoffs)),
+        *(
+            F.expr(f"count_if(qv >= {cutoff} AND NOT isnan(qv)) AS n_{at}")
+            for at, cutoff in enumerate(cutoffs)
+        ),
     )
     steps = ", ".join(
         f"struct({cutoff} AS cutoff,"
@@ -142,9 +145,8 @@ def seam_pairs(
         own, lower = f"floor({axis}_um / {edge}D)", f"floor(({axis}_um - {reach}D) / {edge}D)"
         squares = f"explode(if({own} = {lower}, array({own}), array({own}, {lower})))"
         calls = calls.withColumn(f"square_{axis}", F.expr(squares))
-    calls = calls.select(
-        F.xxhash64(*square).alias("square_hash"), *square, "fov_name", "transcript_id", "x_um", "y_um"
-    )
+    calls = calls.select(*square, "fov_name", "transcript_id", "x_um", "y_um")
+    calls = calls.withColumn("square_hash", F.xxhash64(*square))
     shared = (
         calls.groupBy("square_hash")
         .agg(F.expr("min(xxhash64(fov_name)) != max(xxhash64(fov_name)) AS is_shared"))

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections import defaultdict
 from collections.abc import Sequence
+from itertools import product
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ OUTLIER_SCORE = 3.5
 CLIP_SDS = 3
 TAIL_SHARE_DIVISOR = 20
 
+_NOTHING = [1.0, 0.0, 0.0, 0.0]
+
 
 def require_metrics(records: DataFrame, metrics: Sequence[str]) -> None:
     """Raise ``ValueError`` unless every metric is a numeric column of ``records``."""
@@ -170,41 +173,56 @@ def standing_at_entry(tracker: DataFrame, metric: str = DENSITY) -> DataFrame:
     )
 
 
-def _within_reach(kept: Row) -> str | None:
-    """SQL for the values that survive a cohort's next pass, or None if all of them do."""
-    if kept.low == kept.high or max(kept.high - kept.mean, kept.mean - kept.low) <= CLIP_SDS * kept.sd:
-        return None
-    return (
-        f"(metric = '{kept.metric}' AND species = '{kept.species}'"
-        f" AND metric_value BETWEEN {kept.low!r}D AND {kept.high!r}D"
-        f" AND abs(metric_value - ({kept.mean!r}D)) <= {CLIP_SDS * kept.sd!r}D)"
-    )
+def _next_bounds(kept: Row | None) -> list[float]:
+    """The interval, centre and reach within which a cohort's values survive the next pass.
+
+    The interval is empty for a cohort that would lose nothing, so that it is not read again.
+    """
+    if kept is not None and kept.low < kept.high:
+        reach = CLIP_SDS * kept.sd
+        if max(kept.high - kept.mean, kept.mean - kept.low) > reach:
+            return [kept.low, kept.high, kept.mean, reach]
+    return _NOTHING
 
 
 def clipped_baselines(tracker: DataFrame, metrics: Sequence[str] = QUALITY_METRICS) -> DataFrame:
     """Each cohort's statistics after dropping values beyond three deviations until none are left.
 
     What remains of a cohort is always an interval, so a pass is one aggregation over the cached
-    values with a pair of bounds per unsettled cohort. Only one summary per cohort is collected.
+    values, and only one summary per cohort is collected. The bounds are passed as one array,
+    which lets all passes share their generated code.
     """
+    cohorts = list(product(metrics, SPECIES))
+    cases = (
+        f"WHEN metric = '{m}' AND species = '{s}' THEN {at}" for at, (m, s) in enumerate(cohorts)
+    )
+    values = cohort_values(tracker, metrics).selectExpr(
+        f"CASE {' '.join(cases)} END AS at", "metric_value AS v"
+    )
     functions = {"n": "count", "mean": "avg", "sd": "stddev", "low": "min", "high": "max"}
-    summary = [F.expr(f"{function}(metric_value) AS {name}") for name, function in functions.items()]
-    passes: dict[tuple[str, str], list[Row]] = defaultdict(list)
-    values = cohort_values(tracker, metrics).persist()
+    summary = [F.expr(f"{function}(v) AS {name}") for name, function in functions.items()]
+    survives = """v >= bounds[4 * at] AND v <= bounds[4 * at + 1]
+        AND abs(v - bounds[4 * at + 2]) <= bounds[4 * at + 3]"""
+
+    histories: dict[int, list[Row]] = defaultdict(list)
+    remaining = values.persist()
     try:
-        remaining = "true"
-        while remaining:
-            summaries = values.filter(remaining).groupBy(*COHORT).agg(*summary).collect()
-            for kept in summaries:
-                passes[kept.metric, kept.species].append(kept)
-            remaining = " OR ".join(filter(None, map(_within_reach, summaries)))
+        while True:
+            latest = {kept.at: kept for kept in remaining.groupBy("at").agg(*summary).collect()}
+            for at, kept in latest.items():
+                histories[at].append(kept)
+            bounds = [_next_bounds(latest.get(at)) for at in range(len(cohorts))]
+            if all(four is _NOTHING for four in bounds):
+                break
+            numbers = ", ".join(f"{number!r}D" for four in bounds for number in four)
+            remaining = values.selectExpr("*", f"array({numbers}) AS bounds").filter(survives)
     finally:
         values.unpersist()
 
     rows = []
-    for cohort, history in passes.items():
-        *_, n_kept, mean, sd, low, high = history[-1]
-        rows.append((*cohort, history[0].n, n_kept, len(history) - 1, mean, sd, low, high))
+    for at, history in histories.items():
+        _, n_kept, *statistics = history[-1]
+        rows.append((*cohorts[at], history[0].n, n_kept, len(history) - 1, *statistics))
     return local_frame(
         tracker.sparkSession,
         rows,

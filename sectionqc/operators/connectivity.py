@@ -89,7 +89,9 @@ def _link_roots(links: DataFrame, keys: list[str], task_links: int) -> DataFrame
     if n_links:
         bundle = F.pmod(F.xxhash64(*keys), F.lit(1 + 16 * n_links // task_links))
         schema = f"{_text_fields(keys)}, node {_POINT}, root {_POINT}"
-        merges.append(links.groupBy(bundle).applyInArrow(lambda rows: link_roots(rows, keys), schema))
+        merges.append(
+            links.groupBy(bundle).applyInArrow(lambda rows: link_roots(rows, keys), schema)
+        )
     roots = merges.pop() if merges else None
     for earlier in reversed(merges):
         roots = checkpointed(_renamed(earlier, roots, keys, "root"))
@@ -189,7 +191,8 @@ def step_distances(bins: DataFrame, diagonal: bool, edge: int = DISTANCE_BLOCK)
         return searched.select(*block, cells).select(*block, "cells.*", "n_steps")
 
     def shared(cells: DataFrame) -> DataFrame:
-        return cells.filter(f"{x} % {edge} = 0 OR {y} % {edge} = 0").select(*block, "cell", "n_steps")
+        on_border = f"{x} % {edge} = 0 OR {y} % {edge} = 0"
+        return cells.filter(on_border).select(*block, "cell", "n_steps")
 
     def offers(known: DataFrame) -> DataFrame:
         return known.groupBy(*block).agg(

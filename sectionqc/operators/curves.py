@@ -86,7 +86,9 @@ def density_curves(
     return (
         with_cohort(cells, extents)
         .selectExpr("*", f"{in_reach} AS point_no")
-        .selectExpr("*", f"if(point_no = {_LAST}, high, low + point_no * ((high - low) / {_LAST})) AS x")
+        .selectExpr(
+            "*", f"if(point_no = {_LAST}, high, low + point_no * ((high - low) / {_LAST})) AS x"
+        )
         .selectExpr("*", "(x - low) / h - centre AS d")
         .groupBy(*COHORT, "point_no", "x")
         .agg(F.expr(f"sum({kernel} / (n * h * sqrt(2 * pi()))) AS density"))
@@ -126,8 +128,10 @@ def mark_records(tracker: DataFrame, metrics: Sequence[str] = QUALITY_METRICS) -
             "metric",
             "marker_label",
             F.col("metric_value").alias("marker_value"),
-            F.when(F.col("species").isin(*SPECIES), F.col("species")).otherwise("all").alias("curve"),
-            F.expr("heights[at] * (at + 1 - place) + heights[at + 1] * (place - at) AS curve_height"),
+            F.expr(f"if(species IN {SPECIES}, species, 'all') AS curve"),
+            F.expr(
+                "heights[at] * (at + 1 - place) + heights[at + 1] * (place - at) AS curve_height"
+            ),
         )
     )
 

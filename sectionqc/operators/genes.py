@@ -7,10 +7,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectionqc.operators.bins import binned, coded_masks, in_region, is_marker, passes_filter
+from sectionqc.operators.bins import (
+    BIN_KEY,
+    binned,
+    coded_masks,
+    in_region,
+    is_marker,
+    passes_filter,
+)
 from sectionqc.operators.metrics import mask_areas
 from sectionqc.operators.skew import salted_join, salts_in_use
-from sectionqc.schemas import BIN
 from sectionqc.settings import DEFAULTS, Settings
 from sectionqc.workspace import checkpointed, staged
 
@@ -38,12 +44,11 @@ def gene_densities(counts: DataFrame, masks: DataFrame, settings: Settings = DEF
     """
     tissue = mask_areas(masks.filter("mask_class = 'transcripts'"), settings)
     experiment = Window.partitionBy("experiment_path")
-    return counts.select(
-        "*",
-        (F.col("n_transcripts") / F.sum("n_transcripts").over(experiment)).alias("share"),
-        F.rank().over(experiment.orderBy(F.desc("n_transcripts"))).cast("long").alias("gene_rank"),
-    ).join(tissue, "experiment_path", "left").selectExpr(
-        *counts.columns, "share", "gene_rank", "try_divide(n_transcripts, transcripts_area) AS density_um2"
+    share = F.col("n_transcripts") / F.sum("n_transcripts").over(experiment)
+    rank = F.rank().over(experiment.orderBy(F.desc("n_transcripts"))).cast("long")
+    ranked = counts.withColumns({"share": share, "gene_rank": rank})
+    return ranked.join(tissue, "experiment_path", "left").selectExpr(
+        *ranked.columns, "try_divide(n_transcripts, transcripts_area) AS density_um2"
     )
 
 
@@ -53,14 +58,14 @@ def ventricle_enrichment(
     """Per gene, how much more of it lies in ventricles than in sound tissue, over all masks."""
     classed = (
         coded_masks(masks.filter("mask_class IN ('ventricle', 'transcripts')"))
-        .groupBy(*BIN)
+        .groupBy(*BIN_KEY)
         .agg(F.max("region_no").alias("region_no"))
     )
     genes = checkpointed(
         binned(transcripts.filter("feature_name IS NOT NULL"), settings)
-        .groupBy(*BIN, "feature_name")
+        .groupBy(*BIN_KEY, "feature_name")
         .agg(F.count("*").alias("n"))
-        .join(classed, list(BIN))
+        .join(classed, BIN_KEY)
         .groupBy("feature_name")
         .agg(
             F.expr(f"sum(if({in_region('ventricle')}, n, 0)) AS n_ventricle"),
@@ -128,7 +133,8 @@ def panel_correlations(counts: DataFrame, panels: DataFrame) -> DataFrame:
     )
     # Whether a side is constant is decided on the integer counts, where rounding can't blur it.
     constant = """(is_level AND n_detected = n_panel_genes)
-        OR n_panel_genes * (base_squares - own_squares) = (base_sum - own_sum) * (base_sum - own_sum)"""
+        OR n_panel_genes * (base_squares - own_squares)
+            = (base_sum - own_sum) * (base_sum - own_sum)"""
     xy = "sum_xy - sum_x * (centre - sum_drop / n_panel_genes)"
     xx = "detected_spread + sum_x * sum_x * (1 / n_detected - 1 / n_panel_genes)"
     yy = "base_spread - lost_squares + 2 * centre * sum_drop - sum_drop * sum_drop / n_panel_genes"

@@ -44,7 +44,10 @@ def transcript_report(judged: DataFrame) -> DataFrame:
     """Each experiment's delivered rows, in all and by verdict."""
     return judged.groupBy("experiment_path").agg(
         F.sum("n_rows").alias("n_read"),
-        *(F.expr(f"sum(if(verdict = '{name}', n_rows, 0)) AS n_{name}") for name in TRANSCRIPT_VERDICTS),
+        *(
+            F.expr(f"sum(if(verdict = '{name}', n_rows, 0)) AS n_{name}")
+            for name in TRANSCRIPT_VERDICTS
+        ),
     )
 
 
@@ -62,7 +65,11 @@ def mask_report(judged: DataFrame) -> DataFrame:
             F.sum("n_rows").alias("n_read"),
             F.expr("count_if(verdict != 'repeated') AS n_bins"),
             F.expr("count_if(verdict = 'unknown_class') AS n_rejected"),
-            *(F.expr(f"{end}(bin_{axis}) AS {end}_{axis}") for axis in "xy" for end in ("min", "max")),
+            *(
+                F.expr(f"{end}(bin_{axis}) AS {end}_{axis}")
+                for axis in "xy"
+                for end in ("min", "max")
+            ),
         )
         .withColumn("n_gaps", F.expr("try_multiply(max_x - min_x + 1, max_y - min_y + 1) - n_bins"))
     )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sectionqc.functions.grid import coarser_columns
 from sectionqc.kernels.images import draw_pages
-from sectionqc.operators.bins import binned, is_marker
+from sectionqc.operators.bins import BIN_KEY, binned, is_marker
 from sectionqc.operators.stain import project_to_bins
 from sectionqc.operators.tissue import MIN_BIN_MARKERS
 from sectionqc.schemas import AREA_CLASSES, BIN, DEFECT_CLASSES
@@ -69,11 +69,10 @@ def despeckle(masks: DataFrame) -> DataFrame:
     wins = f"layer.mask_class IS NOT NULL AND bit_count(layer.bits & {_RING}) >= {MAJORITY}"
     majority = f"get(filter(layers, layer -> {wins}), 0).mask_class"
     outvoted = f"bit_count(~bits & {_RING}) >= {MAJORITY}"
+    cleaned = f"coalesce(if({outvoted}, {majority}, null), mask_class)"
     return (
         _unpacked(_patches(masks))
-        .selectExpr(
-            *BIN, "mask_class", f"coalesce(if({outvoted}, {majority}, null), mask_class) AS cleaned_class"
-        )
+        .selectExpr(*BIN, "mask_class", f"{cleaned} AS cleaned_class")
         .withColumn("changed", F.expr("NOT cleaned_class <=> mask_class"))
     )
 
@@ -116,20 +115,20 @@ def with_call_counts(
     """Add each imaged bin's filtered ``n_transcripts`` and, of those, ``n_markers``."""
     counts = (
         binned(transcripts, settings)
-        .groupBy(*BIN)
+        .groupBy(*BIN_KEY)
         .agg(F.count("*").alias("n_transcripts"), F.count_if(is_marker(markers)).alias("n_markers"))
     )
-    return stain_bins.join(counts, list(BIN), "left").fillna(0, ["n_transcripts", "n_markers"])
+    return stain_bins.join(counts, BIN_KEY, "left").fillna(0, ["n_transcripts", "n_markers"])
 
 
 def with_stored_class(bins: DataFrame, masks: DataFrame, name: str) -> DataFrame:
     """Add the class that ``masks`` gives each bin, as column ``name``."""
-    stored = masks.groupBy(*BIN).agg(F.max("mask_class").alias(name))
-    return bins.join(stored, list(BIN), "left")
+    stored = masks.groupBy(*BIN_KEY).agg(F.max("mask_class").alias(name))
+    return bins.join(stored, BIN_KEY, "left").select(*bins.columns, name)
 
 
 def rule_class(settings: Settings = DEFAULTS) -> Column:
-    """The class of a bin ``with_call_counts``: tissue where calls are, defect where only stain is."""
+    """A bin's class from its counts: tissue where calls are, a defect where only stain is."""
     return (
         F.when(F.col("n_markers") >= MIN_BIN_MARKERS, "ventricle")
         .when(F.col("n_transcripts") >= settings.min_bin_transcripts, "transcripts")

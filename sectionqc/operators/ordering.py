@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 _RANGES_PER_PARTITION = 16
@@ -15,6 +15,14 @@ _SKETCH_ACCURACY = 10_000
 _BRACKET_ERRORS = 4
 
 
+def window_by(*keys: str) -> WindowSpec:
+    """``Window.partitionBy`` for keys that begin alike, such as paths.
+
+    Spark sorts by the first eight bytes before it compares whole keys, so a hash goes first.
+    """
+    return Window.partitionBy(F.xxhash64(*keys), *keys)
+
+
 def _with_range(rows: DataFrame, columns: Sequence[str], n_ranges: int) -> DataFrame:
     """Add ``_range``, which cuts the sort order of ``columns`` into ranges of similar size.
 
@@ -87,7 +95,9 @@ def exact_quantiles(
         also: Further aggregates to compute in the same pass.
     """
     margin = _BRACKET_ERRORS / accuracy
-    ends = [min(1.0, max(0.0, share + side)) for share in shares.values() for side in (-margin, margin)]
+    ends = [
+        min(1.0, max(0.0, share + side)) for share in shares.values() for side in (-margin, margin)
+    ]
     sketch = F.percentile_approx(column, ends, accuracy)
     # In a small group the margin is less than a row, and there is no need for a bracket.
     brackets = rows.groupBy(*keys).agg(F.when(F.count(column) > accuracy, sketch).alias("_ends"))

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectionqc.functions.grid import has_position, square_columns
 from sectionqc.operators.bins import passes_filter
+from sectionqc.operators.ordering import window_by
 from sectionqc.operators.skew import broadcast_or_salted_join
 from sectionqc.settings import DEFAULTS, Settings
 
@@ -32,7 +33,7 @@ def density_maps(
     """
     top, fine = ["experiment_path", "top_x", "top_y"], ["fine_x", "fine_y"]
     bits = (f"{4**k} * (2 * bit_get(fine_x, {k}) + bit_get(fine_y, {k}))" for k in range(levels))
-    along = Window.partitionBy(*top, "feature_name").orderBy("z_order")
+    along = window_by(*top, "feature_name").orderBy("z_order")
     sightings = ", ".join(
         f"count_if(feature_name IS NOT NULL AND shiftright(z_order ^ previous, {2 * level}) != 0)"
         for level in range(levels)
@@ -71,7 +72,7 @@ def preview_sample(
     draw = F.shiftrightunsigned(F.xxhash64(*molecule), 1)
     magnitude = F.floor(F.log2(draw.cast("double") + 1))
     eligible = transcripts.filter(passes_filter(settings) & has_position())
-    experiment = Window.partitionBy("experiment_path")
+    experiment = window_by("experiment_path")
     limits = (
         eligible.select(*molecule)
         .distinct()
@@ -98,14 +99,14 @@ def preview_sample(
 
 def coverage_sketches(transcripts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Per experiment, the filtered count and HyperLogLog sketches of its genes and bins."""
-    name = F.col("feature_name")
+    gene_hash = F.when(F.col("feature_name").isNotNull(), F.xxhash64("feature_name"))
     bin_hash = F.xxhash64("experiment_path", *square_columns("bin", settings.bin_um))
     return (
         transcripts.filter(passes_filter(settings))
         .groupBy("experiment_path")
         .agg(
             F.count("*").alias("n_transcripts"),
-            F.hll_sketch_agg(F.when(name.isNotNull(), F.xxhash64(name)), _SKETCH_BITS).alias("genes"),
+            F.hll_sketch_agg(gene_hash, _SKETCH_BITS).alias("genes"),
             F.hll_sketch_agg(F.when(has_position(), bin_hash), _SKETCH_BITS).alias("bins"),
         )
     )

@@ -57,7 +57,7 @@ def broadcast_or_salted_join(
     spread_by: Sequence[str],
     how: str = "inner",
 ) -> DataFrame:
-    """A ``salted_join`` for rows that are costly to shuffle, and are not if few keys are counted."""
+    """Count ``per_key`` and broadcast it if it is short, which spares ``rows`` the shuffle."""
     per_key, n_keys = checkpointed_with_count(per_key)
     if n_keys <= BROADCAST_ROWS:
         return rows.join(F.broadcast(per_key), list(keys), how)

@@ -129,7 +129,9 @@ def find_blur(tiles: DataFrame) -> DataFrame:
         salted_join, keys=["experiment_path"], spread_by=["tile_x", "tile_y"], how="left"
     )
     bright = f"mean_brightness >= {BRIGHT_TILE}"
-    usual = exact_quantiles(best.filter(bright), ["experiment_path"], "sharpness", {"usual": 0.5}, attach)
+    usual = exact_quantiles(
+        best.filter(bright), ["experiment_path"], "sharpness", {"usual": 0.5}, attach
+    )
     return attach(best, usual).selectExpr(
         *best.columns, f"{bright} AND sharpness < usual / 4 AS is_blurred"
     )

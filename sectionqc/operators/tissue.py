@@ -36,7 +36,9 @@ def count_on_tissue(
             F.sum("n_rows").alias("n_rows"),
             F.sum("n_transcripts").alias("filtered_transcript_count"),
             *(
-                F.expr(f"if(count(region_no) > 0, sum(if({place}, n_transcripts, 0)), null)").alias(name)
+                F.expr(
+                    f"if(count(region_no) > 0, sum(if({place}, n_transcripts, 0)), null)"
+                ).alias(name)
                 for name, place in places.items()
             ),
         )

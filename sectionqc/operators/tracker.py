@@ -33,7 +33,9 @@ def _of_first_row(names: Sequence[str]) -> list[Column]:
 
 def first_filled(names: Sequence[str], order: str) -> list[Column]:
     """Aggregates for each column's first non-null value in the order of column ``order``."""
-    return [F.expr(f"min_by({name}, if({name} IS NULL, null, {order})) AS {name}") for name in names]
+    return [
+        F.expr(f"min_by({name}, if({name} IS NULL, null, {order})) AS {name}") for name in names
+    ]
 
 
 def leading_rows(tracker: DataFrame, *fields: str) -> DataFrame:

@@ -122,7 +122,9 @@ class QcPipeline:
         run_together(
             self.spark,
             lambda: table.replace(made.drop("previous_class")),
-            lambda: self.table("without_image").publish(due.join(imaged, "experiment_path", "anti")),
+            lambda: self.table("without_image").publish(
+                due.join(imaged, "experiment_path", "anti")
+            ),
         )
         return made
 
@@ -191,11 +193,13 @@ class QcPipeline:
         if progress.exists():
             requests = requests.join(progress.read().filter("status = 'ok'"), "request_id", "anti")
         outcomes = self.run(requests)
-        progress.append(outcomes.selectExpr("request_id", "barcode", "status", f"{attempt} AS attempt"))
+        progress.append(
+            outcomes.selectExpr("request_id", "barcode", "status", f"{attempt} AS attempt")
+        )
         return progress.read().filter(f"status = 'ok' OR attempt = {attempt}")
 
     def write_figures(self, outcomes: DataFrame) -> DataFrame:
-        """Store the curves of the tracker as it stands and the outcomes' marks; return the marks."""
+        """Store the current tracker's curves and the outcomes' marks, and return the marks."""
         tracked, titles = self.tracker.read(), self.inputs.titles()
         marks, _ = run_together(
             self.spark,

@@ -42,7 +42,9 @@ def pixel_classifier(spark: SparkSession, data_dir: str, out_dir: str | None = N
         lambda: KeyedTable(spark, f"{folder}/predicted_masks").publish(classed),
         lambda: save_model(spark, model, f"{folder}/pixel_model"),
     )
-    _stored(spark, folder, "held_out_accuracy", pixels.accuracy_by_class(predicted.filter("held_out")))
+    _stored(
+        spark, folder, "held_out_accuracy", pixels.accuracy_by_class(predicted.filter("held_out"))
+    )
     return predicted
 
 

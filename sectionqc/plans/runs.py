@@ -54,10 +54,13 @@ def qc_run_single(
         largest = sizes.orderBy(F.desc("count"), "experiment_path").first()
         request = largest and Request(largest.experiment_path)
     if request is None:
-        outcomes = pipeline.evaluate(request_table(spark, [])).withColumn("tracker_action", F.lit(""))
+        nothing = pipeline.evaluate(request_table(spark, []))
+        outcomes = nothing.withColumn("tracker_action", F.lit(""))
     else:
         outcomes = pipeline.run_one(request, create_tracker)
-    return outcomes.filter("status = 'ok'").select(*RECORD_FIELDS, "tracker_action", "qc_output_path")
+    return outcomes.filter("status = 'ok'").select(
+        *RECORD_FIELDS, "tracker_action", "qc_output_path"
+    )
 
 
 def qc_run_fresh_deployment(

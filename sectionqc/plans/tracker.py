@@ -38,13 +38,17 @@ def _revise(tracker: Tracker, change: Callable[[DataFrame], DataFrame]) -> DataF
     return revised
 
 
-def tracker_fill_upsert(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tracker_fill_upsert(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Merge waiting results into the tracker: append new barcodes, fill only empty cells."""
     tables, tracker, _ = _open(spark, data_dir, out_dir)
     return merge_records(tracker, tables["qc_results"], "run_seq")
 
 
-def tracker_apply_edits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def tracker_apply_edits(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
+) -> DataFrame:
     """Overwrite tracker cells with manual corrections, and store the ``refused_edits``."""
     tables, tracker, folder = _open(spark, data_dir, out_dir)
     before, edits = tracker.snapshot(), tables["tracker_edits"]

@@ -111,5 +111,7 @@ def coverage_counts_approx(
     """
     tables = Tables(spark, data_dir)
     sketches = AppendTable(spark, f"{output_folder(spark, out_dir)}/coverage_sketches")
-    sketches.append(overviews.coverage_sketches(tables["transcripts"], tables.settings), delivery_no)
+    sketches.append(
+        overviews.coverage_sketches(tables["transcripts"], tables.settings), delivery_no
+    )
     return overviews.coverage_estimates(sketches.read())

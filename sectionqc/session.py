@@ -14,14 +14,18 @@ _COMMON = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.checkpoint.compress": "true",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 
 def _local_options(cores: int) -> dict[str, str]:
+    """Options for one machine, where inputs are small and a task's fixed costs dominate."""
     return {
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "512k",
+        "spark.buffer.pageSize": "4m",
+        "spark.driver.defaultJavaOptions": "-XX:+UseParallelGC",
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     }

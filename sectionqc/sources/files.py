@@ -33,7 +33,9 @@ class Files:
 
     def absolute(self, path: str) -> str:
         """The path itself, unless it is relative to the working folder."""
-        return path if path.startswith("/") else self._system.makeQualified(self._path(path)).toString()
+        if path.startswith("/"):
+            return path
+        return self._system.makeQualified(self._path(path)).toString()
 
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()

@@ -92,10 +92,16 @@ def decode_images(files: DataFrame, pixel_um: float = PIXEL_UM) -> DecodedImages
                         yield chunk | {"problem": str(error)}
 
     tasks = files.sparkSession.sparkContext.defaultParallelism
-    chunks = _map_rows(files.select("experiment_path", "file_path").repartition(tasks), find, _CHUNKS)
+    chunks = _map_rows(
+        files.select("experiment_path", "file_path").repartition(tasks), find, _CHUNKS
+    )
     spread = chunks.repartition(tasks, "file_path", F.expr(f"offset div {_RUN_BYTES}"))
-    shrunk = checkpointed(_map_rows(spread.sortWithinPartitions("file_path", "offset"), shrink, _PARTS))
-    problems = shrunk.filter("problem IS NOT NULL").select("experiment_path", "file_path", "problem")
+    shrunk = checkpointed(
+        _map_rows(spread.sortWithinPartitions("file_path", "offset"), shrink, _PARTS)
+    )
+    problems = shrunk.filter("problem IS NOT NULL").select(
+        "experiment_path", "file_path", "problem"
+    )
     return DecodedImages(_as_tiles(shrunk), problems.distinct())
 
 
@@ -110,7 +116,12 @@ def _as_tiles(shrunk: DataFrame) -> DataFrame:
     return (
         shrunk.filter("problem IS NULL")
         .groupBy(*TILE, "z_plane")
-        .agg(F.collect_list(F.struct("light", "n")).alias("parts"), F.max(F.array_max("light")).alias("peak"))
+        .agg(
+            F.collect_list(F.struct("light", "n")).alias("parts"),
+            F.max(F.array_max("light")).alias("peak"),
+        )
         .filter("peak > 0")
-        .selectExpr(*TILE, "z_plane", f"zip_with({total('light')}, {total('n')}, {brightness}) AS pixels")
+        .selectExpr(
+            *TILE, "z_plane", f"zip_with({total('light')}, {total('n')}, {brightness}) AS pixels"
+        )
     )

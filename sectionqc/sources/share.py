@@ -62,7 +62,8 @@ class Share:
             recursiveFileLookup=True, pathGlobFilter=f"{{{','.join(NEEDED_FILES)}}}"
         )
         listed = reader.load(_literal(require_path(self.spark, self.root)))
-        return listed.select(_source_folder(_location(self.root)).alias("experiment_path")).distinct()
+        folder = _source_folder(_location(self.root))
+        return listed.select(folder.alias("experiment_path")).distinct()
 
     def files(self, experiments: DataFrame) -> DataFrame:
         """The needed files of the given folders; ``is_usable`` marks sound transcript files.

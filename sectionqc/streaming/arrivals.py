@@ -81,7 +81,9 @@ def stream_bundle_readiness(
     return keep_current(states, table, pace, enlist)
 
 
-def _tally_new_molecules(batch: DataFrame, earlier: DataFrame | None, settings: Settings) -> DataFrame:
+def _tally_new_molecules(
+    batch: DataFrame, earlier: DataFrame | None, settings: Settings
+) -> DataFrame:
     """The tallies of the molecules that the ``earlier`` tallies haven't seen.
 
     There are three kinds: counts per bin, counts per gene, and one bit per molecule id in words

@@ -60,7 +60,7 @@ def stream_tracker_upsert(
 def stream_tracker_edits(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, pace: Pace = UNTIL_DONE
 ) -> DataFrame:
-    """Keep the latest value of every edited cell in ``edited_cells``, and name the row it reaches."""
+    """Keep every edited cell's latest value in ``edited_cells``, and name the row it reaches."""
     tables, cell = Tables(spark, data_dir), ["barcode", "field_name"]
     reached = leading_rows(tables["qc_tracker"])
     cells = (

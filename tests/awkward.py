@@ -25,11 +25,15 @@ FOLDERS = [
     "mask_only",
 ]
 PATHS = [f"/lab/output/{name}" for name in FOLDERS] + [f"/lab/AB12/{FOLDERS[2]}"]
-BARCODES = ["0000000123", "123", "123.0", "Section_1", "a_b", "b", "", " ", "12345678901", FOLDERS[0]]
+BARCODES = [
+    "0000000123", "123", "123.0", "Section_1", "a_b", "b", "", " ", "12345678901", FOLDERS[0]
+]
 PANELS = ["P1", "007", "p1 ", "NoSpecies", "Blank", "É1", "é1", ""]
 SPECIES = ["mouse"] * 8 + ["human"] * 3 + ["Mouse", "mouse ", "ferret", "", None]
 GENES = ["Vent1", "Vent2", "VENT1", "Aa", "Bb", "Cc", "aa", " Aa", "", None]
-TEXTS = ["plain", " padded ", 'a,"b"', "two\nlines", "cr\r\nlf", "lone\rcr", "\\", "nan", "#é🧠", "*"]
+TEXTS = [
+    "plain", " padded ", 'a,"b"', "two\nlines", "cr\r\nlf", "lone\rcr", "\\", "nan", "#é🧠", "*"
+]
 
 SUMMARIES = [
     "a,panel_design\n1,P1\n2,007\n",
@@ -89,13 +93,13 @@ def _transcripts(rng: random.Random) -> list[dict]:
 
 
 def _masks(rng: random.Random) -> list[dict]:
-    classes = [*MASK_CLASSES, None, "Damage", ""]
+    tissue, classes = ["transcripts"] * 3, [*MASK_CLASSES, None, "Damage", ""]
     rows = [
         {
             "experiment_path": path,
             "bin_x": x,
             "bin_y": y,
-            "mask_class": "background" if at == 1 else rng.choice(["transcripts"] * at * 3 + classes),
+            "mask_class": "background" if at == 1 else rng.choice(tissue * at + classes),
         }
         for at, path in enumerate(PATHS)
         if at % 4 != 3
@@ -164,7 +168,9 @@ def _record(rng: random.Random) -> dict:
     def number(kind: str):
         if kind == "long":
             return rng.choice([rng.randrange(1, 10**7)] * 4 + [0, -5, None])
-        return rng.choice([rng.lognormvariate(0, 2)] * 9 + [0.0, -0.0, 1245.0, -1.5, NAN, INF, None])
+        return rng.choice(
+            [rng.lognormvariate(0, 2)] * 9 + [0.0, -0.0, 1245.0, -1.5, NAN, INF, None]
+        )
 
     return {name: number(kind.typeName()) for name, kind in RECORD_TYPES.items()} | {
         "barcode": rng.choice([str(rng.randrange(150))] * 12 + BARCODES),
@@ -172,7 +178,9 @@ def _record(rng: random.Random) -> dict:
         "species": rng.choice(SPECIES),
         "instrument": rng.choice(["Ash", "Birch", "ash", "", None, "*"]),
         "gene_panel": rng.choice([*PANELS, None]),
-        "imaging_date": rng.choice([date(2024, rng.randint(1, 12), 9), date(2025, 1, 31), date.min, None]),
+        "imaging_date": rng.choice(
+            [date(2024, rng.randint(1, 12), 9), date(2025, 1, 31), date.min, None]
+        ),
         "qc_version": rng.choice(["0.7.2", "0.10.0"] * 5 + ["", None, *TEXTS]),
     }
 
@@ -192,10 +200,21 @@ def _results(rng: random.Random) -> list[dict]:
 
 
 def _edits(rng: random.Random) -> list[dict]:
-    fields = ["species", "n_genes", "damage_percent", "imaging_date", "barcode", "tracker_seq", "Species", ""]
+    fields = [
+        "species",
+        "n_genes",
+        "damage_percent",
+        "imaging_date",
+        "barcode",
+        "tracker_seq",
+        "Species",
+        "",
+    ]
     values = ["007", "1" * 19, "-1.5", "1e3", "5.", " 5", "5\n", "٥", "2024-02-29", "2023-02-29"]
     values += ["0000-01-01", "0001-01-01", "2024-1-1", "NaN", "", None]
-    choices = {"project": ["lantern", "lantern", "Lantern", None], "review": ["pass", "fail", "FAIL"]}
+    choices = {
+        "project": ["lantern", "lantern", "Lantern", None], "review": ["pass", "fail", "FAIL"]
+    }
     rows = [
         {
             "edit_seq": number - 3,
@@ -238,7 +257,9 @@ def _csv_lines(rng: random.Random) -> list[dict]:
 
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     rng = random.Random(seed)
-    panels = {"P1": "mouse", "007": "human", "NoSpecies": None, "Blank": "", "É1": "mouse", "": "human"}
+    panels = {
+        "P1": "mouse", "007": "human", "NoSpecies": None, "Blank": "", "É1": "mouse", "": "human"
+    }
     instruments = [("AB12", 2, "Ash"), ("AB123", 1, "Birch"), ("ZZ9", 3, "Cèdre")]
     return {
         "transcripts": _transcripts(rng),
@@ -251,9 +272,14 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "tracker_edits": _edits(rng),
         "tracker_csv_lines": _csv_lines(rng),
         "panels": [{"panel": panel, "species": species} for panel, species in panels.items()],
-        "instruments": [dict(zip(("serial_no", "lookup_order", "nickname"), row)) for row in instruments],
+        "instruments": [
+            dict(zip(("serial_no", "lookup_order", "nickname"), row)) for row in instruments
+        ],
         "qc_config": [
-            {"setting": "ventricle_genes_list", "value_json": '["Vent1", "Vent2", "Vent1", "it\'s"]'},
+            {
+                "setting": "ventricle_genes_list",
+                "value_json": '["Vent1", "Vent2", "Vent1", "it\'s"]',
+            },
             {"setting": "title_dict", "value_json": '{"damage_percent": "Torn \\u00b5 (%)"}'},
         ],
     }

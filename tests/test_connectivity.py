@@ -91,7 +91,9 @@ def test_components_do_not_depend_on_the_blocks(spark, shapes, moves, edge, task
 def test_holes_may_span_many_empty_blocks(spark, shapes, edge, task_links):
     found = enclosed_gaps(grid_frame(spark, shapes, lambda cell: 0), edge, task_links)
     expected = [
-        (name, *anchor, size) for name, cells in shapes.items() for anchor, size in holes(cells).items()
+        (name, *anchor, size)
+        for name, cells in shapes.items()
+        for anchor, size in holes(cells).items()
     ]
     assert_same_rows(found, expected)
 

@@ -30,7 +30,8 @@ def assert_quantiles(estimates, groups, size_column, n_percents, tolerance):
 
 
 def test_cohort_quantiles(spark, data_dir):
-    groups = sql_result(defining_sql("cohort_values"), data_dir).df().groupby(["metric", "species"]).v
+    values = sql_result(defining_sql("cohort_values"), data_dir).df()
+    groups = values.groupby(["metric", "species"]).v
     estimates = cohorts.cohort_quantiles_approx(spark, data_dir).toPandas()
     assert_quantiles(estimates, groups, "n_values", n_percents=7, tolerance=0.5)
 
@@ -63,7 +64,8 @@ def test_curves_hold_in_far_tails_and_between_distant_outliers(spark, outliers):
     direct = np.exp(-(distances**2) / 2).mean(axis=1) / (h * np.sqrt(2 * np.pi))
 
     def heights(precision):
-        return density_curves(rows, ["damage_percent"], precision).orderBy("point_no").toPandas().density
+        curve = density_curves(rows, ["damage_percent"], precision)
+        return curve.orderBy("point_no").toPandas().density
 
     assert np.allclose(heights(EXACT), np.where(direct < 1e-100, 0, direct), rtol=1e-9, atol=0)
     assert np.allclose(heights(COARSE), direct, rtol=0, atol=0.001 * direct.max())
@@ -83,8 +85,12 @@ def test_coverage_estimates(spark, data_dir):
 
 def test_coverage_adds_up_over_deliveries(spark, tmp_path):
     def deliver(number, genes):
-        sound = {"experiment_path": "a", "is_gene": True, "qv": 30.0, "x_um": 10.0 * number, "y_um": 0.0}
-        folder = write_tables(tmp_path / "in", transcripts=[sound | {"feature_name": g} for g in genes])
+        sound = {
+            "experiment_path": "a", "is_gene": True, "qv": 30.0, "x_um": 10.0 * number, "y_um": 0.0
+        }
+        folder = write_tables(
+            tmp_path / "in", transcripts=[sound | {"feature_name": g} for g in genes]
+        )
         return transcripts.coverage_counts_approx(spark, folder, tmp_path / "out", number)
 
     deliver(1, ["Aa", ""])
@@ -95,7 +101,8 @@ def test_coverage_adds_up_over_deliveries(spark, tmp_path):
 
 def test_previews_are_uniform_samples(spark, data_dir):
     shown = "experiment_path, transcript_id, feature_name, x_um, y_um"
-    query = f"SELECT DISTINCT {shown} FROM ({defining_sql('binned_transcripts')}) WHERE bin_x IS NOT NULL"
+    calls = defining_sql("binned_transcripts")
+    query = f"SELECT DISTINCT {shown} FROM ({calls}) WHERE bin_x IS NOT NULL"
     eligible = sql_result(query, data_dir).df()
     sample = transcripts.transcript_preview_sample(spark, data_dir).toPandas()
     assert len(sample.drop_duplicates().merge(eligible)) == len(sample)
@@ -104,7 +111,10 @@ def test_previews_are_uniform_samples(spark, data_dir):
         assert len(drawn) == min(500, len(everything))
         assert set(drawn.n_eligible) == {len(everything)}
         for name in ("x_um", "y_um", "transcript_id"):
-            below = (np.sort(rows[name]).searchsorted(everything[name]) / len(rows) for rows in (drawn, everything))
+            below = (
+                np.sort(rows[name]).searchsorted(everything[name]) / len(rows)
+                for rows in (drawn, everything)
+            )
             assert np.abs(np.subtract(*below)).max() <= 0.15
 
 

@@ -29,7 +29,9 @@ def test_barcodes(spark):
         "x__A__20250101__000000__20250202__111111": "A",
         "x__a__b__c__20250717__201323__v2": "c",
     }
-    unparsed = ["output__20250101__000000", "x__A__20250101__000000_", "/p/noid/", "__a" + "_a" * 9000]
+    unparsed = [
+        "output__20250101__000000", "x__A__20250101__000000_", "/p/noid/", "__a" + "_a" * 9000
+    ]
     cases |= {name: name for name in unparsed}
     assert evaluate(spark, barcode_of(F.col("value")), cases) == list(cases.values())
 
@@ -56,18 +58,23 @@ def test_paths_resolve_like_posix_paths(spark):
 
 
 def test_a_base_folder_may_be_a_uri(spark):
-    assert evaluate(spark, resolve_path("hdfs://host/x", F.col("value")), ["y/"]) == ["hdfs://host/x/y"]
+    resolved = resolve_path("hdfs://host/x", F.col("value"))
+    assert evaluate(spark, resolved, ["y/"]) == ["hdfs://host/x/y"]
 
 
 def test_csv_records_keep_quoted_commas_and_line_breaks(spark):
-    text = '﻿\r\n"a,1",b,\r\n\n"x\r\n""y""", 2 \r\nnot"read'
-    both = F.array(*(split_fields(record("value")) for record in (header_record, first_data_record)))
+    text = '\ufeff\r\n"a,1",b,\r\n\n"x\r\n""y""", 2 \r\nnot"read'
+    both = F.array(
+        *(split_fields(record("value")) for record in (header_record, first_data_record))
+    )
     assert evaluate(spark, both, [text]) == [[["a,1", "b", ""], ['x\r\n"y"', " 2 "]]]
 
 
 def doubles_near_ties():
     rng = random.Random(2)
-    near = [float(f"{rng.randrange(100, 1000)}5e{power}") for power in range(-14, 24) for _ in range(40)]
+    near = [
+        float(f"{rng.randrange(100, 1000)}5e{power}") for power in range(-14, 24) for _ in range(40)
+    ]
     exact = [number / 2**bits for number in range(1, 400, 2) for bits in range(9)]
     spread = [rng.choice([-1, 1]) * 10 ** rng.uniform(-9, 9) for _ in range(2000)]
     edges = [0.0, 999.5, 999.4999, 9.995e-5, 9.9949e-5, 1e-4, 5e-7, 5.1e-7, 1.5e-6, 1e300, 1e-300]

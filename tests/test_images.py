@@ -32,9 +32,12 @@ def test_mask_pages_hold_exactly_the_bins_of_their_class(spark, data_dir, tmp_pa
     for path, x, y, mask_class in sql_result("FROM mask_bins", data_dir).fetchall():
         pages[path, x // 256, y // 256][x, y] = mask_class
     images = mask_image_export(spark, data_dir, tmp_path).collect()
-    assert len(images) == sum(len(set(page.values()) & set(AREA_CLASSES)) for page in pages.values())
+    assert len(images) == sum(
+        len(set(page.values()) & set(AREA_CLASSES)) for page in pages.values()
+    )
     for image in images:
-        page, pixels = pages[image.experiment_path, image.page_x, image.page_y], read_page(image.image_ref)
+        page = pages[image.experiment_path, image.page_x, image.page_y]
+        pixels = read_page(image.image_ref)
         low, high = np.min(list(page), axis=0), np.max(list(page), axis=0)
         assert (image.origin_x, image.origin_y) == tuple(low)
         assert (image.width, image.height) == pixels.T.shape == tuple(high - low + 1)
@@ -45,13 +48,18 @@ def test_mask_pages_hold_exactly_the_bins_of_their_class(spark, data_dir, tmp_pa
 
 def test_exporting_again_replaces_an_experiments_pages(spark, tmp_path):
     def export(name, **classes):
-        bins = [{"experiment_path": p, "bin_x": 0, "bin_y": 0, "mask_class": c} for p, c in classes.items()]
+        bins = [
+            {"experiment_path": p, "bin_x": 0, "bin_y": 0, "mask_class": c}
+            for p, c in classes.items()
+        ]
         mask_image_export(spark, write_tables(tmp_path / name, mask_bins=bins), tmp_path / "out")
 
     export("first", a="damage", b="damage", c="damage")
     export("second", a="ventricle", b="background")
     listed = KeyedTable(spark, tmp_path / "out" / "mask_images").read()
-    assert_same_rows(listed.select("experiment_path", "mask_class"), [("a", "ventricle"), ("c", "damage")])
+    assert_same_rows(
+        listed.select("experiment_path", "mask_class"), [("a", "ventricle"), ("c", "damage")]
+    )
 
 
 def tiff_file(planes, order="<", big=False, tile=None, compression=1, differenced=False) -> bytes:
@@ -91,7 +99,9 @@ def tiff_file(planes, order="<", big=False, tile=None, compression=1, difference
         else:
             tags |= {273: offsets, 278: [down], 279: lengths}
         entries = b"".join(entry(tag, tags[tag]) for tag in sorted(tags))
-        start = appended(struct.pack(word if big else order + "H", len(tags)) + entries + bytes(size))
+        start = appended(
+            struct.pack(word if big else order + "H", len(tags)) + entries + bytes(size)
+        )
         struct.pack_into(word, file, link_at, start)
         link_at = len(file) - size
     return bytes(file)
@@ -117,7 +127,13 @@ def test_every_layout_decodes_to_the_averaged_pixels(spark, tmp_path, dtype):
     sums = planes.reshape(2, 11, 4, 18, 4).sum(axis=(2, 4)) * (65535 // white)
     coarse = np.pad(np.rint(sums / 16 / 257).astype(int), [(0, 0), (0, 5), (0, 6)])
     expected = [
-        (str(tmp_path / name), x, y, z, coarse[z, 8 * y : 8 * y + 8, 8 * x : 8 * x + 8].ravel().tolist())
+        (
+            str(tmp_path / name),
+            x,
+            y,
+            z,
+            coarse[z, 8 * y : 8 * y + 8, 8 * x : 8 * x + 8].ravel().tolist(),
+        )
         for name in images
         for z, y, x in np.ndindex(2, 2, 3)
     ]

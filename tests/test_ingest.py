@@ -20,7 +20,9 @@ def test_loading_again_replaces_an_experiment_and_its_quarantine(spark, tmp_path
     first = [call("a", 1), call("a", 2, qv=NAN), *[call("b", 1)] * 3, call("b", 2, feature_name="")]
     transcript_ingest(spark, write_tables(tmp_path / "first", transcripts=first), tmp_path / "out")
     second = [call("a", 3, x_um=None)]
-    transcript_ingest(spark, write_tables(tmp_path / "second", transcripts=second), tmp_path / "out")
+    transcript_ingest(
+        spark, write_tables(tmp_path / "second", transcripts=second), tmp_path / "out"
+    )
 
     table = KeyedTable(spark, tmp_path / "out" / "transcripts")
     shown = "transcript_id", "verdict", "n_rows"

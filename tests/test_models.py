@@ -50,7 +50,8 @@ def test_the_distributed_solver_agrees_with_the_direct_one(spark, awkward_dir):
 def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
     query = f"""SELECT tracker_seq, species, ln({DENSITY}), damage_percent, detachment_percent
                 FROM qc_tracker
-                WHERE species IN {SPECIES} AND {POSITIVE} AND isfinite(damage_percent + detachment_percent)"""
+                WHERE species IN {SPECIES} AND {POSITIVE}
+                  AND isfinite(damage_percent + detachment_percent)"""
     expected = []
     for species, rows in sql_result(query, data_dir).df().groupby("species"):
         points = rows.iloc[:, 2:].to_numpy()
@@ -68,7 +69,12 @@ def test_few_constant_or_collinear_points_get_no_score(spark, tmp_path):
         "macaque": (50, lambda damage: 0.3 * damage + 7),
     }
     rows = [
-        {"species": name, DENSITY: rng.random(), "damage_percent": d, "detachment_percent": lifted(d)}
+        {
+            "species": name,
+            DENSITY: rng.random(),
+            "damage_percent": d,
+            "detachment_percent": lifted(d),
+        }
         for name, (size, lifted) in shapes.items()
         for d in rng.random(size)
     ]
@@ -86,7 +92,8 @@ def test_expected_density_beats_the_overall_mean(spark, large_dir):
 
 def test_expected_density_depends_on_the_five_inputs_only(spark, data_dir):
     records = sql_result(f"FROM qc_tracker WHERE {POSITIVE}", data_dir).df()
-    rows = learning.expected_density_model(spark, data_dir).toPandas().merge(records, on="tracker_seq")
+    scored = learning.expected_density_model(spark, data_dir).toPandas()
+    rows = scored.merge(records, on="tracker_seq")
     assert len(rows) == len(records)
     assert np.isfinite(rows.expected).all() and (rows.expected > 0).all()
     inputs = ["species", "gene_panel", "instrument", "imaging_date", "qc_version"]
@@ -96,7 +103,9 @@ def test_expected_density_depends_on_the_five_inputs_only(spark, data_dir):
 def test_failed_experiments_score_above_passed_ones(spark, large_dir, tmp_path):
     scored = learning.review_classifier(spark, large_dir, tmp_path)
     rows = scored.filter("held_out").toPandas()
-    failed, passed = (rows.fail_probability[rows.label == name].to_numpy() for name in ("fail", "pass"))
+    failed, passed = (
+        rows.fail_probability[rows.label == name].to_numpy() for name in ("fail", "pass")
+    )
     assert len(failed) + len(passed) >= 100
     assert np.mean(failed[:, None] > passed) >= 0.85
 
@@ -173,11 +182,12 @@ def test_held_out_masks_have_no_influence(spark, tmp_path):
 @pytest.mark.parametrize("folder", ["large_dir", "sample_dir", "awkward_dir"])
 def test_domains_are_settled_and_tighter_than_their_panels(spark, request, tmp_path, folder):
     data_dir = request.getfixturevalue(folder)
-    query = f"""SELECT experiment_path, floor(x_um / 40)::BIGINT AS tile_x, floor(y_um / 40)::BIGINT AS tile_y,
-                       gene_panel, feature_name, count(*) AS n
+    query = f"""SELECT experiment_path, floor(x_um / 40)::BIGINT AS tile_x,
+                       floor(y_um / 40)::BIGINT AS tile_y, gene_panel, feature_name, count(*) AS n
                 FROM ({defining_sql("binned_transcripts")})
                 JOIN ({defining_sql("metrics_panel_detect")}) USING (experiment_path)
-                WHERE bin_x IS NOT NULL AND feature_name IS NOT NULL AND gene_panel <> '' GROUP BY ALL"""
+                WHERE bin_x IS NOT NULL AND feature_name IS NOT NULL AND gene_panel <> ''
+                GROUP BY ALL"""
     counts = sql_result(query, data_dir).df()
     counts["n_transcripts"] = counts.groupby(list(TILE)).n.transform("sum")
     counts = counts[counts.n_transcripts >= 20].eval("share = n / n_transcripts")
@@ -188,7 +198,7 @@ def test_domains_are_settled_and_tighter_than_their_panels(spark, request, tmp_p
 
     n_nearest, within, overall, means = 0, 0.0, 0.0, []
     for panel, rows in assigned.groupby("gene_panel"):
-        profiles = rows.pivot(index=[*TILE, "domain_no"], columns="feature_name", values="share").fillna(0)
+        profiles = rows.pivot_table("share", [*TILE, "domain_no"], "feature_name", fill_value=0.0)
         domains, points = profiles.groupby("domain_no"), profiles.to_numpy()
         own = ((points - domains.transform("mean").to_numpy()) ** 2).sum(axis=1)
         nearest = ((points[:, None] - domains.mean().to_numpy()) ** 2).sum(axis=2).min(axis=1)

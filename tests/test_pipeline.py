@@ -46,7 +46,9 @@ def site(tmp_path) -> str:
         "read_output_folders": True,
         "transcript_columns": {f"{axis}_um": f"{axis}_location" for axis in "xyz"},
     }
-    files = {"config": config, "panels": {"007": {"species": "mouse"}}, "instruments": {"AB12": "Ash"}}
+    files = {
+        "config": config, "panels": {"007": {"species": "mouse"}}, "instruments": {"AB12": "Ash"}
+    }
     for name, content in files.items():
         (folder / f"{name}.json").write_text(json.dumps(content))
     return str(folder)
@@ -55,8 +57,11 @@ def site(tmp_path) -> str:
 def test_bad_folders_fail_alone(spark, site, tmp_path):
     qc = QcPipeline(Tables(spark, site), tmp_path / "out")
     outcomes = qc.run(request_table(spark, ["broken", GOOD, "deep/partial", "absent"]), track=False)
-    shown = "barcode", "species", "instrument", "filtered_transcript_count", "transcript_density_um2"
-    assert_same_rows(outcomes.filter("status = 'ok'").select(*shown), [("0042", "mouse", "Ash", 3, 0.03)])
+    metrics = "filtered_transcript_count", "transcript_density_um2"
+    shown = "barcode", "species", "instrument", *metrics
+    assert_same_rows(
+        outcomes.filter("status = 'ok'").select(*shown), [("0042", "mouse", "Ash", 3, 0.03)]
+    )
     failures = qc.table("failures").read().collect()
     assert sorted(row.request_id for row in failures) == [1, 3, 4]
     assert all(row.experiment_id in row.reason for row in failures)
@@ -88,12 +93,16 @@ def test_the_command_line_runs_tracks_and_corrects(spark, site, tmp_path, capsys
 
 def test_each_barcode_keeps_the_records_of_its_latest_request(spark, awkward_dir, tmp_path):
     qc = QcPipeline(Tables(spark, awkward_dir), tmp_path)
-    first = [Request("a", "x", "mouse"), Request("b", "x", "human"), Request("c", "y"), Request("d", "z")]
+    first = [
+        Request("a", "x", "mouse"), Request("b", "x", "human"), Request("c", "y"), Request("d", "z")
+    ]
     qc.run(request_table(spark, first), track=False)
     qc.run(request_table(spark, [Request("e", "y")]), track=False)
     assert_same_rows(qc.barcode_records("info").read("x").select("species"), [("human",)])
     folders = qc.barcode_records("paths").read().select("barcode", "experiment_path")
-    assert_same_rows(folders, [("x", "/lab/output/b"), ("y", "/lab/output/e"), ("z", "/lab/output/d")])
+    assert_same_rows(
+        folders, [("x", "/lab/output/b"), ("y", "/lab/output/e"), ("z", "/lab/output/d")]
+    )
 
 
 def test_a_barcode_cannot_lead_out_of_the_output_folder(spark, awkward_dir, tmp_path):
@@ -127,7 +136,7 @@ def test_a_batch_resumes_after_stopping_at_any_step(spark, awkward_dir, tmp_path
     assert_matches_sql(again.tracker.read(), "qc_run_to_tracker", awkward_dir)
 
 
-def test_regenerated_masks_replace_their_own_and_are_used_by_later_runs(spark, sample_dir, tmp_path):
+def test_regenerated_masks_replace_their_own_and_reach_later_runs(spark, sample_dir, tmp_path):
     qc = QcPipeline(Tables(spark, sample_dir), tmp_path)
     requests = qc.inputs["run_requests"]
     made = qc.refresh_masks(requests).drop("previous_class")
@@ -142,12 +151,15 @@ def test_regenerated_masks_replace_their_own_and_are_used_by_later_runs(spark, s
 
 
 def test_figures_show_each_cohort_and_the_experiment(spark, data_dir, tmp_path):
-    panels = f"""SELECT request_id, metric, count(*) FILTER (has_curve), count(marker_value) > 0, title
+    panels = f"""SELECT request_id, metric,
+                        count(*) FILTER (has_curve), count(marker_value) > 0, title
                  FROM ({defining_sql("qc_run_figures")}) GROUP BY request_id, metric, title"""
     drawn = []
     for row in runs.qc_figure_export(spark, data_dir, tmp_path).collect():
         figure = ElementTree.parse(Path(row.file_path)).getroot()
         n_curves = len(list(figure.iter(f"{SVG}polyline")))
         is_marked = figure.find(f"{SVG}path[@stroke='black']") is not None
-        drawn.append((row.request_id, row.metric, n_curves, is_marked, figure.findtext(f"{SVG}text")))
+        drawn.append(
+            (row.request_id, row.metric, n_curves, is_marked, figure.findtext(f"{SVG}text"))
+        )
     assert_same_rows(drawn, sql_result(panels, data_dir).fetchall())

@@ -8,7 +8,6 @@ from itertools import accumulate
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from sectionqc import QcPipeline, Tables, request_table
 from sectionqc.jobs import JOBS
@@ -27,7 +26,9 @@ def plan_of(rows, capsys) -> str:
 def test_running_totals_restart_in_each_group(spark):
     rng = random.Random(3)
     groups = {"hot": 3000, "small": 5, "single": 1}
-    keys = {name: sorted(rng.sample(range(-(10**12), 10**12), size)) for name, size in groups.items()}
+    keys = {
+        name: sorted(rng.sample(range(-(10**12), 10**12), size)) for name, size in groups.items()
+    }
     rows = [(name, key) for name in keys for key in keys[name]]
     rng.shuffle(rows)
     frame = local_frame(spark, rows, "name string, key long")
@@ -35,23 +36,27 @@ def test_running_totals_restart_in_each_group(spark):
     assert_same_rows(running_totals(frame, ["name"], ["key"], {"total": "key"}), expected)
 
 
-def test_numbering_spreads_rows_that_tie_in_the_first_column(spark):
+def test_numbering_follows_all_order_columns(spark):
     rows = spark.range(20_000).selectExpr("int(id < 100) AS rare", "lpad(id, 5, '0') AS text", "id")
-    result = numbered(rows, ["rare", "text"], "place").select("*", F.spark_partition_id().alias("task"))
+    result = numbered(rows, ["rare", "text"], "place")
     assert result.filter("place != pmod(id - 100, 20000) + 1").isEmpty()
 
 
 @pytest.mark.parametrize("accuracy", [20, 10_000])
 def test_bracketed_quantiles_are_exact(spark, accuracy):
     rng = np.random.default_rng(4)
-    groups = {f"{size} values": rng.lognormal(0, 3, size) for size in (1, 2, 3, 21, 22, 500, 12_001)}
+    groups = {
+        f"{size} values": rng.lognormal(0, 3, size) for size in (1, 2, 3, 21, 22, 500, 12_001)
+    }
     groups["ties"] = rng.choice([0.0, 0.0, 1.0, 2.5], 4000)
     rows = [(name, float(value)) for name, values in groups.items() for value in values]
     shares = {"low": 0.01, "q1": 0.25, "median": 0.5, "top": 1.0}
     attach = partial(skew.salted_join, keys=["name"], spread_by=["value"])
     frame = local_frame(spark, rows, "name string, value double").repartition(7)
     found = exact_quantiles(frame, ["name"], "value", shares, attach, accuracy=accuracy)
-    expected = [(name, *np.quantile(groups[name], list(shares.values())).tolist()) for name in groups]
+    expected = [
+        (name, *np.quantile(groups[name], list(shares.values())).tolist()) for name in groups
+    ]
     assert_same_rows(found, expected)
 
 
@@ -59,7 +64,9 @@ def test_bracketed_quantiles_are_exact(spark, accuracy):
 def test_salting_changes_no_join_result(spark, join):
     rows = spark.range(3000).selectExpr("nullif(if(id % 3 = 0, 0, id % 50), 7) AS key", "id")
     per_key = spark.range(40).selectExpr("id AS key", "-id AS value")
-    assert_same_rows(join(rows, per_key, ["key"], ["id"]), rows.join(per_key, "key", "left").collect())
+    assert_same_rows(
+        join(rows, per_key, ["key"], ["id"]), rows.join(per_key, "key", "left").collect()
+    )
 
 
 @pytest.mark.parametrize(

@@ -34,7 +34,9 @@ def failing(rows, column):
 
 
 def tracker_rows(spark, *barcodes):
-    return frame(spark, "qc_tracker", [{"tracker_seq": at, "barcode": b} for at, b in enumerate(barcodes)])
+    return frame(
+        spark, "qc_tracker", [{"tracker_seq": at, "barcode": b} for at, b in enumerate(barcodes)]
+    )
 
 
 @pytest.mark.parametrize("file_format, cores", [("parquet", 1), ("json", 4)])
@@ -118,7 +120,7 @@ def test_a_missing_tracker_fails_and_creates_nothing(spark, tmp_path, name):
 
 
 def test_the_csv_export_is_ordinary_csv_in_tracker_order(spark, tmp_path):
-    barcodes = ["007", " a ", 'b,"c"', "d\r\ne", "f\rg", "﻿h", "\\", "\t", "i\0j", "k\r"]
+    barcodes = ["007", " a ", 'b,"c"', "d\r\ne", "f\rg", "\ufeffh", "\\", "\t", "i\0j", "k\r"]
     folder = export_csv(tracker_rows(spark, *barcodes).repartition(3), tmp_path / "new" / "csv")
     saved = []
     for part in sorted(Path(folder).glob("*.csv")):

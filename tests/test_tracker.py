@@ -25,11 +25,14 @@ def results(spark, *rows):
 
 
 def seeded(spark, folder, *rows) -> Tracker:
-    return Tables(spark, write_tables(folder / "in", qc_tracker=stored(*rows))).tracker(folder / "out")
+    data_dir = write_tables(folder / "in", qc_tracker=stored(*rows))
+    return Tables(spark, data_dir).tracker(folder / "out")
 
 
 def test_a_merge_fills_only_empty_cells_of_the_leading_row(spark):
-    before = stored((1, "0123", 4, NAN), (2, "0123", 4, None), (3, "0123", None, None), (9, None, 1, 1.0))
+    before = stored(
+        (1, "0123", 4, NAN), (2, "0123", 4, None), (3, "0123", None, None), (9, None, 1, 1.0)
+    )
     incoming = results(
         spark,
         (7, "0123", 6, 6.0),
@@ -109,7 +112,9 @@ def test_an_edit_that_cannot_apply_is_refused(spark, tmp_path, edit, reason):
 def test_refused_edits_are_stored_once_each(spark, awkward_dir, tmp_path):
     jobs.tracker_apply_edits(spark, awkward_dir, tmp_path)
     refused = SnapshotTable(spark, tmp_path / "refused_edits").read().collect()
-    assert {row.reason for row in refused} == {"unknown_barcode", "rejected_value", "protected_field"}
+    assert {row.reason for row in refused} == {
+        "unknown_barcode", "rejected_value", "protected_field"
+    }
     assert len({row.edit_seq for row in refused}) == len(refused)
 
 
