@@ -13,6 +13,7 @@ from sectionqc.operators.reports import end_of_run_report
 from sectionqc.pipeline import QcPipeline, Request, request_table
 from sectionqc.session import build_session
 from sectionqc.sources.tables import Tables
+from sectionqc.sources.tracker import Tracker
 from sectionqc.streaming.runner import Pace
 from sectionqc.upkeep import import_csv, set_cell
 
@@ -20,7 +21,8 @@ _ROWS_SHOWN = 20
 
 
 def _pipeline(spark: SparkSession, args: argparse.Namespace) -> QcPipeline:
-    pipeline = QcPipeline(Tables(spark, args.data_dir), args.out_dir)
+    tracker = None if args.tracker_dir is None else Tracker(spark, args.tracker_dir)
+    pipeline = QcPipeline(Tables(spark, args.data_dir), args.out_dir, tracker)
     if args.init_tracker:
         pipeline.tracker.create()
     pipeline.tracker.require()
@@ -86,6 +88,7 @@ def _parser() -> argparse.ArgumentParser:
         added.add_argument("--out-dir", required=action is not _job, help="folder for the results")
         added.add_argument("--cores", type=int, help="run on this machine with so many cores")
         if action is not _job:
+            added.add_argument("--tracker-dir", help="the tracker, if not in the results folder")
             added.add_argument("--init-tracker", action="store_true", help="create it if missing")
         return added
 

@@ -13,14 +13,9 @@ _DATE_TEXT = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _EMPTY_AS_NULL = {"string": "if({0} = '', null, {0})", "double": "if(isnan({0}), null, {0})"}
 
 
-def finite_sql(name: str) -> str:
-    """SQL for the column's value, with NaN and the infinities turned into null."""
-    return f"if(abs({name}) < double('inf'), {name}, null)"
-
-
 def finite(name: str) -> Column:
     """The column's value, with NaN and the infinities turned into null."""
-    return F.expr(finite_sql(name))
+    return F.expr(f"if(abs({name}) < double('inf'), {name}, null)")
 
 
 def all_finite(*names: str) -> Column:
@@ -29,6 +24,11 @@ def all_finite(*names: str) -> Column:
     return F.expr(" AND ".join(tests))
 
 
+def sample_sd(name: str) -> Column:
+    """The sample standard deviation, exactly 0 for equal values however the partitions round."""
+    return F.expr(f"stddev_samp({name}) * int(min({name}) < max({name}))")
+
+
 def empty_as_null(rows: DataFrame) -> DataFrame:
     """Spell every empty record cell (null, NaN or '') as null; other columns pass through."""
 

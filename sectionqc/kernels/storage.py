@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+import uuid
 from collections.abc import Iterator, Sequence
 from urllib.parse import quote
 
@@ -34,8 +35,11 @@ def write_files(
         system.create_dir(f"{inner_root}/{folder}")
     places = [f"{folder}/{name}" for folder, name in zip(folders, names.to_pylist())]
     for place, content in zip(places, contents):
-        with system.open_output_stream(f"{inner_root}/{place}", compression=None) as file:
+        # Two attempts of a task may run at once, and neither may leave the other half a file.
+        pending = f"{inner_root}/.{uuid.uuid4().hex}"
+        with system.open_output_stream(pending) as file:
             file.write(content.as_buffer())
+        system.move(pending, f"{inner_root}/{place}")
     return pa.array([f"{root}/{place}" for place in places], pa.string())
 
 

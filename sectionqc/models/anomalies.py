@@ -7,7 +7,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectionqc.functions.values import all_finite
+from sectionqc.functions.values import all_finite, sample_sd
 from sectionqc.operators.cohorts import QUALITY_METRICS, SPECIES
 from sectionqc.schemas import DENSITY
 
@@ -40,9 +40,9 @@ def fit_gaussians(records: DataFrame) -> DataFrame:
         .agg(
             F.count("*").alias("n_records"),
             *(F.expr(f"avg({axis}) AS mean_{axis}") for axis in _AXES),
-            *(F.expr(f"stddev({axis}) AS sd_{axis}") for axis in _AXES),
+            *(sample_sd(axis).alias(f"sd_{axis}") for axis in _AXES),
             *(
-                F.expr(f"try_divide(covar_samp({a}, {b}), stddev({a}) * stddev({b})) AS r_{a}{b}")
+                F.try_divide(F.covar_samp(a, b), sample_sd(a) * sample_sd(b)).alias(f"r_{a}{b}")
                 for a, b in combinations(_AXES, 2)
             ),
         )

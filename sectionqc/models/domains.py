@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sectionqc.functions.grid import BINS_PER_TILE_EDGE, has_position, square_columns
 from sectionqc.kernels.seeding import seed_centres
 from sectionqc.operators.bins import passes_filter
+from sectionqc.operators.skew import salted_join
 from sectionqc.schemas import TILE
 from sectionqc.settings import DEFAULTS, Settings
 from sectionqc.workspace import checkpointed, checkpointed_with_count
@@ -28,7 +29,7 @@ def tile_profiles(
     """The tiles with enough named, filtered transcripts, and each gene's share as ``profile``."""
     usable = passes_filter(settings) & has_position() & F.col("feature_name").isNotNull()
     shares = "transform(genes, gene -> struct(gene.feature_name, gene.n / n_transcripts AS share))"
-    return (
+    tiles = (
         transcripts.filter(usable)
         .select("*", *square_columns("tile", BINS_PER_TILE_EDGE * settings.bin_um))
         .groupBy(*TILE, "feature_name")
@@ -39,8 +40,9 @@ def tile_profiles(
             F.expr("collect_list(struct(feature_name, n)) AS genes"),
         )
         .filter(F.col("n_transcripts") >= MIN_TILE_TRANSCRIPTS)
-        .join(panels, "experiment_path")
-        .selectExpr(*TILE, "gene_panel", "n_transcripts", f"{shares} AS profile")
+    )
+    return salted_join(tiles, panels, ["experiment_path"], TILE).selectExpr(
+        *TILE, "gene_panel", "n_transcripts", f"{shares} AS profile"
     )
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectionqc.functions.values import all_finite
+from sectionqc.operators.skew import broadcast_or_salted_join
 from sectionqc.schemas import DENSITY
 from sectionqc.workspace import checkpointed, checkpointed_with_count, local_frame
 
@@ -123,12 +124,13 @@ def fit_expected_density(records: DataFrame) -> DataFrame:
 
 def with_expected_density(records: DataFrame, model: DataFrame) -> DataFrame:
     """Add the ``expected`` density. A label that the model hasn't seen has no effect."""
-    fitted = model.first()
-    log_density = F.lit(fitted.mean if fitted else 0.0)
+    n_effects, mean = model.agg(F.count("*"), F.max("mean")).first()
     rows = records
     for factor in EXPECTATION_FACTORS:
-        effects = model.selectExpr(f"struct(kind, label, effect) AS _{factor}")
-        matches = f"_{factor}.kind = '{factor}' AND _{factor}.label = {_label(factor)}"
-        rows = rows.join(effects, F.expr(matches), "left")
-        log_density += F.expr(f"coalesce(_{factor}.effect, 0D)")
-    return rows.select(*records.columns, F.exp(log_density).alias("expected"))
+        effects = model.filter(F.col("kind") == factor).selectExpr("label", f"effect AS _{factor}")
+        labelled = rows.withColumn("label", F.expr(_label(factor)))
+        rows = broadcast_or_salted_join(
+            labelled, effects, ["label"], ["tracker_seq"], "left", n_effects
+        )
+    total = F.expr(" + ".join(f"coalesce(_{factor}, 0D)" for factor in EXPECTATION_FACTORS))
+    return rows.select(*records.columns, F.exp(total + (mean or 0.0)).alias("expected"))

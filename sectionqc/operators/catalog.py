@@ -2,13 +2,20 @@
 
 from __future__ import annotations
 
+import json
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from sectionqc.functions.naming import barcode_of, imaging_date_of
 from sectionqc.functions.paths import file_in, folder_name, resolve_path
 from sectionqc.functions.values import empty_as_null
-from sectionqc.operators.skew import lookup_join, salted_join, salts_in_use
+from sectionqc.operators.skew import (
+    broadcast_or_salted_join,
+    lookup_join,
+    salted_join,
+    salts_in_use,
+)
 from sectionqc.operators.summaries import detect_panels, files_named
 from sectionqc.operators.tracker import leading_rows
 from sectionqc.schemas import DENSITY, IMAGE_FILE, NEEDED_FILES, SUMMARY_FILE, TRANSCRIPTS_FILE
@@ -33,8 +40,8 @@ PATH_FIELDS = (
     "tracker_path",
 )
 
-# An instrument lookup up to this long becomes one expression; a longer one is joined.
-INLINE_INSTRUMENTS = 64
+# A lookup up to this long becomes one expression; a longer one is joined.
+INLINE_ENTRIES = 64
 
 
 def parse_folder_names(requests: DataFrame) -> DataFrame:
@@ -82,7 +89,8 @@ def with_info(
 ) -> DataFrame:
     """Complete the ``INFO_FIELDS`` of located requests; values that a request gives win."""
     detected = detect_panels(files).selectExpr("experiment_path", "gene_panel AS _detected")
-    with_panel = located.join(detected, "experiment_path", "left").withColumn(
+    with_detected = salted_join(located, detected, ["experiment_path"], ["request_id"], "left")
+    with_panel = with_detected.withColumn(
         "gene_panel", F.expr("coalesce(nullif(gene_panel, ''), _detected, '')")
     )
     resolved = with_panel_species(with_panel, panels, "_listed").withColumns(
@@ -96,16 +104,25 @@ def with_info(
     )
 
 
+def _hashable(rows: DataFrame) -> list[str]:
+    return [column for column, kind in rows.dtypes if not kind.startswith("map")]
+
+
 def with_panel_species(rows: DataFrame, panels: DataFrame, name: str) -> DataFrame:
     """Add the species that the lookup lists for a non-blank ``gene_panel``, as column ``name``."""
-    listed = panels.filter("panel != ''").selectExpr("panel AS _panel", f"species AS {name}")
-    return rows.join(listed, F.expr("gene_panel = _panel"), "left").drop("_panel")
+    lookup = panels.filter("panel != ''").selectExpr("panel AS gene_panel", f"species AS {name}")
+    listed = lookup.limit(INLINE_ENTRIES + 1).collect()
+    if len(listed) > INLINE_ENTRIES:
+        joined = broadcast_or_salted_join(rows, lookup, ["gene_panel"], _hashable(rows), "left")
+        return joined.select(*rows.columns, name)
+    species = F.from_json(F.lit(json.dumps(dict(listed))), "map<string, string>")
+    return rows.withColumn(name, F.try_element_at(species, "gene_panel"))
 
 
 def with_instrument(rows: DataFrame, instruments: DataFrame, text: str, name: str) -> DataFrame:
     """Add the nickname of the first listed instrument whose serial occurs in column ``text``."""
-    listed = instruments.limit(INLINE_INSTRUMENTS + 1).collect()
-    if len(listed) > INLINE_INSTRUMENTS:
+    listed = instruments.limit(INLINE_ENTRIES + 1).collect()
+    if len(listed) > INLINE_ENTRIES:
         return _join_instruments(rows, instruments, text, name)
     listed.sort(key=lambda entry: (entry.lookup_order, entry.nickname))
     searched = F.col(text)
@@ -116,7 +133,7 @@ def with_instrument(rows: DataFrame, instruments: DataFrame, text: str, name: st
 def _join_instruments(rows: DataFrame, instruments: DataFrame, text: str, name: str) -> DataFrame:
     """The substring search as an equi-join on all substrings that are as long as some serial."""
     lengths = instruments.agg(F.collect_set(F.length("serial_no"))).scalar()
-    spread_by = [column for column, kind in rows.dtypes if not kind.startswith("map")]
+    spread_by = _hashable(rows)
     found = (
         rows.groupBy(text)
         .agg(salts_in_use(spread_by))

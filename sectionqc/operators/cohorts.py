@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
-from sectionqc.functions.values import all_finite
+from sectionqc.functions.values import all_finite, sample_sd
 from sectionqc.operators.ordering import exact_quantiles, running_totals
 from sectionqc.operators.skew import salted_join, salts_in_use
 from sectionqc.schemas import DENSITY
@@ -69,7 +69,7 @@ def describe(tracker: DataFrame, metrics: Sequence[str] = KEY_METRICS) -> DataFr
         F.min("metric_value").alias("min_value"),
         F.max("metric_value").alias("max_value"),
         F.avg("metric_value").alias("mean_value"),
-        F.stddev_samp("metric_value").alias("sd"),
+        sample_sd("metric_value").alias("sd"),
     ]
     quartiles = {"q1": 0.25, "median": 0.5, "q3": 0.75}
     values = cohort_values(tracker, metrics)
@@ -199,8 +199,8 @@ def clipped_baselines(tracker: DataFrame, metrics: Sequence[str] = QUALITY_METRI
     values = cohort_values(tracker, metrics).selectExpr(
         f"CASE {' '.join(cases)} END AS at", "metric_value AS v"
     )
-    functions = {"n": "count", "mean": "avg", "sd": "stddev", "low": "min", "high": "max"}
-    summary = [F.expr(f"{function}(v) AS {name}") for name, function in functions.items()]
+    functions = {"n": F.count, "mean": F.avg, "sd": sample_sd, "low": F.min, "high": F.max}
+    summary = [function("v").alias(name) for name, function in functions.items()]
     survives = """v >= bounds[4 * at] AND v <= bounds[4 * at + 1]
         AND abs(v - bounds[4 * at + 2]) <= bounds[4 * at + 3]"""
 

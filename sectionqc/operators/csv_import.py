@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from sectionqc.functions.csv_text import is_well_quoted, split_fields
 from sectionqc.functions.values import SAVED_NUMBERS
+from sectionqc.operators.skew import lookup_join
 from sectionqc.schemas import RECORD_FIELDS, RECORD_TYPES
 
 
@@ -36,14 +37,13 @@ def _headers(lines: DataFrame, renames: Mapping[str, str]) -> DataFrame:
 def parse_tracker_lines(lines: DataFrame, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Give every data line a ``status`` and, if that is 'ok', its typed record fields.
 
-    Lines are parsed one by one, so a huge file spreads over many tasks: the join to the headers
-    is a broadcast while they are small, and otherwise a plain shuffle join that Spark can split.
-    ``renames`` gives the record field for each column that the files call differently.
+    Lines are parsed one by one, so a huge file spreads over many tasks. ``renames`` gives the
+    record field for each column that the files call differently.
     """
     text = F.col("line_text")
+    data = lines.filter("line_no != 1 AND line_text != ''")
     cells = (
-        lines.filter("line_no != 1 AND line_text != ''")
-        .join(_headers(lines, renames or {}), "file_name", "left")
+        lookup_join(data, _headers(lines, renames or {}), ["file_name"], ["line_no"])
         .withColumn("fields", F.when(is_well_quoted(text), split_fields(text)))
         .selectExpr(
             "*",

@@ -114,18 +114,13 @@ def coverage_sketches(transcripts: DataFrame, settings: Settings = DEFAULTS) ->
 
 def coverage_estimates(sketches: DataFrame) -> DataFrame:
     """Combine the sketches of any number of deliveries, per experiment and over all of them."""
-    return (
-        sketches.rollup("experiment_path")
-        .agg(
-            F.sum("n_transcripts").alias("filtered_transcript_count"),
-            F.hll_sketch_estimate(F.hll_union_agg("genes")).alias("n_genes_estimate"),
-            F.hll_sketch_estimate(F.hll_union_agg("bins")).alias("n_bins_estimate"),
-        )
-        .selectExpr(
-            "if(experiment_path IS NULL, 'all', 'experiment') AS scope",
-            "coalesce(experiment_path, '') AS experiment_path",
-            "filtered_transcript_count",
-            "n_genes_estimate",
-            "n_bins_estimate",
-        )
+    estimates = [
+        F.coalesce(F.sum("n_transcripts"), F.lit(0)).alias("filtered_transcript_count"),
+        F.hll_sketch_estimate(F.hll_union_agg("genes")).alias("n_genes_estimate"),
+        F.hll_sketch_estimate(F.hll_union_agg("bins")).alias("n_bins_estimate"),
+    ]
+    each = sketches.groupBy("experiment_path").agg(*estimates)
+    overall = sketches.agg(*estimates)
+    return each.selectExpr("'experiment' AS scope", "*").union(
+        overall.selectExpr("'all'", "''", "*")
     )

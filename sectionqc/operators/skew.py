@@ -43,7 +43,13 @@ def salted_join(
     sides are then plain shuffles, which adaptive execution can split further; it can't do that
     where one side comes straight from an aggregation on the join key.
     """
-    copies = per_key.withColumn("_salt", F.expr(f"explode(sequence(0L, {SALTS - 1}L))"))
+    # Unlike an explode, an unpivot counts in the size estimate that decides about a broadcast.
+    salts = [f"_salt_{salt}" for salt in range(SALTS)]
+    copies = (
+        per_key.selectExpr("*", *(f"{salt}L AS {name}" for salt, name in enumerate(salts)))
+        .unpivot(per_key.columns, salts, "_name", "_salt")
+        .drop("_name")
+    )
     if "_salts" in per_key.columns:
         copies = copies.filter("bit_get(_salts, int(_salt)) = 1").drop("_salts")
     salted = rows.withColumn("_salt", _salt(spread_by))
@@ -56,9 +62,14 @@ def broadcast_or_salted_join(
     keys: Sequence[str],
     spread_by: Sequence[str],
     how: str = "inner",
+    n_keys: int | None = None,
 ) -> DataFrame:
-    """Count ``per_key`` and broadcast it if it is short, which spares ``rows`` the shuffle."""
-    per_key, n_keys = checkpointed_with_count(per_key)
+    """Broadcast ``per_key`` if it is short, which spares ``rows`` the shuffle.
+
+    It is counted unless ``n_keys`` gives a bound on its length.
+    """
+    if n_keys is None:
+        per_key, n_keys = checkpointed_with_count(per_key)
     if n_keys <= BROADCAST_ROWS:
         return rows.join(F.broadcast(per_key), list(keys), how)
     return salted_join(rows, per_key, keys, spread_by, how)

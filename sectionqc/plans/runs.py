@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,19 +21,31 @@ def _pipeline(spark: SparkSession, data_dir: str, out_dir: str | None) -> QcPipe
     return QcPipeline(Tables(spark, data_dir), output_folder(spark, out_dir))
 
 
-def qc_run_batch(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Measure every requested experiment; one that fails gets a status and stops no other."""
+def qc_run_batch(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    requests: Iterable[Request | str] | None = None,
+) -> DataFrame:
+    """Measure every requested experiment; one that fails gets a status and stops no other.
+
+    ``requests`` lists the experiments, with any overrides; by default the table ``run_requests``.
+    """
     pipeline = _pipeline(spark, data_dir, out_dir)
-    outcomes = pipeline.run(pipeline.inputs["run_requests"], track=False)
-    return outcomes.select("request_id", "status", *RECORD_FIELDS)
+    wanted = pipeline.inputs["run_requests"] if requests is None else request_table(spark, requests)
+    return pipeline.run(wanted, track=False).select("request_id", "status", *RECORD_FIELDS)
 
 
-def qc_run_to_tracker(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def qc_run_to_tracker(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, tracker_dir: str | None = None
+) -> DataFrame:
     """Measure all requests, fill them into the tracker and export it as CSV.
 
-    Returns the whole tracker. Stored values are never overwritten.
+    Returns the whole tracker, which is the one at ``tracker_dir`` if that is given. Stored values
+    are never overwritten.
     """
-    pipeline = _pipeline(spark, data_dir, out_dir)
+    tracker = None if tracker_dir is None else Tracker(spark, tracker_dir)
+    pipeline = QcPipeline(Tables(spark, data_dir), output_folder(spark, out_dir), tracker)
     pipeline.run(pipeline.inputs["run_requests"])
     pipeline.export_tracker()
     return pipeline.tracker.read()

@@ -87,7 +87,7 @@ def save_files(rows: DataFrame, root: str, key: str) -> DataFrame:
     folder = Files(spark, root).absolute(f"{root}/files-{uuid.uuid4().hex}")
     system = default_system(spark)
     write = F.arrow_udf(lambda *columns: write_files(*columns, folder, system), "string")
-    file_path = write.asNondeterministic()(key, "file_name", "content")
+    file_path = write(key, "file_name", "content")
     return rows.withColumn("file_path", file_path).drop("file_name", "content")
 
 

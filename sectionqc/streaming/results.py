@@ -12,7 +12,13 @@ from sectionqc.operators.tracker import first_filled, leading_rows
 from sectionqc.schemas import DENSITY, RECORD_FIELDS, VALUE_FIELDS
 from sectionqc.sources.stored import AppendTable, KeyedTable, SnapshotTable
 from sectionqc.sources.tables import Tables
-from sectionqc.streaming.runner import UNTIL_DONE, Pace, keep_appending, keep_current
+from sectionqc.streaming.runner import (
+    UNTIL_DONE,
+    Pace,
+    keep_appending,
+    keep_current,
+    without_repeats,
+)
 from sectionqc.workspace import output_folder
 
 WINDOW_DAYS = 7
@@ -20,7 +26,7 @@ WINDOW_DAYS = 7
 
 def _distinct_results(tables: Tables, pace: Pace, *fields: str) -> DataFrame:
     results = tables.stream("qc_results", pace.files_per_batch)
-    return results.select("run_seq", *fields).dropDuplicates(["run_seq"])
+    return without_repeats(results.select("run_seq", *fields), ["run_seq"])
 
 
 def stream_tracker_upsert(
@@ -64,8 +70,7 @@ def stream_tracker_edits(
     tables, cell = Tables(spark, data_dir), ["barcode", "field_name"]
     reached = leading_rows(tables["qc_tracker"])
     cells = (
-        tables.stream("tracker_edits", pace.files_per_batch)
-        .dropDuplicates(["edit_seq"])
+        without_repeats(tables.stream("tracker_edits", pace.files_per_batch), ["edit_seq"])
         .groupBy(*cell)
         .agg(*latest_cell_aggregates(), F.count("*").alias("n_edits"))
     )
@@ -116,6 +121,6 @@ def stream_cohort_alerts(
         with_cohort(cohort_values(results, QUALITY_METRICS, "run_seq", "barcode"), limits.read())
         .filter(f"if(metric = '{DENSITY}', metric_value < limit_value, metric_value > limit_value)")
         .select("run_seq", "metric", "barcode", "species", "metric_value", "limit_value")
-        .dropDuplicates(["run_seq", "metric"])
     )
-    return keep_appending(alerts, AppendTable(spark, f"{folder}/alerts"), pace)
+    new_alerts = without_repeats(alerts, ["run_seq", "metric"])
+    return keep_appending(new_alerts, AppendTable(spark, f"{folder}/alerts"), pace)

@@ -6,6 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sectionqc.sources.stored import AppendTable, KeyedTable
@@ -39,6 +40,20 @@ class Pace:
 UNTIL_DONE = Pace()
 
 
+def without_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
+    """Drop the rows whose keys the stream has seen before, in this batch or in any earlier one.
+
+    Streaming deduplication has no map-side step, so a row that is delivered millions of times
+    would flood one task. Copies are therefore thinned out before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
+
+    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(keys)
+
+
 @contextmanager
 def _options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Set the options that the session leaves unset, for the duration of the block."""

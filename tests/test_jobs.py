@@ -14,8 +14,9 @@ def test_job_matches_its_sql(spark, name, data_dir):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_no_rows(spark, name, empty_dir):
-    assert JOBS[name](spark, empty_dir).collect() == []
+def test_empty_tables_give_no_rows_but_totals(spark, name, empty_dir):
+    totals = [("all", "", 0, 0, 0)] if name == "coverage_counts_approx" else []
+    assert JOBS[name](spark, empty_dir).collect() == totals
 
 
 def test_every_job_tells_what_it_is_for():

@@ -9,14 +9,14 @@ from pyspark.ml.classification import DecisionTreeClassificationModel, LogisticR
 
 from sectionqc import Tables
 from sectionqc.jobs import defining_sql
-from sectionqc.models import effects, pixels, verdicts
+from sectionqc.models import anomalies, effects, pixels, verdicts
 from sectionqc.models.common import load_model
 from sectionqc.operators.cohorts import SPECIES
 from sectionqc.plans import learning
 from sectionqc.schemas import BIN, DENSITY, MASK_CLASSES, TILE
 from sectionqc.sources.stored import SnapshotTable
 from tests.awkward import awkward_tables
-from tests.support import assert_same_rows, sql_result, write_tables
+from tests.support import assert_same_rows, frame, sql_result, write_tables
 
 POSITIVE = f"isfinite({DENSITY}) AND {DENSITY} > 0"
 
@@ -61,11 +61,11 @@ def test_anomaly_scores_are_mahalanobis_distances(spark, data_dir):
     assert_same_rows(learning.qc_anomaly_scores(spark, data_dir), expected)
 
 
-def test_few_constant_or_collinear_points_get_no_score(spark, tmp_path):
+def test_few_constant_or_collinear_points_get_no_score(spark):
     rng = np.random.default_rng(7)
     shapes = {
         "mouse": (9, lambda damage: rng.random()),
-        "human": (50, lambda damage: 0.1),
+        "human": (44, lambda damage: 0.1),
         "macaque": (50, lambda damage: 0.3 * damage + 7),
     }
     rows = [
@@ -78,7 +78,8 @@ def test_few_constant_or_collinear_points_get_no_score(spark, tmp_path):
         for name, (size, lifted) in shapes.items()
         for d in rng.random(size)
     ]
-    scored = learning.qc_anomaly_scores(spark, write_tables(tmp_path, qc_tracker=rows))
+    records = frame(spark, "qc_tracker", rows).repartition(4)
+    scored = anomalies.score_records(records, anomalies.fit_gaussians(records))
     assert_same_rows(scored.select("score", "is_unusual"), [(None, None)] * len(rows))
 
 

@@ -73,6 +73,7 @@ def test_salting_changes_no_join_result(spark, join):
     "name",
     [
         "qc_run_batch",
+        "expected_density_model",
         "mask_regenerate",
         "seam_duplicates",
         "stream_transcript_metrics",
@@ -88,8 +89,8 @@ def test_results_stand_when_nothing_may_be_broadcast(spark, awkward_dir, monkeyp
 
 
 @pytest.mark.parametrize("name", ["experiment_catalog", "tracker_lookup_backfill"])
-def test_a_long_instrument_lookup_is_joined(spark, data_dir, monkeypatch, name):
-    monkeypatch.setattr(catalog, "INLINE_INSTRUMENTS", 1)
+def test_long_lookups_are_joined(spark, data_dir, monkeypatch, name):
+    monkeypatch.setattr(catalog, "INLINE_ENTRIES", 1)
     assert_matches_sql(JOBS[name](spark, data_dir), name, data_dir)
 
 
