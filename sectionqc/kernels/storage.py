@@ -4,7 +4,7 @@ import hashlib
 import re
 import uuid
 from collections.abc import Iterator, Sequence
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow import fs, parquet
@@ -43,6 +43,17 @@ def write_files(
     return pa.array([f"{root}/{place}" for place in places], pa.string())
 
 
+def missing_columns(uris: pa.Array, needed: Sequence[str]) -> pa.Array:
+    """For each Parquet file, the needed columns that its footer doesn't list."""
+    missing = []
+    for uri in uris.to_pylist():
+        system, inner = locate(unquote(uri), default_system="")
+        with system.open_input_file(inner) as file:
+            present = parquet.read_schema(file).names
+        missing.append([name for name in needed if name not in present])
+    return pa.array(missing, pa.list_(pa.string()))
+
+
 def inspect_files(
     paths: Sequence[str], needed_columns: Sequence[str], default_system: str
 ) -> Iterator[dict]:

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectionqc.functions.bitsets import with_each_id, with_id_bit
 from sectionqc.functions.grid import has_position, square_columns
 from sectionqc.operators.bins import passes_filter
 from sectionqc.operators.ordering import window_by
@@ -73,9 +74,9 @@ def preview_sample(
     magnitude = F.floor(F.log2(draw.cast("double") + 1))
     eligible = transcripts.filter(passes_filter(settings) & has_position())
     experiment = window_by("experiment_path")
+    words = with_id_bit(eligible).groupBy("experiment_path", "word")
     limits = (
-        eligible.select(*molecule)
-        .distinct()
+        with_each_id(words.agg(F.bit_or("bit").alias("ids")))
         .groupBy("experiment_path", magnitude.alias("magnitude"))
         .agg(F.count("*").alias("n"))
         .withColumn("n_lower", F.sum("n").over(experiment.orderBy("magnitude")) - F.col("n"))

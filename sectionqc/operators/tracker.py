@@ -116,18 +116,23 @@ def repair_duplicates(tracker: DataFrame) -> DataFrame:
     )
 
 
+def with_added_column(tracker: DataFrame, name: str) -> DataFrame:
+    """The tracker with a field that edits have added as a column; ``ValueError`` if none has."""
+    if name in tracker.columns:
+        return tracker
+    is_edited = F.map_contains_key(ADDED_FIELDS, name)
+    if ADDED_FIELDS not in tracker.columns or tracker.filter(is_edited).isEmpty():
+        raise ValueError(f"The tracker has no column {name!r}; add it with an edit first.")
+    return tracker.withColumn(name, F.col(ADDED_FIELDS)[name])
+
+
 def select_cohort(tracker: DataFrame, species: str = "", project: str = "") -> DataFrame:
     """The rows of a species or, if none is named, of a project; all rows if neither is.
 
     The arguments are lower-cased, the stored values are not.
     """
-    rows = empty_as_null(tracker)
     if species:
-        return empty_as_null(tracker.filter(F.col("species") == species.lower()))
-    if not project:
-        return rows
-    if "project" not in rows.columns:
-        if ADDED_FIELDS not in rows.columns:
-            raise ValueError("The tracker has no 'project' column; add it with an edit first.")
-        rows = rows.withColumn("project", F.col(ADDED_FIELDS)["project"])
-    return rows.filter(F.col("project") == project.lower())
+        tracker = tracker.filter(F.col("species") == species.lower())
+    elif project:
+        tracker = with_added_column(tracker, "project").filter(F.col("project") == project.lower())
+    return empty_as_null(tracker)

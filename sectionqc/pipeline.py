@@ -32,10 +32,13 @@ BARCODE_RECORDS = {"paths": catalog.PATH_FIELDS, "info": catalog.INFO_FIELDS}
 
 @dataclass(frozen=True)
 class Request:
-    """A wish to run QC on one output folder. Overrides that are left out are derived."""
+    """One output folder to run QC on. Overrides that are left out are derived.
 
-    experiment_id: str
-    barcode: str | None = None
+    ``force_mask`` is heeded by ``QcPipeline.refresh_masks``; a run uses the masks as they are.
+    """
+
+    experiment_id: str | int
+    barcode: str | int | None = None
     species: str = ""
     gene_panel: str = ""
     force_mask: bool = False
@@ -45,8 +48,10 @@ class Request:
 
 def request_table(spark: SparkSession, requests: Iterable[Request | str]) -> DataFrame:
     """Requests or plain experiment ids as a ``run_requests`` table, numbered in the given order."""
-    complete = (item if isinstance(item, Request) else Request(str(item)) for item in requests)
-    rows = [(number, *astuple(item), None) for number, item in enumerate(complete, start=1)]
+    rows = []
+    for number, item in enumerate(requests, start=1):
+        name, barcode, *rest = astuple(item if isinstance(item, Request) else Request(item))
+        rows.append((number, str(name), None if barcode is None else str(barcode), *rest, None))
     return local_frame(spark, rows, TABLES["run_requests"])
 
 
@@ -118,13 +123,11 @@ class QcPipeline:
         tiles = broadcast_or_salted_join(inputs["stain_tiles"], due, due.columns, TILE, "semi")
         fresh = make_masks(tiles, wanted(transcripts), inputs.marker_genes(), settings)
         made = staged(with_stored_class(fresh, wanted(stored), "previous_class"))
-        imaged = made.select("experiment_path").distinct()
+        left_out = due.join(made.select("experiment_path").distinct(), "experiment_path", "anti")
         run_together(
             self.spark,
             lambda: table.replace(made.drop("previous_class")),
-            lambda: self.table("without_image").publish(
-                due.join(imaged, "experiment_path", "anti")
-            ),
+            lambda: self.table("without_image").publish(left_out),
         )
         return made
 

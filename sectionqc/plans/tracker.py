@@ -1,7 +1,7 @@
 """Jobs that change, exchange or select from the tracker.
 
-A change starts from the latest tracker under ``<out_dir>/tracker`` or, the first time, from the
-``qc_tracker`` table, and is published there as a new version.
+A change starts from the latest version under ``<out_dir>/tracker``, or wherever the site's
+configuration puts the tracker, and is published there. The first starts from the input table.
 """
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Numbered output folders that appear whole or not at all, on any Hadoop file system."""
+"""Checks of input files, and output folders that appear whole or not at all."""
 
 from __future__ import annotations
 
@@ -12,7 +12,8 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectionqc.kernels.storage import write_files
+from sectionqc.kernels.storage import missing_columns, write_files
+from sectionqc.workspace import local_frame
 
 _NOTES_FILE = "_notes.json"
 
@@ -71,6 +72,16 @@ def require_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def require_columns(rows: DataFrame) -> None:
+    """Raise ``ValueError`` if one of the Parquet files behind ``rows`` lacks one of its columns."""
+    spark, needed, uris = rows.sparkSession, rows.columns, rows.inputFiles()
+    missing = F.arrow_udf(lambda paths: missing_columns(paths, needed), "array<string>")
+    files = local_frame(spark, [(uri,) for uri in uris], "uri string")
+    lacking = files.withColumn("missing", missing("uri")).filter("size(missing) > 0")
+    if found := lacking.orderBy("uri").first():
+        raise ValueError(f"{found.uri} lacks the columns {', '.join(found.missing)}")
+
+
 def default_system(spark: SparkSession) -> str:
     """The URI of the file system that paths without a scheme refer to."""
     return spark._jsc.hadoopConfiguration().get("fs.defaultFS")

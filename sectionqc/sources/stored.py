@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from sectionqc.operators.skew import salted_join
+from sectionqc.operators.skew import broadcast_or_salted_join
 from sectionqc.sources.files import Versions
 
 CORES_PER_SHARD = 4
@@ -50,6 +50,12 @@ class SnapshotTable(_StoredTable):
         latest = self.versions.latest()
         return self._read([latest], self._schema(latest))
 
+    def as_stream(self) -> DataFrame:
+        """The current content as a stream that delivers it all in its first batch."""
+        latest = self.versions.latest()
+        reader = self.spark.readStream.schema(self._schema(latest))
+        return reader.parquet(f"{self.versions.folder(latest)}/rows")
+
 
 class AppendTable(_StoredTable):
     """A table that only grows, one batch at a time."""
@@ -136,7 +142,7 @@ class KeyedTable(_StoredTable):
         if self.one_row_per_key:
             dated = rows.join(newest, self.keys, "left")
         else:
-            dated = salted_join(rows, newest, self.keys, spread_by=rows.columns, how="left")
+            dated = broadcast_or_salted_join(rows, newest, self.keys, rows.columns, "left")
         return dated.filter("_newest IS NULL OR _newest = _version").select(*layers[-1][1].columns)
 
     def compact(self, min_changes: int = 1) -> None:

@@ -8,8 +8,9 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectionqc.operators.ingest import ACCEPTED
 from sectionqc.schemas import TABLES
-from sectionqc.sources.files import Files
+from sectionqc.sources.files import Files, require_columns, require_path
 from sectionqc.sources.lookups import (
     read_config_json,
     read_instruments_json,
@@ -17,6 +18,7 @@ from sectionqc.sources.lookups import (
     settings_from,
 )
 from sectionqc.sources.share import Share
+from sectionqc.sources.stored import KeyedTable
 from sectionqc.sources.tracker import Tracker
 from sectionqc.workspace import local_frame
 
@@ -30,9 +32,11 @@ class Tables:
     """Reads the input tables with their declared schemas: ``Tables(spark, folder)["panels"]``.
 
     The two lookups may be given as ``panels.json`` and ``instruments.json`` instead. An optional
-    ``config.json`` holds ``Settings``, and entries that win over those of the ``qc_config`` table.
-    If it sets ``read_output_folders``, files and transcripts come from the instruments' output
-    folders, with the column names in ``transcript_columns``, and masks are optional.
+    ``config.json`` holds ``Settings``, entries that win over the ``qc_config`` table, and these:
+
+    - ``stored_tables``: for an input table, the path of a job's output to read in its place.
+    - ``read_output_folders``: take files and transcripts from the instruments' output folders,
+      whose own column names ``transcript_columns`` gives. Masks are then optional.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -42,47 +46,35 @@ class Tables:
         config = f"{self.folder}/config.json"
         self.config = read_config_json(spark, config) if self._files.exists(config) else {}
         self.settings = settings_from(self.config)
+        self._stored: dict[str, str] = self.config.get("stored_tables", {})
         self._share = None
         if self.config.get("read_output_folders"):
             names = self.config.get("transcript_columns", {})
             self._share = Share(spark, self.settings.output_root, names)
 
     def __getitem__(self, name: str) -> DataFrame:
-        as_json = f"{self.folder}/{name}.json"
-        if name in _JSON_LOOKUPS and self._files.exists(as_json):
-            return _JSON_LOOKUPS[name](self.spark, as_json)
-        if self._share and name in ("bundle_files", "transcripts"):
-            files = self._share.files(self._share.folders())
-            return files if name == "bundle_files" else self._share.transcripts(files)
-        if self._share and name in ("mask_bins", "qc_config") and not self.has(name):
-            return local_frame(self.spark, [], TABLES[name])
-        return self.spark.read.schema(TABLES[name]).parquet(self._existing(name))
+        elsewhere = self._from_elsewhere(name)
+        return self._from_parquet(name) if elsewhere is None else elsewhere
 
     def has(self, name: str) -> bool:
-        return self._files.exists(self.path(name))
-
-    def path(self, name: str) -> str:
-        return f"{self.folder}/{name}.parquet"
+        return name in self._stored or self._files.exists(self._path(name))
 
     def checked(self, name: str) -> DataFrame:
-        """The table, after making sure that no declared column would silently read as null."""
-        if self._share and name == "transcripts":
-            return self[name]
-        stored = self.spark.read.parquet(self._existing(name)).columns
-        missing = [column for column in TABLES[name].names if column not in stored]
-        if missing:
-            raise ValueError(f"{self.path(name)} lacks the columns {', '.join(missing)}")
-        return self[name]
-
-    def stream(self, name: str, files_per_batch: int | None = None) -> DataFrame:
-        """The table as a stream that also picks up files added later."""
-        path = self._existing(name)
+        """The table, after making sure that no file's missing column would read as null."""
+        if (elsewhere := self._from_elsewhere(name)) is not None:
+            return elsewhere
+        rows = self._from_parquet(name)
+        require_columns(rows)
+        return rows
+
+    def stream(self, name: str, files_per_batch: int) -> DataFrame:
+        """The Parquet table as a stream that also picks up files added later."""
+        path = require_path(self.spark, self._path(name))
         # The file source watches a folder or a pattern, so a lone file is named by a pattern.
         watched = path if self._files.is_folder(path) else f"{self.folder}/{{{name}}}.parquet"
         reader = self.spark.readStream.schema(TABLES[name])
-        if files_per_batch is not None:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
-        return reader.option("maxFileAge", _ANY_AGE).parquet(watched)
+        reader = reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+        return reader.parquet(watched)
 
     def bundles(self, experiments: DataFrame) -> tuple[DataFrame, DataFrame]:
         """``bundle_files`` and ``transcripts`` of at least the listed experiments."""
@@ -91,9 +83,10 @@ class Tables:
         files = self._share.files(experiments)
         return files, self._share.transcripts(files)
 
-    def tracker(self, path: str) -> Tracker:
-        """The tracker published at ``path``, which starts from this folder's tracker table."""
-        return Tracker(self.spark, path, seed=self.path("qc_tracker"))
+    def tracker(self, default_path: str) -> Tracker:
+        """The site's tracker, which starts from this folder's tracker table if there is one."""
+        path = self._stored.get("qc_tracker", default_path)
+        return Tracker(self.spark, path, seed=self._path("qc_tracker"))
 
     def marker_genes(self) -> list[str]:
         """The configured ventricle marker genes, each once."""
@@ -109,7 +102,26 @@ class Tables:
         row = self["qc_config"].filter(F.col("setting") == name).first()
         return None if row is None else json.loads(row.value_json)
 
-    def _existing(self, name: str) -> str:
-        if not self.has(name):
-            raise FileNotFoundError(f"No table {name} at {self.path(name)}")
-        return self.path(name)
+    def _path(self, name: str) -> str:
+        return f"{self.folder}/{name}.parquet"
+
+    def _from_parquet(self, name: str) -> DataFrame:
+        path = require_path(self.spark, self._path(name))
+        return self.spark.read.schema(TABLES[name]).parquet(path)
+
+    def _from_elsewhere(self, name: str) -> DataFrame | None:
+        """The table, if the site doesn't keep it as Parquet in this folder."""
+        if name == "qc_tracker" and name in self._stored:
+            return self.tracker(self._stored[name]).read()
+        if name in self._stored:
+            rows = KeyedTable(self.spark, self._stored[name]).read()
+            valid = rows.filter(F.col("verdict") == ACCEPTED) if "verdict" in rows.columns else rows
+            return valid.select(*TABLES[name].names)
+        if name in _JSON_LOOKUPS and self._files.exists(as_json := f"{self.folder}/{name}.json"):
+            return _JSON_LOOKUPS[name](self.spark, as_json)
+        if self._share and name in ("bundle_files", "transcripts"):
+            files = self._share.files(self._share.folders())
+            return files if name == "bundle_files" else self._share.transcripts(files)
+        if self._share and name in ("mask_bins", "qc_config") and not self.has(name):
+            return local_frame(self.spark, [], TABLES[name])
+        return None

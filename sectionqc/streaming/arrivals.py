@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from sectionqc.functions.bitsets import with_id_bit
 from sectionqc.functions.paths import last_segment, parent_folder
 from sectionqc.operators.bins import tallied
 from sectionqc.operators.metrics import count_aggregates, with_densities
@@ -90,15 +91,7 @@ def _tally_new_molecules(
     of 64. The bits recognise redeliveries at a tiny fraction of the size of a state store.
     """
     word = ["experiment_path", "word"]
-    molecules = (
-        tallied(batch, settings, "transcript_id")
-        .distinct()
-        .selectExpr(
-            "*",
-            "shiftright(transcript_id, 6) AS word",
-            "shiftleft(1L, int(transcript_id & 63)) AS bit",
-        )
-    )
+    molecules = with_id_bit(tallied(batch, settings, "transcript_id").distinct())
     if earlier is not None:
         seen = earlier.filter("word IS NOT NULL").groupBy(*word).agg(F.bit_or("ids").alias("seen"))
         molecules = molecules.join(seen, word, "left").filter("coalesce(seen & bit, 0) = 0")

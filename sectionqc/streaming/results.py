@@ -35,12 +35,14 @@ def stream_tracker_upsert(
     """Keep ``live_tracker``, one row per barcode, current as results stream in.
 
     Stored values stay. An empty cell holds the value of the earliest run that has one, so a late
-    result displaces what a later run filled in. The stored tracker enters the state whole with
-    the first batch, after which a batch costs only the barcodes that it brings.
+    result displaces what a later run filled in. The tracker, as it stands at the first start,
+    enters the state with the first batch, after which a batch costs only the barcodes it brings.
     """
-    tables = Tables(spark, data_dir)
-    stored = tables.stream("qc_tracker")
-    records = stored.unionByName(
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
+    start = SnapshotTable(spark, f"{folder}/starting_tracker")
+    if not start.exists():
+        start.publish(tables["qc_tracker"])
+    records = start.as_stream().unionByName(
         _distinct_results(tables, pace, *RECORD_FIELDS), allowMissingColumns=True
     )
     rows = (
@@ -59,8 +61,8 @@ def stream_tracker_upsert(
             "n_runs",
         )
     )
-    path = f"{output_folder(spark, out_dir)}/live_tracker"
-    return keep_current(rows, KeyedTable(spark, path, ["barcode"], one_row_per_key=True), pace)
+    table = KeyedTable(spark, f"{folder}/live_tracker", ["barcode"], one_row_per_key=True)
+    return keep_current(rows, table, pace)
 
 
 def stream_tracker_edits(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,17 +12,30 @@ from sectionqc.operators import edits
 from sectionqc.operators.csv_import import parse_tracker_lines
 from sectionqc.operators.tracker import fill_upsert
 from sectionqc.schemas import RECORD_FIELDS, TABLES
+from sectionqc.sources.files import ConcurrentWriteError
 from sectionqc.sources.tracker import Tracker
 from sectionqc.sources.tracker_csv import read_lines
 from sectionqc.workspace import checkpointed, local_frame
 
+MERGE_RETRIES = 4
+
 
 def merge_records(tracker: Tracker, records: DataFrame, order: str) -> DataFrame:
-    """Fill ``records`` into the tracker in the order of column ``order``, and return its rows."""
-    before = tracker.snapshot()
-    last_seq = before.last_seq()
-    merged = fill_upsert(before.rows, records, order, last_seq)
-    return tracker.publish(merged, before, used_seq=last_seq)
+    """Fill ``records`` into the tracker in the order of column ``order``, and return its rows.
+
+    If another job publishes in the meantime, the merge is repeated on top of its version.
+    """
+
+    def merge() -> DataFrame:
+        before = tracker.snapshot()
+        last_seq = before.last_seq()
+        merged = fill_upsert(before.rows, records, order, last_seq)
+        return tracker.publish(merged, before, used_seq=last_seq)
+
+    for _ in range(MERGE_RETRIES):
+        with suppress(ConcurrentWriteError):
+            return merge()
+    return merge()
 
 
 def set_cell(tracker: Tracker, barcode: str, field: str, value: str | None) -> DataFrame:

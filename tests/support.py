@@ -39,6 +39,8 @@ def write_tables(folder: Path, **tables: Iterable[Mapping] | None) -> str:
 
 def sql_result(sql: str, data_dir: str) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
+    # Parquet statistics leave out NaN, and DuckDB would conclude from them that there is none.
+    connection.execute("SET disabled_optimizers = 'statistics_propagation'")
     for name in TABLES:
         path = Path(data_dir, f"{name}.parquet")
         source = path / "*.parquet" if path.is_dir() else path

@@ -23,11 +23,11 @@ def evaluate(spark, expression, values, kind="string"):
 
 def test_barcodes(spark):
     cases = {
-        "output-AB12__0001__0987654321__20250717__201323": "0987654321",
-        "output-AB12__0001__Region_1__20230216__044341/": "Region_1",
+        "output-AB12__0001__0987654321__20250603__101500": "0987654321",
+        "output-AB12__0001__Section_1__20240305__093000/": "Section_1",
         "a___b__20250101__000000": "b",
         "x__A__20250101__000000__20250202__111111": "A",
-        "x__a__b__c__20250717__201323__v2": "c",
+        "x__a__b__c__20250603__101500__v2": "c",
     }
     unparsed = [
         "output__20250101__000000", "x__A__20250101__000000_", "/p/noid/", "__a" + "_a" * 9000
@@ -38,8 +38,8 @@ def test_barcodes(spark):
 
 def test_imaging_dates(spark):
     cases = {
-        "x__A__20250717__201323": date(2025, 7, 17),
-        "20240101__A__20250717__201323": date(2025, 7, 17),
+        "x__A__20250603__101500": date(2025, 6, 3),
+        "20240101__A__20250603__101500": date(2025, 6, 3),
         "x__A__20251301__000000__20250101__20240101": date(2025, 1, 1),
         "x__20240229__z": date(2024, 2, 29),
         "x__A__20250230__000000": None,

@@ -46,6 +46,14 @@ def test_mask_pages_hold_exactly_the_bins_of_their_class(spark, data_dir, tmp_pa
         assert image.n_set == len(white) == np.count_nonzero(pixels)
 
 
+def test_an_ordinary_image_reader_opens_the_pages(spark, awkward_dir, tmp_path):
+    java = spark.sparkContext._jvm
+    for image in mask_image_export(spark, awkward_dir, tmp_path).take(5):
+        raster = java.javax.imageio.ImageIO.read(java.java.io.File(image.image_ref)).getRaster()
+        assert (raster.getWidth(), raster.getHeight()) == (image.width, image.height)
+        assert bytes(raster.getDataBuffer().getData()) == read_page(image.image_ref).tobytes()
+
+
 def test_exporting_again_replaces_an_experiments_pages(spark, tmp_path):
     def export(name, **classes):
         bins = [

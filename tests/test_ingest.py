@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import json
+
 import pyarrow.parquet as pq
 import pytest
 
 from sectionqc.plans.masks import mask_ingest
-from sectionqc.plans.transcripts import transcript_ingest
+from sectionqc.plans.transcripts import transcript_density, transcript_ingest
 from sectionqc.sources.stored import KeyedTable
 from tests.support import NAN, arrow_table, assert_same_rows, write_tables
 
@@ -31,9 +33,19 @@ def test_loading_again_replaces_an_experiment_and_its_quarantine(spark, tmp_path
     assert_same_rows(table.read("b").select(*shown), expected)
 
 
-def test_a_missing_column_fails_the_load(spark, tmp_path):
-    lacking = arrow_table("transcripts", [call("a", 1)]).drop(["qv"])
-    pq.write_table(lacking, tmp_path / "transcripts.parquet")
+def test_other_jobs_can_read_the_accepted_rows(spark, tmp_path):
+    delivered = [*[call("a", 1, qv=30.0)] * 2, call("a", 2, qv=41.0)]
+    transcript_ingest(spark, write_tables(tmp_path / "in", transcripts=delivered), tmp_path)
+    config = {"stored_tables": {"transcripts": str(tmp_path / "transcripts")}}
+    (tmp_path / "config.json").write_text(json.dumps(config))
+    assert transcript_density(spark, tmp_path).first().filtered_transcript_count == 1
+
+
+def test_a_column_missing_from_any_file_fails_the_load(spark, tmp_path):
+    sound, folder = arrow_table("transcripts", [call("a", 1)]), tmp_path / "transcripts.parquet"
+    folder.mkdir()
+    for name, table in {"a": sound, "b 50%": sound.drop(["qv"]), "c": sound}.items():
+        pq.write_table(table, folder / f"{name}.parquet")
     with pytest.raises(ValueError, match="qv"):
         transcript_ingest(spark, tmp_path, tmp_path / "out")
     assert not (tmp_path / "out").exists()

@@ -44,6 +44,7 @@ def site(tmp_path) -> str:
     config = {
         "output_root": str(share),
         "read_output_folders": True,
+        "stored_tables": {"qc_tracker": str(tmp_path / "out" / "tracker")},
         "transcript_columns": {f"{axis}_um": f"{axis}_location" for axis in "xyz"},
     }
     files = {
@@ -87,21 +88,21 @@ def test_the_command_line_runs_tracks_and_corrects(spark, site, tmp_path, capsys
     tracked = QcPipeline(Tables(spark, site), tmp_path / "out").tracker.read()
     assert_same_rows(tracked.select("barcode", "species", "n_genes"), [("0042", "human", 9)])
 
-    assert main(["job", "control_rates", "--save-to", str(tmp_path / "rates"), *folders]) == 0
-    assert pq.read_table(tmp_path / "rates")["n_control_calls"].to_pylist() == [1]
+    assert main(["job", "qc_summary_table", "--save-to", str(tmp_path / "table"), *folders]) == 0
+    assert pq.read_table(tmp_path / "table")["density_text"].to_pylist() == ["0.015"]
 
 
 def test_each_barcode_keeps_the_records_of_its_latest_request(spark, awkward_dir, tmp_path):
     qc = QcPipeline(Tables(spark, awkward_dir), tmp_path)
     first = [
-        Request("a", "x", "mouse"), Request("b", "x", "human"), Request("c", "y"), Request("d", "z")
+        Request("a", "x", "mouse"), Request("b", "x", "human"), Request("c", "y"), Request(4, 7)
     ]
     qc.run(request_table(spark, first), track=False)
     qc.run(request_table(spark, [Request("e", "y")]), track=False)
     assert_same_rows(qc.barcode_records("info").read("x").select("species"), [("human",)])
     folders = qc.barcode_records("paths").read().select("barcode", "experiment_path")
     assert_same_rows(
-        folders, [("x", "/lab/output/b"), ("y", "/lab/output/e"), ("z", "/lab/output/d")]
+        folders, [("x", "/lab/output/b"), ("y", "/lab/output/e"), ("7", "/lab/output/4")]
     )
 
 

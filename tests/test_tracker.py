@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pytest
 
 from sectionqc import Tables, Tracker
@@ -11,6 +13,7 @@ from sectionqc.plans import cohorts
 from sectionqc.plans import tracker as jobs
 from sectionqc.sources.stored import SnapshotTable
 from sectionqc.upkeep import import_csv, merge_records, set_cell
+from sectionqc.workspace import run_together
 from tests.support import NAN, assert_same_rows, frame, write_tables
 
 SHOWN = ["tracker_seq", "barcode", "n_genes", "damage_percent"]
@@ -82,12 +85,21 @@ def test_running_twice_equals_running_once(spark, awkward_dir, tmp_path, name):
     assert_same_rows(tracker.read(), once)
 
 
+def test_merges_that_run_at_once_lose_nothing(spark, tmp_path):
+    tracker = seeded(spark, tmp_path, (1, "a", 3, None))
+    batches = [results(spark, (1, barcode, 1, None)) for barcode in "bcd"]
+    run_together(spark, *(partial(merge_records, tracker, batch, "run_seq") for batch in batches))
+    rows = tracker.read().collect()
+    assert sorted(row.barcode for row in rows) == list("abcd")
+    assert sorted(row.tracker_seq for row in rows) == [1, 2, 3, 4]
+
+
 def test_an_added_column_outlives_later_changes(spark, tmp_path):
     tracker = seeded(spark, tmp_path, (1, "a", 3, None), (2, "b", None, None))
-    with pytest.raises(ValueError, match="project"):
-        select_cohort(tracker.read(), project="Lantern")
-    set_cell(tracker, "a", "project", "lantern")
-    set_cell(tracker, "a", "Species", "unsure")
+    for field, value in (("Species", "unsure"), ("project", "lantern")):
+        with pytest.raises(ValueError, match="project"):
+            select_cohort(tracker.read(), project="Lantern")
+        set_cell(tracker, "a", field, value)
     set_cell(tracker, "a", "n_genes", "")
     merge_records(tracker, results(spark, (1, "a", 8, 2.0), (2, "c", 1, None)), "run_seq")
     chosen = select_cohort(tracker.read(), project="Lantern").select(*SHOWN, "added_fields.Species")
