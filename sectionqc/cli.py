@@ -37,6 +37,8 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     if args.pixel_classification and (args.force_mask or pipeline.inputs.has("stain_tiles")):
         pipeline.refresh_masks(requests)
     outcomes = pipeline.run(requests)
+    for outcome in outcomes.orderBy("request_id").take(len(args.experiments)):
+        pipeline.write_barcode_folder(outcome)
     print(f"Tracker as CSV: {pipeline.export_tracker()}")
     if args.figures:
         drawn = pipeline.draw_figures(pipeline.write_figures(outcomes))
@@ -118,8 +120,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
     if args.command == "list":
-        for name, job in JOBS.items():
-            print(f"{name:28}{job.__doc__.splitlines()[0]}")
+        print("\n".join(f"{name:28}{job.__doc__.splitlines()[0]}" for name, job in JOBS.items()))
         return 0
     try:
         return args.action(build_session(args.cores), args)

@@ -144,12 +144,25 @@ def walk(members: pa.ListArray, offers: pa.ListArray, edge: int, diagonal: bool)
         n_due = np.searchsorted(seed_steps, level, side="right")
         frontier = np.concatenate([frontier, seeds[:n_due]])
         seeds, seed_steps = seeds[n_due:], seed_steps[n_due:]
-        frontier = np.unique(frontier[steps[frontier] < 0])
+        frontier = np.sort(frontier[steps[frontier] < 0])
+        frontier = frontier[np.diff(frontier, prepend=-1) > 0]
         steps[frontier] = level
-        targets = (cells[frontier, None] + moves).ravel()
+        targets = np.add.outer(moves, cells[frontier]).ravel()
         nearest = np.searchsorted(cells, targets) % len(cells)
         frontier = nearest[cells[nearest] == targets]
 
     found = steps[by_member]
     offsets = members.offsets.to_numpy()
     return pa.ListArray.from_arrays(offsets - offsets[0], pa.array(found, mask=found < 0))
+
+
+def walk_to_borders(
+    members: pa.ListArray, offers: pa.ListArray, edge: int, diagonal: bool
+) -> pa.ListArray:
+    """The ``cell`` and ``n_steps`` that ``walk`` finds for the members on each block's borders."""
+    block, x, y = _places(_side_by_side(members, edge), edge)
+    shared = np.flatnonzero((x % edge == 0) | (y % edge == 0))
+    columns = members.flatten().field("cell"), walk(members, offers, edge, diagonal).flatten()
+    found = pa.StructArray.from_arrays(columns, ["cell", "n_steps"]).take(shared)
+    offsets = np.searchsorted(block[shared], np.arange(len(members) + 1)).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, found)

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They read no input paths and publish nothing."""
+"""Transformations from DataFrames to DataFrames.
+
+They open no inputs and publish nothing. Most are lazy; those that iterate, check a size or reuse a
+costly intermediate result start Spark jobs when they are called.
+"""

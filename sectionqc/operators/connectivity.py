@@ -11,10 +11,18 @@ from collections.abc import Callable, Sequence
 from itertools import count
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectionqc.kernels.blocks import filled_pieces, link_roots, stride, vacant_pieces, walk
+from sectionqc.kernels.blocks import (
+    filled_pieces,
+    link_roots,
+    stride,
+    vacant_pieces,
+    walk,
+    walk_to_borders,
+)
+from sectionqc.operators.skew import broadcast_or_salted_join
 from sectionqc.schemas import BIN
 from sectionqc.workspace import checkpointed, checkpointed_with_count
 
@@ -181,31 +189,29 @@ def step_distances(bins: DataFrame, diagonal: bool, edge: int = DISTANCE_BLOCK)
     block = ["experiment_path", *_CORNER]
     values = [name for name in bins.columns if name not in BIN]
     blocks = checkpointed(_blocks(bins, ["experiment_path"], values, edge))
-    search = F.arrow_udf(lambda cells, offers: walk(cells, offers, edge, diagonal), "array<int>")
     x, y = f"(cell div {stride(edge)})", f"(cell % {stride(edge)})"
     places = {"bin_x": F.expr(f"block_x + {x}"), "bin_y": F.expr(f"block_y + {y}")}
 
-    def walked(offered: DataFrame) -> DataFrame:
-        cells = F.inline(F.arrays_zip("cells", "n_steps"))
-        searched = offered.withColumn("n_steps", search("cells", "offers"))
-        return searched.select(*block, cells).select(*block, "cells.*", "n_steps")
+    def search(kernel: Callable[..., pa.Array], element: str) -> Column:
+        udf = F.arrow_udf(lambda *columns: kernel(*columns, edge, diagonal), f"array<{element}>")
+        return udf("cells", "offers")
 
-    def shared(cells: DataFrame) -> DataFrame:
-        on_border = f"{x} % {edge} = 0 OR {y} % {edge} = 0"
-        return cells.filter(on_border).select(*block, "cell", "n_steps")
+    def with_offers(some_blocks: DataFrame, known: DataFrame) -> DataFrame:
+        offers = F.collect_list(F.struct("cell", "n_steps")).alias("offers")
+        reached = known.filter("n_steps IS NOT NULL").groupBy(*block).agg(offers)
+        return some_blocks.join(reached, block, "left")
 
-    def offers(known: DataFrame) -> DataFrame:
-        return known.groupBy(*block).agg(
-            F.expr("collect_list(struct(cell, n_steps)) FILTER (WHERE n_steps >= 0) AS offers"),
-            F.max("is_news").alias("is_news"),
-        )
-
-    unknown = blocks.selectExpr(*block, "inline(cells)", "int(null) AS n_steps")
-    borders = shared(unknown).withColumn("is_news", F.lit(True))
-    while borders.filter("is_news").count():
-        found = shared(walked(blocks.join(offers(borders).filter("is_news"), block)))
+    borders = checkpointed(
+        blocks.selectExpr(*block, "explode(cells.cell) AS cell")
+        .filter(f"{x} % {edge} = 0 OR {y} % {edge} = 0")
+        .selectExpr("*", "int(null) AS n_steps", "true AS is_news")
+    )
+    while n_due := (due := borders.filter("is_news").select(*block).distinct()).count():
+        revisited = broadcast_or_salted_join(blocks, due, block, _CORNER, "semi", n_due)
         borders = checkpointed(
-            found.unionByName(borders.drop("is_news"))
+            with_offers(revisited, borders)
+            .select(*block, F.inline(search(walk_to_borders, "struct<cell: int, n_steps: int>")))
+            .unionByName(borders.drop("is_news"))
             .withColumns(places)
             .repartition(*BIN)
             .groupBy(*BIN, *_CORNER, "cell")
@@ -214,7 +220,10 @@ def step_distances(bins: DataFrame, diagonal: bool, edge: int = DISTANCE_BLOCK)
             .selectExpr(*block, "cell", "n_steps", "NOT n_steps <=> known AS is_news")
         )
     return (
-        walked(blocks.join(offers(borders), block, "left"))
+        with_offers(blocks, borders)
+        .withColumn("n_steps", search(walk, "int"))
+        .select(*block, F.inline(F.arrays_zip("cells", "n_steps")))
+        .select(*block, "cells.*", "n_steps")
         .filter(f"{x} < {edge} AND {y} < {edge}")
         .withColumns(places)
         .select(*bins.drop("is_source").columns, "n_steps")

@@ -12,7 +12,7 @@ from sectionqc.workspace import checkpointed_with_count
 SALTS = 16
 
 # Up to this many experiments are named in a filter that reaches the Parquet reader.
-PUSHDOWN_LIMIT = 64
+PUSHDOWN_LIMIT = 500
 
 # Up to this many 8-byte hashes, or rows of a path and a few numbers, are broadcast.
 BROADCAST_HASHES = 2_000_000
@@ -100,7 +100,7 @@ def experiment_prefilter(experiments: DataFrame) -> Callable[[DataFrame], DataFr
     paths = experiments.select("experiment_path")
     few = paths.limit(PUSHDOWN_LIMIT + 1).collect()
     if len(few) <= PUSHDOWN_LIMIT:
-        named = F.col("experiment_path").isin([row.experiment_path for row in few])
+        named = F.col("experiment_path").isin(sorted({row.experiment_path for row in few}))
         return lambda rows: rows.filter(named)
     if paths.count() > BROADCAST_HASHES:
         return lambda rows: rows

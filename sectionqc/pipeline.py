@@ -62,7 +62,7 @@ class QcPipeline:
     - ``records``: every request's status and QC record, one version per run.
     - ``failures``: the requests that failed, with the reason.
     - ``paths``, ``info``: JSON records of each barcode's latest request.
-    - ``qc_data/<barcode>``: the same as two files, for an experiment that was run alone.
+    - ``qc_data/<barcode>``: the same as two files, for experiments that were named one by one.
     - ``curves``, ``markers``, ``figures``: the distribution figures, as data and as drawn.
     - ``masks``, ``without_image``: regenerated masks, and the experiments that got none.
     - ``progress``: what each attempt of a resumable batch achieved.
@@ -179,7 +179,7 @@ class QcPipeline:
         before = self.tracker.read()
         outcomes = self.run(request_table(self.spark, [request]))
         outcome = outcomes.first()
-        self._write_barcode_folder(outcome)
+        self.write_barcode_folder(outcome)
         if request.plot_figures and outcome.status == "ok":
             self.write_figures(outcomes)
         is_new = before.filter(F.col("barcode") == outcome.barcode).isEmpty()
@@ -230,7 +230,8 @@ class QcPipeline:
         """The folder of a barcode. Its name is escaped, so no barcode leads out of ``out_dir``."""
         return Versions(self.spark, f"{self.out_dir}/qc_data/{folder_for(barcode)}")
 
-    def _write_barcode_folder(self, outcome: Row) -> None:
+    def write_barcode_folder(self, outcome: Row) -> None:
+        """Write one outcome's ``paths.json`` and ``info.json`` to the folder of its barcode."""
         versions = self.barcode_folder(outcome.barcode)
         with versions.publishing(versions.next_number()) as folder:
             for kind, fields in BARCODE_RECORDS.items():

@@ -80,12 +80,13 @@ def test_salting_changes_no_join_result(spark, join):
         "transcript_preview_sample",
     ],
 )
-def test_results_stand_when_nothing_may_be_broadcast(spark, awkward_dir, monkeypatch, name):
-    with_broadcasts = JOBS[name](spark, awkward_dir).collect()
-    for limit in ("PUSHDOWN_LIMIT", "BROADCAST_HASHES", "BROADCAST_ROWS"):
-        monkeypatch.setattr(skew, limit, 0)
-    assert with_broadcasts
-    assert_same_rows(JOBS[name](spark, awkward_dir), with_broadcasts)
+def test_results_stand_beyond_every_size_limit(spark, awkward_dir, monkeypatch, name):
+    expected = JOBS[name](spark, awkward_dir).collect()
+    assert expected
+    for limits in (["PUSHDOWN_LIMIT"], ["BROADCAST_HASHES", "BROADCAST_ROWS"]):
+        for limit in limits:
+            monkeypatch.setattr(skew, limit, 0)
+        assert_same_rows(JOBS[name](spark, awkward_dir), expected)
 
 
 @pytest.mark.parametrize("name", ["experiment_catalog", "tracker_lookup_backfill"])
