@@ -63,7 +63,7 @@ def density_curves(
             F.max("metric_value").alias("high"),
             F.expr("stddev_samp(metric_value) * pow(count(*), -0.2D) AS h"),
         )
-        .filter("low < high")
+        .filter("low < high AND h > 0 AND h < double('inf')")
     )
     powers = range(precision.terms)
     cells = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectionqc.operators.bins import (
@@ -73,7 +73,7 @@ def ventricle_enrichment(
         )
     )
 
-    def smoothed_share(name: str):
+    def smoothed_share(name: str) -> Column:
         return (F.col(name) + 1) / (genes.agg(F.sum(name)).scalar() + 1)
 
     return genes.select(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectionqc.functions.grid import has_position
@@ -13,7 +13,7 @@ TRANSCRIPT_VERDICTS = ("repeated", "no_position", "no_quality", "no_feature", AC
 MAX_QV = 40
 
 
-def _judged(rows: DataFrame, verdict) -> DataFrame:
+def _judged(rows: DataFrame, verdict: Column) -> DataFrame:
     """Each distinct row with its ``verdict``; its surplus copies follow as one 'repeated' row.
 
     ``n_rows`` tells how many delivered rows an output row stands for.

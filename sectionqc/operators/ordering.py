@@ -31,12 +31,14 @@ def _with_range(rows: DataFrame, columns: Sequence[str], n_ranges: int) -> DataF
     """
     sample = rows.select(F.struct(*columns).alias("key")).orderBy(F.xxhash64("key"), "key")
     cuts = sample.limit(n_ranges - 1).agg(F.sort_array(F.collect_list("key"))).scalar()
-    ranged = rows.withColumns({"_cuts": cuts, "_range": F.lit(0)})
-    # A binary search, unrolled so that it stays in generated code.
-    for step in (1 << bit for bit in reversed(range((n_ranges - 1).bit_length()))):
-        is_past = f"get(_cuts, _range + {step - 1}) <= struct({', '.join(columns)})"
-        ranged = ranged.withColumn("_range", F.expr(f"if({is_past}, _range + {step}, _range)"))
-    return ranged.drop("_cuts")
+    steps = ", ".join(str(1 << bit) for bit in reversed(range((n_ranges - 1).bit_length())))
+    binary_search = f"""aggregate(array({steps}), 0,
+        (at, step) -> if(get(_cuts, at + step - 1) <= _key, at + step, at))"""
+    return (
+        rows.withColumns({"_cuts": cuts, "_key": F.struct(*columns)})
+        .withColumn("_range", F.expr(binary_search))
+        .drop("_cuts", "_key")
+    )
 
 
 def running_totals(

@@ -25,9 +25,8 @@ def _salt(spread_by: Sequence[str]) -> Column:
 
 def salts_in_use(spread_by: Sequence[str]) -> Column:
     """An aggregate that notes which salts a key's rows have, so ``salted_join`` copies less."""
-    return F.bit_or(F.call_function("shiftleft", F.lit(1), _salt(spread_by).cast("int"))).alias(
-        "_salts"
-    )
+    bit = F.call_function("shiftleft", F.lit(1), _salt(spread_by).cast("int"))
+    return F.bit_or(bit).alias("_salts")
 
 
 def salted_join(

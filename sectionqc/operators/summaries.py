@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectionqc.functions.csv_text import first_data_record, header_record, split_fields
@@ -72,7 +72,7 @@ def summary_fields(files: DataFrame) -> DataFrame:
 def panels_without_species(files: DataFrame, panels: DataFrame) -> DataFrame:
     """The detected panels that the lookup gives no species for, and what was probably meant."""
 
-    def loosely(name: str):
+    def loosely(name: str) -> Column:
         lowered = F.translate(F.trim(name), string.ascii_uppercase, string.ascii_lowercase)
         return lowered.alias("spelling")
 

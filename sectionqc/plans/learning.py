@@ -1,4 +1,4 @@
-"""Jobs that fit a model, store it, and score with the stored model."""
+"""Jobs that fit a model, score with it, and store it for scoring later experiments."""
 
 from __future__ import annotations
 

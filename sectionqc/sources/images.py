@@ -7,7 +7,7 @@ and shrinks its own byte ranges, and a shuffle joins the parts of each tile.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -43,13 +43,15 @@ class DecodedImages(NamedTuple):
     problems: DataFrame
 
 
-def _map_rows(rows: DataFrame, convert, schema: str) -> DataFrame:
+def _map_rows(
+    rows: DataFrame, convert: Callable[[list[dict]], Iterator[dict]], schema: str
+) -> DataFrame:
     """Apply a generator over dictionaries to each Arrow batch."""
-    fields, size = to_arrow_schema(StructType.fromDDL(schema)), _ROWS_PER_BATCH
+    fields = to_arrow_schema(StructType.fromDDL(schema))
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         results = (result for batch in batches for result in convert(batch.to_pylist()))
-        while some := list(islice(results, size)):
+        while some := list(islice(results, _ROWS_PER_BATCH)):
             yield pa.RecordBatch.from_pylist(some, fields)
 
     return rows.mapInArrow(apply, schema)
@@ -92,16 +94,14 @@ def decode_images(files: DataFrame, pixel_um: float = PIXEL_UM) -> DecodedImages
                         yield chunk | {"problem": str(error)}
 
     tasks = files.sparkSession.sparkContext.defaultParallelism
-    chunks = _map_rows(
-        files.select("experiment_path", "file_path").repartition(tasks), find, _CHUNKS
-    )
-    spread = chunks.repartition(tasks, "file_path", F.expr(f"offset div {_RUN_BYTES}"))
-    shrunk = checkpointed(
-        _map_rows(spread.sortWithinPartitions("file_path", "offset"), shrink, _PARTS)
-    )
-    problems = shrunk.filter("problem IS NOT NULL").select(
-        "experiment_path", "file_path", "problem"
+    sources = files.select("experiment_path", "file_path").repartition(tasks)
+    chunks = (
+        _map_rows(sources, find, _CHUNKS)
+        .repartition(tasks, "file_path", F.expr(f"offset div {_RUN_BYTES}"))
+        .sortWithinPartitions("file_path", "offset")
     )
+    shrunk = checkpointed(_map_rows(chunks, shrink, _PARTS))
+    problems = shrunk.filter("problem IS NOT NULL").select(*sources.columns, "problem")
     return DecodedImages(_as_tiles(shrunk), problems.distinct())
 
 

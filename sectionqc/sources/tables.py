@@ -90,11 +90,13 @@ class Tables:
 
     def marker_genes(self) -> list[str]:
         """The configured ventricle marker genes, each once."""
-        return sorted(set(self._setting("ventricle_genes_list") or []) - {None})
+        listed = self._setting("ventricle_genes_list") or []
+        return sorted({name for name in listed if isinstance(name, str)})
 
     def titles(self) -> dict[str, str]:
         """The configured figure title of each metric."""
-        return self._setting("title_dict") or {}
+        listed = self._setting("title_dict") or {}
+        return {metric: str(title) for metric, title in listed.items() if title is not None}
 
     def _setting(self, name: str) -> Any:
         if name in self.config:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sectionqc.sources.stored import AppendTable, KeyedTable
-from sectionqc.workspace import local_frame
+from sectionqc.workspace import local_frame, on_one_machine
 
 # A table of current values is rewritten whole after this many batches, to keep reads short.
 COMPACT_AFTER = 16
@@ -55,8 +55,11 @@ def without_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
 
 
 @contextmanager
-def _options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
-    """Set the options that the session leaves unset, for the duration of the block."""
+def _state_defaults(spark: SparkSession) -> Iterator[None]:
+    """Set the state options that the session leaves unset, for the duration of the block."""
+    options = dict(_STATE_OPTIONS)
+    if on_one_machine(spark):
+        options["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
     unset = [name for name in options if spark.conf.get(name, None) is None]
     for name in unset:
         spark.conf.set(name, options[name])
@@ -81,7 +84,7 @@ def _run(
     spark = rows.sparkSession
     trigger = {"processingTime": pace.interval} if pace.interval else {"availableNow": True}
     writer = rows.writeStream.outputMode("update").trigger(**trigger)
-    with _options(spark, _STATE_OPTIONS):
+    with _state_defaults(spark):
         query = writer.foreachBatch(lambda batch, batch_id: write(batch, batch_id + 1)).start(
             checkpointLocation=f"{table.versions.root}_checkpoint"
         )

@@ -42,6 +42,13 @@ def test_numbering_follows_all_order_columns(spark):
     assert result.filter("place != pmod(id - 100, 20000) + 1").isEmpty()
 
 
+@pytest.mark.parametrize("name", ["tracker_fill_upsert", "cohort_standing_at_entry"])
+def test_ranges_are_planned_for_a_large_cluster(spark, awkward_dir, name):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 2000)
+    assert_matches_sql(JOBS[name](session, awkward_dir), name, awkward_dir)
+
+
 @pytest.mark.parametrize("accuracy", [20, 10_000])
 def test_bracketed_quantiles_are_exact(spark, accuracy):
     rng = np.random.default_rng(4)
