@@ -60,6 +60,29 @@ def collapse_duplicates(tracker: DataFrame) -> DataFrame:
     )
 
 
+def _fill_rows(tracker: DataFrame, fills: DataFrame) -> DataFrame:
+    """Fill the empty cells of the rows in ``fills``; duplicates collapse before and after.
+
+    One collapse does for both: a row that changes also takes part as it was, absorbs its old
+    copies in that form, and is then dropped.
+    """
+    offered = fills.selectExpr("tracker_seq", f"struct({', '.join(VALUE_FIELDS)}) AS _fill")
+    changes = " OR ".join(f"({name} IS NULL AND _fill.{name} IS NOT NULL)" for name in VALUE_FIELDS)
+    both_forms = (
+        empty_as_null(tracker)
+        .join(offered, "tracker_seq", "left")
+        .withColumn("_is_old", F.expr(f"explode(if({changes}, array(true, false), array(false)))"))
+        .selectExpr(
+            "tracker_seq",
+            "barcode",
+            *(f"coalesce({n}, if(_is_old, null, _fill.{n})) AS {n}" for n in VALUE_FIELDS),
+            *_extra_columns(tracker),
+            "_is_old",
+        )
+    )
+    return collapse_duplicates(both_forms).filter("NOT _is_old").drop("_is_old")
+
+
 def fill_upsert(tracker: DataFrame, records: DataFrame, order: str, last_seq: int) -> DataFrame:
     """Merge ``records`` into the tracker without overwriting anything.
 
@@ -73,21 +96,8 @@ def fill_upsert(tracker: DataFrame, records: DataFrame, order: str, last_seq: in
         .agg(F.min(order).alias("_arrival"), *first_filled(VALUE_FIELDS, order))
         .join(leading_rows(tracker), "barcode", "left")
     )
-    fills = incoming.filter("tracker_seq IS NOT NULL").selectExpr(
-        "tracker_seq", f"struct({', '.join(VALUE_FIELDS)}) AS _fill"
-    )
-    filled = (
-        collapse_duplicates(empty_as_null(tracker))
-        .join(fills, "tracker_seq", "left")
-        .selectExpr(
-            "tracker_seq",
-            "barcode",
-            *(f"coalesce({name}, _fill.{name}) AS {name}" for name in VALUE_FIELDS),
-            *_extra_columns(tracker),
-        )
-    )
     added = numbered(incoming.filter("tracker_seq IS NULL"), ["_arrival", "barcode"], "_place")
-    return collapse_duplicates(filled).unionByName(
+    return _fill_rows(tracker, incoming.filter("tracker_seq IS NOT NULL")).unionByName(
         added.selectExpr(f"_place + {int(last_seq)}L AS tracker_seq", *RECORD_FIELDS),
         allowMissingColumns=True,
     )
