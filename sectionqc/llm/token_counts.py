@@ -11,11 +11,14 @@ import json
 import re
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectionqc.llm.frames import doc_id, whole_text
+from sectionqc.llm.arrays import list_array, portions
+from sectionqc.llm.frames import BROADCAST_BYTES, bind, doc_id, whole_text
 from sectionqc.llm.vocabulary import encode_each, load_tokenizer, read_tokenizer
 from sectionqc.workspace import staged
 
@@ -23,9 +26,9 @@ from sectionqc.workspace import staged
 _PRE_TOKEN = r"(?U)'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 # Whole words, for texts with characters newer than the JVM. The library splits these further.
 _PRE_TOKEN_RUN = r"(?U) ?\S+|\s+(?!\S)|\s+"
-_UNASSIGNED = r"[^\x00-ͷ&&\p{Cn}]"
-_COMMON_BYTES = 32
-_DOCUMENT = ["doc_id", "version"]
+_UNASSIGNED = r"\p{Cn}"
+_PORTION_PRE_TOKENS = 1 << 20
+_ROW = ["file", "row_no"]
 
 
 def _special_pattern(definition: str) -> str | None:
@@ -40,99 +43,117 @@ def _special_pattern(definition: str) -> str | None:
     return "|".join(map(re.escape, strings)) or None
 
 
-def _parts(docs: DataFrame, special: str | None) -> DataFrame:
-    """The stretches between special strings. ``version`` tells apart texts under one id."""
+def _pre_tokenized(docs: DataFrame, special: str | None) -> DataFrame:
+    """Per row, its special strings (``n_special``) and the ``pre_tokens`` between them."""
+
+    def split(part: Column) -> Column:
+        pattern = F.when(part.rlike(_UNASSIGNED), _PRE_TOKEN_RUN).otherwise(_PRE_TOKEN)
+        return F.regexp_extract_all(part, pattern, 0)
+
+    def describe(parts: Column) -> Column:
+        pre_tokens = F.flatten(F.transform(parts, split)).alias("pre_tokens")
+        return F.array(F.struct((F.size(parts) - 1).alias("n_special"), pre_tokens))
+
     text = whole_text()
-    rows = docs.select(
+    return docs.select(
         doc_id(),
-        F.hash(text).alias("version"),
         F.octet_length(text).cast("long").alias("n_bytes"),
-        (F.split(text, special) if special else F.array(text)).alias("parts"),
-    )
-    numbered = F.transform(
-        "parts", lambda part, at: F.struct(at.alias("part_no"), part.alias("part"))
+        F.inline_outer(bind(F.split(text, special) if special else F.array(text), describe)),
     )
-    return rows.select(*_DOCUMENT, "n_bytes", F.inline_outer(numbered))
 
 
-def _pre_tokens(parts: DataFrame) -> DataFrame:
-    """One row per pre-token with its ``place`` in the part; an empty part gives a null one."""
-    pattern = F.when(F.col("part").rlike(_UNASSIGNED), _PRE_TOKEN_RUN).otherwise(_PRE_TOKEN)
-    found = F.posexplode_outer(F.regexp_extract_all("part", pattern, 0))
-    return parts.select(*_DOCUMENT, "n_bytes", "part_no", found.alias("place", "pre_token"))
-
-
-def _piece_counts(pre_tokens: DataFrame, definition: str) -> DataFrame:
-    """Each distinct pre-token with its number of ``uses`` and of ``pieces``."""
-    shipped = pre_tokens.sparkSession.sparkContext.broadcast(definition)
+def _piece_counts(rows: DataFrame, definition: str) -> DataFrame:
+    """Each distinct pre-token with its ``pieces`` and its logarithmic ``popularity``."""
+    shipped = rows.sparkSession.sparkContext.broadcast(definition)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = load_tokenizer(shipped.value)
+        tokenizer = None
         for batch in batches:
+            tokenizer = tokenizer or load_tokenizer(shipped.value)
             pieces = encode_each(tokenizer, batch["pre_token"]).value_lengths()
             yield batch.append_column("pieces", pieces)
 
-    distinct = pre_tokens.dropna(subset="pre_token").groupBy("pre_token")
-    distinct = distinct.agg(F.count("*").alias("uses"))
-    return distinct.mapInArrow(measure, "pre_token string, uses long, pieces int")
+    distinct = rows.select(F.explode("pre_tokens").alias("pre_token")).groupBy("pre_token")
+    distinct = distinct.agg(F.floor(8 * F.log2(F.count("*"))).alias("popularity"))
+    return distinct.mapInArrow(measure, "pre_token string, popularity long, pieces int")
+
+
+def _least_popularity(vocabulary: DataFrame, budget: int) -> int:
+    """The lowest popularity from which on the pre-tokens and their counts fit ``budget`` bytes."""
+    sizes = vocabulary.groupBy("popularity").agg(F.sum(F.octet_length("pre_token") + 8))
+    for popularity, size in sorted(sizes.collect(), reverse=True):
+        budget -= size
+        if budget < 0:
+            return popularity + 1
+    return 0
+
+
+def _with_common_summed(rows: DataFrame, common: DataFrame) -> DataFrame:
+    """Join each row's pre-token frequencies to the ``common`` pre-tokens where the text lies.
+
+    Gives the ``known`` tokens that these make, and the frequencies of the ``rare`` others.
+    """
+    shipped = rows.sparkSession.sparkContext.broadcast(common.toArrow().combine_chunks())
+
+    def join(part: pa.RecordBatch) -> pa.RecordBatch:
+        coded = part["pre_tokens"].flatten().dictionary_encode()
+        cells = np.repeat(np.arange(len(part)) << 32, part["pre_tokens"].value_lengths())
+        cells, frequency = np.unique(cells | coded.indices.to_numpy(), return_counts=True)
+        row, code = cells >> 32, cells & 0xFFFFFFFF
+
+        places = pc.index_in(shipped.value["pre_token"], coded.dictionary).fill_null(-1).to_numpy()
+        pieces = np.zeros(len(coded.dictionary), np.int64)
+        pieces[places[places >= 0]] = shipped.value["pieces"].to_numpy()[places >= 0]
+        known = np.bincount(row, frequency * pieces[code], len(part)).astype(np.int64)
+        rare = pieces[code] == 0
+        others = pa.StructArray.from_arrays(
+            [coded.dictionary.take(code[rare]), frequency[rare]], ["pre_token", "frequency"]
+        )
+        return pa.record_batch(
+            {
+                "doc_id": part["doc_id"],
+                "n_bytes": part["n_bytes"],
+                "known": known + part["n_special"].to_numpy(),
+                "rare": list_array(np.bincount(row[rare], minlength=len(part)), others),
+            }
+        )
 
+    def join_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sizes = batch["pre_tokens"].value_lengths().to_numpy()
+            yield from (join(batch[part]) for part in portions(sizes, _PORTION_PRE_TOKENS))
 
-def count_tokens(docs: DataFrame, tokenizer_file: str, common: int = 400_000) -> DataFrame:
+    rare = "array<struct<pre_token: string, frequency: long>>"
+    return rows.mapInArrow(join_all, f"doc_id long, n_bytes long, known long, rare {rare}")
+
+
+def count_tokens(
+    docs: DataFrame, tokenizer_file: str, common_bytes: int = BROADCAST_BYTES
+) -> DataFrame:
     """Per row: ``doc_id``, ``n_bytes`` in UTF-8 and ``n_tokens``, as the library would count them
     without added special tokens.
 
     A special string in a text is one token. Null and empty texts have none. Every row is counted
     by itself, also a repeated one and one without ``doc_id``.
 
-    The ``common`` most used short pre-tokens are broadcast and summed where the text lies, which
-    takes the hot keys out of the join. The others are joined by shuffle.
+    The most used pre-tokens, up to ``common_bytes`` of them, are broadcast, which takes the hot
+    keys out of the join. The others are joined by shuffle.
     """
     definition = read_tokenizer(tokenizer_file)
-    pre_tokens = _pre_tokens(_parts(docs, _special_pattern(definition)))
-    vocabulary = staged(_piece_counts(pre_tokens, definition))
-    short = vocabulary.filter(F.octet_length("pre_token") <= _COMMON_BYTES)
-    head = short.filter(_popularity() >= _least_popularity(short, common)).drop("uses")
-
-    opens_part = F.zeroifnull("place") == 0
-    rare = F.when(F.col("pieces").isNull(), F.col("pre_token"))
-    # A part's first pre-token also carries the special token before it, or the row itself.
-    frequencies = (
-        pre_tokens.join(F.broadcast(head), "pre_token", "left")
-        .groupBy(*_DOCUMENT, rare.alias("pre_token"))
-        .agg(
-            F.count(rare).alias("frequency"),
-            F.sum(F.zeroifnull("pieces") + (opens_part & (F.col("part_no") > 0)).cast("int")).alias(
-                "known"
-            ),
-            F.count_if(opens_part & (F.col("part_no") == 0)).alias("rows"),
-            F.max(F.when(opens_part, F.col("n_bytes"))).alias("n_bytes"),
-        )
+    rows = _pre_tokenized(docs, _special_pattern(definition))
+    vocabulary = staged(_piece_counts(rows, definition))
+    is_common = F.col("popularity") >= _least_popularity(vocabulary, common_bytes)
+    partial = staged(_with_common_summed(rows, vocabulary.filter(is_common).drop("popularity")))
+    # A row's place in the stored files names it whatever its id, and also after a retry.
+    partial = partial.withColumns(
+        {"file": F.xxhash64("_metadata.file_name"), "row_no": F.col("_metadata.row_index")}
     )
-    # Sums of common pre-tokens have no partner, and must not all meet under the null key.
-    apart = F.when(F.col("pre_token").isNull(), F.hash(*_DOCUMENT)).otherwise(0)
-    joined = frequencies.withColumn("apart", apart).join(
-        vocabulary.select("pre_token", "pieces", (F.col("pieces") * 0).alias("apart")),
-        ["pre_token", "apart"],
-        "left",
+    rest = (
+        partial.select(*_ROW, F.inline("rare"))
+        .join(vocabulary.filter(~is_common), "pre_token")
+        .groupBy(*_ROW)
+        .agg(F.sum(F.col("frequency") * F.col("pieces")).alias("rest"))
     )
-    sums = joined.groupBy(*_DOCUMENT).agg(
-        F.max("n_bytes").alias("n_bytes"),
-        F.sum("rows").alias("rows"),
-        F.sum(F.col("known") + F.col("frequency") * F.zeroifnull("pieces")).alias("tokens"),
+    return partial.join(rest, _ROW, "left").select(
+        "doc_id", "n_bytes", (F.col("known") + F.zeroifnull("rest")).alias("n_tokens")
     )
-    each = F.array_repeat(F.expr("tokens div rows"), F.col("rows").cast("int"))
-    return sums.select("doc_id", "n_bytes", F.explode(each).alias("n_tokens"))
-
-
-def _popularity() -> Column:
-    return F.floor(8 * F.log2("uses"))
-
-
-def _least_popularity(vocabulary: DataFrame, most: int) -> int:
-    """The lowest popularity from which on there are at most ``most`` pre-tokens."""
-    held = 0
-    for popularity, count in sorted(vocabulary.groupBy(_popularity()).count().collect())[::-1]:
-        held += count
-        if held > most:
-            return popularity + 1
-    return 0

@@ -27,9 +27,24 @@ from sectionqc.workspace import local_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 FRAGMENTS = [
-    *" \n\t\r\v\f\x1c\x1f\x85\xa0᠎ ​ 　﻿\x00",
-    *["  ", "'s", "'S", "'ll", "'", "it", "Word", "ΟΔΟΣ", "İ", "é", "́", "12", "½", "!?"],
-    *["漢字", "😀", "\U0001e290", "\U00011f04", "\U0001fae0", "͸", "<|endoftext|>", "<|endof"],
+    *" \n\t\r\v\f\x1c\x1f\x85\xa0\u180e\u2003\u200b\u2028\u3000\ufeff\x00",
+    *[
+        "  ",
+        "'s",
+        "'S",
+        "'ll",
+        "'",
+        "it",
+        "Word",
+        "ΟΔΟΣ",
+        "İ",
+        "e\u0301",
+        "\u0301",
+        "12",
+        "½",
+        "!?",
+    ],
+    *["漢字", "😀", "\U0001e290", "\U00011f04", "\U0001fae0", "\u0378", "<|endoftext|>", "<|endof"],
     *["<|startoftext|>", "<|ENDOFTEXT|>"],
 ]
 
@@ -46,7 +61,7 @@ def library_ids(file, texts):
     return [tokenizer.encode(text or "", add_special_tokens=False).ids for text in texts]
 
 
-@pytest.mark.parametrize("common", [0, 50, 400_000])
+@pytest.mark.parametrize("common", [0, 1000, 1 << 25])
 def test_counts_equal_the_library_whatever_is_broadcast(spark, texts, common):
     found = sorted(count_tokens(documents(spark, texts), COUNTING_TOKENIZER, common).collect())
     assert [row.n_tokens for row in found] == list(map(len, library_ids(COUNTING_TOKENIZER, texts)))
