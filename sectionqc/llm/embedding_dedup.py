@@ -144,7 +144,8 @@ def _projection_seats(
     def project(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             units, _ = unit_vectors(batch["vector"])
-            normals = np.random.default_rng(seed).normal(size=(units.shape[1], projections * planes))
+            shape = units.shape[1], projections * planes
+            normals = np.random.default_rng(seed).normal(size=shape)
             cells = (units @ normals > 0).reshape(-1, planes) @ (1 << np.arange(planes))
             cells = list_array(np.full(len(batch), projections), cells)
             yield pa.record_batch({"node": batch["node"], "cells": cells})

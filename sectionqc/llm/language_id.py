@@ -78,7 +78,7 @@ class Language(NamedTuple):
         moves = np.frombuffer(self.moves, np.int64)
         state, target, byte = moves >> 36, moves >> 8 & 0xFFFFFFF, moves & 0xFF
         alphabet = np.flatnonzero(np.bincount(byte))
-        # Column 0 is the filler and column 1 any unknown byte, which leads to a state without moves.
+        # Column 0 is the filler and column 1 any unknown byte, after which no phrase goes on.
         column = np.ones(256, np.int32)
         column[_FILLER], column[alphabet] = 0, 2 + np.arange(len(alphabet))
         width, stuck = len(alphabet) + 2, target.max() + 1

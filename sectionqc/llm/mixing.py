@@ -26,11 +26,10 @@ def repetition_rates(
     to the power of ``1 / temperature``. A null source is a source, with the key ``None``.
     """
     if temperature <= 0 or not all(0 <= x < math.inf for x in (epochs, *(weights or {}).values())):
-        raise ValueError("temperature must be positive, epochs and weights finite and not negative.")
+        raise ValueError("temperature must be above 0; epochs and weights finite and at least 0.")
     size, source = F.col("n_bytes"), F.col("source").cast("string")
-    sizes = staged(
-        docs.groupBy(source.alias("source")).agg(F.sum(F.octet_length(whole_text())).alias("n_bytes"))
-    )
+    sources = docs.groupBy(source.alias("source"))
+    sizes = staged(sources.agg(F.sum(F.octet_length(whole_text())).alias("n_bytes")))
     if weights is None:
         wish = F.pow(size, 1 / temperature)
     else:

@@ -47,8 +47,12 @@ def test_the_fit_is_ridge_regression_and_learns_a_band_that_no_line_separates(sp
     statistics = document_statistics(documents(spark, [prose(chance, size) for size in sizes]))
     labels = local_frame(spark, list(enumerate(map(int, good[:150]))), LABELS)
     model = fit_quality_model(statistics, labels, penalty=0.1)
-    design = model.features(pa.array([row.statistics for row in sorted(statistics.collect())]))[:150]
-    direct = np.linalg.solve(design.T @ design + 0.1 * np.eye(design.shape[1]), design.T @ good[:150])
+    design = model.features(
+        pa.array([row.statistics for row in sorted(statistics.collect())])
+    )[:150]
+    direct = np.linalg.solve(
+        design.T @ design + 0.1 * np.eye(design.shape[1]), design.T @ good[:150]
+    )
     assert model.weights == pytest.approx(direct, abs=1e-8)
     assert [row.score >= 0.5 for row in sorted(model.score(statistics).collect())] == good.tolist()
 

@@ -24,11 +24,15 @@ def test_each_stage_takes_effect(spark, tmp_path):
     clean = [prose(chance, 120) for _ in range(30)]
     footer = clean[1].split("\n")[0]
     rewrapped = clean[2].replace("\n", " ")
-    texts = [*clean, clean[0], f"{prose(chance, 90)}\n{footer}", rewrapped, "spam " * 99, *ODD_TEXTS]
+    texts = [
+        *clean, clean[0], f"{prose(chance, 90)}\n{footer}", rewrapped, "spam " * 99, *ODD_TEXTS
+    ]
     ids = [*range(len(texts)), 5, None]
     texts += [clean[5], prose(chance, 70)]
     docs = documents(spark, texts, ids, sources=["rare", *[None] * (len(texts) - 1)])
-    docs = docs.selectExpr("*", "bigint(length(text)) AS n_chars", "'own' AS n_lines", "7 AS copy_no")
+    docs = docs.selectExpr(
+        "*", "bigint(length(text)) AS n_chars", "'own' AS n_lines", "7 AS copy_no"
+    )
     quality, lines, distinct, mixed, packed = stage_results(spark, docs, tmp_path)
 
     def ids_of(rows):

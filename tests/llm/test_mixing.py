@@ -13,7 +13,9 @@ from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, plan_of
 
 
 def test_the_quantile_inverts_the_distribution_also_for_large_means(spark):
-    cases = [(u, mean) for u in (1e-9, 0.2, 0.5, 0.97, 1 - 1e-7) for mean in (0.01, 1.0, 7.5, 2000.0)]
+    cases = [
+        (u, mean) for u in (1e-9, 0.2, 0.5, 0.97, 1 - 1e-7) for mean in (0.01, 1.0, 7.5, 2000.0)
+    ]
     table = local_frame(spark, [*cases, (0.0, 3.0), (0.9, 0.0)], "u double, mean double")
     found = [row[0] for row in table.select(poisson_quantile(F.col("u"), F.col("mean"))).collect()]
     for (u, mean), quantile in zip(cases, found):

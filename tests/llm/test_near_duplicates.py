@@ -55,7 +55,9 @@ def test_components_of_long_paths_and_stars_across_buckets(spark):
 def test_fingerprints_and_groups_of_texts(spark):
     chance = random.Random(0)
     texts = [prose(chance, n, "abCDÉé") for n in (1, 2, 3, 4, 6, 500, 500, 70_000)]
-    texts += [edited(chance, texts[5], n % 6) for n in range(40)] + [texts[6].lower(), "A b", "a\nB"]
+    texts += [
+        edited(chance, texts[5], n % 6) for n in range(40)
+    ] + [texts[6].lower(), "A b", "a\nB"]
     texts += ODD_TEXTS
     docs = documents(spark, texts)
     groups = near_duplicate_groups(docs)
@@ -116,7 +118,9 @@ def true_links(points):
 
 def search(spark, points, settings):
     rows = [(at, vector, "x", 0) for at, vector in enumerate(points.tolist())]
-    return sorted(near_duplicate_vectors(local_frame(spark, rows, VECTORS), 0.95, settings).collect())
+    return sorted(
+        near_duplicate_vectors(local_frame(spark, rows, VECTORS), 0.95, settings).collect()
+    )
 
 
 def test_descent_finds_the_links_of_all_pairs(spark, points):
@@ -128,7 +132,9 @@ def test_descent_finds_the_links_of_all_pairs(spark, points):
 
 def test_descent_repairs_poor_seeds_and_the_audit_tells_the_truth(spark, points):
     with pytest.warns(UserWarning, match="audited"):
-        found = search(spark, points, Descent(tile_size=48, projections=1, attempts=1, min_recall=1))
+        found = search(
+            spark, points, Descent(tile_size=48, projections=1, attempts=1, min_recall=1)
+        )
     recall = sum(row.n_links for row in found) / true_links(points).sum()
     assert found[0].audited_recall == pytest.approx(recall, abs=0.1) and recall < 1
     mended = search(spark, points, Descent(tile_size=48, projections=2, attempts=1))

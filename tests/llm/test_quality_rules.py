@@ -95,7 +95,9 @@ def test_filtering_keeps_columns_repeated_rows_and_good_rows_without_id(spark):
     docs = documents(spark, [good, good, good, "short", None], [1, 1, None, None, 2])
     kept = without_rejected(docs, judge_documents(docs, labelled(spark, [(1, 1), (1, 0)])))
     assert kept.columns == docs.columns
-    assert Counter((row.doc_id, row.text) for row in kept.collect()) == {(1, good): 2, (None, good): 1}
+    assert Counter(
+        (row.doc_id, row.text) for row in kept.collect()
+    ) == {(1, good): 2, (None, good): 1}
 
 
 def test_an_empty_table(spark):

@@ -48,7 +48,9 @@ def test_deep_shallow_sorting_ranks_suffixes_like_plain_sorting(parts):
 
 
 @pytest.mark.parametrize(
-    "window, bucket_suffixes, broadcast_bytes", [(50, 2_000_000, 1 << 20), (50, 2000, -1), (17, 10**5, -1)]
+    "window, bucket_suffixes, broadcast_bytes", [
+        (50, 2_000_000, 1 << 20), (50, 2000, -1), (17, 10**5, -1)
+    ]
 )
 def test_agrees_with_a_set_of_all_strings(
     spark, monkeypatch, window, bucket_suffixes, broadcast_bytes
@@ -58,8 +60,12 @@ def test_agrees_with_a_set_of_all_strings(
     passage, stub = prose(chance, 60), "a stub that many texts share, alone"
     texts = [prose(chance, chance.randint(1, 150)) for _ in range(30)]
     texts += [edited(chance, chance.choice(texts), chance.randint(0, 9)) for _ in range(60)]
-    texts += [prose(chance, 9) + chance.choice([passage, stub]) + prose(chance, 9) for _ in range(150)]
-    texts += [passage[:size] + "#" for size in range(44, 54)] + ["ab" * 200, "ba" * 90, "\0" * 70] * 2
+    texts += [
+        prose(chance, 9) + chance.choice([passage, stub]) + prose(chance, 9) for _ in range(150)
+    ]
+    texts += [
+        passage[:size] + "#" for size in range(44, 54)
+    ] + ["ab" * 200, "ba" * 90, "\0" * 70] * 2
     texts += 2 * ODD_TEXTS
     chance.shuffle(texts)
     found = outcomes(documents(spark, texts), min_bytes=window, bucket_suffixes=bucket_suffixes)
