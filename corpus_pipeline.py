@@ -55,7 +55,8 @@ def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def _with_extras_aside(docs: DataFrame) -> DataFrame:
     """``docs`` with their extra columns renamed, so that no result column replaces one."""
     usual = ("doc_id", "text", "source", "n_chars")
-    return docs.toDF(*(name if name in usual else f"extra_{n}" for n, name in enumerate(docs.columns)))
+    names = (name if name in usual else f"extra_{at}" for at, name in enumerate(docs.columns))
+    return docs.toDF(*names)
 
 
 STAGES = [
