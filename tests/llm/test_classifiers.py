@@ -54,7 +54,8 @@ def test_the_fit_is_ridge_regression_and_learns_a_band_that_no_line_separates(sp
         design.T @ design + 0.1 * np.eye(design.shape[1]), design.T @ good[:150]
     )
     assert model.weights == pytest.approx(direct, abs=1e-8)
-    assert [row.score >= 0.5 for row in sorted(model.score(statistics).collect())] == good.tolist()
+    scored = fit_quality_model(statistics, labels).score(statistics)
+    assert [row.score >= 0.5 for row in sorted(scored.collect())] == good.tolist()
 
 
 @settings(deadline=None, database=None)
