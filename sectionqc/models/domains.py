@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectionqc.functions.grid import BINS_PER_TILE_EDGE, has_position, square_columns
-from sectionqc.kernels.seeding import seed_centres
 from sectionqc.operators.bins import passes_filter
-from sectionqc.operators.skew import salted_join
+from sectionqc.operators.skew import broadcast_or_salted_join, salted_join
 from sectionqc.schemas import TILE
 from sectionqc.settings import DEFAULTS, Settings
 from sectionqc.workspace import checkpointed, checkpointed_with_count
@@ -16,11 +17,11 @@ from sectionqc.workspace import checkpointed, checkpointed_with_count
 DOMAINS = 5
 MIN_TILE_TRANSCRIPTS = 20
 
-# The grouping is final once no more than this share of all tiles would change domain.
+# A panel's grouping is final once no more than this share of its tiles would change domain.
 SETTLED_SHARE = 0.02
 
-_SEED_TILES = 1000
-_CENTRES = "gene_panel string, domain_no int, feature_name string, share double"
+# A centre is a dense ``mean`` over the panel's numbered genes, with its squared ``norm``.
+_CENTRES = "array<struct<mean: array<double>, norm: double>>"
 
 
 def tile_profiles(
@@ -57,53 +58,112 @@ def domain_means(assigned: DataFrame) -> DataFrame:
     )
 
 
-def with_nearest_domain(tiles: DataFrame, centres: DataFrame, name: str = "domain_no") -> DataFrame:
-    """Add the number of the panel's centre nearest to each tile, as column ``name``.
+def _as_centres(means: str) -> str:
+    norm = "aggregate(mean, 0D, (so_far, share) -> so_far + share * share)"
+    return f"transform({means}, mean -> named_struct('mean', mean, 'norm', {norm}))"
+
+
+def _gaps(centres: str) -> str:
+    """A tile's squared distance to each centre, for which only its own genes are touched."""
+    step = "(so_far, gene) -> so_far + gene.share * (gene.share - 2 * centre.mean[gene.gene_no])"
+    return f"transform({centres}, centre -> aggregate(profile, centre.norm, {step}))"
+
+
+def _nearest(centres: str) -> Column:
+    numbered = f"transform({_gaps(centres)}, (gap, no) -> named_struct('gap', gap, 'no', no))"
+    return F.expr(f"array_min({numbered}).no")
 
-    Squared distances differ only by a centre's norm less twice its product with the profile, so
-    only the genes that a tile has are touched.
+
+def _with_one_more_seed(tiles: DataFrame, number: int) -> DataFrame:
+    """A step of k-means++ (Arthur and Vassilvitskii, 2007) over all tiles of each panel.
+
+    Each tile draws a waiting time at the rate of its squared distance, and the first one wins.
     """
-    numbers = range(DOMAINS)
-    panel = Window.partitionBy("gene_panel")
-    by_gene = (
-        centres.groupBy("gene_panel", "feature_name")
-        .agg(*(F.expr(f"sum(if(domain_no = {k}, share, null)) AS mean_{k}") for k in numbers))
-        .withColumns(
-            {f"norm_{k}": F.expr(f"sum(mean_{k} * mean_{k})").over(panel) for k in numbers}
-        )
-    )
-    gaps = ", ".join(f"max(norm_{k}) - 2 * coalesce(sum(share * mean_{k}), 0)" for k in numbers)
-    nearest = (
-        tiles.selectExpr(*TILE, "gene_panel", "inline(profile)")
-        .join(by_gene, ["gene_panel", "feature_name"], "left")
-        .groupBy(*TILE)
-        .agg(F.expr(f"array({gaps}) AS gaps"))
-        .selectExpr(*TILE, f"int(coalesce(array_position(gaps, array_min(gaps)) - 1, 0)) AS {name}")
+    uniform = f"(shiftrightunsigned(xxhash64({', '.join(TILE)}, {number}), 12) + 0.5D) / {2**52}"
+    speed = f"coalesce(array_min({_gaps('centres')}), 1D) / -ln({uniform})"
+    seed = _as_centres("array(transform(sequence(0, n_genes - 1), no -> coalesce(shares[no], 0D)))")
+    return (
+        tiles.groupBy("gene_panel", "n_genes")
+        .agg(F.first("centres").alias("centres"), F.expr(f"max_by(profile, {speed}) AS winner"))
+        .withColumn("shares", F.map_from_arrays("winner.gene_no", "winner.share"))
+        .selectExpr("gene_panel", "n_genes", f"centres || {seed} AS centres")
     )
-    return tiles.join(nearest, list(TILE))
 
 
-def group_into_domains(profiles: DataFrame) -> DataFrame:
-    """Add a ``domain_no`` to every tile.
+def _after_one_pass(tiles: DataFrame, state: DataFrame) -> DataFrame:
+    """Move each open panel's centres to their tiles' means, or settle it on the ``previous`` ones.
 
-    A sample of each panel only proposes the starting centres. Lloyd's passes then run over all
-    tiles until they are settled, which from such a start takes few of them.
+    ``centres`` are the means of the grouping by ``previous``. That grouping is final if few tiles
+    would leave it. A tile's shares sum to one, so sums of shares also count tiles.
     """
-    tiles, n_tiles = checkpointed_with_count(profiles)
-    draw = Window.partitionBy("gene_panel").orderBy(F.xxhash64(*TILE))
-    seeds = (
-        tiles.withColumn("place", F.row_number().over(draw))
-        .filter(F.col("place") <= _SEED_TILES)
-        .select("gene_panel", "profile")
+    numbers = range(DOMAINS)
+    sums = ", ".join(f"sum(if(domain_no = {k}, share, 0)) AS sum_{k}" for k in numbers)
+    means = ", ".join(f"transform(genes.sum_{k}, x -> try_divide(x, n_{k}))" for k in numbers)
+    totals = (
+        tiles.select(
+            "gene_panel",
+            _nearest("centres").alias("domain_no"),
+            _nearest("previous").alias("former_no"),
+            "profile",
+        )
+        .selectExpr("gene_panel", "domain_no", "former_no", "inline(profile)")
+        .groupBy("gene_panel", "gene_no")
+        .agg(
+            F.expr(f"struct(gene_no, {sums}) AS gene"),
+            F.expr("sum(if(domain_no = former_no, 0, share)) AS moved"),
+        )
         .groupBy("gene_panel")
-        .applyInArrow(lambda sample: seed_centres(sample, DOMAINS), _CENTRES)
+        .agg(
+            F.sort_array(F.collect_list("gene")).alias("genes"),
+            F.round(F.sum("moved")).alias("moved"),
+            *(F.round(F.sum(f"gene.sum_{k}")).alias(f"n_{k}") for k in numbers),
+        )
     )
-    assigned = checkpointed(with_nearest_domain(tiles, checkpointed(seeds)))
-    while True:
-        compared, n_moving = checkpointed_with_count(
-            with_nearest_domain(assigned, domain_means(assigned), "nearest"),
-            where=F.expr("nearest != domain_no"),
+    n_tiles = " + ".join(f"n_{k}" for k in numbers)
+    return (
+        state.join(totals, "gene_panel", "left")
+        .withColumn("is_open", F.expr(f"coalesce(moved > {SETTLED_SHARE}D * ({n_tiles}), false)"))
+        .selectExpr(
+            "gene_panel",
+            "is_open",
+            "if(is_open, centres, previous) AS previous",
+            _as_centres(f"filter(array({means}), mean -> mean[0] IS NOT NULL)") + " AS centres",
         )
-        if n_moving <= SETTLED_SHARE * n_tiles:
-            return compared.drop("nearest")
-        assigned = compared.drop("domain_no").withColumnRenamed("nearest", "domain_no")
+    )
+
+
+def _settled_centres(beside_tiles: Callable[[DataFrame], DataFrame], genes: DataFrame) -> DataFrame:
+    """Each panel's final ``centres``. Only they are stored from pass to pass, never the tiles."""
+    state = genes.groupBy("gene_panel").agg(
+        F.count("*").cast("int").alias("n_genes"), F.array().cast(_CENTRES).alias("centres")
+    )
+    for number in range(DOMAINS):
+        state = checkpointed(_with_one_more_seed(beside_tiles(state), number))
+    state = state.withColumns({"is_open": F.lit(True), "previous": F.lit(None).cast(_CENTRES)})
+    while True:
+        moved = _after_one_pass(beside_tiles(state.filter("is_open")), state)
+        state, n_open = checkpointed_with_count(moved, where=F.col("is_open"))
+        if not n_open:
+            return state.selectExpr("gene_panel", "previous AS centres")
+
+
+def group_into_domains(profiles: DataFrame) -> DataFrame:
+    """Add a ``domain_no`` to every tile. All tiles take part in seeding and in Lloyd's passes."""
+    described = [name for name in profiles.columns if name != "profile"]
+    shares = checkpointed(profiles).selectExpr(*described, "inline(profile)")
+    gene_no = F.row_number().over(Window.partitionBy("gene_panel").orderBy("feature_name")) - 1
+    gene = ["gene_panel", "feature_name"]
+    genes, n_genes = checkpointed_with_count(
+        shares.select(*gene).distinct().withColumn("gene_no", gene_no)
+    )
+    tiles = checkpointed(
+        broadcast_or_salted_join(shares, genes, gene, TILE, n_keys=n_genes)
+        .groupBy(*described)
+        .agg(F.expr("sort_array(collect_list(struct(gene_no, feature_name, share))) AS profile"))
+    )
+
+    def beside_tiles(per_panel: DataFrame) -> DataFrame:
+        return broadcast_or_salted_join(tiles, per_panel, ["gene_panel"], TILE, n_keys=n_genes)
+
+    final = beside_tiles(_settled_centres(beside_tiles, genes))
+    return final.select(*described, "profile", _nearest("centres").alias("domain_no"))

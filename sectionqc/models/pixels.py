@@ -10,17 +10,18 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sectionqc.operators.masks import rule_class, with_call_counts
+from sectionqc.operators.skew import broadcast_or_salted_join
 from sectionqc.operators.stain import project_to_bins
-from sectionqc.schemas import MASK_CLASSES
+from sectionqc.schemas import BIN, MASK_CLASSES
 from sectionqc.settings import DEFAULTS, Settings
 from sectionqc.workspace import checkpointed_with_count
 
-# Brightness, contrast, transcripts and marker transcripts of a bin, each in a few steps.
+# Brightness and contrast of a bin in even steps, and its calls in logarithmic steps of about 20%.
 _FEATURES = {
     "brightness": "least(greatest(floor(mean_brightness / 8), 0), 31)",
     "contrast": "least((max_brightness - min_brightness) div 8, 31)",
-    "calls": "least(n_transcripts, 8)",
-    "marker_calls": "least(n_markers, 4)",
+    "calls": "round(5 * log1p(n_transcripts))",
+    "marker_calls": "round(5 * log1p(n_markers))",
 }
 _TREE_DEPTH = 6
 
@@ -69,7 +70,7 @@ def with_predicted_class(
     """Add ``predicted_class`` and ``confidence``; without a model the fixed rule decides."""
     if model is None:
         return bins.withColumns({"predicted_class": rule_class(settings), "confidence": F.lit(0.0)})
-    # The features take a few ten thousand combinations in all, which are scored once each.
+    # The features take far fewer combinations than there are bins, and each is scored once.
     described = bins.withColumns({name: F.expr(value) for name, value in _FEATURES.items()})
     cases = described.select(*_FEATURES).distinct().withColumn("features", _vector())
     verdicts = model.transform(cases).select(
@@ -77,7 +78,7 @@ def with_predicted_class(
         F.get(F.lit(list(MASK_CLASSES)), F.col("prediction").cast("int")).alias("predicted_class"),
         F.array_max(vector_to_array(F.col("probability"))).alias("confidence"),
     )
-    return described.join(F.broadcast(verdicts), list(_FEATURES)).drop(*_FEATURES)
+    return broadcast_or_salted_join(described, verdicts, list(_FEATURES), BIN).drop(*_FEATURES)
 
 
 def accuracy_by_class(predicted: DataFrame) -> DataFrame:

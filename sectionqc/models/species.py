@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from sectionqc.operators.catalog import with_panel_species
 from sectionqc.operators.cohorts import SPECIES
+from sectionqc.operators.skew import broadcast_or_salted_join
 from sectionqc.workspace import checkpointed
 
 _SMOOTHING = 0.1
@@ -48,7 +49,7 @@ def predict_species(counts: DataFrame, model: DataFrame) -> DataFrame:
         return counts.select("experiment_path").distinct().selectExpr("*", *unknown)
     candidates = ", ".join(f"struct({name} AS score, '{name}' AS name)" for name in learnt)
     return (
-        counts.join(model, "feature_name", "left")
+        broadcast_or_salted_join(counts, model, ["feature_name"], ["experiment_path"], "left")
         .groupBy("experiment_path")
         .agg(*(F.expr(f"coalesce(sum(log1p(n_transcripts) * {s}), 0D) AS {s}") for s in learnt))
         .withColumn("best", F.expr(f"array_max(array({candidates}))"))
