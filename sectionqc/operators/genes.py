@@ -23,6 +23,8 @@ from sectionqc.workspace import checkpointed, staged
 MIN_EXPECTED_CALLS = 10
 DROPOUT_FACTOR = 10
 
+# Steps per unit in which log counts are summed exactly; as fine as a double holds them.
+_STEPS = 2**48
 _PANEL_GENE = ["gene_panel", "feature_name"]
 
 
@@ -94,21 +96,23 @@ def _counts_by_panel(counts: DataFrame, panels: DataFrame) -> tuple[DataFrame, D
 def panel_correlations(counts: DataFrame, panels: DataFrame) -> DataFrame:
     """Pearson's correlation of each experiment's log counts with those of its pooled peers.
 
-    An undetected gene adds the same terms for every experiment of a panel. The sums are therefore
-    taken once per panel and corrected for detected genes; no experiment-by-gene table is built.
+    No experiment-by-gene table is built. The centred moments of the detected genes are taken
+    directly. Those of the undetected ones are the panel's sums less the detected genes', which are
+    kept as whole numbers so that the subtraction loses nothing. The two groups are then pooled.
     """
     own, genes = _counts_by_panel(counts, panels)
+    genes = genes.withColumn("level", F.expr(f"cast(log1p(pooled) * {_STEPS}D AS decimal(17, 0))"))
     per_panel = genes.groupBy("gene_panel").agg(
         F.expr("count(*) AS n_panel_genes"),
-        F.expr("avg(log1p(pooled)) AS centre"),
-        F.expr("var_pop(log1p(pooled)) * count(*) AS base_spread"),
+        F.expr("sum(level) AS all_levels"),
+        F.expr("sum(level * level) AS all_squares"),
         F.expr(f"sum({_exact('pooled')}) AS base_sum"),
         F.expr(f"sum({_exact('pooled')} * pooled) AS base_squares"),
     ).join(
         own.groupBy("gene_panel").agg(F.expr("count(DISTINCT experiment_path) - 1 AS n_peers")),
         "gene_panel",
     )
-    # x is the own log count, and y the peers', which lies `drop` below the whole panel's.
+    # x is the own log count, and y the peers'.
     per_experiment = (
         salted_join(own, genes, _PANEL_GENE, ["experiment_path"])
         .selectExpr(
@@ -116,30 +120,38 @@ def panel_correlations(counts: DataFrame, panels: DataFrame) -> DataFrame:
             "n_transcripts AS n",
             "log1p(n_transcripts) AS x",
             "log1p(pooled - n_transcripts) AS y",
-            "log1p(n_transcripts / (1 + pooled - n_transcripts)) AS drop",
         )
         .groupBy("experiment_path", "gene_panel")
         .agg(
             F.expr("count(*) AS n_detected"),
             F.expr("min(n) = max(n) AS is_level"),
-            F.expr("sum(x) AS sum_x"),
-            F.expr("var_pop(x) * count(*) AS detected_spread"),
-            F.expr("sum(x * y) AS sum_xy"),
-            F.expr("sum(drop) AS sum_drop"),
-            F.expr("sum(drop * (2 * y + drop)) AS lost_squares"),
+            *(F.expr(f"avg({side}) AS mean_{side}") for side in "xy"),
+            *(F.expr(f"covar_pop({a}, {b}) * count(*) AS {a}{b}") for a, b in ("xx", "xy", "yy")),
+            F.expr("sum(level) AS detected_levels"),
+            F.expr("sum(level * level) AS detected_squares"),
             F.expr("sum(n) AS own_sum"),
             F.expr(f"sum({_exact('n')} * (2 * pooled - n)) AS own_squares"),
         )
     )
+    both = (
+        salted_join(per_experiment, per_panel, ["gene_panel"], ["experiment_path"])
+        .selectExpr(
+            "*", "n_panel_genes - n_detected AS m", "all_levels - detected_levels AS levels"
+        )
+        .selectExpr("*", "levels div greatest(m, 1) AS centre", "levels % greatest(m, 1) AS rest")
+    )
+    about_centre = "all_squares - detected_squares - centre * (levels + rest)"
+    undetected = f"(double({about_centre}) - pow(rest, 2) / greatest(m, 1)) / pow({_STEPS}, 2)"
+    apart = f"(mean_y - (centre + double(rest) / greatest(m, 1)) / {_STEPS})"
+    weight = "n_detected * m / n_panel_genes"
+    spreads = f"(xx + {weight} * pow(mean_x, 2)) * (yy + {undetected} + {weight} * pow({apart}, 2))"
+    ratio = F.expr(f"try_divide(xy + {weight} * mean_x * {apart}, sqrt({spreads}))")
+    correlation = "if(abs(ratio) > 1, sign(ratio), ratio)"
     # Whether a side is constant is decided on the integer counts, where rounding can't blur it.
     constant = """(is_level AND n_detected = n_panel_genes)
         OR n_panel_genes * (base_squares - own_squares)
             = (base_sum - own_sum) * (base_sum - own_sum)"""
-    xy = "sum_xy - sum_x * (centre - sum_drop / n_panel_genes)"
-    xx = "detected_spread + sum_x * sum_x * (1 / n_detected - 1 / n_panel_genes)"
-    yy = "base_spread - lost_squares + 2 * centre * sum_drop - sum_drop * sum_drop / n_panel_genes"
-    correlation = f"least(1D, greatest(-1D, try_divide({xy}, sqrt(({xx}) * ({yy})))))"
-    return salted_join(per_experiment, per_panel, ["gene_panel"], ["experiment_path"]).selectExpr(
+    return both.withColumn("ratio", ratio).selectExpr(
         "experiment_path",
         "gene_panel",
         "n_panel_genes",
