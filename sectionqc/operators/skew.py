@@ -7,9 +7,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectionqc.workspace import checkpointed_with_count
+from sectionqc.functions.paths import parent_folder
+from sectionqc.workspace import checkpointed_with_count, shuffle_partitions
 
+# A key is spread over this many partitions, and as many again for every _PARTITIONS_PER_LAP
+# shuffle partitions of the session, up to _MOST_LAPS times.
 SALTS = 16
+_PARTITIONS_PER_LAP = 128
+_MOST_LAPS = 32
 
 # Up to this many experiments are named in a filter that reaches the Parquet reader.
 PUSHDOWN_LIMIT = 500
@@ -19,8 +24,8 @@ BROADCAST_HASHES = 2_000_000
 BROADCAST_ROWS = 200_000
 
 
-def _salt(spread_by: Sequence[str]) -> Column:
-    return F.pmod(F.xxhash64(*spread_by), F.lit(SALTS))
+def _salt(spread_by: Sequence[str], laps: int = 1) -> Column:
+    return F.pmod(F.xxhash64(*spread_by), F.lit(SALTS * laps))
 
 
 def salts_in_use(spread_by: Sequence[str]) -> Column:
@@ -38,7 +43,7 @@ def salted_join(
 ) -> DataFrame:
     """Join one row per key to many, without sending a hot key's rows to a single task.
 
-    The rows of a key are spread over ``SALTS`` partitions by their ``spread_by`` columns. Both
+    The rows of a key are spread over several partitions by their ``spread_by`` columns. Both
     sides are then plain shuffles, which adaptive execution can split further; it can't do that
     where one side comes straight from an aggregation on the join key.
     """
@@ -51,7 +56,11 @@ def salted_join(
     )
     if "_salts" in per_key.columns:
         copies = copies.filter("bit_get(_salts, int(_salt)) = 1").drop("_salts")
-    salted = rows.withColumn("_salt", _salt(spread_by))
+    laps = min(max(shuffle_partitions(rows.sparkSession) // _PARTITIONS_PER_LAP, 1), _MOST_LAPS)
+    if laps > 1:
+        every_lap = F.expr(f"explode(sequence(_salt, {SALTS * laps - 1}, {SALTS}))")
+        copies = copies.withColumn("_salt", every_lap).hint("merge")
+    salted = rows.withColumn("_salt", _salt(spread_by, laps))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
@@ -89,19 +98,27 @@ def with_hash_in(rows: DataFrame, hashes: DataFrame) -> DataFrame:
     return rows.join(wanted, hashes.columns, "semi")
 
 
-def experiment_prefilter(experiments: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def experiment_prefilter(experiments: DataFrame) -> Callable[..., DataFrame]:
     """A filter that sheds the rows of other experiments before they are shuffled.
 
     It is chosen by the counted length of the list: a pushed-down predicate, a broadcast of path
     hashes or, for a huge list, nothing. Rows of other experiments may therefore remain, and
-    callers still join their aggregates to the list.
+    callers still join their aggregates to the list. Given a ``file_name``, it filters a listing
+    of such files by their ``file_path``.
     """
-    paths = experiments.select("experiment_path")
-    few = paths.limit(PUSHDOWN_LIMIT + 1).collect()
-    if len(few) <= PUSHDOWN_LIMIT:
-        named = F.col("experiment_path").isin(sorted({row.experiment_path for row in few}))
-        return lambda rows: rows.filter(named)
-    if paths.count() > BROADCAST_HASHES:
-        return lambda rows: rows
-    hashes = F.broadcast(paths.select(F.xxhash64("experiment_path").alias("_wanted")))
-    return lambda rows: rows.join(hashes, F.expr("xxhash64(experiment_path) = _wanted"), "semi")
+    paths = experiments.select("experiment_path").distinct()
+    few = sorted(row.experiment_path for row in paths.limit(PUSHDOWN_LIMIT + 1).collect())
+    is_huge = len(few) > PUSHDOWN_LIMIT and paths.count() > BROADCAST_HASHES
+
+    def wanted(rows: DataFrame, file_name: str | None = None) -> DataFrame:
+        if is_huge:
+            return rows
+        if len(few) > PUSHDOWN_LIMIT:
+            folder = parent_folder("file_path") if file_name else F.col("experiment_path")
+            hashes = F.broadcast(paths.select(F.xxhash64("experiment_path").alias("_wanted")))
+            return rows.join(hashes, F.xxhash64(folder) == F.col("_wanted"), "semi")
+        if file_name:
+            return rows.filter(F.col("file_path").isin([f"{path}/{file_name}" for path in few]))
+        return rows.filter(F.col("experiment_path").isin(few))
+
+    return wanted

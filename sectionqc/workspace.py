@@ -25,6 +25,11 @@ def on_one_machine(spark: SparkSession) -> bool:
     return re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master) is not None
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    """The session's shuffle partitions, which tell its intended size better than its cores do."""
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors reach. Only a single-machine session may go without one."""
     context = spark.sparkContext
