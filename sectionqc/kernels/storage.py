@@ -11,6 +11,16 @@ from pyarrow import fs, parquet
 
 _LONGEST_NAME = 200
 
+# What reading a damaged, forbidden or vanished file raises.
+_UNREADABLE = (ValueError, OSError, pa.ArrowNotImplementedError)
+# The stored types that can be read as each declared one.
+_READABLE_AS = {
+    "int64": r"u?int\d+",
+    "double": "float|double",
+    "bool": "bool",
+    "string": "string|binary",
+}
+
 
 def locate(path: str, default_system: str) -> tuple[fs.FileSystem, str]:
     """The file system and inner path of a path as Hadoop reads it, whose text is not escaped."""
@@ -43,33 +53,104 @@ def write_files(
     return pa.array([f"{root}/{place}" for place in places], pa.string())
 
 
+def swap_folders(
+    names: pa.Array, new: str, current: str, replaced: str, default_system: str
+) -> pa.Array:
+    """Move the named folders from ``new`` to ``current``, and those in the way to ``replaced``.
+
+    A task that is run again skips the folders that it has already moved.
+    """
+    system, _ = locate(current, default_system)
+    new, current, replaced = (locate(path, default_system)[1] for path in (new, current, replaced))
+    system.create_dir(current)
+    system.create_dir(replaced)
+    for name in names.to_pylist():
+        waiting, present = system.get_file_info([f"{new}/{name}", f"{current}/{name}"])
+        if waiting.type == fs.FileType.NotFound:
+            continue
+        if present.type != fs.FileType.NotFound:
+            system.move(present.path, f"{replaced}/{name}")
+        system.move(waiting.path, present.path)
+    return names
+
+
+def open_file(path: str, default_system: str) -> pa.NativeFile:
+    system, inner = locate(path, default_system)
+    return system.open_input_file(inner)
+
+
 def missing_columns(uris: pa.Array, needed: Sequence[str]) -> pa.Array:
     """For each Parquet file, the needed columns that its footer doesn't list."""
     missing = []
     for uri in uris.to_pylist():
-        system, inner = locate(unquote(uri), default_system="")
-        with system.open_input_file(inner) as file:
+        with open_file(unquote(uri), default_system="") as file:
             present = parquet.read_schema(file).names
         missing.append([name for name in needed if name not in present])
     return pa.array(missing, pa.list_(pa.string()))
 
 
-def inspect_files(
-    paths: Sequence[str], needed_columns: Sequence[str], default_system: str
-) -> Iterator[dict]:
-    """List the files that exist, with a CSV file's text and whether a Parquet file is usable."""
+def _require_fields(stored: pa.Schema, needed: pa.Schema) -> None:
+    for field in needed:
+        if stored.names.count(field.name) != 1:
+            raise ValueError(f"it needs one column {field.name}")
+        kind = stored.field(field.name).type
+        if not re.fullmatch(_READABLE_AS[str(field.type)], str(kind)):
+            raise ValueError(f"column {field.name} holds {kind}, not {field.type}")
+
+
+def inspect_files(paths: Sequence[str], needed: pa.Schema, default_system: str) -> Iterator[dict]:
+    """List the files that exist, with a CSV file's text, a Parquet file's number of row groups,
+    or the ``problem`` that makes either unusable."""
     for path in paths:
         system, inner = locate(path, default_system)
-        info = system.get_file_info(inner)
-        if not info.is_file:
-            continue
-        entry = {"file_path": path, "size_bytes": info.size, "modified_at": info.mtime}
+        entry = {"file_path": path}
         try:
+            info = system.get_file_info(inner)
+            if not info.is_file:
+                continue
+            entry |= {"size_bytes": info.size, "modified_at": info.mtime}
             with system.open_input_file(inner) as file:
                 if path.endswith(".csv"):
                     entry["file_text"] = file.read().decode()
                 elif path.endswith(".parquet"):
-                    entry["is_usable"] = set(needed_columns) <= set(parquet.read_schema(file).names)
-        except (ValueError, PermissionError):
-            entry["is_usable"] = False
+                    footer = parquet.read_metadata(file)
+                    _require_fields(_plain_types(footer.schema.to_arrow_schema()), needed)
+                    entry["row_groups"] = footer.num_row_groups
+        except _UNREADABLE as error:
+            entry["problem"] = str(error)
         yield entry
+
+
+def _plain_types(schema: pa.Schema) -> pa.Schema:
+    """The schema without the ways of holding text in memory that its writer noted."""
+
+    def plain(kind: pa.DataType) -> pa.DataType:
+        if pa.types.is_dictionary(kind):
+            return plain(kind.value_type)
+        return pa.string() if str(kind) in ("large_string", "string_view", "large_binary") else kind
+
+    return pa.schema([field.with_type(plain(field.type)) for field in schema])
+
+
+def read_row_group(
+    path: str, number: int, needed: pa.Schema, default_system: str
+) -> Iterator[pa.RecordBatch]:
+    """The needed columns of one row group in their declared types."""
+    with open_file(path, default_system) as file:
+        reader = parquet.ParquetFile(file, page_checksum_verification=True)
+        rows_left = reader.metadata.row_group(number).num_rows
+        for batch in reader.iter_batches(1 << 16, [number], needed.names, use_threads=False):
+            rows_left -= len(batch)
+            yield pa.record_batch([batch[field.name].cast(field.type) for field in needed], needed)
+        if rows_left:
+            raise ValueError("rows are missing")
+
+
+def row_group_problem(path: str, number: int, needed: pa.Schema, default_system: str) -> str | None:
+    """Why a row group can't be read to its end, if it can't."""
+    try:
+        for _ in read_row_group(path, number, needed, default_system):
+            pass
+    except _UNREADABLE as error:
+        return f"row group {number} is damaged: {error}"
+    return None

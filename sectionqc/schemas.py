@@ -38,6 +38,7 @@ RECORD_TYPES: dict[str, T.DataType] = {
 }
 RECORD_FIELDS = tuple(RECORD_TYPES)
 VALUE_FIELDS = tuple(name for name in RECORD_FIELDS if name != "barcode")
+NUMERIC_FIELDS = tuple(name for name, kind in RECORD_TYPES.items() if kind in (_LONG, _DOUBLE))
 
 # Mask classes. "transcripts" is sound tissue; background has no area field of its own.
 AREA_CLASSES = ("damage", "transcripts", "detachment", "ventricle")
@@ -79,6 +80,7 @@ TABLES: dict[str, T.StructType] = {
         experiment_path=_TEXT, tile_x=_LONG, tile_y=_LONG, z_plane=_INT, pixels=T.ArrayType(_INT)
     ),
     "bundle_files": _schema(file_path=_TEXT, size_bytes=_LONG, modified_at=_TIME, file_text=_TEXT),
+    "stain_files": _schema(file_path=_TEXT, content=T.BinaryType()),
     "run_requests": _schema(
         request_id=_LONG,
         experiment_id=_TEXT,

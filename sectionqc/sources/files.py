@@ -5,15 +5,17 @@ from __future__ import annotations
 import json
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
+from datetime import datetime, timezone
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectionqc.kernels.storage import missing_columns, write_files
-from sectionqc.workspace import local_frame
+from sectionqc.kernels.storage import missing_columns, swap_folders, write_files
+from sectionqc.workspace import shuffle_partitions, staged
 
 _NOTES_FILE = "_notes.json"
 
@@ -72,13 +74,13 @@ def require_path(spark: SparkSession, path: str) -> str:
     return path
 
 
-def require_columns(rows: DataFrame) -> None:
-    """Raise ``ValueError`` if one of the Parquet files behind ``rows`` lacks one of its columns."""
-    spark, needed, uris = rows.sparkSession, rows.columns, rows.inputFiles()
-    missing = F.arrow_udf(lambda paths: missing_columns(paths, needed), "array<string>")
-    files = local_frame(spark, [(uri,) for uri in uris], "uri string")
-    lacking = files.withColumn("missing", missing("uri")).filter("size(missing) > 0")
-    if found := lacking.orderBy("uri").first():
+def require_columns(spark: SparkSession, path: str, needed: Sequence[str]) -> None:
+    """Raise ``ValueError`` if one of the Parquet files at ``path`` lacks a needed column."""
+    missing = F.arrow_udf(lambda uris: missing_columns(uris, needed), "array<string>")
+    listed = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    files = listed.select(F.col("_metadata.file_path").alias("uri"))
+    lacking = files.withColumn("missing", missing.asNondeterministic()("uri"))
+    if found := lacking.filter("size(missing) > 0").orderBy("uri").first():
         raise ValueError(f"{found.uri} lacks the columns {', '.join(found.missing)}")
 
 
@@ -94,12 +96,37 @@ def save_files(rows: DataFrame, root: str, key: str) -> DataFrame:
     a subfolder per value of column ``key``. Nothing refers to them until the result is stored,
     and a task that is run again writes the same files again.
     """
-    spark = rows.sparkSession
-    folder = Files(spark, root).absolute(f"{root}/files-{uuid.uuid4().hex}")
+    folder = Files(rows.sparkSession, root).absolute(f"{root}/files-{uuid.uuid4().hex}")
+    written = rows.withColumn("file_path", _writing(rows.sparkSession, folder, key))
+    return written.drop("file_name", "content")
+
+
+def _writing(spark: SparkSession, folder: str, key: str) -> Column:
     system = default_system(spark)
     write = F.arrow_udf(lambda *columns: write_files(*columns, folder, system), "string")
-    file_path = write(key, "file_name", "content")
-    return rows.withColumn("file_path", file_path).drop("file_name", "content")
+    return write.asNondeterministic()(key, "file_name", "content")
+
+
+def replace_folders(rows: DataFrame, root: str, key: str) -> DataFrame:
+    """Make the ``file_name`` and ``content`` of ``rows`` the whole of their key's folder in
+    ``root``. Returns the rows with ``folder_name`` in place of the content.
+
+    All files are written aside before any folder changes. A folder's earlier form is kept under
+    ``<root>_history``, and the folders of other keys are not touched.
+    """
+    spark = rows.sparkSession
+    root, system = Files(spark, root).absolute(root), default_system(spark)
+    run = f"{root}_history/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex}"
+    folder_name = F.split_part(_writing(spark, f"{run}/new", key), F.lit("/"), F.lit(-2))
+    written = staged(rows.withColumn("folder_name", folder_name).drop("content"))
+
+    def swap(names: pa.Array) -> pa.Array:
+        return swap_folders(names, f"{run}/new", root, f"{run}/replaced", system)
+
+    names = written.select("folder_name").repartition(shuffle_partitions(spark), "folder_name")
+    swapped = F.arrow_udf(swap, "string").asNondeterministic()("folder_name")
+    names.distinct().select(swapped).write.format("noop").mode("append").save()
+    return written
 
 
 class Versions:

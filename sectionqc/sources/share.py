@@ -13,10 +13,13 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from sectionqc.functions.paths import file_in, parent_folder
-from sectionqc.kernels.storage import inspect_files
+from sectionqc.kernels.storage import inspect_files, read_row_group, row_group_problem
 from sectionqc.schemas import NEEDED_FILES, TABLES
 from sectionqc.sources.files import default_system, require_path
-from sectionqc.workspace import checkpointed, local_frame
+from sectionqc.workspace import local_frame, shuffle_partitions, staged
+
+# Up to this many files are named to Spark's reader. More are opened by the tasks themselves.
+LISTED_FILES = 20_000
 
 # What precedes the path proper in a URI: scheme and host.
 _LOCATION = r"\A[^:/]+:(?://[^/]*)?"
@@ -55,6 +58,9 @@ class Share:
             for field in TABLES["transcripts"]
             if field.name != "experiment_path"
         }
+        self._stored = StructType()
+        for name, field in self._stored_fields.items():
+            self._stored.add(name, field.dataType)
 
     def folders(self) -> DataFrame:
         """The ``experiment_path`` of every folder under the root that holds a needed file."""
@@ -66,12 +72,10 @@ class Share:
         return listed.select(folder.alias("experiment_path")).distinct()
 
     def files(self, experiments: DataFrame) -> DataFrame:
-        """The needed files of the given folders; ``is_usable`` marks sound transcript files.
-
-        Every footer is checked here, in parallel, so that one bad file can't fail a whole batch.
-        """
-        schema = StructType(list(TABLES["bundle_files"])).add("is_usable", "boolean")
-        fields, needed = to_arrow_schema(schema), list(self._stored_fields)
+        """The needed files of the given folders, with any ``problem`` that their footers show."""
+        schema = StructType(list(TABLES["bundle_files"])).add("row_groups", "integer")
+        schema.add("problem", "string")
+        fields, needed = to_arrow_schema(schema), to_arrow_schema(self._stored)
         system = default_system(self.spark)
 
         def inspect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,23 +84,63 @@ class Share:
                 yield pa.RecordBatch.from_pylist(list(found), fields)
 
         paths = F.array(*(file_in(F.col("experiment_path"), name) for name in NEEDED_FILES))
-        wanted = experiments.select(F.explode(paths).alias("file_path")).distinct()
-        tasks = self.spark.sparkContext.defaultParallelism
-        return checkpointed(wanted.repartition(tasks).mapInArrow(inspect, schema))
+        wanted = experiments.select(F.explode(paths).alias("file_path"))
+        spread = wanted.repartition(shuffle_partitions(self.spark), "file_path").distinct()
+        return staged(spread.mapInArrow(inspect, schema))
 
-    def transcripts(self, files: DataFrame) -> DataFrame:
-        """The rows of the usable transcript ``files``. Only their paths are collected."""
-        by_location = defaultdict(list)
-        for (path,) in files.filter("is_usable").select("file_path").collect():
-            by_location[_location(path)].append(_literal(path))
+    def verified(self, files: DataFrame) -> DataFrame:
+        """``files`` with the ``problem`` of each transcript file that has a damaged page.
 
-        stored = StructType()
-        for name, field in self._stored_fields.items():
-            stored.add(name, field.dataType)
+        Every row group is read here, in parallel. A bad file thus neither fails the batch nor
+        passes with a part of its rows.
+        """
+        needed, system = to_arrow_schema(self._stored), default_system(self.spark)
+
+        def check(paths: pa.Array, numbers: pa.Array) -> pa.Array:
+            groups = zip(paths.to_pylist(), numbers.to_pylist())
+            return pa.array([row_group_problem(*at, needed, system) for at in groups], pa.string())
+
+        damage = F.arrow_udf(check, "string").asNondeterministic()("file_path", "row_group")
+        checked = self._row_groups(files).withColumn("damage", damage)
+        damaged = checked.groupBy("file_path").agg(F.min("damage").alias("damage"))
+        joined = files.join(damaged, "file_path", "left")
+        return staged(joined.withColumn("problem", F.coalesce("problem", "damage")).drop("damage"))
+
+    def transcripts(self, files: DataFrame) -> DataFrame:
+        """The rows of the transcript ``files`` that have no problem."""
+        sound = files.filter("row_groups > 0 AND problem IS NULL")
+        listed = sound.select("file_path").limit(LISTED_FILES + 1).collect()
+        if len(listed) > LISTED_FILES:
+            parts = [self._read_in_tasks(sound)]
+        else:
+            by_location = defaultdict(list)
+            for (path,) in listed:
+                by_location[_location(path)].append(_literal(path))
+            reader = self.spark.read.schema(self._stored)
+            parts = [
+                reader.parquet(*paths).withColumn("experiment_path", _source_folder(location))
+                for location, paths in by_location.items()
+            ]
         renamed = [F.col(name).alias(field.name) for name, field in self._stored_fields.items()]
         rows = local_frame(self.spark, [], TABLES["transcripts"])
-        for location, paths in by_location.items():
-            read = self.spark.read.schema(stored).parquet(*paths)
-            folder = _source_folder(location).alias("experiment_path")
-            rows = rows.unionByName(read.select(folder, *renamed))
+        for part in parts:
+            rows = rows.unionByName(part.select("experiment_path", *renamed))
         return rows
+
+    def _row_groups(self, files: DataFrame) -> DataFrame:
+        groups = files.filter("row_groups > 0").selectExpr(
+            "file_path", "explode(sequence(0, row_groups - 1)) AS row_group"
+        )
+        return groups.repartition(shuffle_partitions(self.spark), *groups.columns)
+
+    def _read_in_tasks(self, files: DataFrame) -> DataFrame:
+        needed, system = to_arrow_schema(self._stored), default_system(self.spark)
+
+        def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for group in (group for batch in batches for group in batch.to_pylist()):
+                folder = group["file_path"].rpartition("/")[0]
+                for rows in read_row_group(*group.values(), needed, system):
+                    yield rows.append_column("experiment_path", pa.repeat(folder, len(rows)))
+
+        schema = StructType(list(self._stored)).add("experiment_path", "string")
+        return self._row_groups(files).mapInArrow(read, schema)

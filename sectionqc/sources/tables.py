@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sectionqc.operators.ingest import ACCEPTED
-from sectionqc.schemas import TABLES
+from sectionqc.operators.skew import experiment_prefilter
+from sectionqc.operators.summaries import files_named
+from sectionqc.schemas import IMAGE_FILE, TABLES
 from sectionqc.sources.files import Files, require_columns, require_path
 from sectionqc.sources.lookups import (
     read_config_json,
@@ -64,9 +66,15 @@ class Tables:
         if (elsewhere := self._from_elsewhere(name)) is not None:
             return elsewhere
         rows = self._from_parquet(name)
-        require_columns(rows)
+        require_columns(self.spark, self._path(name), rows.columns)
         return rows
 
+    def with_source_file(self, name: str) -> DataFrame:
+        """The table with each row's ``source_file``; '' unless it lies in this folder."""
+        if (elsewhere := self._from_elsewhere(name)) is not None:
+            return elsewhere.withColumn("source_file", F.lit(""))
+        return self._from_parquet(name).withColumn("source_file", F.col("_metadata.file_path"))
+
     def stream(self, name: str, files_per_batch: int) -> DataFrame:
         """The Parquet table as a stream that also picks up files added later."""
         path = require_path(self.spark, self._path(name))
@@ -77,16 +85,41 @@ class Tables:
         return reader.parquet(watched)
 
     def bundles(self, experiments: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """``bundle_files`` and ``transcripts`` of at least the listed experiments."""
+        """``bundle_files`` and ``transcripts`` of at least the listed experiments.
+
+        Files read from output folders also tell the ``problem`` that makes them unusable.
+        """
         if self._share is None:
             return self["bundle_files"], self["transcripts"]
-        files = self._share.files(experiments)
+        files = self._share.verified(self._share.files(experiments))
         return files, self._share.transcripts(files)
 
-    def tracker(self, default_path: str) -> Tracker:
+    def has_images(self) -> bool:
+        """Whether the site has stain image files, in its output folders or in ``stain_files``."""
+        return self._share is not None or self.has("stain_files")
+
+    def images(self, experiments: DataFrame | None = None) -> DataFrame:
+        """The ``experiment_path`` and ``file_path`` of the listed experiments' stain images, by
+        default of all. With a table ``stain_files`` they come with their ``content``."""
+        if self.has("stain_files"):
+            files = self["stain_files"]
+        elif self._share and experiments is not None:
+            files = self._share.files(experiments).select("file_path")
+        else:
+            files = self["bundle_files"].select("file_path")
+        if experiments is None:
+            return files_named(files, IMAGE_FILE)
+        found = files_named(experiment_prefilter(experiments)(files, IMAGE_FILE), IMAGE_FILE)
+        return found.join(experiments, "experiment_path", "semi")
+
+    def stores(self, name: str) -> bool:
+        """Whether the site reads a job's output in place of this input table."""
+        return name in self._stored
+
+    def tracker(self, default_path: str, with_csv: bool = False) -> Tracker:
         """The site's tracker, which starts from this folder's tracker table if there is one."""
         path = self._stored.get("qc_tracker", default_path)
-        return Tracker(self.spark, path, seed=self._path("qc_tracker"))
+        return Tracker(self.spark, path, self._path("qc_tracker"), with_csv)
 
     def marker_genes(self) -> list[str]:
         """The configured ventricle marker genes, each once."""
@@ -123,7 +156,9 @@ class Tables:
             return _JSON_LOOKUPS[name](self.spark, as_json)
         if self._share and name in ("bundle_files", "transcripts"):
             files = self._share.files(self._share.folders())
-            return files if name == "bundle_files" else self._share.transcripts(files)
+            if name == "bundle_files":
+                return files
+            return self._share.transcripts(self._share.verified(files))
         if self._share and name in ("mask_bins", "qc_config") and not self.has(name):
             return local_frame(self.spark, [], TABLES[name])
         return None
