@@ -7,8 +7,17 @@ from pyspark.sql import functions as F
 
 from sectionqc.functions.values import PLAIN_NUMBERS, empty_as_null
 from sectionqc.operators.skew import salted_join, salts_in_use
-from sectionqc.operators.tracker import ADDED_FIELDS, collapse_duplicates, leading_rows
+from sectionqc.operators.tracker import (
+    ADDED_FIELDS,
+    collapse_duplicates,
+    filled_added_cells,
+    leading_rows,
+)
 from sectionqc.schemas import RECORD_TYPES, TRACKER, VALUE_FIELDS
+from sectionqc.workspace import checkpointed
+
+# About as many columns as Spark's CSV reader takes.
+MOST_ADDED_COLUMNS = 20_000
 
 
 def edits_record_field() -> Column:
@@ -37,6 +46,20 @@ def _type_name(field: str) -> str:
 
 def apply_edits(tracker: DataFrame, edits: DataFrame) -> DataFrame:
     """Overwrite record cells; each takes its last valid edit, and an empty value clears it."""
+    return collapse_duplicates(_with_edited_fields(tracker, edits))
+
+
+def apply_all_edits(tracker: DataFrame, edits: DataFrame) -> DataFrame:
+    """Apply the edits of record fields and of added columns.
+
+    Before and after, rows collapse only if their added cells are equal too.
+    """
+    before = checkpointed(collapse_duplicates(empty_as_null(tracker), filled_added_cells(tracker)))
+    edited = with_added_cells(_with_edited_fields(before, edits), added_cells(before, edits))
+    return collapse_duplicates(edited, filled_added_cells(edited))
+
+
+def _with_edited_fields(tracker: DataFrame, edits: DataFrame) -> DataFrame:
     last_texts = (
         f"max_by(coalesce(new_value, ''), if(field_name = '{name}', edit_seq, null)) AS {name}"
         for name in VALUE_FIELDS
@@ -56,7 +79,7 @@ def apply_edits(tracker: DataFrame, edits: DataFrame) -> DataFrame:
     rows = tracker.join(changes, "tracker_seq", "left").withColumns(
         {name: edited(name) for name in VALUE_FIELDS}
     )
-    return collapse_duplicates(empty_as_null(rows.drop("_edit")))
+    return empty_as_null(rows.drop("_edit"))
 
 
 def refused_edits(tracker: DataFrame, edits: DataFrame) -> DataFrame:
@@ -98,6 +121,23 @@ def added_cells(tracker: DataFrame, edits: DataFrame) -> DataFrame:
     )
 
 
+def added_column_names(tracker: DataFrame, edits: DataFrame) -> list[str]:
+    """The columns that the edits add, in the order in which they were first set."""
+    names = (
+        edits.filter(edits_added_field())
+        .groupBy("barcode", "field_name")
+        .agg(F.min("edit_seq").alias("edit_seq"))
+        .join(leading_rows(tracker), "barcode")
+        .groupBy("field_name")
+        .agg(F.min("edit_seq").alias("edit_seq"))
+        .orderBy("edit_seq", "field_name")
+        .take(MOST_ADDED_COLUMNS + 1)
+    )
+    if len(names) > MOST_ADDED_COLUMNS:
+        raise ValueError(f"The edits add more than {MOST_ADDED_COLUMNS:,} columns.")
+    return [row.field_name for row in names]
+
+
 def with_added_cells(tracker: DataFrame, cells: DataFrame) -> DataFrame:
     """Put ``added_cells`` into each row's ``added_fields`` map, over what it holds already."""
     per_row = cells.groupBy("tracker_seq").agg(

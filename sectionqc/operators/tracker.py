@@ -47,19 +47,27 @@ def leading_rows(tracker: DataFrame, *fields: str) -> DataFrame:
     )
 
 
-def collapse_duplicates(tracker: DataFrame) -> DataFrame:
-    """Of rows that are equal in all record fields, keep the first. Empty cells must be null."""
+def collapse_duplicates(tracker: DataFrame, *also: Column) -> DataFrame:
+    """Of rows equal in all record fields and ``also``, keep the first. Empty cells must be null."""
     # Grouping turns -0.0 into 0.0, so the doubles are taken from the kept row instead.
     doubles = [name for name, kind in RECORD_TYPES.items() if kind.typeName() == "double"]
     grouping = (F.expr(f"{name} AS _{name}" if name in doubles else name) for name in RECORD_FIELDS)
     kept = _of_first_row([*doubles, *_extra_columns(tracker)])
     return (
-        tracker.groupBy(*grouping)
+        tracker.groupBy(*grouping, *also)
         .agg(F.min("tracker_seq").alias("tracker_seq"), *kept)
         .selectExpr(*TRACKER.names, *_extra_columns(tracker))
     )
 
 
+def filled_added_cells(tracker: DataFrame) -> Column:
+    """A row's non-empty added cells, as a list that is equal for equal cells."""
+    if ADDED_FIELDS not in tracker.columns:
+        return F.array()
+    filled = f"filter(map_entries({ADDED_FIELDS}), cell -> cell.value != '')"
+    return F.expr(f"coalesce(sort_array({filled}), array())")
+
+
 def _fill_rows(tracker: DataFrame, fills: DataFrame) -> DataFrame:
     """Fill the empty cells of the rows in ``fills``; duplicates collapse before and after.
 
@@ -103,6 +111,30 @@ def fill_upsert(tracker: DataFrame, records: DataFrame, order: str, last_seq: in
     )
 
 
+def _first_filled_added_cells() -> Column:
+    """An aggregate that merges ``added_fields`` name by name. Only edited rows are gathered."""
+    row = f"struct(tracker_seq, map_entries({ADDED_FIELDS}) AS cells)"
+    cells = f"flatten(sort_array(collect_list(if(size({ADDED_FIELDS}) > 0, {row}, null))).cells)"
+    first = "get(filter(cells, cell -> cell.key = name AND cell.value != ''), 0).value"
+    merge = f"cells -> transform(array_distinct(cells.key), name -> struct(name, {first}))"
+    return F.expr(f"map_from_entries(transform(array({cells}), {merge})[0]) AS {ADDED_FIELDS}")
+
+
+def with_displaced(tracker: DataFrame, changes: DataFrame) -> DataFrame:
+    """Where a leading row's cell holds the value in ``was``, put the one that ``changes`` have.
+
+    ``changes`` has one row per barcode, with the record fields and ``was``, a struct of them.
+    """
+    offered = changes.join(leading_rows(tracker), "barcode").select(
+        "tracker_seq", F.col("was").alias("_was"), F.struct(*VALUE_FIELDS).alias("_now")
+    )
+    cells = {
+        name: F.expr(f"if({name} = _was.{name}, coalesce(_now.{name}, {name}), {name})")
+        for name in VALUE_FIELDS
+    }
+    return tracker.join(offered, "tracker_seq", "left").withColumns(cells).drop("_was", "_now")
+
+
 def repair_duplicates(tracker: DataFrame) -> DataFrame:
     """Merge the rows of each barcode and experiment, counting them in ``merged_rows``.
 
@@ -112,7 +144,10 @@ def repair_duplicates(tracker: DataFrame) -> DataFrame:
     as_number = rf"barcode RLIKE r'\A[0-9]{{1,{BARCODE_DIGITS}}}(\.0)?\z'"
     restored = f"lpad(substring_index(barcode, '.', 1), {BARCODE_DIGITS}, '0')"
     alone = "if(barcode IS NULL OR experiment_id IS NULL, tracker_seq, null) AS _alone"
-    merged = [name for name in VALUE_FIELDS if name != "experiment_id"] + _extra_columns(tracker)
+    names = [name for name in VALUE_FIELDS if name != "experiment_id"]
+    merged = first_filled(names + _extra_columns(tracker.drop(ADDED_FIELDS)), "tracker_seq")
+    if ADDED_FIELDS in tracker.columns:
+        merged.append(_first_filled_added_cells())
     return (
         empty_as_null(tracker)
         .withColumn("barcode", F.expr(f"if({as_number}, {restored}, barcode)"))
@@ -120,7 +155,7 @@ def repair_duplicates(tracker: DataFrame) -> DataFrame:
         .agg(
             F.min("tracker_seq").alias("tracker_seq"),
             F.count("*").alias("merged_rows"),
-            *first_filled(merged, "tracker_seq"),
+            *merged,
         )
         .selectExpr(*TRACKER.names, *_extra_columns(tracker), "merged_rows")
     )

@@ -9,20 +9,26 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sectionqc.functions.values import empty_as_null
 from sectionqc.operators import edits as editing
 from sectionqc.operators.backfill import fill_from_lookups, fill_from_masks
 from sectionqc.operators.csv_import import parse_tracker_lines
 from sectionqc.operators.metrics import mask_areas
-from sectionqc.operators.tracker import collapse_duplicates, repair_duplicates, select_cohort
-from sectionqc.schemas import AREA_FIELDS, RECORD_FIELDS
+from sectionqc.operators.tracker import (
+    ADDED_FIELDS,
+    collapse_duplicates,
+    repair_duplicates,
+    select_cohort,
+)
+from sectionqc.schemas import AREA_FIELDS, RECORD_FIELDS, TABLES
 from sectionqc.sources.stored import SnapshotTable
 from sectionqc.sources.tables import Tables
 from sectionqc.sources.tracker import Tracker
-from sectionqc.sources.tracker_csv import export_csv, read_csv
+from sectionqc.sources.tracker_csv import added_columns_in, export_csv, read_csv
 from sectionqc.upkeep import merge_records
-from sectionqc.workspace import checkpointed, output_folder, run_together
+from sectionqc.workspace import checkpointed, local_frame, output_folder, run_together
 
 
 def _open(spark: SparkSession, data_dir: str, out_dir: str | None) -> tuple[Tables, Tracker, str]:
@@ -70,9 +76,11 @@ def tracker_added_columns(
     edits = tables["tracker_edits"].filter(editing.edits_added_field())
     cells = checkpointed(editing.added_cells(before.rows, edits))
     refused = editing.refused_edits(before.rows, edits)
+    edited = editing.with_added_cells(before.rows, cells)
+    names = editing.added_column_names(before.rows, edits)
     run_together(
         spark,
-        lambda: tracker.publish(editing.with_added_cells(before.rows, cells), before),
+        lambda: tracker.publish(edited, before, added_columns=names),
         lambda: SnapshotTable(spark, f"{folder}/refused_edits").publish(refused),
     )
     return cells
@@ -132,6 +140,31 @@ def tracker_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None =
     return read_csv(spark, export_csv(distinct, f"{folder}/tracker_csv"))
 
 
+def tracker_csv_sync(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Apply all edits, keep the tracker's CSV copy in step, and return that as read back.
+
+    The CSV has the added columns too: ``added_names`` lists them and ``added_values`` a row's
+    cells. From then on every change to the tracker refreshes it. Stores the ``refused_edits``.
+    """
+    tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
+    tracker = tables.tracker(f"{folder}/tracker", with_csv=True)
+    before, edits = tracker.snapshot(), tables["tracker_edits"]
+    refused = editing.refused_edits(before.rows, edits)
+    edited, names, _ = run_together(
+        spark,
+        lambda: editing.apply_all_edits(before.rows, edits),
+        lambda: editing.added_column_names(before.rows, edits),
+        lambda: SnapshotTable(spark, f"{folder}/refused_edits").publish(refused),
+    )
+    tracker.publish(edited, before, added_columns=names)
+    saved = tracker.csv_folder()
+    header = added_columns_in(spark, saved)
+    added_names = F.lit(header).cast("array<string>").alias("added_names")
+    return read_csv(spark, saved, header).select(
+        "row_no", *RECORD_FIELDS, added_names, "added_values"
+    )
+
+
 def species_cohort(
     spark: SparkSession, data_dir: str, species: str = "Mouse", project: str = "Lantern"
 ) -> DataFrame:
@@ -140,9 +173,17 @@ def species_cohort(
 
 
 def project_cohort(spark: SparkSession, data_dir: str, project: str = "Lantern") -> DataFrame:
-    """Select the tracker's experiments that edits have assigned to one project."""
+    """Select the tracker's experiments that edits have assigned to one project.
+
+    Waiting edits win over stored cells. It is an error if the tracker has rows but neither it nor
+    any edit knows a column 'project'.
+    """
     tables = Tables(spark, data_dir)
     tracked = tables["qc_tracker"]
-    cells = editing.added_cells(tracked, tables["tracker_edits"].filter("field_name = 'project'"))
-    projects = cells.selectExpr("tracker_seq", "cell_value AS project")
-    return select_cohort(tracked.join(projects, "tracker_seq", "left"), project=project)
+    edits = local_frame(spark, [], TABLES["tracker_edits"])
+    if tables.has("tracker_edits"):
+        edits = tables["tracker_edits"].filter("field_name = 'project'")
+    if not edits.isEmpty() or tracked.isEmpty():
+        tracked = editing.with_added_cells(tracked, editing.added_cells(tracked, edits))
+        tracked = tracked.withColumn("project", F.col(ADDED_FIELDS)["project"])
+    return select_cohort(tracked, project=project).drop(ADDED_FIELDS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,15 +11,19 @@ from pyspark.sql.types import StructType
 
 from sectionqc.schemas import TRACKER
 from sectionqc.sources.files import Files, Versions
+from sectionqc.sources.tracker_csv import write_csv
 
 
 @dataclass(frozen=True)
 class TrackerSnapshot:
-    """The tracker's rows at one version, and the highest row number that earlier versions used."""
+    """The tracker's rows at one version, the highest row number that earlier versions used, and
+    the columns that edits have added, in order."""
 
     rows: DataFrame
     version: int
     used_seq: int | None = None
+    added_columns: Sequence[str] = ()
+    has_csv: bool = False
 
     def last_seq(self) -> int:
         """The number after which new rows are counted; 0 for a tracker that never had a row."""
@@ -33,12 +38,17 @@ class Tracker:
 
     Args:
         seed: A Parquet table that stands for the tracker until the first version is published.
+        with_csv: Keep a CSV copy in each version, so that both change together or not at all.
+            Once a version has one, all later ones do, whoever publishes them.
     """
 
-    def __init__(self, spark: SparkSession, path: str, seed: str | None = None) -> None:
+    def __init__(
+        self, spark: SparkSession, path: str, seed: str | None = None, with_csv: bool = False
+    ) -> None:
         self.spark = spark
         self.versions = Versions(spark, path)
         self.seed = seed
+        self.with_csv = with_csv
 
     def exists(self) -> bool:
         return bool(self.versions.numbers()) or self._has_seed()
@@ -64,26 +74,44 @@ class Tracker:
             return TrackerSnapshot(self.spark.read.schema(TRACKER).parquet(self.seed), version=-1)
         notes = self.versions.notes(numbers[-1])
         rows = self._rows(numbers[-1], StructType.fromJson(notes["schema"]))
-        return TrackerSnapshot(rows, numbers[-1], notes["used_seq"])
+        added, has_csv = notes.get("added_columns", ()), notes.get("has_csv", False)
+        return TrackerSnapshot(rows, numbers[-1], notes["used_seq"], added, has_csv)
 
     def read(self) -> DataFrame:
         return self.snapshot().rows
 
+    def csv_folder(self) -> str:
+        """The folder of the current version's CSV copy."""
+        current = self.snapshot()
+        if not current.has_csv:
+            raise FileNotFoundError(f"The tracker at {self.versions.root} keeps no CSV copy.")
+        return f"{self.versions.folder(current.version)}/csv"
+
     def publish(
-        self, rows: DataFrame, based_on: TrackerSnapshot, used_seq: int | None = None
+        self,
+        rows: DataFrame,
+        based_on: TrackerSnapshot,
+        used_seq: int | None = None,
+        added_columns: Sequence[str] = (),
     ) -> DataFrame:
         """Make ``rows`` the tracker and return them as stored.
 
         Raises ``ConcurrentWriteError`` if another job has published since ``based_on`` was read,
         so that no update is lost. ``used_seq`` keeps dropped rows' numbers from being used again.
+        New ones among ``added_columns`` follow those that the tracker has.
         """
         version = based_on.version + 1
         notes = {
             "schema": rows.schema.jsonValue(),
             "used_seq": based_on.used_seq if used_seq is None else used_seq,
+            "added_columns": list(dict.fromkeys([*based_on.added_columns, *added_columns])),
+            "has_csv": self.with_csv or based_on.has_csv,
         }
         with self.versions.publishing(version, **notes) as folder:
             rows.write.parquet(f"{folder}/rows")
+            if notes["has_csv"]:
+                written = self.spark.read.schema(rows.schema).parquet(f"{folder}/rows")
+                write_csv(written, f"{folder}/csv", notes["added_columns"])
         return self._rows(version, rows.schema)
 
     def _has_seed(self) -> bool:

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 from sectionqc.operators.ordering import numbered
 from sectionqc.operators.skew import salted_join
+from sectionqc.operators.tracker import ADDED_FIELDS
 from sectionqc.schemas import RECORD, RECORD_FIELDS
 from sectionqc.sources.files import Versions, require_path
 from sectionqc.workspace import checkpointed
@@ -24,16 +28,23 @@ _DIALECT = {
 _RECORDS_PER_FILE = 1_000_000
 
 
-def export_csv(tracker: DataFrame, root: str) -> str:
-    """Publish the 21 record fields as a new CSV version under ``root`` and return its folder.
+def write_csv(tracker: DataFrame, folder: str, added_columns: Sequence[str] = ()) -> None:
+    """Write the 21 record fields and the named added columns to a new folder.
 
     Every part file has the header; taken in name order, the files list the rows in tracker order.
     """
+    added = (F.col(ADDED_FIELDS)[name] for name in added_columns)
+    rows = tracker.orderBy("tracker_seq").select(*RECORD_FIELDS, *added)
+    writer = rows.toDF(*RECORD_FIELDS, *added_columns).write
+    writer.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(folder)
+
+
+def export_csv(tracker: DataFrame, root: str) -> str:
+    """Publish the 21 record fields as a new CSV version under ``root`` and return its folder."""
     versions = Versions(tracker.sparkSession, root)
     number = versions.next_number()
     with versions.publishing(number) as folder:
-        writer = tracker.orderBy("tracker_seq").select(*RECORD_FIELDS).write
-        writer.options(**_DIALECT, maxRecordsPerFile=_RECORDS_PER_FILE).csv(f"{folder}/rows")
+        write_csv(tracker, f"{folder}/rows")
     return f"{versions.folder(number)}/rows"
 
 
@@ -52,17 +63,37 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read an export back, with each record's place from 1 as ``row_no``.
+def added_columns_in(spark: SparkSession, path: str) -> list[str]:
+    """The names that follow the 21 record fields in the header of a saved tracker."""
+    reader = spark.read.options(**(_DIALECT | {"header": False}), multiLine=True)
+    header = [name or "" for name in reader.csv(require_path(spark, path)).first() or ()]
+    if tuple(header[: len(RECORD_FIELDS)]) != RECORD_FIELDS:
+        raise ValueError(f"{path} doesn't begin with the tracker's columns.")
+    return header[len(RECORD_FIELDS) :]
 
-    A missing path, another header or a malformed line is an error.
+
+def read_csv(
+    spark: SparkSession, path: str, added_columns: Sequence[str] | None = None
+) -> DataFrame:
+    """Read a saved tracker back, with each record's place from 1 as ``row_no``.
+
+    With ``added_columns``, their cells are listed in ``added_values``, '' where empty. A missing
+    path, another header or a malformed line is an error.
     """
-    reader = spark.read.schema(RECORD).options(
-        **_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=False
+    # Added columns are read by position, since their names may differ only in case.
+    places = [f"added_{number}" for number in range(len(added_columns or ()))]
+    schema = StructType([*RECORD, *(StructField(name, StringType()) for name in places)])
+    reader = spark.read.schema(schema).options(
+        **_DIALECT, multiLine=True, mode="FAILFAST", enforceSchema=bool(places)
     )
     records = reader.csv(require_path(spark, path)).select(
-        "*", F.col("_metadata.file_name"), F.monotonically_increasing_id().alias("position")
-    )
-    return numbered(checkpointed(records), ["file_name", "position"], "row_no").select(
-        "row_no", *RECORD_FIELDS
+        *RECORD_FIELDS,
+        F.array(*(F.ifnull(name, F.lit("")) for name in places))
+        .cast("array<string>")
+        .alias("added_values"),
+        F.col("_metadata.file_name"),
+        F.monotonically_increasing_id().alias("position"),
     )
+    shown = [*RECORD_FIELDS] if added_columns is None else [*RECORD_FIELDS, "added_values"]
+    placed = numbered(checkpointed(records), ["file_name", "position"], "row_no")
+    return placed.select("row_no", *shown)

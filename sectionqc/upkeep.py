@@ -2,34 +2,47 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from contextlib import suppress
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sectionqc.functions.values import empty_as_null
 from sectionqc.operators import edits
 from sectionqc.operators.csv_import import parse_tracker_lines
-from sectionqc.operators.tracker import fill_upsert
+from sectionqc.operators.tracker import (
+    ADDED_FIELDS,
+    collapse_duplicates,
+    fill_upsert,
+    filled_added_cells,
+)
 from sectionqc.schemas import RECORD_FIELDS, TABLES
 from sectionqc.sources.files import ConcurrentWriteError
+from sectionqc.sources.stored import AppendTable
 from sectionqc.sources.tracker import Tracker
-from sectionqc.sources.tracker_csv import read_lines
+from sectionqc.sources.tracker_csv import added_columns_in, read_csv, read_lines
 from sectionqc.workspace import checkpointed, local_frame
 
 MERGE_RETRIES = 4
 
 
-def merge_records(tracker: Tracker, records: DataFrame, order: str) -> DataFrame:
+def merge_records(
+    tracker: Tracker,
+    records: DataFrame,
+    order: str,
+    prepare: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+) -> DataFrame:
     """Fill ``records`` into the tracker in the order of column ``order``, and return its rows.
 
-    If another job publishes in the meantime, the merge is repeated on top of its version.
+    ``prepare`` changes the stored rows first. If another job publishes in the meantime, both
+    steps are repeated on top of its version.
     """
 
     def merge() -> DataFrame:
         before = tracker.snapshot()
         last_seq = before.last_seq()
-        merged = fill_upsert(before.rows, records, order, last_seq)
+        merged = fill_upsert(prepare(before.rows), records, order, last_seq)
         return tracker.publish(merged, before, used_seq=last_seq)
 
     for _ in range(MERGE_RETRIES):
@@ -50,16 +63,42 @@ def set_cell(tracker: Tracker, barcode: str, field: str, value: str | None) -> D
     if field in RECORD_FIELDS:
         return tracker.publish(edits.apply_edits(before.rows, edit), before)
     cells = edits.added_cells(before.rows, edit)
-    return tracker.publish(edits.with_added_cells(before.rows, cells), before)
+    edited = edits.with_added_cells(before.rows, cells)
+    return tracker.publish(edited, before, added_columns=[field])
 
 
 def import_csv(tracker: Tracker, path: str, renames: Mapping[str, str] | None = None) -> DataFrame:
     """Fill the records of CSV files into the tracker, and return the lines that were set aside.
 
-    ``renames`` gives the record field for each column that the files call differently.
+    ``renames`` gives the record field for each column that the files call differently. The
+    lines set aside are also added, whole, to the tracker's ``quarantine``.
     """
     tracker.require()
     lines = checkpointed(parse_tracker_lines(read_lines(tracker.spark, path), renames))
     records = lines.filter("status = 'ok'").withColumn("place", F.struct("file_name", "line_no"))
+    set_aside = quarantine(tracker).append(lines.filter("status != 'ok'").drop(*RECORD_FIELDS))
     merge_records(tracker, records, "place")
-    return lines.filter("status != 'ok'").drop(*RECORD_FIELDS)
+    return set_aside
+
+
+def quarantine(tracker: Tracker) -> AppendTable:
+    """The lines that imports could not read, one version per import."""
+    return AppendTable(tracker.spark, f"{tracker.versions.root}_quarantine")
+
+
+def restore_csv(tracker: Tracker, path: str) -> DataFrame:
+    """Add the rows of a saved tracker as they are, with their added columns; returns all rows.
+
+    Rows that the tracker already has are not doubled, so an empty one becomes the saved one.
+    """
+    before, names = tracker.snapshot(), added_columns_in(tracker.spark, path)
+    last_seq = before.last_seq()
+    cells = F.map_from_arrays(F.lit(names).cast("array<string>"), "added_values")
+    saved = read_csv(tracker.spark, path, names).select(
+        (F.col("row_no") + last_seq).alias("tracker_seq"),
+        *RECORD_FIELDS,
+        F.map_filter(cells, lambda _, value: value != "").alias(ADDED_FIELDS),
+    )
+    both = empty_as_null(before.rows.unionByName(saved, allowMissingColumns=True))
+    distinct = collapse_duplicates(both, filled_added_cells(both))
+    return tracker.publish(distinct, before, last_seq, names)
