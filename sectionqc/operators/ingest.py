@@ -13,13 +13,16 @@ TRANSCRIPT_VERDICTS = ("repeated", "no_position", "no_quality", "no_feature", AC
 MAX_QV = 40
 
 
-def _judged(rows: DataFrame, verdict: Column) -> DataFrame:
+def _judged(rows: DataFrame, verdict: Column, portion: Column | None = None) -> DataFrame:
     """Each distinct row with its ``verdict``; its surplus copies follow as one 'repeated' row.
 
     ``n_rows`` tells how many delivered rows an output row stands for.
     """
+    dealt = rows
+    if portion is not None:
+        dealt = rows.withColumn("_portion", portion).repartition("_portion")
     return (
-        rows.groupBy(*rows.columns)
+        dealt.groupBy(*dealt.columns)
         .agg(F.count("*").alias("_copies"))
         .withColumn("_verdict", verdict)
         .selectExpr(
@@ -29,15 +32,23 @@ def _judged(rows: DataFrame, verdict: Column) -> DataFrame:
     )
 
 
-def judge_transcripts(transcripts: DataFrame) -> DataFrame:
-    """Sort molecules into ``TRANSCRIPT_VERDICTS``. Controls and poor calls are valid data."""
+def id_range() -> Column:
+    """Cuts an experiment into runs of 65,536 molecule ids, which keep copies together."""
+    return F.shiftright("transcript_id", 16)
+
+
+def judge_transcripts(transcripts: DataFrame, portion: Column | None = None) -> DataFrame:
+    """Sort molecules into ``TRANSCRIPT_VERDICTS``. Controls and poor calls are valid data.
+
+    With ``portion``, which copies must share, the shuffle that finds them partitions by it.
+    """
     verdict = (
         F.when(~has_position(), "no_position")
         .when(F.expr(f"qv IS NULL OR qv NOT BETWEEN 0 AND {MAX_QV}"), "no_quality")
         .when(F.expr("is_gene IS NULL OR coalesce(feature_name, '') = ''"), "no_feature")
         .otherwise(ACCEPTED)
     )
-    return _judged(transcripts, verdict)
+    return _judged(transcripts, verdict, portion)
 
 
 def transcript_report(judged: DataFrame) -> DataFrame:

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from sectionqc.functions.bitsets import with_each_id, with_id_bit
 from sectionqc.functions.grid import has_position, square_columns
+from sectionqc.operators import skew
 from sectionqc.operators.bins import passes_filter
 from sectionqc.operators.ordering import window_by
-from sectionqc.operators.skew import broadcast_or_salted_join
 from sectionqc.settings import DEFAULTS, Settings
+from sectionqc.workspace import checkpointed_with_count
 
 FINEST_EDGE_UM = 20
 ZOOM_LEVELS = 6
@@ -67,7 +68,8 @@ def preview_sample(
     """The ``size`` molecules of each experiment with the lowest hashes, and ``n_eligible``.
 
     Counting the hashes by magnitude tells exactly which magnitudes hold the lowest ones, so only
-    a few times ``size`` rows of an experiment are ever ranked, however large it is.
+    a few times ``size`` rows of an experiment are ever ranked, however large it is. With too many
+    experiments to broadcast those limits, each task ranks its own rows and sends only its lowest.
     """
     molecule = ["experiment_path", "transcript_id"]
     draw = F.shiftrightunsigned(F.xxhash64(*molecule), 1)
@@ -75,7 +77,7 @@ def preview_sample(
     eligible = transcripts.filter(passes_filter(settings) & has_position())
     experiment = window_by("experiment_path")
     words = with_id_bit(eligible).groupBy("experiment_path", "word")
-    limits = (
+    limits, n_experiments = checkpointed_with_count(
         with_each_id(words.agg(F.bit_or("bit").alias("ids")))
         .groupBy("experiment_path", magnitude.alias("magnitude"))
         .agg(F.count("*").alias("n"))
@@ -86,26 +88,31 @@ def preview_sample(
             F.expr(f"max(if(n_lower < {size}, magnitude, null)) AS last_magnitude"),
         )
     )
-    shown = [*molecule, "feature_name", "x_um", "y_um", "n_eligible"]
+    if n_experiments <= skew.BROADCAST_ROWS:
+        eligible = eligible.join(F.broadcast(limits), "experiment_path")
+        eligible = eligible.filter(magnitude <= F.col("last_magnitude"))
+    shown = [*molecule, "feature_name", "x_um", "y_um"]
     return (
-        broadcast_or_salted_join(eligible, limits, ["experiment_path"], ["transcript_id"])
-        .filter(magnitude <= F.col("last_magnitude"))
-        .select(*shown)
-        .distinct()
-        .withColumn("place", F.row_number().over(experiment.orderBy(draw, "transcript_id")))
+        eligible.withColumn("place", F.dense_rank().over(experiment.orderBy(draw, "transcript_id")))
         .filter(F.col("place") <= size)
         .select(*shown)
+        .distinct()
+        .join(limits, "experiment_path")
+        .select(*shown, "n_eligible")
     )
 
 
 def coverage_sketches(transcripts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """Per experiment, the filtered count and HyperLogLog sketches of its genes and bins."""
+    """Per ``source_file`` and experiment: the filtered count, HyperLogLog sketches of its genes
+    and bins, and a ``digest`` by which the same rows are recognised in any order."""
+    row_hash = F.hash("transcript_id", "feature_name", "x_um", "y_um")
     gene_hash = F.when(F.col("feature_name").isNotNull(), F.xxhash64("feature_name"))
     bin_hash = F.xxhash64("experiment_path", *square_columns("bin", settings.bin_um))
     return (
         transcripts.filter(passes_filter(settings))
-        .groupBy("experiment_path")
+        .groupBy("source_file", "experiment_path")
         .agg(
+            F.sum(row_hash).alias("digest"),
             F.count("*").alias("n_transcripts"),
             F.hll_sketch_agg(gene_hash, _SKETCH_BITS).alias("genes"),
             F.hll_sketch_agg(F.when(has_position(), bin_hash), _SKETCH_BITS).alias("bins"),

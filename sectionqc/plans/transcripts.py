@@ -18,9 +18,10 @@ def transcript_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     The table ``transcripts`` has a folder per ``verdict``: 'accepted' is the data, the others are
     the quarantine. Both change together, and only for the experiments that are loaded.
     """
-    judged = ingest.judge_transcripts(Tables(spark, data_dir).checked("transcripts"))
+    delivered = Tables(spark, data_dir).checked("transcripts")
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/transcripts", split_by=["verdict"])
-    return ingest.transcript_report(table.replace(judged))
+    judged = ingest.judge_transcripts(delivered, table.portion(ingest.id_range()))
+    return ingest.transcript_report(table.replace(judged, clustered=True))
 
 
 def filtered_transcripts(
@@ -103,15 +104,19 @@ def transcript_preview_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def coverage_counts_approx(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery_no: int = 0
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, delivery_no: int | None = None
 ) -> DataFrame:
     """Estimate distinct genes and covered bins from sketches that accumulate over deliveries.
 
-    Each delivery is sketched once under its number; earlier ones are not read again.
+    Files are known by path and content, so each counts once however often it is offered, and
+    earlier ones need not be kept. A ``delivery_no`` that was used for other files is an error.
     """
     tables = Tables(spark, data_dir)
     sketches = AppendTable(spark, f"{output_folder(spark, out_dir)}/coverage_sketches")
-    sketches.append(
-        overviews.coverage_sketches(tables["transcripts"], tables.settings), delivery_no
-    )
+    new = overviews.coverage_sketches(tables.with_source_file("transcripts"), tables.settings)
+    if sketches.exists():
+        new = new.join(sketches.read(), ["source_file", "experiment_path", "digest"], "anti")
+    if delivery_no in sketches.versions.numbers() and not new.isEmpty():
+        raise ValueError(f"Delivery {delivery_no} is already stored, with other transcripts.")
+    sketches.append(new, delivery_no)
     return overviews.coverage_estimates(sketches.read())

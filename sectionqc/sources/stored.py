@@ -11,8 +11,10 @@ from pyspark.sql.types import StructType
 
 from sectionqc.operators.skew import broadcast_or_salted_join
 from sectionqc.sources.files import Versions
+from sectionqc.workspace import on_one_machine, shuffle_partitions
 
-CORES_PER_SHARD = 4
+SHARDS_SETTING = "spark.sectionqc.shards"
+_LOCAL_SHARDS, _CLUSTER_SHARDS = 2, 256
 
 # With more shards than this, rows are shuffled first, or every task would write to all of them.
 UNSHUFFLED_SHARDS = 4
@@ -75,14 +77,16 @@ class KeyedTable(_StoredTable):
     """A table in which each write replaces all rows of the keys it brings, and no others.
 
     A write costs only what it brings. Rows lie in hash shards of the first key column and are
-    sorted by key, so reading one key opens one shard and skips most of it. The number of shards
-    follows the cluster's size, which keeps the file count sane where a folder per key wouldn't.
+    sorted by key, so reading one key opens one shard and skips most of it. Shards keep the file
+    count sane where a folder per key wouldn't.
 
     Args:
         keys: The columns whose values a write replaces.
         split_by: Columns with few values that get folders of their own.
         base: Rows that count as stored before the first write. They are never copied.
         one_row_per_key: No key can be hot, so reading needs no salting.
+        shards: How many a write makes; by default the session's ``spark.sectionqc.shards``, or
+            else 256 on a cluster and 2 on one machine.
     """
 
     def __init__(
@@ -94,6 +98,7 @@ class KeyedTable(_StoredTable):
         file_format: str = "parquet",
         base: DataFrame | None = None,
         one_row_per_key: bool = False,
+        shards: int | None = None,
     ) -> None:
         super().__init__(spark, path)
         self.keys = list(keys)
@@ -101,23 +106,37 @@ class KeyedTable(_StoredTable):
         self.file_format = file_format
         self.base = base
         self.one_row_per_key = one_row_per_key
+        usual = _LOCAL_SHARDS if on_one_machine(spark) else _CLUSTER_SHARDS
+        self.shards = shards or int(spark.conf.get(SHARDS_SETTING, str(usual)))
+
+    def portion(self, part: Column) -> Column:
+        """A number to shuffle rows by, after which they can be stored as ``clustered``.
+
+        Each portion lies in one shard, and a key's rows share a portion if they share ``part``.
+        """
+        per_shard = max(1, 8 * shuffle_partitions(self.spark) // self.shards)
+        key = F.col(self.keys[0])
+        return _shard(key, self.shards) * per_shard + F.pmod(F.hash(key, part), F.lit(per_shard))
 
     def publish(self, rows: DataFrame, clustered: bool = False) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored.
 
         Args:
-            clustered: Each input partition holds only a few keys, so no shuffle is needed.
+            clustered: Each input partition holds only a few shards, so no shuffle is needed.
         """
         return self._store(rows, self.versions.next_number(), whole=True, clustered=clustered)
 
-    def replace(self, rows: DataFrame, keys: DataFrame | None = None) -> DataFrame:
+    def replace(
+        self, rows: DataFrame, keys: DataFrame | None = None, clustered: bool = False
+    ) -> DataFrame:
         """Store ``rows`` in place of their keys' earlier rows and return them as stored.
 
         Args:
             keys: All keys to replace, if some of them have no rows now.
+            clustered: As for ``publish``.
         """
         number = self.versions.next_number()
-        return self._store(rows, number, whole=number == 0 and self.base is None, keys=keys)
+        return self._store(rows, number, number == 0 and self.base is None, keys, clustered)
 
     def read(self, key: str | None = None) -> DataFrame:
         """The current rows: all, or those whose first key column equals ``key``."""
@@ -168,8 +187,7 @@ class KeyedTable(_StoredTable):
         keys: DataFrame | None = None,
         clustered: bool = False,
     ) -> DataFrame:
-        shards = max(1, self.spark.sparkContext.defaultParallelism // CORES_PER_SHARD)
-        folders = [*self.split_by, "shard"]
+        shards, folders = self.shards, [*self.split_by, "shard"]
         sharded = rows.withColumn("shard", _shard(F.col(self.keys[0]), shards))
         if shards > UNSHUFFLED_SHARDS and not clustered:
             sharded = sharded.hint("rebalance", *folders)

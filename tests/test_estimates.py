@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from sectionqc import Tables
@@ -10,7 +11,7 @@ from sectionqc.jobs import defining_sql
 from sectionqc.operators.curves import COARSE, EXACT, density_curves
 from sectionqc.operators.overviews import preview_sample
 from sectionqc.plans import cohorts, transcripts
-from tests.support import assert_same_rows, frame, sql_result, write_tables
+from tests.support import arrow_table, assert_same_rows, frame, sql_result, write_tables
 
 
 def assert_rank_within(values, estimate, percent, tolerance):
@@ -97,6 +98,24 @@ def test_coverage_adds_up_over_deliveries(spark, tmp_path):
     deliver(2, ["Aa", "Bb", None])
     totals = deliver(2, ["Aa", "Bb", None])
     assert_same_rows(totals, [("experiment", "a", 5, 3, 2), ("all", "", 5, 3, 2)])
+    with pytest.raises(ValueError, match="already stored"):
+        deliver(2, ["Cc"])
+
+
+def test_coverage_tells_deliveries_apart_by_their_files(spark, tmp_path):
+    inbox = tmp_path / "transcripts.parquet"
+    inbox.mkdir()
+
+    def deliver(name, *genes):
+        calls = [
+            {"experiment_path": "a", "is_gene": True, "qv": 30.0, "feature_name": g} for g in genes
+        ]
+        pq.write_table(arrow_table("transcripts", calls), inbox / name)
+        return transcripts.coverage_counts_approx(spark, tmp_path, tmp_path / "out").first()[2:4]
+
+    assert deliver("first", "Aa") == (1, 1)
+    assert deliver("second", "Aa", "Bb") == (3, 2)
+    assert deliver("first", "Cc") == deliver("first", "Cc") == (4, 3)
 
 
 def test_previews_are_uniform_samples(spark, data_dir):
