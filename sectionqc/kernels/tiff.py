@@ -1,9 +1,11 @@
 """Finding and decoding the separately stored chunks (tiles or strips) of a greyscale TIFF."""
 
-import re
+import math
 import struct
 import zlib
 from collections.abc import Iterator
+from itertools import islice
+from xml.etree import ElementTree
 
 import numpy as np
 import pyarrow as pa
@@ -29,8 +31,12 @@ _TAGS = {
 _VALUE_TYPES = {1: "u1", 2: "u1", 3: "u2", 4: "u4", 16: "u8"}
 _UNCOMPRESSED, _DEFLATE = (1,), (8, 32946)
 
+# Micrometres per OME length unit; the micro sign and the Greek letter are both in use.
+_UNITS = {"nm": 0.001, "µm": 1.0, "μm": 1.0, "um": 1.0, "mm": 1000.0}
+_COARSEST_UM = 100
+
 # What a damaged or unsupported file raises.
-BAD_FILE = (ValueError, KeyError, IndexError, struct.error, zlib.error, FileNotFoundError)
+BAD_FILE = (ValueError, LookupError, ArithmeticError, OSError, struct.error, zlib.error)
 
 
 def _read(file: pa.NativeFile, offset: int, length: int) -> bytes:
@@ -66,16 +72,54 @@ def _pages(file: pa.NativeFile) -> Iterator[dict]:
         (offset,) = pointer.unpack(table[-pointer.size :])
 
 
-def list_chunks(file: pa.NativeFile, pixel_um: float) -> Iterator[dict]:
-    """Where each chunk of each full-size page lies, in the file and on the slide.
+def _stated(page: dict) -> dict[str, str]:
+    """The attributes of the first ``Pixels`` and ``Plane`` in a page's OME description."""
+    description = bytes(page.get("description", [])).rstrip(b"\0")
+    try:
+        elements = list(ElementTree.fromstring(description).iter())
+    except ElementTree.ParseError:
+        return {}
+    first = {element.tag.rpartition("}")[2]: element.attrib for element in reversed(elements)}
+    return first.get("Pixels", {}) | first.get("Plane", {})
+
+
+def _micrometres(stated: dict[str, str], name: str, default: float | None) -> float | None:
+    if name not in stated:
+        return default
+    unit = stated.get(f"{name}Unit", "µm")
+    if unit not in _UNITS:
+        raise ValueError(f"the unit {unit} is not supported")
+    return round(float(stated[name]) * _UNITS[unit], 9)
+
+
+def _planes(file: pa.NativeFile) -> tuple[list[dict], dict[str, str]]:
+    """The pages that are focal planes, and what the description states."""
+    pages = (page for page in _pages(file) if not page.get("subfile_type", [0])[0] & 1)
+    if (first := next(pages, None)) is None:
+        raise ValueError("the file has no page")
+    stated = _stated(first)
+    if "SizeZ" not in stated:
+        return [first, *pages], stated
+    planes = [first, *islice(pages, int(stated["SizeZ"]) - 1)]
+    if len(planes) < int(stated["SizeZ"]):
+        raise ValueError(f"it has {len(planes)} of its {stated['SizeZ']} planes")
+    return planes, stated
+
 
-    Pixel size and stage position come from the OME description, if the first page has one.
+def list_chunks(file: pa.NativeFile, pixel_um: float | None) -> Iterator[dict]:
+    """Where each stored chunk of each focal plane lies, in the file and on the slide.
+
+    ``pixel_um`` is the pixel size of a file that doesn't state its own.
     """
-    pages = [page for page in _pages(file) if not page.get("subfile_type", [0])[0] & 1]
-    text = bytes(pages[0].get("description", [])).decode(errors="replace")
-    stated = dict(re.findall(r'\b(PhysicalSizeX|PositionX|PositionY)="([^"]+)"', text))
-    scale = float(stated.get("PhysicalSizeX", pixel_um))
-    for z_plane, page in enumerate(pages):
+    planes, stated = _planes(file)
+    across = _micrometres(stated, "PhysicalSizeX", pixel_um)
+    down = _micrometres(stated, "PhysicalSizeY", across)
+    left, top = (_micrometres(stated, f"Position{axis}", 0.0) for axis in "XY")
+    if across is None or not (0 < across <= _COARSEST_UM and 0 < down <= _COARSEST_UM):
+        raise ValueError("it states no usable pixel size")
+    if not math.isfinite(left + top):
+        raise ValueError("it states no usable position")
+    for z_plane, page in enumerate(planes):
         tags = {"compression": 1, "predictor": 1, "samples": 1}
         tags.update({name: values[0] for name, values in page.items() if values})
         if tags["compression"] not in _UNCOMPRESSED + _DEFLATE:
@@ -83,8 +127,11 @@ def list_chunks(file: pa.NativeFile, pixel_um: float) -> Iterator[dict]:
         if tags["samples"] != 1 or tags["bits"] not in (8, 16):
             raise ValueError("not an 8-bit or 16-bit greyscale image")
         step_x, step_y = (tags.get(f"chunk_{side}", tags[side]) for side in ("width", "height"))
+        columns, rows = -(-tags["width"] // step_x), -(-tags["height"] // step_y)
+        if not len(page["offsets"]) == len(page["lengths"]) == columns * rows:
+            raise ValueError("its chunks don't cover the image")
         for number, (offset, length) in enumerate(zip(page["offsets"], page["lengths"])):
-            row, column = divmod(number, -(-tags["width"] // step_x))
+            row, column = divmod(number, columns)
             if length:
                 yield {
                     "z_plane": z_plane,
@@ -94,27 +141,46 @@ def list_chunks(file: pa.NativeFile, pixel_um: float) -> Iterator[dict]:
                     "is_deflated": tags["compression"] in _DEFLATE,
                     "is_differenced": tags["predictor"] == 2,
                     "stored_width": step_x,
-                    "width": min(step_x, tags["width"] - column * step_x),
-                    "height": min(step_y, tags["height"] - row * step_y),
-                    "x_um": float(stated.get("PositionX", 0)) + column * step_x * scale,
-                    "y_um": float(stated.get("PositionY", 0)) + row * step_y * scale,
-                    "pixel_um": scale,
+                    "first": [row * step_y, column * step_x],
+                    "shape": [
+                        min(step_y, tags["height"] - row * step_y),
+                        min(step_x, tags["width"] - column * step_x),
+                    ],
+                    "origin_um": [top, left],
+                    "pixel_um": [down, across],
                 }
 
 
-def shrink_chunk(file: pa.NativeFile, chunk: dict, target_um: float, edge: int) -> Iterator[dict]:
-    """A chunk's coarse tiles: per pixel, the summed 16-bit ``light`` of ``n`` fine pixels."""
-    data = _read(file, chunk["offset"], chunk["length"])
+def chunk_bytes(file: pa.NativeFile, chunk: dict) -> bytes:
+    return _read(file, chunk["offset"], chunk["length"])
+
+
+def _light(data: bytes, chunk: dict) -> np.ndarray:
+    """A chunk's pixels on the 16-bit scale."""
     values = np.frombuffer(zlib.decompress(data) if chunk["is_deflated"] else data, chunk["dtype"])
-    white = np.iinfo(values.dtype).max
-    light = values.reshape(-1, chunk["stored_width"])
+    (height, width), stored_width = chunk["shape"], chunk["stored_width"]
+    if len(values) < height * stored_width:
+        raise ValueError("a chunk lacks pixels")
+    light = values[: height * stored_width].reshape(height, stored_width)
     if chunk["is_differenced"]:
         light = light.cumsum(axis=1, dtype=values.dtype.newbyteorder("="))
-    light = light[: chunk["height"], : chunk["width"]]
+    return light[:, :width].astype(np.uint16) * (65535 // np.iinfo(values.dtype).max)
 
-    places, counts, corner, shape = [], [], [], []
-    for axis, origin in enumerate((chunk["y_um"], chunk["x_um"])):
-        centres = origin + (np.arange(light.shape[axis]) + 0.5) * chunk["pixel_um"]
+
+def shrink_chunk(
+    data: bytes, chunk: dict, target_um: float, edge: int
+) -> Iterator[tuple[tuple[int, int], np.ndarray]]:
+    """A chunk's part of each tile (x, y): per pixel, the summed light and the number of samples.
+
+    A stored pixel is sampled at its centre. One that is larger than a target pixel is first split
+    evenly, so that no target pixel within the image goes without a sample.
+    """
+    light, places, counts, corner, shape = _light(data, chunk), [], [], [], []
+    for axis, size in enumerate(chunk["pixel_um"]):
+        splits = math.ceil(size / target_um)
+        light = light.repeat(splits, axis) if splits > 1 else light
+        samples = chunk["first"][axis] * splits + np.arange(light.shape[axis]) + 0.5
+        centres = chunk["origin_um"][axis] + samples * (size / splits)
         coarse, first, n = np.unique(centres // target_um, return_index=True, return_counts=True)
         light = np.add.reduceat(light, first, axis=axis, dtype=np.int64)
         corner.append(int(coarse[0] // edge))
@@ -123,7 +189,7 @@ def shrink_chunk(file: pa.NativeFile, chunk: dict, target_um: float, edge: int)
         shape.append(places[axis][-1] // edge + 1)
 
     sums = np.zeros((2, shape[0] * edge, shape[1] * edge), np.int64)
-    sums[:, places[0][:, None], places[1]] = light * (65535 // white), np.outer(*counts)
+    sums[:, places[0][:, None], places[1]] = light, np.outer(*counts)
     for y, x in np.ndindex(*shape):
-        tile = sums[:, y * edge : (y + 1) * edge, x * edge : (x + 1) * edge].reshape(2, -1)
-        yield {"tile_x": corner[1] + x, "tile_y": corner[0] + y, "light": tile[0], "n": tile[1]}
+        tile = sums[:, y * edge : (y + 1) * edge, x * edge : (x + 1) * edge]
+        yield (corner[1] + x, corner[0] + y), tile.reshape(2, -1)

@@ -7,9 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sectionqc.operators import ingest, masks, stain
 from sectionqc.operators.bins import occupied_bins
 from sectionqc.operators.metrics import mask_areas
-from sectionqc.operators.summaries import files_named
 from sectionqc.pipeline import QcPipeline
-from sectionqc.schemas import IMAGE_FILE
 from sectionqc.sources.files import save_files
 from sectionqc.sources.images import decode_images
 from sectionqc.sources.stored import KeyedTable, SnapshotTable
@@ -74,10 +72,11 @@ def stain_image_ingest(
 ) -> DataFrame:
     """Decode the stain image files into the table ``stain_tiles``, and store ``image_problems``.
 
-    ``images`` lists ``experiment_path`` and ``file_path``; by default all images on the share.
+    ``images`` lists ``experiment_path`` and ``file_path``; by default all of the site's images.
+    An experiment whose image has a problem keeps the tiles that it had.
     """
     if images is None:
-        images = files_named(Tables(spark, data_dir)["bundle_files"], IMAGE_FILE)
+        images = Tables(spark, data_dir).images()
     folder = output_folder(spark, out_dir)
     tiles, problems = decode_images(images)
     stored, _ = run_together(

@@ -7,7 +7,9 @@ and shrinks its own byte ranges, and a shuffle joins the parts of each tile.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Callable, Iterator
+from contextlib import nullcontext
 from itertools import groupby, islice
 from operator import itemgetter
 from typing import NamedTuple
@@ -18,26 +20,29 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from sectionqc.kernels.storage import locate
-from sectionqc.kernels.tiff import BAD_FILE, list_chunks, shrink_chunk
+from sectionqc.kernels.storage import open_file
+from sectionqc.kernels.tiff import BAD_FILE, chunk_bytes, list_chunks, shrink_chunk
+from sectionqc.operators.skew import broadcast_or_salted_join
 from sectionqc.operators.stain import PIXEL_UM, TILE_EDGE_PIXELS
 from sectionqc.schemas import TILE
 from sectionqc.sources.files import default_system
-from sectionqc.workspace import checkpointed
+from sectionqc.workspace import shuffle_partitions, staged
 
 _SOURCE = "experiment_path string, file_path string, problem string, z_plane int"
-_CHUNKS = f"""{_SOURCE}, offset long, length long, dtype string, is_deflated boolean,
-    is_differenced boolean, stored_width long, width long, height long,
-    x_um double, y_um double, pixel_um double"""
+_CHUNKS = f"""{_SOURCE}, offset long, length long, data binary, dtype string, is_deflated boolean,
+    is_differenced boolean, stored_width long, first array<long>, shape array<long>,
+    origin_um array<double>, pixel_um array<double>"""
 _PARTS = f"{_SOURCE}, tile_x long, tile_y long, light array<long>, n array<long>"
 
 # Chunks within this many bytes of a file stay together, so that a task reads in long runs.
 _RUN_BYTES = 16 << 20
 _ROWS_PER_BATCH = 512
+# A task adds up the parts of at most this many tiles before it hands them on.
+_OPEN_TILES = 20_000
 
 
 class DecodedImages(NamedTuple):
-    """The tiles that could be read, and each ``problem`` of the files that had one."""
+    """The tiles of the sound images, and the first ``problem`` of each file that has one."""
 
     tiles: DataFrame
     problems: DataFrame
@@ -57,56 +62,73 @@ def _map_rows(
     return rows.mapInArrow(apply, schema)
 
 
-def decode_images(files: DataFrame, pixel_um: float = PIXEL_UM) -> DecodedImages:
-    """Decode the images at ``file_path`` into tiles of their ``experiment_path``.
+def decode_images(files: DataFrame, pixel_um: float | None = None) -> DecodedImages:
+    """Decode images into tiles of their ``experiment_path``.
 
-    Each page is a focal plane. Fine pixels are averaged, and what a tile has beyond the image is
-    black. Wholly black tiles were never imaged and are left out. An experiment may have several
-    files with different stage positions.
+    An image is read from its ``content`` if ``files`` have that column, else from ``file_path``.
+    Fine pixels are averaged, coarse ones repeated, and what a tile has beyond the image is black.
+    Only chunks that a file doesn't store give no tiles. An experiment may have several files with
+    different stage positions; if any of them has a problem, it gets no tiles at all.
 
     Args:
-        pixel_um: The pixel size of files that don't state theirs.
+        pixel_um: The pixel size of files that don't state theirs, which are otherwise unreadable.
     """
-    system = default_system(files.sparkSession)
-
-    def opened(path: str) -> pa.NativeFile:
-        file_system, inner = locate(path, system)
-        return file_system.open_input_file(inner)
+    spark, has_content = files.sparkSession, "content" in files.columns
+    system = default_system(spark)
 
     def find(entries: list[dict]) -> Iterator[dict]:
         for entry in entries:
             try:
-                with opened(entry["file_path"]) as file:
-                    yield from (entry | chunk for chunk in list_chunks(file, pixel_um))
+                if has_content:
+                    file = pa.BufferReader(entry.pop("content") or b"")
+                    for chunk in list_chunks(file, pixel_um):
+                        yield entry | chunk | {"data": chunk_bytes(file, chunk)}
+                else:
+                    with open_file(entry["file_path"], system) as file:
+                        yield from (entry | chunk for chunk in list_chunks(file, pixel_um))
             except BAD_FILE as error:
                 yield entry | {"problem": str(error)}
 
+    def summed_parts(chunks: Iterator[dict], file: pa.NativeFile | None) -> Iterator[tuple]:
+        sums = defaultdict(int)
+        for chunk in chunks:
+            if chunk["problem"] is not None:
+                raise ValueError(chunk["problem"])
+            data = chunk["data"] if has_content else chunk_bytes(file, chunk)
+            for place, part in shrink_chunk(data, chunk, PIXEL_UM, TILE_EDGE_PIXELS):
+                sums[(*place, chunk["z_plane"])] += part
+            if len(sums) >= _OPEN_TILES:
+                yield from sums.items()
+                sums.clear()
+        yield from sums.items()
+
     def shrink(chunks: list[dict]) -> Iterator[dict]:
-        yield from (chunk for chunk in chunks if chunk["problem"] is not None)
-        sound = (chunk for chunk in chunks if chunk["problem"] is None)
-        for path, run in groupby(sound, itemgetter("file_path")):
-            with opened(path) as file:
-                for chunk in run:
-                    try:
-                        parts = shrink_chunk(file, chunk, PIXEL_UM, TILE_EDGE_PIXELS)
-                        yield from (chunk | part for part in parts)
-                    except BAD_FILE as error:
-                        yield chunk | {"problem": str(error)}
-
-    tasks = files.sparkSession.sparkContext.defaultParallelism
-    sources = files.select("experiment_path", "file_path").repartition(tasks)
+        for (experiment, path), run in groupby(chunks, itemgetter("experiment_path", "file_path")):
+            source = {"experiment_path": experiment, "file_path": path}
+            try:
+                with nullcontext() if has_content else open_file(path, system) as file:
+                    for (x, y, z), (light, n) in summed_parts(run, file):
+                        yield dict(source, tile_x=x, tile_y=y, z_plane=z, light=light, n=n)
+            except BAD_FILE as error:
+                yield source | {"problem": str(error)}
+
+    tasks, source = shuffle_partitions(spark), ["experiment_path", "file_path"]
+    entries = files.select(*source, "content") if has_content else files[source].repartition(tasks)
     chunks = (
-        _map_rows(sources, find, _CHUNKS)
+        _map_rows(entries, find, _CHUNKS)
         .repartition(tasks, "file_path", F.expr(f"offset div {_RUN_BYTES}"))
         .sortWithinPartitions("file_path", "offset")
     )
-    shrunk = checkpointed(_map_rows(chunks, shrink, _PARTS))
-    problems = shrunk.filter("problem IS NOT NULL").select(*sources.columns, "problem")
-    return DecodedImages(_as_tiles(shrunk), problems.distinct())
+    shrunk = staged(_map_rows(chunks, shrink, _PARTS))
+    troubled = shrunk.dropna(subset="problem").groupBy(*source)
+    problems = troubled.agg(F.min("problem").alias("problem"))
+    unsound = problems.select("experiment_path").distinct()
+    sound = broadcast_or_salted_join(shrunk, unsound, ["experiment_path"], TILE, "anti")
+    return DecodedImages(_as_tiles(sound), problems)
 
 
 def _as_tiles(shrunk: DataFrame) -> DataFrame:
-    """Add up the parts of each tile, which are as many as the chunks that meet in it."""
+    """Add up the parts of each tile, which are no more than the chunks that meet in it."""
 
     def total(name: str) -> str:
         return f"""aggregate(slice(parts.{name}, 2, size(parts)), parts[0].{name},
@@ -114,13 +136,8 @@ def _as_tiles(shrunk: DataFrame) -> DataFrame:
 
     brightness = "(light, n) -> int(rint(light / greatest(n, 1) / 257))"
     return (
-        shrunk.filter("problem IS NULL")
-        .groupBy(*TILE, "z_plane")
-        .agg(
-            F.collect_list(F.struct("light", "n")).alias("parts"),
-            F.max(F.array_max("light")).alias("peak"),
-        )
-        .filter("peak > 0")
+        shrunk.groupBy(*TILE, "z_plane")
+        .agg(F.collect_list(F.struct("light", "n")).alias("parts"))
         .selectExpr(
             *TILE, "z_plane", f"zip_with({total('light')}, {total('n')}, {brightness}) AS pixels"
         )

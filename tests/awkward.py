@@ -5,8 +5,11 @@ from __future__ import annotations
 import random
 from datetime import date, datetime, timedelta
 
+import numpy as np
+
 from sectionqc.schemas import MASK_CLASSES, NEEDED_FILES, RECORD_FIELDS, RECORD_TYPES
 from tests.support import INF, NAN
+from tests.tiffs import tiff_file
 
 FOLDERS = [
     "output-AB12__01__0000000123__20240229__101010",
@@ -255,6 +258,16 @@ def _csv_lines(rng: random.Random) -> list[dict]:
     return rows
 
 
+def _images() -> list[dict]:
+    planes = np.random.default_rng(0).integers(0, 90, (2, 20, 30), np.uint8)
+    sound = tiff_file(planes, ome='<Pixels SizeZ="2" PhysicalSizeX="4" PhysicalSizeY="7"/>')
+    contents = [sound, sound[:-9], sound, None, sound]
+    return [
+        {"file_path": f"{folder}/morphology.ome.tif", "content": content}
+        for folder, content in zip(FOLDERS, contents)
+    ]
+
+
 def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
     rng = random.Random(seed)
     panels = {
@@ -265,6 +278,7 @@ def awkward_tables(seed: int = 0) -> dict[str, list[dict]]:
         "transcripts": _transcripts(rng),
         "mask_bins": _masks(rng),
         "stain_tiles": _stain(rng),
+        "stain_files": _images(),
         "bundle_files": _files(rng),
         "run_requests": _requests(rng),
         "qc_tracker": _tracker(rng),

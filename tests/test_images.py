@@ -14,6 +14,7 @@ from sectionqc.plans.masks import mask_image_export, stain_image_ingest
 from sectionqc.schemas import AREA_CLASSES, IMAGE_FILE
 from sectionqc.sources.stored import KeyedTable, SnapshotTable
 from tests.support import assert_same_rows, sql_result, write_tables
+from tests.tiffs import tiff_file
 
 
 def read_page(path: str) -> np.ndarray:
@@ -70,57 +71,12 @@ def test_exporting_again_replaces_an_experiments_pages(spark, tmp_path):
     )
 
 
-def tiff_file(planes, order="<", big=False, tile=None, compression=1, differenced=False) -> bytes:
-    """A multi-page OME-TIFF with 1.25 µm pixels, in strips of 7 rows or in square tiles."""
-    word = order + ("Q" if big else "I")
-    size = struct.calcsize(word)
-    file = bytearray(b"II" if order == "<" else b"MM")
-    file += struct.pack(order + "3H", 43, 8, 0) if big else struct.pack(order + "H", 42)
-    link_at = len(file)
-    file += bytes(size)
-
-    def appended(data: bytes) -> int:
-        file.extend(data)
-        return len(file) - len(data)
-
-    def entry(tag: int, values) -> bytes:
-        is_text = isinstance(values, bytes)
-        data = values if is_text else struct.pack(f"{order}{len(values)}I", *values)
-        slot = data.ljust(size, b"\0") if len(data) <= size else struct.pack(word, appended(data))
-        return struct.pack(f"{order}HH{word[1]}", tag, 2 if is_text else 4, len(values)) + slot
-
-    for plane in planes:
-        height, width = plane.shape
-        down, across = (tile, tile) if tile else (7, width)
-        padded = np.pad(plane, [(0, -height % tile), (0, -width % tile)], "edge") if tile else plane
-        chunks = []
-        for y, x in np.ndindex(-(-height // down), -(-width // across)):
-            part = padded[y * down : (y + 1) * down, x * across : (x + 1) * across]
-            part = np.diff(part, axis=1, prepend=0) if differenced else part
-            raw = part.astype(plane.dtype.newbyteorder(order)).tobytes()
-            chunks.append(zlib.compress(raw) if compression == 8 else raw)
-        offsets, lengths = [appended(chunk) for chunk in chunks], [len(chunk) for chunk in chunks]
-        tags = {256: [width], 257: [height], 258: [8 * plane.itemsize], 259: [compression]}
-        tags |= {270: b'<Pixels PhysicalSizeX="1.25"/>\0', 317: [2 if differenced else 1]}
-        if tile:
-            tags |= {322: [tile], 323: [tile], 324: offsets, 325: lengths}
-        else:
-            tags |= {273: offsets, 278: [down], 279: lengths}
-        entries = b"".join(entry(tag, tags[tag]) for tag in sorted(tags))
-        start = appended(
-            struct.pack(word if big else order + "H", len(tags)) + entries + bytes(size)
-        )
-        struct.pack_into(word, file, link_at, start)
-        link_at = len(file) - size
-    return bytes(file)
-
-
 def share_with(folder: Path, images: dict[str, bytes]) -> str:
     for name, content in images.items():
         (folder / name).mkdir()
         (folder / name / IMAGE_FILE).write_bytes(content)
     listing = [{"file_path": f"{folder}/{name}/{IMAGE_FILE}"} for name in [*images, "vanished"]]
-    return write_tables(folder / "tables", bundle_files=listing)
+    return write_tables(folder / "tables", bundle_files=listing, stain_files=None)
 
 
 @pytest.mark.parametrize("dtype", [np.uint8, np.uint16])
@@ -164,3 +120,50 @@ def test_a_bad_image_is_reported_and_stops_no_other(spark, tmp_path):
     assert_same_rows(tiles, [(str(tmp_path / "good"), 0, 0, 0, [1] * 64)])
     problems = SnapshotTable(spark, tmp_path / "out" / "image_problems").read().collect()
     assert {Path(row.experiment_path).name for row in problems} == {*images, "vanished"} - {"good"}
+
+
+def ingest(spark, folder, **images):
+    files = [
+        {"file_path": f"/{name}/{IMAGE_FILE}", "content": data} for name, data in images.items()
+    ]
+    return stain_image_ingest(spark, write_tables(folder / "in", stain_files=files), folder / "out")
+
+
+def test_black_coarse_oblong_and_shifted_images(spark, tmp_path):
+    def uniform(shape, value):
+        return np.full(shape, value, np.uint8)
+
+    oblong = """<OME xmlns="urn:ome"><Pixels SizeZ="1" PhysicalSizeX="2500" PhysicalSizeXUnit="nm"
+        PhysicalSizeY="0.01" PhysicalSizeYUnit="mm"><Plane PositionX="-0.04" PositionXUnit="mm"
+        PositionY="100"/><Plane PositionX="999"/></Pixels></OME>"""
+    tiles = ingest(
+        spark,
+        tmp_path,
+        black=tiff_file(uniform((1, 32, 64), 0)),
+        coarse=tiff_file(uniform((1, 4, 4), 100), ome='<Pixels PhysicalSizeX="10"/>'),
+        oblong=tiff_file([uniform((2, 16), 7), uniform((3, 3), 255)], ome=oblong),
+    )
+    expected = [
+        ("/black", 0, 0, 0, [0] * 64),
+        ("/black", 1, 0, 0, [0] * 64),
+        ("/coarse", 0, 0, 0, [100] * 64),
+        ("/oblong", -1, 2, 0, [0] * 32 + [7] * 32),
+    ]
+    assert_same_rows(tiles, expected)
+
+
+def test_a_damaged_image_leaves_the_stored_one_intact(spark, tmp_path):
+    planes = np.full((1, 64, 64), 9, np.uint8)
+    good = tiff_file(planes, tile=32, compression=8)
+    stored = ingest(spark, tmp_path, a=good).collect()
+    # The damage to these files is made up for the test.
+    unreadable = {
+        "a": good[:8] + b"????" + good[12:],
+        "null": None,
+        "no_size": tiff_file(planes, ome="<Pixels/>"),
+        "one_plane_short": tiff_file(planes, ome='<Pixels SizeZ="2" PhysicalSizeX="2"/>'),
+    }
+    assert len(stored) == 4 and ingest(spark, tmp_path, **unreadable).isEmpty()
+    assert_same_rows(KeyedTable(spark, tmp_path / "out" / "stain_tiles").read(), stored)
+    problems = SnapshotTable(spark, tmp_path / "out" / "image_problems").read()
+    assert_same_rows(problems.select("experiment_path"), [(f"/{name}",) for name in unreadable])
