@@ -9,14 +9,20 @@ from sectionqc.functions.bitsets import with_id_bit
 from sectionqc.functions.paths import last_segment, parent_folder
 from sectionqc.operators.bins import tallied
 from sectionqc.operators.metrics import count_aggregates, with_densities
-from sectionqc.operators.skew import experiment_prefilter
+from sectionqc.operators.skew import broadcast_or_salted_join, experiment_prefilter
 from sectionqc.pipeline import QcPipeline
 from sectionqc.schemas import BIN, DENSITY, NEEDED_FILES
 from sectionqc.settings import Settings
 from sectionqc.sources.stored import AppendTable, KeyedTable
 from sectionqc.sources.tables import Tables
-from sectionqc.streaming.runner import UNTIL_DONE, Pace, keep_appending, keep_current
-from sectionqc.workspace import checkpointed, output_folder
+from sectionqc.streaming.runner import (
+    UNTIL_DONE,
+    Pace,
+    keep_appending,
+    keep_current,
+    replace_compactly,
+)
+from sectionqc.workspace import checkpointed, output_folder, staged
 
 
 def stream_qc_requests(
@@ -24,7 +30,7 @@ def stream_qc_requests(
 ) -> DataFrame:
     """Run QC on requests as they arrive, appending one full record each to ``outcomes``.
 
-    A batch measures only the experiments that it names.
+    A batch measures only the experiments that it names. A failed one is stored with its reason.
     """
     tables = Tables(spark, data_dir)
     pipeline = QcPipeline(tables, output_folder(spark, out_dir))
@@ -69,16 +75,16 @@ def stream_bundle_readiness(
         .drop("last_file_at")
     )
     work_list = AppendTable(spark, f"{folder}/work_list")
+    table = KeyedTable(spark, f"{folder}/readiness", one_row_per_key=True)
 
     def enlist(batch: DataFrame, batch_no: int) -> DataFrame:
         changed = checkpointed(batch)
         ready = changed.filter("is_ready").select("experiment_path", "ready_at")
-        if work_list.exists():
-            ready = ready.join(work_list.read(), "experiment_path", "anti")
+        if table.exists():
+            ready = ready.join(table.read().filter("is_ready"), "experiment_path", "anti")
         work_list.append(ready, batch_no)
         return changed
 
-    table = KeyedTable(spark, f"{folder}/readiness", one_row_per_key=True)
     return keep_current(states, table, pace, enlist)
 
 
@@ -93,7 +99,7 @@ def _tally_new_molecules(
     word = ["experiment_path", "word"]
     molecules = with_id_bit(tallied(batch, settings, "transcript_id").distinct())
     if earlier is not None:
-        seen = earlier.filter("word IS NOT NULL").groupBy(*word).agg(F.bit_or("ids").alias("seen"))
+        seen = earlier.filter("word IS NOT NULL").select(*word, F.col("ids").alias("seen"))
         molecules = molecules.join(seen, word, "left").filter("coalesce(seen & bit, 0) = 0")
     kinds = [list(BIN), ["experiment_path", "gene"], word]
     return molecules.groupingSets(kinds, *BIN, "gene", "word").agg(
@@ -108,25 +114,29 @@ def stream_transcript_metrics(
 ) -> DataFrame:
     """Keep each experiment's count, genes and density current while its transcripts arrive.
 
-    Each batch's new molecules are appended to ``tallies``, from which the ``live_metrics`` of the
-    experiments in that batch are summed. Earlier transcripts are never read again.
+    Each batch's new molecules are merged into its experiments' ``tallies``, from which their
+    ``live_metrics`` are summed. Earlier transcripts are never read again.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
-    tallies = AppendTable(spark, f"{folder}/tallies")
+    tallies = KeyedTable(spark, f"{folder}/tallies")
 
     def measure(batch: DataFrame, batch_no: int) -> DataFrame:
         touched = checkpointed(batch.select("experiment_path").distinct())
         of_touched = experiment_prefilter(touched)
-        earlier = of_touched(tallies.read()) if tallies.exists() else None
+        earlier = None
+        if tallies.exists():
+            keys, held = ["experiment_path"], of_touched(tallies.read())
+            earlier = staged(broadcast_or_salted_join(held, touched, keys, held.columns, "semi"))
         new = _tally_new_molecules(batch, earlier, tables.settings)
-        tallies.append(new.sortWithinPartitions("experiment_path"), batch_no)
+        merged = (
+            (new if earlier is None else new.unionByName(earlier))
+            .groupBy(*BIN, "gene", "word", "by_bin")
+            .agg(F.sum("n").alias("n"), F.bit_or("ids").alias("ids"))
+        )
         totals = (
-            of_touched(tallies.read())
-            .groupBy(*BIN, "gene", "by_bin")
-            .agg(F.sum("n").alias("n"), F.sum(F.bit_count("ids")).alias("n_molecules"))
+            replace_compactly(tallies, merged)
             .groupBy("experiment_path")
-            .agg(F.sum("n_molecules").alias("n_molecules"), *count_aggregates(tables.settings))
-            .join(touched, "experiment_path", "semi")
+            .agg(F.sum(F.bit_count("ids")).alias("n_molecules"), *count_aggregates(tables.settings))
         )
         return with_densities(totals, "occupied_area").drop("transcript_density_um2")
 

@@ -8,25 +8,21 @@ from pyspark.sql import functions as F
 from sectionqc.functions.values import empty_as_null, finite
 from sectionqc.operators.cohorts import QUALITY_METRICS, cohort_values, tail_limits, with_cohort
 from sectionqc.operators.edits import latest_cell_aggregates
-from sectionqc.operators.tracker import first_filled, leading_rows
+from sectionqc.operators.tracker import first_filled, leading_rows, with_displaced
 from sectionqc.schemas import DENSITY, RECORD_FIELDS, VALUE_FIELDS
 from sectionqc.sources.stored import AppendTable, KeyedTable, SnapshotTable
 from sectionqc.sources.tables import Tables
-from sectionqc.streaming.runner import (
-    UNTIL_DONE,
-    Pace,
-    keep_appending,
-    keep_current,
-    without_repeats,
-)
-from sectionqc.workspace import output_folder
+from sectionqc.sources.tracker import Tracker
+from sectionqc.streaming.runner import UNTIL_DONE, Pace, keep_appending, keep_current
+from sectionqc.upkeep import merge_records
+from sectionqc.workspace import checkpointed, output_folder
 
 WINDOW_DAYS = 7
 
 
 def _distinct_results(tables: Tables, pace: Pace, *fields: str) -> DataFrame:
     results = tables.stream("qc_results", pace.files_per_batch)
-    return without_repeats(results.select("run_seq", *fields), ["run_seq"])
+    return results.select("run_seq", *fields).dropDuplicates(["run_seq"])
 
 
 def stream_tracker_upsert(
@@ -37,6 +33,9 @@ def stream_tracker_upsert(
     Stored values stay. An empty cell holds the value of the earliest run that has one, so a late
     result displaces what a later run filled in. The tracker, as it stands at the first start,
     enters the state with the first batch, after which a batch costs only the barcodes it brings.
+
+    If the site stores its tracker, each batch also publishes its changes there, for all other jobs
+    to see. Cells that someone else has changed in the meantime stay as they are.
     """
     tables, folder = Tables(spark, data_dir), output_folder(spark, out_dir)
     start = SnapshotTable(spark, f"{folder}/starting_tracker")
@@ -52,6 +51,7 @@ def stream_tracker_upsert(
             F.expr(f"min_by(struct({', '.join(VALUE_FIELDS)}), tracker_seq) AS stored"),
             F.min("tracker_seq").alias("tracker_seq"),
             F.count("run_seq").alias("n_runs"),
+            F.min("run_seq").alias("first_run"),
             *first_filled(VALUE_FIELDS, "run_seq"),
         )
         .selectExpr(
@@ -59,10 +59,32 @@ def stream_tracker_upsert(
             *(f"coalesce(stored.{name}, {name}) AS {name}" for name in VALUE_FIELDS),
             "tracker_seq",
             "n_runs",
+            "first_run",
+            "stored",
         )
     )
     table = KeyedTable(spark, f"{folder}/live_tracker", ["barcode"], one_row_per_key=True)
-    return keep_current(rows, table, pace)
+
+    def share(batch: DataFrame, batch_no: int) -> DataFrame:
+        if tables.stores("qc_tracker"):
+            batch = checkpointed(batch)
+            _publish_changes(tables.tracker(f"{folder}/tracker"), batch.filter("n_runs > 0"), table)
+        return batch.drop("first_run", "stored")
+
+    return keep_current(rows, table, pace, share)
+
+
+def _publish_changes(tracker: Tracker, rows: DataFrame, live: KeyedTable) -> None:
+    """Carry what sets ``rows`` apart from the ``live`` table, which they are about to enter, into
+    the tracker. A replay finds those cells changed already, and leaves them."""
+    was = F.col("stored")
+    if live.exists():
+        earlier = live.read().select("barcode", F.struct(*VALUE_FIELDS).alias("earlier"))
+        rows, was = rows.join(earlier, "barcode", "left"), F.coalesce("earlier", "stored")
+    changed = (F.nullif(name, was[name]).alias(name) for name in VALUE_FIELDS)
+    changes = checkpointed(rows.select("barcode", *changed, was.alias("was"), "first_run"))
+    if not changes.isEmpty():
+        merge_records(tracker, changes, "first_run", lambda held: with_displaced(held, changes))
 
 
 def stream_tracker_edits(
@@ -72,7 +94,8 @@ def stream_tracker_edits(
     tables, cell = Tables(spark, data_dir), ["barcode", "field_name"]
     reached = leading_rows(tables["qc_tracker"])
     cells = (
-        without_repeats(tables.stream("tracker_edits", pace.files_per_batch), ["edit_seq"])
+        tables.stream("tracker_edits", pace.files_per_batch)
+        .dropDuplicates(["edit_seq"])
         .groupBy(*cell)
         .agg(*latest_cell_aggregates(), F.count("*").alias("n_edits"))
     )
@@ -124,5 +147,5 @@ def stream_cohort_alerts(
         .filter(f"if(metric = '{DENSITY}', metric_value < limit_value, metric_value > limit_value)")
         .select("run_seq", "metric", "barcode", "species", "metric_value", "limit_value")
     )
-    new_alerts = without_repeats(alerts, ["run_seq", "metric"])
+    new_alerts = alerts.dropDuplicates(["run_seq", "metric"])
     return keep_appending(new_alerts, AppendTable(spark, f"{folder}/alerts"), pace)

@@ -6,7 +6,6 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from sectionqc.sources.stored import AppendTable, KeyedTable
@@ -40,20 +39,6 @@ class Pace:
 UNTIL_DONE = Pace()
 
 
-def without_repeats(rows: DataFrame, keys: list[str]) -> DataFrame:
-    """Drop the rows whose keys the stream has seen before, in this batch or in any earlier one.
-
-    Streaming deduplication has no map-side step, so a row that is delivered millions of times
-    would flood one task. Copies are therefore thinned out before the shuffle.
-    """
-
-    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.filter(~batch.select(keys).to_pandas().duplicated().to_numpy())
-
-    return rows.mapInArrow(thin_out, rows.schema).dropDuplicates(keys)
-
-
 @contextmanager
 def _state_defaults(spark: SparkSession) -> Iterator[None]:
     """Set the state options that the session leaves unset, for the duration of the block."""
@@ -97,6 +82,13 @@ def _run(
     return table.read()
 
 
+def replace_compactly(table: KeyedTable, rows: DataFrame) -> DataFrame:
+    """``table.replace``, after which a read opens at most ``COMPACT_AFTER`` versions."""
+    stored = table.replace(rows)
+    table.compact(COMPACT_AFTER)
+    return stored
+
+
 def keep_current(
     changes: DataFrame,
     table: KeyedTable,
@@ -109,8 +101,7 @@ def keep_current(
     """
 
     def write(batch: DataFrame, batch_no: int) -> None:
-        table.replace(finish(batch, batch_no))
-        table.compact(COMPACT_AFTER)
+        replace_compactly(table, finish(batch, batch_no))
 
     return _run(changes, table, write, pace)
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import os
 import random
 from collections import Counter
@@ -9,12 +10,15 @@ from collections import Counter
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameReader
 
+from sectionqc import Tables
 from sectionqc.jobs import JOBS
 from sectionqc.sources.stored import AppendTable, KeyedTable
 from sectionqc.streaming import runner
+from sectionqc.upkeep import set_cell
 from tests.awkward import awkward_tables
-from tests.support import arrow_table, assert_matches_sql, write_tables
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, write_tables
 
 # Each job's streamed table, and the kind of table that it writes last in a batch.
 STREAMS = {
@@ -72,3 +76,56 @@ def test_a_stream_survives_shuffled_deliveries_and_a_crash(spark, tmp_path, monk
         listed = AppendTable(spark, tmp_path / "out" / "work_list").read().collect()
         ready = final.filter("is_ready").select("experiment_path", "ready_at").collect()
         assert ready and Counter(listed) == Counter(ready)
+
+
+def test_streamed_results_reach_the_sites_tracker(spark, tmp_path):
+    stored = [{"tracker_seq": 7, "barcode": "old", "species": "mouse"}]
+    data_dir = write_tables(tmp_path / "in", qc_tracker=stored, qc_results=None)
+    config = {"stored_tables": {"qc_tracker": str(tmp_path / "tracker")}}
+    (tmp_path / "in" / "config.json").write_text(json.dumps(config))
+    (tmp_path / "in" / "qc_results.parquet").mkdir()
+
+    def deliver(run_seq, **values):
+        results = [
+            {"run_seq": run_seq + at, "barcode": barcode, "species": species, **values}
+            for at, (barcode, species) in enumerate([("old", "human"), ("new", "mouse")])
+        ]
+        pq.write_table(
+            arrow_table("qc_results", results), f"{data_dir}/qc_results.parquet/{run_seq}"
+        )
+        JOBS["stream_tracker_upsert"](spark, data_dir, tmp_path / "out")
+        return JOBS["species_cohort"](spark, data_dir).select(
+            "tracker_seq", "n_genes", "instrument"
+        )
+
+    assert_same_rows(deliver(50, n_genes=5, instrument="Ash"), [(7, 5, "Ash"), (8, 5, "Ash")])
+    set_cell(Tables(spark, data_dir).tracker(""), "new", "instrument", "By hand")
+    assert_same_rows(deliver(10, n_genes=1, instrument="Elm"), [(7, 1, "Elm"), (8, 1, "By hand")])
+
+
+@pytest.mark.parametrize("name", ["stream_transcript_metrics", "stream_bundle_readiness"])
+def test_a_batch_opens_no_more_versions_as_history_grows(spark, tmp_path, monkeypatch, name):
+    source, tables = STREAMS[name][0], awkward_tables()
+    data_dir = write_tables(tmp_path / "in", **{source: None})
+    inbox = tmp_path / "in" / f"{source}.parquet"
+    inbox.mkdir()
+    monkeypatch.setattr(runner, "COMPACT_AFTER", 2)
+    opened = set()
+
+    def noting(read):
+        def noted(reader, *paths):
+            opened.update(str(p).rpartition("/")[0] for p in paths if "version=" in str(p))
+            return read(reader, *paths)
+
+        return noted
+
+    for method in ("load", "parquet"):
+        monkeypatch.setattr(DataFrameReader, method, noting(getattr(DataFrameReader, method)))
+    counts = []
+    for part in range(5):
+        pq.write_table(arrow_table(source, tables[source][part::5]), inbox / f"{part}.parquet")
+        opened.clear()
+        result = JOBS[name](spark, data_dir, tmp_path / "out")
+        counts.append(len(opened))
+    assert counts[3:] == counts[1:3]
+    assert_matches_sql(result, name, data_dir)
