@@ -1,4 +1,4 @@
-"""The command line: run experiments, correct or import the tracker, or start any job by name."""
+"""The command line: run experiments, keep the tracker, draw a figure, or start any job by name."""
 
 from __future__ import annotations
 
@@ -8,19 +8,22 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+from sectionqc.distributions import Figure, save_distribution
 from sectionqc.jobs import JOBS
 from sectionqc.operators.reports import end_of_run_report
 from sectionqc.pipeline import QcPipeline, Request, request_table
 from sectionqc.session import build_session
 from sectionqc.sources.tables import Tables
 from sectionqc.streaming.runner import Pace
-from sectionqc.upkeep import import_csv, set_cell
+from sectionqc.upkeep import import_csv, quarantine, restore_csv, set_cell
 
 _ROWS_SHOWN = 20
 
 
 def _pipeline(spark: SparkSession, args: argparse.Namespace) -> QcPipeline:
-    pipeline = QcPipeline(Tables(spark, args.data_dir), args.out_dir)
+    tables = Tables(spark, args.data_dir)
+    tracker = tables.tracker(f"{args.out_dir}/tracker", with_csv=True)
+    pipeline = QcPipeline(tables, args.out_dir, tracker)
     if args.init_tracker:
         pipeline.tracker.create()
     pipeline.tracker.require()
@@ -34,36 +37,50 @@ def _run(spark: SparkSession, args: argparse.Namespace) -> int:
     requests = request_table(
         spark, [Request(name, *overrides, *switches) for name in args.experiments]
     )
-    if args.pixel_classification and (args.force_mask or pipeline.inputs.has("stain_tiles")):
+    has_tiles = pipeline.inputs.has("stain_tiles")
+    from_images = pipeline.inputs.has_images() and not has_tiles
+    if args.pixel_classification and not from_images and (args.force_mask or has_tiles):
         pipeline.refresh_masks(requests)
-    outcomes = pipeline.run(requests)
-    for outcome in outcomes.orderBy("request_id").take(len(args.experiments)):
-        pipeline.write_barcode_folder(outcome)
-    print(f"Tracker as CSV: {pipeline.export_tracker()}")
-    if args.figures:
-        drawn = pipeline.draw_figures(pipeline.write_figures(outcomes))
-        drawn.select("file_path").show(_ROWS_SHOWN, truncate=False)
-    end_of_run_report(outcomes).show(_ROWS_SHOWN, truncate=False, vertical=True)
+    outcomes = pipeline.run(requests, from_images=from_images)
+    pipeline.write_folders(outcomes)
+    folders = pipeline.table("request_folders").read().drop("barcode")
+    report = end_of_run_report(outcomes).drop("qc_output_path").join(folders, "request_id")
+    report.orderBy("request_id").show(len(args.experiments), truncate=False, vertical=True)
+    print(f"Tracker as CSV: {pipeline.tracker.csv_folder()}")
     failures = pipeline.table("failures").read()
     if failures.isEmpty():
         return 0
-    failures.show(_ROWS_SHOWN, truncate=False, vertical=True)
+    failures.show(len(args.experiments), truncate=False, vertical=True)
     return 1
 
 
 def _set_cell(spark: SparkSession, args: argparse.Namespace) -> int:
-    set_cell(_pipeline(spark, args).tracker, args.barcode, args.field, args.value)
+    tracker = _pipeline(spark, args).tracker
+    set_cell(tracker, args.barcode, args.field, args.value)
+    print(f"Tracker as CSV: {tracker.csv_folder()}")
     return 0
 
 
 def _import_csv(spark: SparkSession, args: argparse.Namespace) -> int:
-    set_aside = import_csv(_pipeline(spark, args).tracker, args.path, dict(args.rename))
-    if set_aside.isEmpty():
+    tracker, n_set_aside = _pipeline(spark, args).tracker, 0
+    if args.restore:
+        restore_csv(tracker, args.path)
+    else:
+        n_set_aside = import_csv(tracker, args.path, dict(args.rename)).count()
+    print(f"Tracker as CSV: {tracker.csv_folder()}")
+    if not n_set_aside:
         return 0
-    set_aside.show(_ROWS_SHOWN, truncate=100)
+    stored = quarantine(tracker).versions
+    print(f"{n_set_aside:,} lines could not be read: {stored.folder(stored.latest())}/rows")
     return 1
 
 
+def _figure(spark: SparkSession, args: argparse.Namespace) -> int:
+    figure = Figure(args.metric, args.species, args.value, args.barcode, args.labels)
+    save_distribution(Tables(spark, args.data_dir), figure, args.out_file)
+    return 0
+
+
 def _job(spark: SparkSession, args: argparse.Namespace) -> int:
     job = JOBS[args.name]
     offered = {"out_dir": args.out_dir, "pace": Pace(interval=args.every)}
@@ -85,9 +102,9 @@ def _parser() -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=summary, description=summary)
         added.set_defaults(action=action)
         added.add_argument("--data-dir", required=True, help="folder of input tables and lookups")
-        added.add_argument("--out-dir", required=action is not _job, help="folder for the results")
         added.add_argument("--cores", type=int, help="run on this machine with so many cores")
-        if action is not _job:
+        if action not in (_job, _figure):
+            added.add_argument("--out-dir", required=True, help="folder for the results")
             added.add_argument("--init-tracker", action="store_true", help="create it if missing")
         return added
 
@@ -107,9 +124,19 @@ def _parser() -> argparse.ArgumentParser:
     load = command("import-csv", _import_csv, "fill tracker CSV files into the tracker")
     load.add_argument("path", help="a CSV file, or a folder of them")
     load.add_argument("--rename", nargs=2, action="append", default=[], metavar=("COLUMN", "FIELD"))
+    load.add_argument("--restore", action="store_true", help="take a saved tracker's rows whole")
+
+    figure = command("figure", _figure, "draw the distribution of a numeric tracker field")
+    figure.add_argument("metric")
+    figure.add_argument("out_file", help="a new SVG file")
+    figure.add_argument("--species", help="show only this one")
+    figure.add_argument("--value", type=float, help="mark this value")
+    figure.add_argument("--barcode", default="", help="name the mark")
+    figure.add_argument("--labels", action="store_true", help="name the species")
 
     job = command("job", _job, "start one job and show or save its result")
     job.add_argument("name", choices=JOBS, metavar="name", help="as 'list' shows it")
+    job.add_argument("--out-dir", help="folder for the tables that the job stores")
     job.add_argument("--save-to", help="a new folder for the result as Parquet")
     job.add_argument("--every", help="keep a stream running, with a batch every e.g. '1 minute'")
     return parser

@@ -102,9 +102,10 @@ def title_of(titles: Mapping[str, str]) -> Column:
     return F.coalesce(*(F.when(metric == name, title) for name, title in titles.items()), metric)
 
 
-def labelled(curves: DataFrame, titles: Mapping[str, str]) -> DataFrame:
-    """Add each curve's legend ``label`` and its figure's ``title``."""
-    return curves.withColumns({"label": F.initcap("species"), "title": title_of(titles)})
+def labelled(curves: DataFrame, titles: Mapping[str, str], labels: bool = True) -> DataFrame:
+    """Add each curve's legend ``label``, '' if ``labels`` are off, and its figure's ``title``."""
+    label = F.initcap("species") if labels else F.lit("")
+    return curves.withColumns({"label": label, "title": title_of(titles)})
 
 
 def mark_records(tracker: DataFrame, metrics: Sequence[str] = QUALITY_METRICS) -> DataFrame:

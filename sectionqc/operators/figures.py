@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from sectionqc.functions.formatting import three_significant_digits
 from sectionqc.functions.naming import barcode_of
 from sectionqc.operators.cohorts import SPECIES
+from sectionqc.workspace import shuffle_partitions
 
 # Each species keeps its colour and dash pattern in every figure (colours by Okabe and Ito).
 _STYLES = {
@@ -29,7 +30,7 @@ _LEGEND_ENTRY = (
 )
 _MARKER = (
     '<path d="M%1$.1f 62V400" stroke="black" stroke-dasharray="6 4"/>'
-    '<text x="%1$.1f" y="56" text-anchor="%2$s">%3$s: %4$s</text>'
+    '<text x="%1$.1f" y="56" text-anchor="%2$s">%3$s</text>'
 )
 # The plot area is 580 by 330 with its origin at (60, 400); curves are drawn in a unit square.
 _FIGURE = """<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 800 450" \
@@ -43,6 +44,10 @@ font-family="sans-serif" font-size="13">
 <text transform="translate(44 235) rotate(-90)" text-anchor="middle">probability density</text>
 %s%s
 </svg>"""
+_SIDE_BY_SIDE = """<svg xmlns="http://www.w3.org/2000/svg" viewBox="0 0 1600 450">
+<svg width="800" height="450">%s</svg>
+<svg x="800" width="800" height="450">%s</svg>
+</svg>"""
 
 
 def _escaped(text: Column) -> Column:
@@ -85,17 +90,12 @@ def _backdrops(curves: DataFrame) -> DataFrame:
     )
 
 
-def draw_figures(marks: DataFrame, curves: DataFrame) -> DataFrame:
-    """One SVG file per request and metric: the cohorts' curves, and a line at its own value.
+def draw_panels(panels: DataFrame, curves: DataFrame) -> DataFrame:
+    """Add each panel's ``svg``: the cohorts' curves, and a line at its ``marker_value``.
 
-    The curves are drawn once, at most five figures per metric, and broadcast.
+    A panel also has a ``metric``, a ``view`` (a species or 'all'), ``title``, ``marker_label`` and
+    ``has_legend``. The curves are drawn once, at most five figures per metric, and broadcast.
     """
-    # A row grows a hundredfold when drawn, so the partitions are not left to follow its size.
-    panels = (
-        marks.repartition(marks.sparkSession.sparkContext.defaultParallelism, "request_id")
-        .groupBy("request_id", "barcode", "metric", "marker_value", "title")
-        .agg(F.expr("if(count(*) = 1, max(cohort), 'all') AS view"))
-    )
     framed = panels.join(F.broadcast(_backdrops(curves)), ["metric", "view"], "left").withColumns(
         {"left": F.least("low", "marker_value"), "right": F.greatest("high", "marker_value")}
     )
@@ -107,8 +107,9 @@ def draw_figures(marks: DataFrame, curves: DataFrame) -> DataFrame:
         _MARKER,
         across("marker_value"),
         F.when(across("marker_value") < 350, "start").otherwise("end"),
-        _escaped(barcode_of(F.col("barcode"))),
-        three_significant_digits("marker_value"),
+        F.concat_ws(
+            ": ", _escaped(F.col("marker_label")), three_significant_digits("marker_value")
+        ),
     )
     figure = F.format_string(
         _FIGURE,
@@ -119,15 +120,32 @@ def draw_figures(marks: DataFrame, curves: DataFrame) -> DataFrame:
         three_significant_digits("left"),
         three_significant_digits("right"),
         "metric",
-        F.coalesce("legend", F.lit("")),
+        F.coalesce(F.when(F.col("has_legend"), F.col("legend")), F.lit("")),
         F.when(F.col("marker_value").isNotNull(), marker).otherwise(""),
     )
-    return framed.select(
+    return framed.select(*panels.columns, figure.alias("svg"))
+
+
+def side_by_side(left: Column, right: Column) -> Column:
+    """Two drawn panels as one figure."""
+    return F.format_string(_SIDE_BY_SIDE, left, right)
+
+
+def draw_figures(marks: DataFrame, curves: DataFrame) -> DataFrame:
+    """One SVG file per request and metric, with the request's own value marked."""
+    # A row grows a hundredfold when drawn, so the partitions are not left to follow its size.
+    panels = (
+        marks.repartition(shuffle_partitions(marks.sparkSession), "request_id")
+        .groupBy("request_id", "barcode", "metric", "marker_value", "title")
+        .agg(F.expr("if(count(*) = 1, max(cohort), 'all') AS view"))
+        .withColumns({"marker_label": barcode_of(F.col("barcode")), "has_legend": F.lit(True)})
+    )
+    return draw_panels(panels, curves).select(
         "request_id",
         "barcode",
         "metric",
         F.col("view").alias("cohort"),
         "marker_value",
         F.expr("concat(metric, '_', request_id, '.svg') AS file_name"),
-        figure.cast("binary").alias("content"),
+        F.col("svg").cast("binary").alias("content"),
     )

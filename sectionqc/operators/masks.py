@@ -94,15 +94,25 @@ def defect_outlines(masks: DataFrame) -> DataFrame:
 
 
 def due_for_mask(located: DataFrame, masks: DataFrame) -> DataFrame:
-    """The experiments whose requests need a mask that is missing, or force a new one."""
-    wishes = located.filter("run_pixel_classification").select("experiment_path", "force_mask")
+    """The experiments whose requests need a mask that is missing, or force a new one.
+
+    ``first_due`` is the first such request, and ``had_mask`` whether there is a mask now.
+    """
+    wishes = located.filter("run_pixel_classification")
     stored = masks.select("experiment_path", F.lit(True).alias("has_mask"))
     return (
-        wishes.unionByName(stored, allowMissingColumns=True)
+        wishes.select("experiment_path", "request_id", "force_mask")
+        .unionByName(stored, allowMissingColumns=True)
         .groupBy("experiment_path")
-        .agg(F.expr("max(force_mask) OR count(has_mask) = 0 AS is_due"))
-        .filter("is_due")
-        .select("experiment_path")
+        .agg(
+            F.expr("count(has_mask) > 0 AS had_mask"),
+            F.expr("min(request_id) AS first_asked"),
+            F.expr("min(request_id) FILTER (WHERE force_mask) AS first_forced"),
+        )
+        .selectExpr(
+            "experiment_path", "had_mask", "if(had_mask, first_forced, first_asked) AS first_due"
+        )
+        .filter("first_due IS NOT NULL")
     )
 
 

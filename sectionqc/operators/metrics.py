@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sectionqc.operators.bins import coded_masks, in_region, tallied
 from sectionqc.operators.skew import salted_join
-from sectionqc.schemas import AREA_CLASSES, AREA_FIELDS, BIN, DENSITY
+from sectionqc.schemas import AREA_CLASSES, AREA_FIELDS, BIN, DENSITY, NUMERIC_FIELDS
 from sectionqc.settings import DEFAULTS, Settings
 from sectionqc.version import QC_VERSION
 
@@ -102,7 +104,9 @@ def measure_experiments(
     )
 
 
-def with_metrics(requests: DataFrame, measured: DataFrame) -> DataFrame:
+def with_metrics(
+    requests: DataFrame, measured: DataFrame, keys: Sequence[str] = ("experiment_path",)
+) -> DataFrame:
     """Complete identified requests into QC records with a ``status``.
 
     An experiment is measured once however often it is requested; each request's own switch then
@@ -110,7 +114,7 @@ def with_metrics(requests: DataFrame, measured: DataFrame) -> DataFrame:
     """
     masked = "run_pixel_classification AND total_area > 0"
     mask_fields = ("on_tissue_transcript_count", *AREA_FIELDS)
-    rows = salted_join(requests, measured, ["experiment_path"], ["request_id"], "left").withColumns(
+    rows = salted_join(requests, measured, keys, ["request_id"], "left").withColumns(
         {
             **{name: F.expr(f"if({masked}, {name}, null)") for name in mask_fields},
             "status": F.expr("if(filtered_transcript_count IS NULL, 'missing_transcripts', 'ok')"),
@@ -118,3 +122,31 @@ def with_metrics(requests: DataFrame, measured: DataFrame) -> DataFrame:
         }
     )
     return with_densities(rows, "coalesce(transcripts_area, occupied_area)").drop("occupied_area")
+
+
+def with_metrics_by_mask(
+    requests: DataFrame, due: DataFrame, on_stored: DataFrame, on_new: DataFrame
+) -> DataFrame:
+    """``with_metrics`` for a batch in which new masks take over from the ``first_due`` request on.
+
+    ``due`` is ``due_for_mask`` with each experiment's ``image_status``. A request that needs a new
+    mask and can't have one fails with that status. ``mask_source`` tells which mask applied.
+    """
+    has_new = "run_pixel_classification AND image_status = 'ok' AND request_id >= first_due"
+    asked = salted_join(requests, due, ["experiment_path"], ["request_id"], "left")
+    asked = asked.withColumn("is_new", F.expr(f"coalesce({has_new}, false)"))
+    measured = on_stored.withColumn("is_new", F.lit(False))
+    measured = measured.unionByName(on_new.withColumn("is_new", F.lit(True)))
+    needs_new = "status = 'ok' AND run_pixel_classification AND (force_mask OR NOT had_mask)"
+    source = "if(is_new, 'image', if(run_pixel_classification, 'stored', 'none'))"
+    return (
+        with_metrics(asked, measured, ["experiment_path", "is_new"])
+        .withColumn("status", F.expr(f"if({needs_new}, image_status, status)"))
+        .withColumn("mask_source", F.expr(source))
+        .withColumns(
+            {
+                name: F.expr(f"if(status = 'ok', {name}, null)")
+                for name in (*NUMERIC_FIELDS, "mask_source")
+            }
+        )
+    )

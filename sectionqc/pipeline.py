@@ -2,23 +2,28 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable
 from dataclasses import astuple, dataclass
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sectionqc.kernels.storage import folder_for
 from sectionqc.operators import catalog
 from sectionqc.operators.curves import density_curves, figure_panels, labelled
 from sectionqc.operators.figures import draw_figures
+from sectionqc.operators.folders import folder_contents
 from sectionqc.operators.masks import due_for_mask, make_masks, with_stored_class
-from sectionqc.operators.metrics import measure_experiments, with_metrics
+from sectionqc.operators.metrics import measure_experiments, with_metrics, with_metrics_by_mask
 from sectionqc.operators.ordering import numbered
-from sectionqc.operators.skew import broadcast_or_salted_join, experiment_prefilter
-from sectionqc.schemas import RECORD_FIELDS, TABLES, TILE
-from sectionqc.sources.files import Versions, save_files
+from sectionqc.operators.skew import (
+    broadcast_or_salted_join,
+    experiment_prefilter,
+    lookup_join,
+    salted_join,
+)
+from sectionqc.schemas import RECORD_FIELDS, SUMMARY_FILE, TABLES, TILE
+from sectionqc.sources.files import replace_folders, save_files
+from sectionqc.sources.images import decode_images
 from sectionqc.sources.stored import AppendTable, KeyedTable, SnapshotTable
 from sectionqc.sources.tables import Tables
 from sectionqc.sources.tracker import Tracker
@@ -34,7 +39,8 @@ BARCODE_RECORDS = {"paths": catalog.PATH_FIELDS, "info": catalog.INFO_FIELDS}
 class Request:
     """One output folder to run QC on. Overrides that are left out are derived.
 
-    ``force_mask`` is heeded by ``QcPipeline.refresh_masks``; a run uses the masks as they are.
+    ``force_mask`` is heeded by runs from images and by ``QcPipeline.refresh_masks``; other runs
+    use the masks as they are.
     """
 
     experiment_id: str | int
@@ -62,7 +68,8 @@ class QcPipeline:
     - ``records``: every request's status and QC record, one version per run.
     - ``failures``: the requests that failed, with the reason.
     - ``paths``, ``info``: JSON records of each barcode's latest request.
-    - ``qc_data/<barcode>``: the same as two files, for experiments that were named one by one.
+    - ``qc_data/<barcode>``: those records, the figures and the mask images as plain files.
+    - ``request_folders``: which of these folders each request was delivered to.
     - ``curves``, ``markers``, ``figures``: the distribution figures, as data and as drawn.
     - ``masks``, ``without_image``: regenerated masks, and the experiments that got none.
     - ``progress``: what each attempt of a resumable batch achieved.
@@ -91,7 +98,7 @@ class QcPipeline:
         return KeyedTable(self.spark, f"{self.out_dir}/masks", base=self.inputs["mask_bins"])
 
     def table(self, name: str) -> SnapshotTable:
-        """The table 'records', 'failures', 'without_image' or 'curves'."""
+        """The table 'records', 'failures', 'without_image', 'curves' or 'request_folders'."""
         return SnapshotTable(self.spark, f"{self.out_dir}/{name}")
 
     def discover(self) -> DataFrame:
@@ -115,12 +122,15 @@ class QcPipeline:
         Returns their bins, each with its ``previous_class``. Other masks stay as they are.
         """
         inputs, table = self.inputs, self.masks()
-        settings, stored = inputs.settings, table.read()
-        due = checkpointed(due_for_mask(catalog.locate(requests, settings), stored))
+        settings = inputs.settings
+        located = catalog.locate(requests, settings)
+        stored = experiment_prefilter(located)(table.read())
+        due = checkpointed(due_for_mask(located, stored).select("experiment_path"))
         wanted = experiment_prefilter(due)
         _, transcripts = inputs.bundles(due)
 
-        tiles = broadcast_or_salted_join(inputs["stain_tiles"], due, due.columns, TILE, "semi")
+        tiles = wanted(inputs["stain_tiles"])
+        tiles = broadcast_or_salted_join(tiles, due, due.columns, TILE, "semi")
         fresh = make_masks(tiles, wanted(transcripts), inputs.marker_genes(), settings)
         made = staged(with_stored_class(fresh, wanted(stored), "previous_class"))
         left_out = due.join(made.select("experiment_path").distinct(), "experiment_path", "anti")
@@ -133,34 +143,52 @@ class QcPipeline:
 
     def evaluate(self, requests: DataFrame) -> DataFrame:
         """Each request's outcome: its status, paths and QC record. Nothing is written."""
-        settings = self.inputs.settings
-        located = catalog.locate(requests, settings)
-        files, transcripts = self.inputs.bundles(located)
-        known = catalog.with_info(located, files, self.inputs["panels"], self.inputs["instruments"])
-        wanted = experiment_prefilter(located)
-        measured = measure_experiments(wanted(transcripts), wanted(self.masks().read()), settings)
-        return catalog.with_paths(with_metrics(known, measured), settings).select(
-            "request_id",
-            "status",
-            *RECORD_FIELDS,
-            *(name for name in catalog.PATH_FIELDS if name != "barcode"),
-            "run_pixel_classification",
-            "plot_figures",
+        known, transcripts, masks = self._inputs_of(requests)
+        measured = measure_experiments(transcripts, masks, self.inputs.settings)
+        return _outcomes(with_metrics(known, measured).withColumn("image_problem", F.lit(None)))
+
+    def evaluate_from_images(self, requests: DataFrame) -> DataFrame:
+        """Like ``evaluate``, but decode the stain image and store a new mask where a request lacks
+        one or forces it. A new mask holds for that request and later ones, never earlier ones."""
+        inputs, settings = self.inputs, self.inputs.settings
+        known, transcripts, masks = self._inputs_of(requests)
+        known, on_stored = run_together(
+            self.spark,
+            lambda: checkpointed(known),
+            lambda: checkpointed(measure_experiments(transcripts, masks, settings)),
+        )
+        due = checkpointed(due_for_mask(known, masks).join(on_stored, "experiment_path", "semi"))
+        tiles, problems = decode_images(inputs.images(due))
+        calls = experiment_prefilter(due)(transcripts)
+        made = self.masks().replace(make_masks(tiles, calls, inputs.marker_genes(), settings))
+        on_new = checkpointed(measure_experiments(calls, made, settings).filter("total_area > 0"))
+
+        status = """CASE WHEN total_area > 0 THEN 'ok' WHEN problem IS NULL THEN 'missing_image'
+                         ELSE 'unreadable_image' END AS image_status"""
+        states = (
+            due.join(problems, "experiment_path", "left")
+            .join(on_new, "experiment_path", "left")
+            .selectExpr(*due.columns, status, "problem AS image_problem")
         )
+        return _outcomes(with_metrics_by_mask(known, states, on_stored, on_new), "mask_source")
 
-    def run(self, requests: DataFrame, track: bool = True) -> DataFrame:
+    def run(self, requests: DataFrame, track: bool = True, from_images: bool = False) -> DataFrame:
         """Measure and store the requests, merge them into the tracker, and return the outcomes.
 
-        A request that fails is reported and doesn't affect the others. A missing tracker is an
-        error before anything is written, unless ``track`` is off.
+        A request that fails is reported with its cause and doesn't affect the others. A missing
+        tracker is an error before anything is written, unless ``track`` is off.
         """
         if track:
             self.tracker.require()
-        outcomes = self.table("records").publish(self.evaluate(requests))
+        evaluate = self.evaluate_from_images if from_images else self.evaluate
+        outcomes = self.table("records").publish(evaluate(requests))
+        failures = outcomes.filter("status != 'ok'").select(
+            "request_id", "experiment_id", "barcode", "status", "reason"
+        )
         steps: list[Callable[[], object]] = [
             lambda: self.store_barcode_records("paths", outcomes),
             lambda: self.store_barcode_records("info", outcomes),
-            lambda: self._report_failures(outcomes),
+            lambda: self.table("failures").publish(failures),
         ]
         if track:
             completed = outcomes.filter("status = 'ok'")
@@ -178,11 +206,8 @@ class QcPipeline:
             self.tracker.create()
         before = self.tracker.read()
         outcomes = self.run(request_table(self.spark, [request]))
-        outcome = outcomes.first()
-        self.write_barcode_folder(outcome)
-        if request.plot_figures and outcome.status == "ok":
-            self.write_figures(outcomes)
-        is_new = before.filter(F.col("barcode") == outcome.barcode).isEmpty()
+        self.write_folders(outcomes)
+        is_new = before.filter(F.col("barcode") == outcomes.first().barcode).isEmpty()
         return outcomes.withColumn("tracker_action", F.lit("appended" if is_new else "matched"))
 
     def resume(self, requests: DataFrame) -> DataFrame:
@@ -226,28 +251,51 @@ class QcPipeline:
         records = resolved.groupBy("barcode").agg(latest.alias("record")).select("record.*")
         self.barcode_records(kind).replace(records)
 
-    def barcode_folder(self, barcode: str) -> Versions:
-        """The folder of a barcode. Its name is escaped, so no barcode leads out of ``out_dir``."""
-        return Versions(self.spark, f"{self.out_dir}/qc_data/{folder_for(barcode)}")
-
-    def write_barcode_folder(self, outcome: Row) -> None:
-        """Write one outcome's ``paths.json`` and ``info.json`` to the folder of its barcode."""
-        versions = self.barcode_folder(outcome.barcode)
-        with versions.publishing(versions.next_number()) as folder:
-            for kind, fields in BARCODE_RECORDS.items():
-                versions.files.write_text(f"{folder}/{kind}.json", _as_json(outcome, fields))
-
-    def _report_failures(self, outcomes: DataFrame) -> None:
-        failures = outcomes.filter("status != 'ok'").selectExpr(
-            "request_id",
-            "experiment_id",
-            "barcode",
-            "status",
-            "concat('No transcripts could be read from ', transcripts_path) AS reason",
-        )
-        self.table("failures").publish(failures)
-
+    def write_folders(self, outcomes: DataFrame) -> DataFrame:
+        """Give each barcode of a tracked run its folder, and return one row per file written.
 
-def _as_json(outcome: Row, fields: Sequence[str]) -> str:
-    record = {name: outcome[name] for name in fields}
-    return json.dumps(record, indent=2, ensure_ascii=False, default=str)
+        A folder's name is escaped, so no barcode leads out of ``out_dir``.
+        """
+        marks = self.write_figures(outcomes)
+        files = folder_contents(outcomes, self.masks().read(), marks, self.table("curves").read())
+        written = replace_folders(files, f"{self.out_dir}/qc_data", "barcode")
+        written = written.withColumn("folder", F.expr("'qc_data/' || folder_name"))
+        path = F.concat(F.lit(f"{self.out_dir}/"), "folder").alias("folder")
+        places = written.select("barcode", path).distinct()
+        requests = outcomes.select("request_id", "barcode")
+        delivered = lookup_join(requests, places, ["barcode"], ["request_id"])
+        self.table("request_folders").publish(delivered)
+        return written.drop("folder_name")
+
+    def _inputs_of(self, requests: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The identified requests, and the transcripts and masks of at least their experiments."""
+        inputs = self.inputs
+        located = catalog.locate(requests, inputs.settings)
+        wanted = experiment_prefilter(located)
+        files, transcripts = inputs.bundles(located)
+        summaries = wanted(files, SUMMARY_FILE)
+        known = catalog.with_info(located, summaries, inputs["panels"], inputs["instruments"])
+        known = catalog.with_paths(known, inputs.settings)
+        if "problem" in files.columns:
+            problems = files.selectExpr("file_path AS transcripts_path", "problem").dropna()
+            known = salted_join(known, problems, ["transcripts_path"], ["request_id"], "left")
+        else:
+            known = known.withColumn("problem", F.lit(None).cast("string"))
+        return known, wanted(transcripts), wanted(self.masks().read())
+
+
+def _outcomes(records: DataFrame, *also: str) -> DataFrame:
+    reason = """CASE WHEN status = 'missing_transcripts'
+                     THEN transcripts_path || ': ' || coalesce(problem, 'missing or without rows')
+                     WHEN status != 'ok'
+                     THEN image_path || ': ' || coalesce(image_problem, 'missing') END AS reason"""
+    return records.selectExpr(
+        "request_id",
+        "status",
+        *also,
+        *RECORD_FIELDS,
+        *(name for name in catalog.PATH_FIELDS if name != "barcode"),
+        "run_pixel_classification",
+        "plot_figures",
+        reason,
+    )

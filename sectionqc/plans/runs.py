@@ -14,7 +14,7 @@ from sectionqc.pipeline import QcPipeline, Request, request_table
 from sectionqc.schemas import RECORD_FIELDS
 from sectionqc.sources.tables import Tables
 from sectionqc.sources.tracker import Tracker
-from sectionqc.workspace import output_folder
+from sectionqc.workspace import output_folder, run_together
 
 
 def _pipeline(spark: SparkSession, data_dir: str, out_dir: str | None) -> QcPipeline:
@@ -51,6 +51,38 @@ def qc_run_to_tracker(
     return pipeline.tracker.read()
 
 
+def qc_run_from_images(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    requests: Iterable[Request | str] | None = None,
+) -> DataFrame:
+    """The whole run: decode stain images, make masks where needed, measure, track and draw.
+
+    A request needs a new mask if it forces one or its experiment has none; ``mask_source`` tells
+    which applied. It fails alone if its transcripts, or the image that it needs, can't be read.
+    """
+    pipeline = _pipeline(spark, data_dir, out_dir)
+    wanted = pipeline.inputs["run_requests"] if requests is None else request_table(spark, requests)
+    outcomes = pipeline.run(wanted, from_images=True)
+    run_together(
+        spark,
+        pipeline.export_tracker,
+        lambda: pipeline.draw_figures(pipeline.write_figures(outcomes)),
+    )
+    return outcomes.select("request_id", "status", "mask_source", *RECORD_FIELDS)
+
+
+def qc_output_folders(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run and track all requests, and give each barcode a folder of records, figures and masks.
+
+    Returns one row per file. The table ``request_folders`` tells each request's folder.
+    """
+    pipeline = _pipeline(spark, data_dir, out_dir)
+    outcomes = pipeline.run(pipeline.inputs["run_requests"])
+    return run_together(spark, lambda: pipeline.write_folders(outcomes), pipeline.export_tracker)[0]
+
+
 def qc_run_single(
     spark: SparkSession,
     data_dir: str,

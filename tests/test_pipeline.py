@@ -6,6 +6,7 @@ import json
 from pathlib import Path
 from xml.etree import ElementTree
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
@@ -13,10 +14,19 @@ import pytest
 from sectionqc import QcPipeline, Request, Tables, pipeline, request_table
 from sectionqc.cli import main
 from sectionqc.jobs import defining_sql
-from sectionqc.plans import runs, transcripts
+from sectionqc.plans import cohorts, runs, transcripts
+from sectionqc.sources import share as share_module
 from sectionqc.sources.stored import AppendTable
+from sectionqc.streaming.arrivals import stream_qc_requests
 from tests.awkward import FOLDERS
-from tests.support import assert_matches_sql, assert_same_rows, sql_result
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    assert_same_rows,
+    sql_result,
+    write_tables,
+)
+from tests.tiffs import tiff_file
 
 GOOD = "output-AB12__01__0042__20250102__030405__[a+b] 50%é"
 SVG = "{http://www.w3.org/2000/svg}"
@@ -24,7 +34,7 @@ SVG = "{http://www.w3.org/2000/svg}"
 
 @pytest.fixture
 def site(tmp_path) -> str:
-    """A made-up share: one sound folder, one with a broken file and one that lacks a column."""
+    """A made-up share: one sound folder, and four whose transcript files are broken on purpose."""
     calls = {
         "transcript_id": pa.array(range(5), pa.uint64()),
         "feature_name": ["Aa", "Aa", "Bb", "Bb", "Control"],
@@ -38,6 +48,16 @@ def site(tmp_path) -> str:
         path.mkdir(parents=True)
     pq.write_table(pa.table(calls), share / GOOD / "transcripts.parquet")
     (share / GOOD / "metrics_summary.csv").write_text("run,panel_design\nx,007\n")
+    stain = np.full((1, 32, 32), 100, np.uint8)
+    stain[:, 24:] = 30
+    (share / GOOD / "morphology.ome.tif").write_bytes(tiff_file(stain))
+    for name in ("mistyped", "torn"):
+        (share / name).mkdir()
+    pq.write_table(
+        pa.table(calls | {"qv": ["high"] * 5}), share / "mistyped" / "transcripts.parquet"
+    )
+    whole = (share / GOOD / "transcripts.parquet").read_bytes()
+    (share / "torn" / "transcripts.parquet").write_bytes(whole[:150] + b"\xff" * 200 + whole[350:])
     (share / "broken" / "transcripts.parquet").write_text("half a file")
     pq.write_table(pa.table(calls).drop(["qv"]), share / "deep" / "partial" / "transcripts.parquet")
 
@@ -55,17 +75,43 @@ def site(tmp_path) -> str:
     return str(folder)
 
 
-def test_bad_folders_fail_alone(spark, site, tmp_path):
-    qc = QcPipeline(Tables(spark, site), tmp_path / "out")
-    outcomes = qc.run(request_table(spark, ["broken", GOOD, "deep/partial", "absent"]), track=False)
+CAUSES = {
+    "broken": "magic bytes",
+    "deep/partial": "column qv",
+    "mistyped": "qv holds string",
+    "torn": "row group 0 is damaged",
+    "absent": "missing",
+}
+
+
+def assert_only_the_good_folder_completed(outcomes, failures):
     metrics = "filtered_transcript_count", "transcript_density_um2"
     shown = "barcode", "species", "instrument", *metrics
     assert_same_rows(
         outcomes.filter("status = 'ok'").select(*shown), [("0042", "mouse", "Ash", 3, 0.03)]
     )
-    failures = qc.table("failures").read().collect()
-    assert sorted(row.request_id for row in failures) == [1, 3, 4]
-    assert all(row.experiment_id in row.reason for row in failures)
+    reasons = dict(failures.select("experiment_id", "reason").collect())
+    assert reasons.keys() == CAUSES.keys()
+    assert all(name in reasons[name] and cause in reasons[name] for name, cause in CAUSES.items())
+
+
+@pytest.mark.parametrize("listed_files", [0, 10])
+def test_bad_folders_fail_alone(spark, site, tmp_path, monkeypatch, listed_files):
+    monkeypatch.setattr(share_module, "LISTED_FILES", listed_files)
+    qc = QcPipeline(Tables(spark, site), tmp_path / "out")
+    outcomes = qc.run(request_table(spark, [*CAUSES, GOOD]), track=False)
+    assert_only_the_good_folder_completed(outcomes, qc.table("failures").read())
+
+
+def test_bad_folders_do_not_stop_a_stream(spark, site, tmp_path):
+    requests = [
+        {"request_id": number, "experiment_id": name, "run_pixel_classification": True}
+        for number, name in enumerate([*CAUSES, GOOD])
+    ]
+    pq.write_table(arrow_table("run_requests", requests), f"{site}/run_requests.parquet")
+    stream_qc_requests(spark, site, tmp_path / "out")
+    outcomes = AppendTable(spark, tmp_path / "out" / "outcomes").read()
+    assert_only_the_good_folder_completed(outcomes, outcomes.filter("status != 'ok'"))
 
 
 def test_any_job_can_read_output_folders(spark, site, tmp_path):
@@ -82,11 +128,23 @@ def test_the_command_line_runs_tracks_and_corrects(spark, site, tmp_path, capsys
     assert "No tracker" in capsys.readouterr().err
 
     assert main(["run", GOOD, "--init-tracker", "--species", "human", *folders]) == 0
-    assert "0.015000" in capsys.readouterr().out
+    printed, folder = capsys.readouterr().out, tmp_path / "out" / "qc_data" / "0042"
+    assert "0.015000" in printed and str(folder) in printed
+    assert {path.name for path in folder.iterdir()} == {
+        *("paths.json", "info_dict.json", "qc_distributions.svg", "damage_detachment_dist.svg"),
+        *(f"mask_{name}_0_0.tif" for name in ("transcripts", "damage", "detachment")),
+    }
     assert main(["set-cell", "0042", "n_genes", "9", *folders]) == 0
-    assert main(["run", "absent", "--no-figures", *folders]) == 1
+    saved = Path(capsys.readouterr().out.split(": ")[1].strip())
+    assert ",007,9," in "".join(part.read_text() for part in saved.glob("*.csv"))
+    assert main(["run", "absent", GOOD, "--force-mask", "--no-figures", *folders]) == 1
     tracked = QcPipeline(Tables(spark, site), tmp_path / "out").tracker.read()
     assert_same_rows(tracked.select("barcode", "species", "n_genes"), [("0042", "human", 9)])
+    assert_same_rows(tracked.select("damage_area", "detachment_area"), [(400.0, 1100.0)])
+
+    figure = ["figure", "n_genes", str(tmp_path / "genes.svg"), "--data-dir", site]
+    assert main([*figure, "--value", "7", "--barcode", "a<b"]) == 0
+    assert "a<b: 7" in ElementTree.parse(tmp_path / "genes.svg").getroot().itertext()
 
     assert main(["job", "qc_summary_table", "--save-to", str(tmp_path / "table"), *folders]) == 0
     assert pq.read_table(tmp_path / "table")["density_text"].to_pylist() == ["0.015"]
@@ -111,7 +169,7 @@ def test_a_barcode_cannot_lead_out_of_the_output_folder(spark, awkward_dir, tmp_
     record = runs.qc_run_single(spark, awkward_dir, tmp_path / "out", request).first()
     assert record.tracker_action == "appended"
     assert [path.name for path in tmp_path.iterdir()] == ["out"]
-    (info,) = (tmp_path / "out" / "qc_data").glob("*/version=0/info.json")
+    (info,) = (tmp_path / "out" / "qc_data").glob("*/info_dict.json")
     assert json.loads(info.read_text())["imaging_date"] == "2024-02-29"
     qc = QcPipeline(Tables(spark, awkward_dir), tmp_path / "out")
     assert not qc.markers().read(request.barcode).isEmpty()
@@ -143,7 +201,14 @@ def test_regenerated_masks_replace_their_own_and_reach_later_runs(spark, sample_
     made = qc.refresh_masks(requests).drop("previous_class")
     untouched = qc.inputs["mask_bins"].join(made, "experiment_path", "anti")
     assert_same_rows(qc.masks().read(), made.collect() + untouched.collect())
-    assert qc.table("without_image").read().join(made, "experiment_path").isEmpty()
+    imageless = f"""SELECT experiment_path FROM ({defining_sql("located_requests")})
+                    WHERE run_pixel_classification
+                      AND (force_mask
+                           OR experiment_path NOT IN (SELECT experiment_path FROM mask_bins))
+                    EXCEPT SELECT experiment_path FROM ({defining_sql("stain_projection")})"""
+    expected = sql_result(imageless, sample_dir).fetchall()
+    assert expected
+    assert_same_rows(qc.table("without_image").read(), expected)
 
     areas = made.groupBy("experiment_path").count()
     measured = qc.evaluate(requests).filter("run_pixel_classification AND status = 'ok'")
@@ -164,3 +229,119 @@ def test_figures_show_each_cohort_and_the_experiment(spark, data_dir, tmp_path):
             (row.request_id, row.metric, n_curves, is_marked, figure.findtext(f"{SVG}text"))
         )
     assert_same_rows(drawn, sql_result(panels, data_dir).fetchall())
+
+
+def test_a_new_mask_holds_from_its_request_on(spark, tmp_path):
+    call = {"feature_name": "Aa", "is_gene": True, "qv": 30.0, "x_um": 1.0, "y_um": 1.0}
+    image = tiff_file(np.full((1, 32, 32), 30, np.uint8))
+    images = {"/masked": image, "/bare": image, "/torn": image[:-20], "/no_calls": image}
+    data_dir = write_tables(
+        tmp_path / "in",
+        transcripts=[
+            call | {"experiment_path": p} for p in 2 * ["/masked", "/bare", "/torn", "/dark"]
+        ],
+        mask_bins=[
+            {"experiment_path": path, "bin_x": 0, "bin_y": 0, "mask_class": "transcripts"}
+            for path in ("/masked", "/torn")
+        ],
+        stain_files=[
+            {"file_path": f"{p}/morphology.ome.tif", "content": c} for p, c in images.items()
+        ],
+    )
+    cases = [
+        (Request("/masked"), "ok", "stored", 100.0),
+        (Request("/masked", force_mask=True, run_pixel_classification=False), "ok", "none", None),
+        (Request("/masked"), "ok", "stored", 100.0),
+        (Request("/masked", force_mask=True), "ok", "image", 1600.0),
+        (Request("/masked"), "ok", "image", 1600.0),
+        (Request("/bare"), "ok", "image", 1600.0),
+        (Request("/torn", force_mask=True), "unreadable_image", None, None),
+        (Request("/torn"), "ok", "stored", 100.0),
+        (Request("/dark"), "missing_image", None, None),
+        (Request("/dark", run_pixel_classification=False), "ok", "none", None),
+        (Request("/no_calls"), "missing_transcripts", None, None),
+    ]
+    found = runs.qc_run_from_images(spark, data_dir, tmp_path / "out", [case[0] for case in cases])
+    assert_same_rows(
+        found.select("request_id", "status", "mask_source", "total_area", "n_genes"),
+        [(at, *case[1:], 1 if case[1] == "ok" else None) for at, case in enumerate(cases, 1)],
+    )
+    qc = QcPipeline(Tables(spark, data_dir), tmp_path / "out")
+    sizes = qc.masks().read().groupBy("experiment_path").count()
+    assert_same_rows(sizes, [("/masked", 16), ("/bare", 16), ("/torn", 1)])
+    assert "cut short" in qc.table("failures").read().filter("request_id = 7").first().reason
+    assert qc.tracker.read().filter("barcode = '/bare'").first().damage_area == 1500
+    assert qc.figures().read("/bare").count() == 3
+
+
+def test_each_barcode_gets_a_folder_with_its_latest_files(spark, data_dir, tmp_path):
+    def rows_of(sql):
+        return [row for (row,) in sql_result(f"SELECT t FROM ({sql}) t", data_dir).fetchall()]
+
+    records = {
+        name: {row["request_id"]: row for row in rows_of(defining_sql(source))}
+        for name, source in (
+            ("paths.json", "path_manifest"), ("info_dict.json", "experiment_catalog")
+        )
+    }
+    plotted = {row["request_id"] for row in rows_of("FROM run_requests WHERE plot_figures")}
+    expected, masked = {}, {}
+    for row in rows_of(f"FROM ({defining_sql('qc_run_batch')}) ORDER BY request_id"):
+        number, has_mask, names = row["request_id"], row["total_area"] is not None, list(records)
+        if row["status"] == "ok" and number in plotted:
+            names += ["qc_distributions.svg", "damage_detachment_dist.svg"][: 1 + has_mask]
+        expected |= {(row["barcode"], name): (number, None) for name in names}
+        if has_mask:
+            masked[row["barcode"]] = number
+    pages = rows_of("""SELECT experiment_path, count(*) AS n,
+                              format('mask_{}_{}_{}.tif', mask_class,
+                              floor(bin_x / 256)::BIGINT, floor(bin_y / 256)::BIGINT) AS name
+                       FROM (SELECT DISTINCT * FROM mask_bins)
+                       WHERE mask_class IN ('transcripts', 'damage', 'detachment', 'ventricle')
+                       GROUP BY ALL""")
+    for barcode, number in masked.items():
+        path = records["paths.json"][number]["experiment_path"]
+        own = (page for page in pages if page["experiment_path"] == path)
+        expected |= {(barcode, page["name"]): (number, page["n"]) for page in own}
+
+    files = runs.qc_output_folders(spark, data_dir, tmp_path).collect()
+    assert {(f.barcode, f.file_name): (f.request_id, f.n_set) for f in files} == expected
+    on_disk = [tmp_path / file.folder / file.file_name for file in files]
+    assert sorted(on_disk) == sorted((tmp_path / "qc_data").glob("*/*"))
+    for file, path in zip(files, on_disk):
+        if file.file_name in records:
+            record = json.loads(json.dumps(records[file.file_name][file.request_id], default=str))
+            assert json.loads(
+                file.json_text
+            ) == record and path.read_bytes().decode() == file.json_text
+        elif path.suffix == ".svg":
+            panels = list(ElementTree.parse(path).iter(f"{SVG}rect"))
+            assert len(panels) == (1 if file.file_name == "qc_distributions.svg" else 2)
+
+
+def test_running_again_replaces_only_its_own_folders(spark, awkward_dir, tmp_path):
+    qc = QcPipeline(Tables(spark, awkward_dir), tmp_path)
+
+    def deliver(*requests):
+        qc.write_folders(qc.run(request_table(spark, requests)))
+        return {path.relative_to(tmp_path).as_posix() for path in tmp_path.glob("qc_data/*/*")}
+
+    before = deliver(Request(FOLDERS[0], "a"), Request(FOLDERS[0], "b"))
+    after = deliver(Request(FOLDERS[0], "a", run_pixel_classification=False, plot_figures=False))
+    untouched = {name for name in before if name.startswith("qc_data/b/")}
+    assert any(name.endswith(".tif") for name in untouched)
+    assert after == untouched | {"qc_data/a/paths.json", "qc_data/a/info_dict.json"}
+    assert qc.table("request_folders").read().first().folder == f"{tmp_path}/qc_data/a"
+
+
+def test_any_metric_is_drawn_with_or_without_labels(spark, awkward_dir, tmp_path):
+    points = cohorts.metric_distribution_figure(spark, awkward_dir, tmp_path).toPandas()
+    assert len(list(tmp_path.rglob("*.svg"))) == 42
+    for (path, number), shown in points.groupby(["figure_ref", "figure_no"]):
+        figure = ElementTree.parse(path).getroot()
+        texts = set(figure.itertext())
+        assert len(list(figure.iter(f"{SVG}polyline"))) == shown.cohort.nunique()
+        assert ("A_1: 5" in texts) == (number == 1)
+        assert (shown.cohort.iloc[0].title() in texts) == (number != 3)
+    with pytest.raises(ValueError, match="species"):
+        cohorts.metric_distribution_figure(spark, awkward_dir, None, [cohorts.Figure("species")])

@@ -9,12 +9,14 @@ from itertools import accumulate
 import numpy as np
 import pytest
 
-from sectionqc import QcPipeline, Tables, request_table
+from sectionqc import QcPipeline, Request, Tables, request_table
 from sectionqc.jobs import JOBS
 from sectionqc.operators import catalog, skew
 from sectionqc.operators.metrics import measure_experiments
 from sectionqc.operators.ordering import exact_quantiles, numbered, running_totals
+from sectionqc.sources.stored import SHARDS_SETTING
 from sectionqc.workspace import local_frame
+from tests.awkward import PATHS
 from tests.support import assert_matches_sql, assert_same_rows
 
 
@@ -112,5 +114,55 @@ def test_measuring_scans_each_table_once_and_joins_nothing(spark, sample_dir, ca
 
 def test_a_single_experiment_is_filtered_in_the_reader(spark, sample_dir, tmp_path, capsys):
     pipeline = QcPipeline(Tables(spark, sample_dir), tmp_path)
-    plan = plan_of(pipeline.evaluate(request_table(spark, ["one"])), capsys)
+    plan = plan_of(pipeline.evaluate(request_table(spark, ["one"] * 600)), capsys)
     assert plan.count("EqualTo(experiment_path,/lab/output/one)") == 2
+    assert "EqualTo(file_path,/lab/output/one/metrics_summary.csv)" in plan
+
+
+@pytest.fixture
+def stored_plans(spark, monkeypatch, capsys) -> list[str]:
+    """The plans of all that is written or checkpointed during a test."""
+    plans, kind = [], type(spark.range(0))
+
+    def noting(step):
+        return lambda rows: plans.append(plan_of(rows, capsys)) or step(rows)
+
+    monkeypatch.setattr(kind, "write", property(noting(kind.write.fget)))
+    monkeypatch.setattr(kind, "checkpoint", noting(kind.checkpoint))
+    return plans
+
+
+def test_one_new_mask_reads_only_its_experiment(spark, awkward_dir, tmp_path, stored_plans):
+    requests = request_table(spark, [Request(PATHS[0], force_mask=True)] * 600)
+    QcPipeline(Tables(spark, awkward_dir), tmp_path).refresh_masks(requests)
+    for table in ("mask_bins", "stain_tiles", "transcripts"):
+        scans = [s for plan in stored_plans for s in plan.split("\n\n") if f"{table}.parquet" in s]
+        assert scans and all(f"EqualTo(experiment_path,{PATHS[0]})" in scan for scan in scans)
+
+
+def test_ingest_shuffles_once_also_into_many_shards(spark, sample_dir, tmp_path, stored_plans):
+    session = spark.newSession()
+    session.conf.set(SHARDS_SETTING, 16)
+    report = JOBS["transcript_ingest"](session, sample_dir, tmp_path)
+    assert stored_plans[0].count(") Exchange") == 1
+    assert_matches_sql(report, "transcript_ingest", sample_dir)
+    shards = list(tmp_path.glob("transcripts/version=0/rows/verdict=accepted/*"))
+    assert len(shards) > 8 and all(len(list(shard.glob("*.parquet"))) <= 2 for shard in shards)
+
+
+def test_very_many_previews_are_cut_before_the_shuffle(spark, sample_dir, monkeypatch):
+    monkeypatch.setattr(skew, "BROADCAST_ROWS", 0)
+    sample = JOBS["transcript_preview_sample"](spark, sample_dir)
+    above_scan = sample._jdf.queryExecution().executedPlan().toString().split("FileScan")[0]
+    assert "500, Partial" in above_scan.rpartition("Exchange")[2]
+
+
+def test_a_large_cluster_spreads_a_hot_key_further(spark):
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 512)
+    rows = session.range(3000).selectExpr("if(id % 3 = 0, 0, id % 50) AS key", "id")
+    joined = skew.lookup_join(
+        rows, session.range(40).selectExpr("id AS key", "-id"), ["key"], ["id"]
+    )
+    assert ", 64)" in joined._jdf.queryExecution().optimizedPlan().toString()
+    assert_same_rows(joined, [(key, at, -key if key < 40 else None) for key, at in rows.collect()])

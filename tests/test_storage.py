@@ -39,10 +39,9 @@ def tracker_rows(spark, *barcodes):
     )
 
 
-@pytest.mark.parametrize("file_format, cores", [("parquet", 1), ("json", 4)])
-def test_a_write_replaces_its_own_keys_only(spark, tmp_path, monkeypatch, file_format, cores):
-    monkeypatch.setattr("sectionqc.sources.stored.CORES_PER_SHARD", cores)
-    table = KeyedTable(spark, tmp_path, file_format=file_format)
+@pytest.mark.parametrize("file_format, shards", [("parquet", 8), ("json", 2)])
+def test_a_write_replaces_its_own_keys_only(spark, tmp_path, file_format, shards):
+    table = KeyedTable(spark, tmp_path, file_format=file_format, shards=shards)
     odd = "/../é " * 100
     table.replace(pairs(spark, ("a", 1), ("a", 2), ("b", 3), ("", 4), (odd, 5)))
     table.replace(pairs(spark, ("a", 6), ("c", 7)))
@@ -108,6 +107,10 @@ def test_of_two_competing_updates_the_second_is_refused(spark, tmp_path):
         "tracker_fill_upsert",
         "tracker_apply_edits",
         "tracker_csv_export",
+        "tracker_csv_sync",
+        "qc_run_from_images",
+        "qc_output_folders",
+        "metric_distribution_figure",
         "stream_tracker_upsert",
     ],
 )
