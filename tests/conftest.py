@@ -12,7 +12,13 @@ from tests.support import write_tables
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    session = build_session(8, {"spark.driver.memory": "8g", "spark.sql.shuffle.partitions": "4"})
+    options = {
+        "spark.driver.memory": "8g",
+        "spark.sql.shuffle.partitions": "4",
+        # The tables are tiny, so the optimising compiler would cost more time than it saves.
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+    }
+    session = build_session(4, options)
     session.sparkContext.setLogLevel("OFF")
     if session.conf.get("spark.checkpoint.dir", None) is None:
         session.sparkContext.setCheckpointDir(str(tmp_path_factory.mktemp("checkpoints")))
