@@ -43,6 +43,11 @@ class Files:
     def is_folder(self, path: str) -> bool:
         return self._system.getFileStatus(self._path(path)).isDirectory()
 
+    def size(self, path: str) -> int:
+        """The bytes of a file; 0 for a folder."""
+        status = self._system.getFileStatus(self._path(path))
+        return status.getLen() if status.isFile() else 0
+
     def names_in(self, folder: str) -> list[str]:
         if not self.exists(folder):
             return []
