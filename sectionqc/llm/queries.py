@@ -16,16 +16,25 @@ from sectionqc.llm.quality_rules import judge_documents
 from sectionqc.llm.simhash import near_duplicate_groups
 from sectionqc.llm.suffix_dedup import remove_repeated_passages
 from sectionqc.llm.token_counts import count_tokens
+from sectionqc.sources.files import Files
 
 PACKING_TOKENIZER = "word_bpe_49k.json"
 COUNTING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 TOKEN_LIMIT = 1024
+_LONE_FILE_BYTES = range(4 << 20, 128 << 20)
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table ``<data_dir>/<name>.parquet``."""
-    return spark.read.parquet(f"{data_dir}/{name}.parquet")
+    """The table ``<data_dir>/<name>.parquet``, whose first column is its id.
+
+    A lone file of a few megabytes would keep a single core busy, so it is dealt to all of them.
+    """
+    path = f"{data_dir}/{name}.parquet"
+    rows = spark.read.parquet(path)
+    if Files(spark, path).size(path) not in _LONE_FILE_BYTES:
+        return rows
+    return rows.repartition(spark.sparkContext.defaultParallelism, rows.columns[0])
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
