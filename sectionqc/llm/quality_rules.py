@@ -152,7 +152,9 @@ def certified_cutoffs(
     )
     bound = allowed_rejections(F.col("n_good"), F.col("risk"), (1 - confidence) / tests)
     allowed = F.max(F.when(F.col("cutoff").isNull(), bound)).over(family)
-    gain = F.col("caught") - rejection_cost * F.col("lost")
+    # In a fresh holdout, a cutoff is expected to lose one good document more than it does here.
+    losses = F.col("lost") + F.col("cutoff").isNotNull().cast("int")
+    gain = F.col("caught") - rejection_cost * losses
     certified = options.withColumn("allowed", allowed).filter("lost <= allowed")
     return certified.groupBy("stratum", "rule").agg(
         F.max_by("cutoff", F.struct(gain, "level")).alias("cutoff")
@@ -177,10 +179,11 @@ def judge_documents(
     ``doc_id`` and ``quality``, 1 for good. With probability ``confidence``, the rules reject at
     most the sum of their risks of such good documents, in all strata at once.
 
-    A null stratum is a stratum. One with too few labels for a rule borrows the cutoff certified
-    on all strata together, and its rows are not ``guaranteed``. Without enough labels at all, only
-    the base rules apply. Null labels are ignored, the worst of contradicting labels counts, a
-    repeated row counts once, and a value on the cutoff passes.
+    A null stratum is a stratum. A rule that a stratum has too few labels for is off there. A
+    stratum with too few for any rule borrows the cutoffs certified on all strata together, and its
+    rows are not ``guaranteed``. Without enough labels at all, only the base rules apply. Null
+    labels are ignored, the worst of contradicting labels counts, a repeated row counts once, and a
+    value on the cutoff passes.
     """
     group = F.concat_ws("", F.when(F.col(stratum).isNotNull(), "="), F.col(stratum).cast("string"))
     signals = docs.select(
@@ -201,12 +204,11 @@ def judge_documents(
     by_stratum = cutoffs.groupBy("stratum").agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
     )
-    failures, guaranteed = [], F.lit(True)
+    has_own, failures = F.col("cutoffs").isNotNull(), []
     for rule in rules:
-        has_own = F.coalesce(F.map_contains_key("cutoffs", rule.name), F.lit(False))
         cutoff = F.when(has_own, F.col("cutoffs")[rule.name]).otherwise(pooled.get(rule.name))
         failures.append(F.when(_level(rule) > cutoff, rule.name))
-        guaranteed &= has_own | F.lit(pooled.get(rule.name) is None)
+    guaranteed = has_own | F.lit(all(cutoff is None for cutoff in pooled.values()))
     failed = F.array_compact(F.array(*failures))
     payload = F.octet_length("stratum") + 40 * len(rules)
     return signals.join(side_table(by_stratum, payload), "stratum", "left").select(
