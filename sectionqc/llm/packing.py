@@ -7,6 +7,7 @@ its place from its rank among the pieces of its length.
 
 from __future__ import annotations
 
+import math
 from collections import Counter
 from collections.abc import Iterator, Mapping
 
@@ -119,12 +120,13 @@ def _slots(plan: list[tuple[Counter[int], int]]) -> dict[int, list[dict[str, int
     return slots
 
 
-def place_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 2000) -> DataFrame:
+def place_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 128) -> DataFrame:
     """Add each piece's ``sequence_id``, gapless from 0, and its ``offset`` in that sequence.
 
     ``pieces`` need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; other columns
-    are handed on. The pieces of one length are ranked in hashed shards of about ``shard_pieces``,
-    so a common length is no bottleneck, and the result does not depend on partitions.
+    are handed on. The pieces of one length are ranked in hashed shards of ``shard_pieces``, or of
+    the root of their number if that is more. A common length is thus no bottleneck, and the result
+    does not depend on partitions.
     """
     stored = staged(pieces)
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))
@@ -137,7 +139,7 @@ def place_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 20
         schema = f"length long, {column}"
         return F.broadcast(local_frame(pieces.sparkSession, list(values.items()), schema))
 
-    shards = {length: -(-count // shard_pieces) for length, count in histogram.items()}
+    shards = {length: -(-n // max(shard_pieces, math.isqrt(n))) for length, n in histogram.items()}
     lottery = F.xxhash64("doc_id", "start")
     dealt = stored.join(per_length(shards, f"{shard} long"), "length")
     dealt = dealt.withColumn(shard, F.pmod(lottery, F.col(shard)))
