@@ -37,7 +37,7 @@ def cut_pieces(
     encoder = worker_encoder(docs.sparkSession, read_tokenizer(tokenizer_file))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in text_portions(batches, "text", 8 << 20):
+        for part in text_portions(batches, "text", 4 << 20):
             ids, offsets = encoder().encode(part["text"])
             ids = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
             tokens = np.diff(offsets) + 1

@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from sectionqc.llm.arrays import list_array, offsets_of
+from sectionqc.llm.arrays import list_array, offsets_of, portions
 
 
 def read_tokenizer(file: str, folder: str | None = None) -> str:
@@ -33,11 +33,12 @@ def load_tokenizer(definition: str) -> Tokenizer:
 def encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     """The ids of each text, without added special tokens."""
     parts = [pa.array([], pa.list_(pa.uint32()))]
-    for start in range(0, len(texts), 512):
-        some = texts[start : start + 512].to_pylist()
-        ids = [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
-        sizes = np.fromiter(map(len, ids), np.int64)
-        parts.append(list_array(sizes, np.fromiter(chain.from_iterable(ids), np.uint32)))
+    # The library treats the texts of one call apart, at half the cost of a call for each.
+    for part in portions(pc.binary_length(texts).to_numpy() + 1, 2048):
+        some = texts[part].to_pylist()
+        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
+        parts.append(list_array(sizes, np.array(encoded.ids, np.uint32)))
     return pa.concat_arrays(parts)
 
 
@@ -48,7 +49,7 @@ class Encoder:
     is then asked only about words that are not among the ``remembered`` ones.
     """
 
-    def __init__(self, definition: str, remembered: int = 1_500_000) -> None:
+    def __init__(self, definition: str, remembered: int = 1_000_000) -> None:
         self._definition, self._remembered = definition, remembered
         self._tokenizer: Tokenizer | None = None
         self._words = pa.array([], pa.large_string())
@@ -68,6 +69,7 @@ class Encoder:
         words = split.flatten().dictionary_encode()
         ids = self._ids_of(words.dictionary).take(words.indices)
         first_words = offsets_of(split.value_lengths().to_numpy())
+        pa.default_memory_pool().release_unused()
         return ids.values.to_numpy(), ids.offsets.to_numpy()[first_words].astype(np.int64)
 
     def _ids_of(self, words: pa.Array) -> pa.ListArray:
