@@ -90,7 +90,10 @@ def _outside(content: Column, spans: Column) -> Column:
 
 
 def _stretches(texts: DataFrame, spans: Column, window: int) -> DataFrame:
-    """The bytes of the windows that start within ``spans``, in rows of bounded length."""
+    """The bytes of the windows that start within ``spans``, in rows of bounded length.
+
+    They come in a fixed order, so a task that is run again combines the same records.
+    """
 
     def cut(span: Column) -> Column:
         def stretch(at: Column) -> Column:
@@ -100,7 +103,8 @@ def _stretches(texts: DataFrame, spans: Column, window: int) -> DataFrame:
         starts = F.sequence(span["start"], span["end"] - 1, F.lit(_STRETCH_BYTES))
         return F.transform(starts, stretch)
 
-    return texts.select("doc_id", F.inline_outer(F.flatten(F.transform(spans, cut))))
+    stretches = texts.select("doc_id", F.inline_outer(F.flatten(F.transform(spans, cut))))
+    return stretches.sortWithinPartitions("doc_id", "start")
 
 
 def _anchor_bytes(window: int) -> int:
