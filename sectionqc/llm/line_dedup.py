@@ -17,7 +17,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sectionqc.llm.arrays import text_portions
+from sectionqc.llm.arrays import scramble, text_portions
 from sectionqc.llm.blocks import BLOCKS, deal, pack, pooled, records_of, unpack
 from sectionqc.llm.frames import (
     WORD,
@@ -48,6 +48,7 @@ _HITS = "doc_id long, line_no int, earlier_doc long, earlier_line int, needed in
 _TALLY = np.dtype([("slot", "u2"), ("count", "i8")])
 _FIRST_TRIES = 4
 _PLANNING_STRIDE = 64
+_MOST_SLICED = 100_000
 
 
 def remove_similar_lines(
@@ -135,19 +136,30 @@ def _word_frequencies(lines: DataFrame) -> np.ndarray:
 
 
 def _entries(
-    lines: DataFrame, frequency: Broadcast, threshold: Fraction, buckets: int
+    lines: DataFrame, frequency: Broadcast, threshold: Fraction, slices: np.ndarray
 ) -> DataFrame:
-    """Blocks of prefix entries dealt by word, each with its number of ``entries``."""
+    """Blocks of prefix entries, each with its number of ``entries``.
+
+    They are dealt to buckets by word, and by line to as many ``slices`` as their bucket has.
+    Slices count from 1; slice 0 is a whole bucket.
+    """
+    shipped, buckets = lines.sparkSession.sparkContext.broadcast(slices), len(slices)
 
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = text_portions(batches, "line", PORTION_BYTES)
         found = (prefix_entries(part, frequency.value, threshold) for part in parts)
         for entries in pooled(found, 1 << 18):
-            bucket = entries["word"] % buckets
-            sizes = np.unique(bucket, return_counts=True)[1]
-            yield deal(entries, bucket).append_column("entries", pa.array(sizes))
-
-    return lines.mapInArrow(index, f"{BLOCKS}, entries long")
+            place = entries["word"] % buckets
+            hot = np.flatnonzero(shipped.value[place])
+            line = scramble(scramble(entries["doc_id"][hot]) ^ scramble(entries["line_no"][hot]))
+            place[hot] += buckets * (1 + line % shipped.value[place[hot]])
+            sizes = np.unique(place, return_counts=True)[1]
+            yield deal(entries, place).append_column("entries", pa.array(sizes))
+
+    blocks = lines.mapInArrow(index, f"{BLOCKS}, entries long")
+    return blocks.withColumns(
+        {"slice": F.expr(f"bucket div {buckets}"), "bucket": F.col("bucket") % buckets}
+    )
 
 
 def _sliced_index(
@@ -162,13 +174,12 @@ def _sliced_index(
     buckets = bucket_count(texts, expected, bucket_entries)
 
     sample = lines.filter(F.pmod(F.xxhash64("doc_id"), F.lit(_PLANNING_STRIDE)) == 0)
-    slices = F.floor(F.sum("entries") * _PLANNING_STRIDE / bucket_entries).alias("slices")
-    loads = _entries(sample, frequency, threshold, buckets).groupBy("bucket").agg(slices)
-    hot = side_table(loads.filter("slices > 1"))
-    index = _entries(lines, frequency, threshold, buckets).join(hot, "bucket", "left")
-    # Slice 0 is a whole bucket.
-    number = F.coalesce(F.pmod(F.xxhash64("block"), F.col("slices")) + 1, F.lit(0))
-    return index.select("bucket", number.alias("slice"), "block")
+    slices = np.zeros(buckets, np.uint32)
+    load = F.floor(F.sum("entries") * _PLANNING_STRIDE / bucket_entries).alias("load")
+    loads = _entries(sample, frequency, threshold, slices).groupBy("bucket").agg(load)
+    for bucket, count in loads.filter("load > 1").orderBy(F.desc("load")).take(_MOST_SLICED):
+        slices[bucket] = count
+    return _entries(lines, frequency, threshold, slices).drop("entries")
 
 
 def _later_matches(
