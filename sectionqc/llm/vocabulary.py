@@ -13,7 +13,10 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from sectionqc.llm.arrays import list_array, offsets_of, portions
+from sectionqc.llm.arrays import list_array, offsets_of
+
+_SEPARATOR = " ^ "
+_WORDS_PER_CALL = 64
 
 
 def read_tokenizer(file: str, folder: str | None = None) -> str:
@@ -33,12 +36,11 @@ def load_tokenizer(definition: str) -> Tokenizer:
 def encode_each(tokenizer: Tokenizer, texts: pa.Array) -> pa.ListArray:
     """The ids of each text, without added special tokens."""
     parts = [pa.array([], pa.list_(pa.uint32()))]
-    # The library treats the texts of one call apart, at half the cost of a call for each.
-    for part in portions(pc.binary_length(texts).to_numpy() + 1, 2048):
-        some = texts[part].to_pylist()
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some))
-        parts.append(list_array(sizes, np.array(encoded.ids, np.uint32)))
+    for start in range(0, len(texts), 256):
+        some = texts[start : start + 256].to_pylist()
+        ids = [one.ids for one in tokenizer.encode_batch_fast(some, add_special_tokens=False)]
+        sizes = np.fromiter(map(len, ids), np.int64)
+        parts.append(list_array(sizes, np.fromiter(chain.from_iterable(ids), np.uint32)))
     return pa.concat_arrays(parts)
 
 
@@ -50,18 +52,16 @@ class Encoder:
     """
 
     def __init__(self, definition: str, remembered: int = 1_000_000) -> None:
-        self._definition, self._remembered = definition, remembered
-        self._tokenizer: Tokenizer | None = None
+        self._tokenizer, self._remembered = load_tokenizer(definition), remembered
+        self._separator = self._tokenizer.encode(_SEPARATOR, add_special_tokens=False).ids
         self._words = pa.array([], pa.large_string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
         probes = pa.array([" It's\t a,\r\n\n2\v3\f. ", "It's", "a,", "2", "3", "."])
-        whole, *words = encode_each(load_tokenizer(definition), probes).to_pylist()
-        self._by_word = whole == list(chain.from_iterable(words))
+        whole, *words = encode_each(self._tokenizer, probes).to_pylist()
+        self._by_word = whole == list(chain.from_iterable(words)) and len(self._separator) == 1
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and where each text's ids start."""
-        if self._tokenizer is None:
-            self._tokenizer = load_tokenizer(self._definition)
         if not self._by_word:
             ids = encode_each(self._tokenizer, texts)
             return ids.values.to_numpy(), ids.offsets.to_numpy().astype(np.int64)
@@ -78,11 +78,31 @@ class Encoder:
         places[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
         new = words.filter(places < 0)
         places[places < 0] = len(self._words) + np.arange(len(new))
-        known = pa.concat_arrays([self._ids, encode_each(self._tokenizer, new)])
+        known = pa.concat_arrays([self._ids, self._encode_words(new)])
         if len(known) <= self._remembered and known.nbytes <= 40 * self._remembered:
             self._words, self._ids = pa.concat_arrays([self._words, new]), known
         return known.take(places)
 
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        """Encode many words as one text, which costs half as much, and cut it at a separator.
+
+        Words among which the separator's own id turns up are encoded one by one.
+        """
+        parts = [self._ids[:0]]
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            some = words[start : start + _WORDS_PER_CALL]
+            text = _SEPARATOR.join([*some.to_numpy(False), ""])
+            (encoded,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+            ids = np.array(encoded.ids, np.uint32)
+            inside = ids != self._separator[0]
+            ends = np.flatnonzero(~inside)
+            if len(ends) == len(some):
+                offsets = np.append(0, ends - np.arange(len(ends))).astype(np.int32)
+                parts.append(pa.ListArray.from_arrays(offsets, ids[inside]))
+            else:
+                parts.append(encode_each(self._tokenizer, some))
+        return pa.concat_arrays(parts)
+
 
 def worker_encoder(spark: SparkSession, definition: str) -> Callable[[], Encoder]:
     """Gives tasks their worker's encoder, which remembers words from one task to the next."""

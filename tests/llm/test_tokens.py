@@ -53,6 +53,7 @@ FRAGMENTS = [
 def texts():
     chance = random.Random(0)
     tricky = ["".join(chance.choices(FRAGMENTS, k=chance.randint(1, 14))) for _ in range(3000)]
+    tricky[1700] += " 2 ^ x^"
     return [*tricky, *ODD_TEXTS, " " * 20_000, *(prose(chance, n) for n in (9, 300, 800, 30_000))]
 
 
