@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from sectionqc.functions.values import empty_as_null
 from sectionqc.operators.ordering import numbered
+from sectionqc.operators.skew import BROADCAST_ROWS
 from sectionqc.schemas import RECORD_FIELDS, RECORD_TYPES, TRACKER, VALUE_FIELDS
-from sectionqc.workspace import checkpointed
+from sectionqc.workspace import checkpointed, checkpointed_with_count
 
 # Columns that edits add live in this map: their names are case-sensitive and unlimited in number.
 ADDED_FIELDS = "added_fields"
@@ -111,6 +112,18 @@ def fill_upsert(tracker: DataFrame, records: DataFrame, order: str, last_seq: in
     )
 
 
+def split_by_barcodes(tracker: DataFrame, records: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows that ``records`` may touch, and the rest, without shuffling the tracker.
+
+    With too many barcodes to broadcast, every row counts as one that they may touch.
+    """
+    barcodes, count = checkpointed_with_count(records.select("barcode").distinct())
+    if count > BROADCAST_ROWS:
+        return tracker, tracker.limit(0)
+    few = F.broadcast(barcodes)
+    return tracker.join(few, "barcode", "semi"), tracker.join(few, "barcode", "anti")
+
+
 def _first_filled_added_cells() -> Column:
     """An aggregate that merges ``added_fields`` name by name. Only edited rows are gathered."""
     row = f"struct(tracker_seq, map_entries({ADDED_FIELDS}) AS cells)"

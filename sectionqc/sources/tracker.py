@@ -17,13 +17,14 @@ from sectionqc.sources.tracker_csv import write_csv
 @dataclass(frozen=True)
 class TrackerSnapshot:
     """The tracker's rows at one version, the highest row number that earlier versions used, and
-    the columns that edits have added, in order."""
+    the columns that edits have added, in order. ``is_merged`` tells that a merge wrote it."""
 
     rows: DataFrame
     version: int
     used_seq: int | None = None
     added_columns: Sequence[str] = ()
     has_csv: bool = False
+    is_merged: bool = False
 
     def last_seq(self) -> int:
         """The number after which new rows are counted; 0 for a tracker that never had a row."""
@@ -73,9 +74,8 @@ class Tracker:
         if not numbers:
             return TrackerSnapshot(self.spark.read.schema(TRACKER).parquet(self.seed), version=-1)
         notes = self.versions.notes(numbers[-1])
-        rows = self._rows(numbers[-1], StructType.fromJson(notes["schema"]))
-        added, has_csv = notes.get("added_columns", ()), notes.get("has_csv", False)
-        return TrackerSnapshot(rows, numbers[-1], notes["used_seq"], added, has_csv)
+        rows = self._rows(numbers[-1], StructType.fromJson(notes.pop("schema")))
+        return TrackerSnapshot(rows, numbers[-1], **notes)
 
     def read(self) -> DataFrame:
         return self.snapshot().rows
@@ -93,6 +93,7 @@ class Tracker:
         based_on: TrackerSnapshot,
         used_seq: int | None = None,
         added_columns: Sequence[str] = (),
+        is_merged: bool = False,
     ) -> DataFrame:
         """Make ``rows`` the tracker and return them as stored.
 
@@ -106,6 +107,7 @@ class Tracker:
             "used_seq": based_on.used_seq if used_seq is None else used_seq,
             "added_columns": list(dict.fromkeys([*based_on.added_columns, *added_columns])),
             "has_csv": self.with_csv or based_on.has_csv,
+            "is_merged": is_merged,
         }
         with self.versions.publishing(version, **notes) as folder:
             rows.write.parquet(f"{folder}/rows")

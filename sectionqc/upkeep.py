@@ -16,6 +16,7 @@ from sectionqc.operators.tracker import (
     collapse_duplicates,
     fill_upsert,
     filled_added_cells,
+    split_by_barcodes,
 )
 from sectionqc.schemas import RECORD_FIELDS, TABLES
 from sectionqc.sources.files import ConcurrentWriteError
@@ -35,15 +36,19 @@ def merge_records(
 ) -> DataFrame:
     """Fill ``records`` into the tracker in the order of column ``order``, and return its rows.
 
-    ``prepare`` changes the stored rows first. If another job publishes in the meantime, both
-    steps are repeated on top of its version.
+    ``prepare`` changes the rows of their barcodes first. If another job publishes in the meantime,
+    both steps are repeated on top of its version. After another merge the tracker is free of
+    duplicates, so only the rows of these barcodes are shuffled.
     """
 
     def merge() -> DataFrame:
         before = tracker.snapshot()
         last_seq = before.last_seq()
-        merged = fill_upsert(prepare(before.rows), records, order, last_seq)
-        return tracker.publish(merged, before, used_seq=last_seq)
+        touched, rest = prepare(before.rows), before.rows.limit(0)
+        if before.is_merged:
+            touched, rest = split_by_barcodes(touched, records)
+        merged = fill_upsert(touched, records, order, last_seq).unionByName(rest)
+        return tracker.publish(merged, before, used_seq=last_seq, is_merged=True)
 
     for _ in range(MERGE_RETRIES):
         with suppress(ConcurrentWriteError):
