@@ -75,13 +75,22 @@ def remove_repeated_passages(
     repeats = _repeated_bytes(texts, suspects, hot, min_bytes, bucket_suffixes)
 
     working = unused_name(docs, "spans")
-    removed = side_table(repeats, 32 * F.size("spans")).withColumnRenamed("spans", working)
-    spans = F.coalesce(F.col(working), F.array().cast(_SPANS))
+    removed = side_table(repeats, 8 * F.size("spans")).withColumnRenamed("spans", working)
+    spans = F.coalesce(_unpacked(working), F.array().cast(_SPANS))
     kept = bind(whole_text().cast("binary"), lambda content: _outside(content, spans))
     joined = docs.join(removed, "doc_id", "left")
     return joined.withColumns({"removed_spans": spans, "kept_bytes": kept}).drop(working)
 
 
+def _unpacked(spans: str) -> Column:
+    """Spans travel as one long each, with the start as its upper half."""
+
+    def halves(span: Column) -> Column:
+        return F.struct(F.shiftright(span, 32).alias("start"), (span % (1 << 32)).alias("end"))
+
+    return F.transform(spans, halves)
+
+
 def _outside(content: Column, spans: Column) -> Column:
     starts = F.concat(F.array(F.lit(0)), spans["end"])
     ends = F.concat(spans["start"], F.array(F.length(content)))
@@ -98,7 +107,8 @@ def _stretches(texts: DataFrame, spans: Column, window: int) -> DataFrame:
     def cut(span: Column) -> Column:
         def stretch(at: Column) -> Column:
             length = F.least(span["end"] - at, F.lit(_STRETCH_BYTES)) + window - 1
-            return F.struct(at.alias("start"), F.col("content").substr(at + 1, length).alias("text"))
+            text = F.col("content").substr(at + 1, length)
+            return F.struct(at.alias("start"), text.alias("text"))
 
         starts = F.sequence(span["start"], span["end"] - 1, F.lit(_STRETCH_BYTES))
         return F.transform(starts, stretch)
@@ -174,12 +184,12 @@ def _merge_ranges(blocks: pa.Table) -> pa.Table:
     starts, ends = np.sort(starts), np.sort(starts + ranges["length"])
     gap = starts[1:] > ends[:-1]
     starts, ends = starts[np.append(True, gap)], ends[np.append(gap, True)]
-    spans = pa.StructArray.from_arrays([starts & 0xFFFFFFFF, ends & 0xFFFFFFFF], ["start", "end"])
+    spans = starts << 32 | ends & 0xFFFFFFFF
     return pa.table({"doc_id": ids, "spans": list_array(np.bincount(starts >> 32), spans)})
 
 
 def _merged(ranges: DataFrame) -> DataFrame:
-    return ranges.groupBy("bucket").applyInArrow(_merge_ranges, f"doc_id long, spans {_SPANS}")
+    return ranges.groupBy("bucket").applyInArrow(_merge_ranges, "doc_id long, spans array<long>")
 
 
 def _windows_with_shared_anchors(
@@ -305,7 +315,7 @@ def _repeated_bytes(
 ) -> DataFrame:
     """Sort the suspect suffixes; returns per document the spans of bytes that repeats cover."""
     layout = _segment_layout(window)
-    suffixes = total(suspects.select(F.inline("spans")), F.col("end") - F.col("start"))
+    suffixes = total(suspects.select(F.inline(_unpacked("spans"))), F.col("end") - F.col("start"))
     buckets = bucket_count(texts, suffixes, bucket_suffixes)
     hot_halves = texts.sparkSession.sparkContext.broadcast(hot)
 
@@ -316,6 +326,7 @@ def _repeated_bytes(
             numbers, first_doc = _distinct_texts(segments)
             copy = first_doc[numbers] < segments["doc_id"]
             home = (segments["anchor"] >> 32) % buckets
+            segments["anchor"] &= 0xFFFFFFFF
             segments["anchor"][copy] = segments["text"][copy] = 0
             yield deal(segments, np.where(copy, _anywhere(segments, buckets), home))
 
@@ -333,6 +344,6 @@ def _repeated_bytes(
         ranges["length"] += window - 1
         return _by_document(ranges, buckets)
 
-    marked = texts.join(broadcast_if_small(suspects, 32 * F.size("spans")), "doc_id")
-    segments = _stretches(marked, F.col("spans"), window).mapInArrow(send, BLOCKS)
+    marked = texts.join(broadcast_if_small(suspects, 8 * F.size("spans")), "doc_id")
+    segments = _stretches(marked, _unpacked("spans"), window).mapInArrow(send, BLOCKS)
     return _merged(segments.groupBy("bucket").applyInArrow(sort, BLOCKS))
