@@ -95,8 +95,14 @@ def _links(tiles: DataFrame, radius: int) -> DataFrame:
     # Tiles further apart in their set bits never meet, since no link can lie between them.
     reaching = tiles.withColumn("gap", F.explode(F.sequence(F.lit(0), F.lit(radius))))
     reaching = reaching.withColumn("ones", F.col("ones") + F.col("gap"))
-    others = tiles.toDF(*_CELL, "other_tile", "other_node", "other_bits")
-    pairs = reaching.join(others, _CELL).filter("gap > 0 OR tile <= other_tile")
+    # Pairs are joined on the other tile's own number, so a crowded cell spreads over many tasks.
+    counts = tiles.groupBy(*_CELL).agg(F.max("tile").alias("last_tile"))
+    first_tile = F.when(F.col("gap") == 0, F.col("tile")).otherwise(0)
+    pairs = (
+        reaching.join(counts, _CELL)
+        .withColumn("other_tile", F.explode(F.sequence(first_tile, "last_tile")))
+        .join(tiles.toDF(*_CELL, "other_tile", "other_node", "other_bits"), [*_CELL, "other_tile"])
+    )
     return pairs.select("node", "bits", "other_node", "other_bits").mapInArrow(compare, LINKS)
 
 
