@@ -54,7 +54,7 @@ def deal(records: np.ndarray, buckets: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def unpack(rows: pa.Table, layout: np.dtype) -> np.ndarray:
+def unpack(rows: pa.Table | pa.RecordBatch, layout: np.dtype) -> np.ndarray:
     """The records in the ``block`` column of ``rows``."""
     planes = [
         np.frombuffer(zstandard.decompress(block.as_py()), np.uint8).reshape(layout.itemsize, -1).T

@@ -8,6 +8,7 @@ lines of such pairs are ever shuffled as text.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
 
@@ -122,15 +123,18 @@ def _word_frequencies(lines: DataFrame) -> np.ndarray:
         used = np.flatnonzero(counts)
         yield deal(records_of(_TALLY, slot=used & 0xFFFF, count=counts[used]), used >> 16)
 
-    def add_up(blocks: pa.Table) -> pa.Table:
-        tallies = unpack(blocks, _TALLY)
-        counts = np.bincount(tallies["slot"], tallies["count"], 1 << 16)
-        levels = np.minimum(6 * np.log2(1 + counts), 255).astype(np.uint8)
-        return pa.table({"bucket": blocks["bucket"][:1], "block": [levels.tobytes()]})
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pages = defaultdict(float)
+        for row in (batch[at : at + 1] for batch in batches for at in range(len(batch))):
+            page, tallies = row["bucket"][0].as_py(), unpack(row, _TALLY)
+            pages[page] += np.bincount(tallies["slot"], tallies["count"], 1 << 16)
+        for page, counts in pages.items():
+            levels = np.minimum(6 * np.log2(1 + counts), 255).astype(np.uint8)
+            yield pa.record_batch({"bucket": [page], "block": [levels.tobytes()]})
 
     table = np.zeros(1 << SLOT_BITS, np.uint8)
-    pages = lines.select("line").mapInArrow(count, BLOCKS).groupBy("bucket")
-    for page, levels in pages.applyInArrow(add_up, BLOCKS).collect():
+    counted = lines.select("line").mapInArrow(count, BLOCKS).repartition("bucket")
+    for page, levels in counted.mapInArrow(add_up, BLOCKS).collect():
         table.reshape(-1, 1 << 16)[page] = np.frombuffer(levels, np.uint8)
     return table
 
