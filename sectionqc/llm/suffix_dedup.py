@@ -50,7 +50,8 @@ _RUN = np.dtype([("anchor", "u8"), *_PLACE])
 _SIGHTING = np.dtype([("anchor", "u4"), *_PLACE, ("weight", "i4")])
 _SPANS = "array<struct<start: long, end: long>>"
 _STRETCH_BYTES = 1 << 17
-_MOST_HOT_ANCHORS = 1_000_000
+# Hot anchors are known by these bits, which bounds their list at 32 MB however many there are.
+_HOT_BITS = (1 << 23) - 1
 
 
 def remove_repeated_passages(
@@ -195,11 +196,11 @@ def _merged(ranges: DataFrame) -> DataFrame:
 def _windows_with_shared_anchors(
     texts: DataFrame, window: int, bucket_suffixes: int
 ) -> tuple[DataFrame, np.ndarray]:
-    """Per document, the spans of window starts whose anchor another document has; and the lower
-    halves of the anchors too frequent for one bucket, at most ``_MOST_HOT_ANCHORS``."""
+    """Per document, the spans of window starts whose anchor another document has; and the
+    ``_HOT_BITS`` of the anchors that are too frequent for one bucket."""
     n_bytes = total(texts, F.length("content"))
     buckets = bucket_count(texts, 4 * n_bytes // _anchors_per_window(window), bucket_suffixes)
-    hot_weight = max(bucket_suffixes // window, n_bytes // _MOST_HOT_ANCHORS)
+    hot_weight = bucket_suffixes // window
 
     def sight(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = text_portions(batches, "text", _STRETCH_BYTES)
@@ -224,16 +225,15 @@ def _windows_with_shared_anchors(
         shared |= np.logical_or.reduceat(seen["weight"] != 1, starts)
         ranges = records_of(_RANGE, **_places(seen[np.repeat(shared, sizes)]))
         heavy = np.add.reduceat(seen["weight"], starts, dtype=np.int64) > hot_weight
-        hot = seen["anchor"][starts[heavy]].astype(np.uint64)
-        notice = pa.table({"bucket": [-1], "block": [hot.tobytes()]})[: len(hot)]
-        return pa.concat_tables([_by_document(ranges, buckets), notice])
+        hot = pa.table({"hot": (seen["anchor"][starts[heavy]] & _HOT_BITS).astype(np.int32)})
+        return pa.concat_tables([_by_document(ranges, buckets), hot], promote_options="default")
 
     last = F.length("content") - window + 1
     everything = F.array(F.struct(F.lit(0).alias("start"), last.alias("end"))).cast(_SPANS)
     sightings = _stretches(texts, everything, window).mapInArrow(sight, BLOCKS)
-    found = staged(sightings.groupBy("bucket").applyInArrow(compare, BLOCKS))
-    hot = b"".join(row["block"] for row in found.filter("bucket < 0").collect())
-    return staged(_merged(found.filter("bucket >= 0"))), np.sort(np.frombuffer(hot, np.uint64))
+    found = staged(sightings.groupBy("bucket").applyInArrow(compare, f"{BLOCKS}, hot int"))
+    hot = found.select("hot").dropna().distinct().toArrow()["hot"].to_numpy()
+    return staged(_merged(found.drop("hot").dropna())), np.sort(hot)
 
 
 def _in_several(ids: np.ndarray, starts: np.ndarray) -> np.ndarray:
@@ -249,8 +249,8 @@ def _segments(stretches: pa.RecordBatch, hot: np.ndarray, window: int) -> np.nda
     """The stretches as segments. Windows with a hot anchor travel alone, by their own hash."""
     found, data, at = _anchor_runs(stretches, window)
     layout = _segment_layout(window)
-    low_half = found["anchor"] & 0xFFFFFFFF
-    is_hot = np.searchsorted(hot, low_half) < np.searchsorted(hot, low_half, side="right")
+    bits = (found["anchor"] & _HOT_BITS).astype(hot.dtype)
+    is_hot = np.searchsorted(hot, bits) < np.searchsorted(hot, bits, side="right")
     most = np.where(is_hot, 1, _anchors_per_window(window))
     run, part = ragged(-(-found["length"] // most))
     found, skip = found.take(run), part * most[run]
