@@ -35,7 +35,7 @@ def _contract(links: pa.Table) -> pa.Table:
 
 
 def smallest_reachable(links: DataFrame, bucket_links: int = 500_000) -> DataFrame:
-    """``(node, root)`` for every node that links, given as ``LINKS``, lead to a smaller one from.
+    """Each ``node`` that can reach a smaller one over ``links``, with the smallest as ``root``.
 
     Each pass contracts buckets of links into stars and then lets every link skip one step, so
     paths shrink geometrically. Links are dealt by their ``node`` end, which keeps the many links

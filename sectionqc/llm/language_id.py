@@ -23,7 +23,6 @@ from sectionqc.workspace import staged
 
 # Texts are parsed side by side in lanes of this many bytes; a phrase ends where its lane does.
 LANE_BYTES = 256
-_EXCERPT_CHARS = 400
 _MODEL_BYTES = 256 << 20
 _SPACE, _FILLER = 32, 0
 _LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256))
@@ -110,18 +109,21 @@ def _build_language(key: tuple, excerpts: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([language._asdict()])
 
 
-def learn_languages(labelled: DataFrame, sample_documents: int = 256) -> list[Language]:
+def learn_languages(
+    labelled: DataFrame, sample_documents: int = 256, excerpt_chars: int = 400
+) -> list[Language]:
     """One automaton for each non-null ``lang`` that has a text with a letter.
 
     A language is learnt from at most ``sample_documents`` distinct texts, chosen by hash, and
-    from 400 characters at a hashed place in each. Raises if the model is too large to broadcast.
+    from ``excerpt_chars`` characters at a hashed place in each, so that no long text dominates.
+    Raises if the model is too large to broadcast.
     """
     text, lot = whole_text(), F.xxhash64(whole_text())
-    start = F.pmod(lot, F.greatest(F.length(text) - _EXCERPT_CHARS + 1, F.lit(1))) + 1
+    start = F.pmod(lot, F.greatest(F.length(text) - excerpt_chars + 1, F.lit(1))) + 1
     excerpts = labelled.filter(F.col("lang").isNotNull() & text.rlike(r"\p{L}")).select(
         F.col("lang").cast("string").alias("lang"),
         lot.alias("lot"),
-        text.substr(start.cast("int"), F.lit(_EXCERPT_CHARS)).alias("excerpt"),
+        text.substr(start.cast("int"), F.lit(excerpt_chars)).alias("excerpt"),
     )
 
     def lowest_lots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
