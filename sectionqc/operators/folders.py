@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from sectionqc.operators.catalog import INFO_FIELDS, PATH_FIELDS
 from sectionqc.operators.figures import draw_figures, side_by_side
 from sectionqc.operators.masks import draw_mask_pages
-from sectionqc.operators.skew import experiment_prefilter
+from sectionqc.operators.skew import broadcast_or_salted_join, experiment_prefilter
 from sectionqc.schemas import DENSITY
 from sectionqc.workspace import checkpointed
 
@@ -59,7 +59,8 @@ def _figures(outcomes: DataFrame, marks: DataFrame, curves: DataFrame) -> DataFr
 
 def _mask_images(outcomes: DataFrame, masks: DataFrame) -> DataFrame:
     sources = checkpointed(_latest(outcomes.filter("status = 'ok' AND total_area IS NOT NULL")))
-    pages = draw_mask_pages(experiment_prefilter(sources)(masks)).join(sources, "experiment_path")
+    drawn = draw_mask_pages(experiment_prefilter(sources)(masks))
+    pages = broadcast_or_salted_join(drawn, sources, ["experiment_path"], ["page_x", "page_y"])
     return pages.selectExpr(*_SOURCE, "'mask_' || file_name AS file_name", "n_set", "content")
 
 

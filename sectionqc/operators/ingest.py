@@ -12,6 +12,10 @@ ACCEPTED = "accepted"
 TRANSCRIPT_VERDICTS = ("repeated", "no_position", "no_quality", "no_feature", ACCEPTED)
 MAX_QV = 40
 
+# A portion is crowded if it has more rows than this, and that many times the average.
+CROWDED_ROWS = 5_000_000
+_CROWDED_FACTOR = 4
+
 
 def _judged(rows: DataFrame, verdict: Column, portion: Column | None = None) -> DataFrame:
     """Each distinct row with its ``verdict``; its surplus copies follow as one 'repeated' row.
@@ -37,6 +41,13 @@ def id_range() -> Column:
     return F.shiftright("transcript_id", 16)
 
 
+def is_even(transcripts: DataFrame, portion: Column) -> bool:
+    """Whether no portion is crowded, as one would be by a molecule delivered countless times."""
+    sizes = transcripts.groupBy(portion).count()
+    largest, usual = sizes.agg(F.max("count"), F.avg("count")).first()
+    return largest is None or largest <= max(CROWDED_ROWS, _CROWDED_FACTOR * usual)
+
+
 def judge_transcripts(transcripts: DataFrame, portion: Column | None = None) -> DataFrame:
     """Sort molecules into ``TRANSCRIPT_VERDICTS``. Controls and poor calls are valid data.
 

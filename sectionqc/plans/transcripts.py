@@ -20,8 +20,11 @@ def transcript_ingest(spark: SparkSession, data_dir: str, out_dir: str | None =
     """
     delivered = Tables(spark, data_dir).checked("transcripts")
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/transcripts", split_by=["verdict"])
-    judged = ingest.judge_transcripts(delivered, table.portion(ingest.id_range()))
-    return ingest.transcript_report(table.replace(judged, clustered=True))
+    # One shuffle finds the copies and lays out the table, unless copies must be combined first.
+    portion = table.portion(ingest.id_range())
+    is_even = ingest.is_even(delivered, portion)
+    judged = ingest.judge_transcripts(delivered, portion if is_even else None)
+    return ingest.transcript_report(table.replace(judged, clustered=is_even))
 
 
 def filtered_transcripts(

@@ -7,10 +7,11 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
+from sectionqc.operators import ingest
 from sectionqc.plans.masks import mask_ingest
 from sectionqc.plans.transcripts import transcript_density, transcript_ingest
 from sectionqc.sources.stored import KeyedTable
-from tests.support import NAN, arrow_table, assert_same_rows, write_tables
+from tests.support import NAN, arrow_table, assert_same_rows, frame, write_tables
 
 
 def call(path, number, **changes):
@@ -33,6 +34,16 @@ def test_loading_again_replaces_an_experiment_and_its_quarantine(spark, tmp_path
     assert_same_rows(table.read("b").select(*shown), expected)
 
 
+def test_a_flood_of_copies_is_combined_before_the_shuffle(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "CROWDED_ROWS", 100)
+    rows = [call("a", number << 16) for number in range(200)] + [call("a", 1)] * 300
+    data_dir = write_tables(tmp_path, transcripts=rows)
+    portion = KeyedTable(spark, tmp_path).portion(ingest.id_range())
+    assert ingest.is_even(frame(spark, "transcripts", rows[:200]), portion)
+    assert not ingest.is_even(frame(spark, "transcripts", rows), portion)
+    assert_same_rows(transcript_ingest(spark, data_dir), [("a", 500, 299, 0, 0, 0, 201)])
+
+
 def test_other_jobs_can_read_the_accepted_rows(spark, tmp_path):
     delivered = [*[call("a", 1, qv=30.0)] * 2, call("a", 2, qv=41.0)]
     transcript_ingest(spark, write_tables(tmp_path / "in", transcripts=delivered), tmp_path)
