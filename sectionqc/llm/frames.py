@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import math
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sectionqc.workspace import staged
+from sectionqc.workspace import output_folder, staged
 
 WORD = r"[^\x20\x09-\x0D]+"
 BROADCAST_BYTES = 32 << 20
+_ROW_BYTES = 48
+_MOST_BUCKETS = 100_000
 
 
 def doc_id() -> Column:
@@ -57,10 +60,28 @@ def total(rows: DataFrame, value: Column | str) -> int:
     return rows.agg(F.sum(value)).first()[0] or 0
 
 
+def is_small(stored: DataFrame, payload_bytes: Column | int = 0) -> bool:
+    """Whether a stored table's measured size allows a broadcast."""
+    return total(stored, F.lit(payload_bytes) + _ROW_BYTES) <= BROADCAST_BYTES
+
+
 def broadcast_if_small(stored: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:
-    """Mark a stored table for broadcast if its measured size allows; else it joins by shuffle."""
-    size = total(stored, F.lit(payload_bytes) + 48)
-    return F.broadcast(stored) if size <= BROADCAST_BYTES else stored
+    """Mark a stored table for broadcast if it is small; else it joins by shuffle."""
+    return F.broadcast(stored) if is_small(stored, payload_bytes) else stored
+
+
+def bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
+    """Store ``rows`` in the shared folder so that joins on ``key`` don't shuffle them again.
+
+    Buckets need a table in the catalog. It is external, and needed only until it is resolved.
+    """
+    spark, buckets = rows.sparkSession, min(buckets, _MOST_BUCKETS)
+    name = f"sectionqc_{uuid.uuid4().hex}"
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer.saveAsTable(name, "parquet", path=output_folder(spark, None))
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
 
 
 def side_table(rows: DataFrame, payload_bytes: Column | int = 0) -> DataFrame:

@@ -1,8 +1,8 @@
 """Line deduplication by an exact set-similarity join.
 
 Identical lines are collapsed first. The others are indexed by their rarest words, pairs that
-pass the prefix, length and positional filters are verified on the words themselves, and only the
-lines of such pairs are ever shuffled as text.
+pass the prefix, length and positional filters are verified on the words themselves. Each
+pass joins line numbers to the texts: by broadcast, or else to a copy that is bucketed once.
 """
 
 from __future__ import annotations
@@ -25,7 +25,9 @@ from sectionqc.llm.frames import (
     bind,
     broadcast_if_small,
     bucket_count,
+    bucketed,
     doc_id,
+    is_small,
     once,
     side_table,
     total,
@@ -47,6 +49,7 @@ _LINE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc", "earlier_line"]
 _HITS = "doc_id long, line_no int, earlier_doc long, earlier_line int, needed int, differing int"
 _TALLY = np.dtype([("slot", "u2"), ("count", "i8")])
+_BUCKET_BYTES = 128 << 20
 _FIRST_TRIES = 4
 _PLANNING_STRIDE = 64
 _MOST_SLICED = 100_000
@@ -70,6 +73,9 @@ def remove_similar_lines(
         raise ValueError("threshold must lie between 0.001 and 1.")
     texts = docs.select(doc_id(), "text").dropna()
     distinct = staged(_first_occurrences(texts))
+    if not is_small(distinct, 4 * F.size("numbers")):
+        buckets = bucket_count(texts, total(texts, F.octet_length("text")), _BUCKET_BYTES)
+        texts = bucketed(texts, "doc_id", buckets)
     similarity = Fraction(threshold).limit_denominator(10_000)
     matched = _later_matches(texts, distinct, similarity, bucket_entries)
     dropped = matched.groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))

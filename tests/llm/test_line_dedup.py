@@ -7,7 +7,7 @@ import pytest
 
 from sectionqc.llm import frames
 from sectionqc.llm.line_dedup import remove_similar_lines
-from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, prose, words_of
+from tests.llm.corpus import CLASHING, ODD_TEXTS, documents, edited, plan_of, prose, words_of
 
 
 def brute_force(texts, threshold):
@@ -69,3 +69,10 @@ def test_repeated_rows_missing_ids_and_other_columns(spark):
 
 def test_an_empty_table(spark):
     assert cleaned_texts(spark, []) == []
+
+
+def test_bucketed_texts_are_not_shuffled_again(spark):
+    texts = frames.bucketed(documents(spark, ["a", "b", "c"]), "doc_id", 2)
+    joined = texts.join(spark.range(2).toDF("doc_id").hint("merge"), "doc_id")
+    assert plan_of(joined).count("Exchange") == 1 and joined.count() == 2
+    assert not spark.catalog.listTables()
