@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from sectionqc.llm.arrays import list_array, runs, scramble
 from sectionqc.llm.blocks import BLOCKS, deal, pooled, records_of, unpack
-from sectionqc.llm.components import smallest_reachable
+from sectionqc.llm.components import LINKS, smallest_reachable, stars
 from sectionqc.llm.frames import broadcast_if_small, bucket_count, look_up, total
 from sectionqc.llm.neighbour_lists import EDGE, best_edges, local_join, unit_vectors
 from sectionqc.workspace import local_frame, staged
@@ -85,8 +85,8 @@ def near_duplicate_vectors(
     )
     graph, recall = neighbour_graph(points.drop("digest"), threshold, search)
 
-    smaller = F.filter(_linked("other"), lambda other: other < F.col("node"))
-    roots = smallest_reachable(graph.select("node", F.explode(smaller).alias("root")))
+    lists = graph.filter("n_links > 0").select("node", _linked("other").alias("links"))
+    roots = smallest_reachable(lists.mapInArrow(_as_stars, LINKS))
     reach = F.aggregate(_linked("copies"), F.lit(0).cast("long"), lambda so_far, n: so_far + n)
     classes = points.join(graph.select("node", reach.alias("reach")), "node", "left")
     classes = classes.join(roots, "node", "left").select(
@@ -133,6 +133,13 @@ def _linked(values: str) -> Column:
     return F.slice(values, 1, F.col("n_links").cast("int"))
 
 
+def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The fewest links that connect what a batch of lists does, instead of a row for each pair."""
+    for batch in batches:
+        nodes = np.repeat(batch["node"].to_numpy(), batch["links"].value_lengths())
+        yield pa.record_batch(stars(nodes, batch["links"].flatten().to_numpy()))
+
+
 def _projection_seats(
     points: DataFrame, count: int, threshold: float, search: Descent, seed: int
 ) -> DataFrame:
