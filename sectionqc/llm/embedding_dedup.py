@@ -71,7 +71,7 @@ def near_duplicate_vectors(
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     vector = F.when(usable, F.col("embedding"))
-    digest = F.unhex(F.md5(vector.cast("string")))
+    digest = F.when(usable, F.struct(F.xxhash64("embedding"), F.xxhash64(F.lit(1), "embedding")))
     rows = vectors.select(F.col("vec_id").cast("long"), vector, digest)
     rows = staged(rows.toDF("vec_id", "vector", "digest"))
     points = staged(
