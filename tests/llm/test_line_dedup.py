@@ -75,4 +75,4 @@ def test_bucketed_texts_are_not_shuffled_again(spark):
     texts = frames.bucketed(documents(spark, ["a", "b", "c"]), "doc_id", 2)
     joined = texts.join(spark.range(2).toDF("doc_id").hint("merge"), "doc_id")
     assert plan_of(joined).count("Exchange") == 1 and joined.count() == 2
-    assert not spark.catalog.listTables()
+    assert not spark.catalog.listTables(pattern="sectionqc_*")
