@@ -21,8 +21,8 @@ from sectionqc.llm.arrays import flat_bytes, offsets_of, ragged, text_portions
 from sectionqc.llm.frames import doc_id, whole_text
 from sectionqc.workspace import staged
 
-# Texts are parsed side by side in lanes of this many bytes; a phrase ends where its lane does.
-LANE_BYTES = 256
+# Texts are parsed side by side in lanes. Neither size has an effect on the result.
+_LANE_BYTES, _RUN_UP_BYTES = 512, 64
 _MODEL_BYTES = 256 << 20
 _SPACE, _FILLER = 32, 0
 _LETTERS = bytes(byte if byte > 127 or chr(byte).isalpha() else _SPACE for byte in range(256))
@@ -65,6 +65,47 @@ def suffix_automaton(text: bytes) -> list[dict[int, int]]:
     return moves
 
 
+class Parser(NamedTuple):
+    """A row of ``table`` per state, a ``column`` per byte, and the row that a text starts in."""
+
+    table: np.ndarray
+    column: np.ndarray
+    first_row: int
+
+    def phrases(self, lanes: np.ndarray, continues: np.ndarray) -> np.ndarray:
+        """The phrases that start in each column of ``lanes``. An unknown byte is a phrase.
+
+        A lane that ``continues`` a text must start in the state that the one before it ends in.
+        Greedy parses soon fall into step, so a run-up over that lane's last bytes mostly finds the
+        state. Where it didn't, the lane is parsed again.
+        """
+        fresh = np.full(lanes.shape[1], self.first_row, np.int32)
+        guesses, _ = self._side_by_side(lanes[-_RUN_UP_BYTES:], fresh)
+        starts = np.where(continues, np.roll(guesses, 1), fresh)
+        ends, counts = self._side_by_side(lanes, starts)
+        for lane in np.flatnonzero(continues & (starts != np.roll(ends, 1))):
+            while lane < len(starts) and continues[lane] and starts[lane] != ends[lane - 1]:
+                starts[lane] = ends[lane - 1]
+                ends[lane], counts[lane] = self._alone(lanes[:, lane], int(starts[lane]))
+                lane += 1
+        return counts
+
+    def _side_by_side(self, lanes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        counts = np.zeros_like(rows)
+        for step in lanes:
+            cells = self.table.take(rows + self.column.take(step))
+            rows = cells >> 1
+            counts += cells & 1
+        return rows, counts
+
+    def _alone(self, lane: np.ndarray, row: int) -> tuple[int, int]:
+        table, count = memoryview(self.table), 0
+        for column in self.column[lane].tolist():
+            cell = table[row + column]
+            row, count = cell >> 1, count + (cell & 1)
+        return row, count
+
+
 class Language(NamedTuple):
     """A sample's suffix automaton: ``moves`` packs state, next state and byte into 64 bits."""
 
@@ -72,8 +113,8 @@ class Language(NamedTuple):
     sample_bytes: int
     moves: bytes
 
-    def phrases(self, lanes: np.ndarray) -> np.ndarray:
-        """The number of phrases in each column of ``lanes``. An unknown byte is a phrase."""
+    def parser(self) -> Parser:
+        """The automaton as a table that starts a new phrase wherever it has no move."""
         moves = np.frombuffer(self.moves, np.int64)
         state, target, byte = moves >> 36, moves >> 8 & 0xFFFFFFF, moves & 0xFF
         alphabet = np.flatnonzero(np.bincount(byte))
@@ -88,13 +129,7 @@ class Language(NamedTuple):
         restart[column[byte[state == 0]]] = 2 * width * target[state == 0] + 1
         table = np.tile(restart, stuck + 1)
         table[state * width + column[byte]] = 2 * width * target
-
-        cell = np.full(lanes.shape[1], 2 * width * stuck, np.int32)
-        count = np.zeros_like(cell)
-        for step in lanes:
-            cell = table.take((cell >> 1) + column.take(step))
-            count += cell & 1
-        return count
+        return Parser(table, column, int(width * stuck))
 
 
 def _build_language(key: tuple, excerpts: pa.Table) -> pa.Table:
@@ -148,15 +183,16 @@ def description_bits(texts: pa.Array, languages: list[Language]) -> tuple[np.nda
     """The bits that each language (columns) needs for each text (rows), and the texts' bytes."""
     data, offsets = normalised(texts)
     sizes = np.diff(offsets)
-    counts = np.maximum(-(-sizes // LANE_BYTES), 1)
+    counts = np.maximum(-(-sizes // _LANE_BYTES), 1)
     text, number = ragged(counts)
-    filled = np.minimum(sizes[text] - number * LANE_BYTES, LANE_BYTES)
-    lanes = np.full((len(text), LANE_BYTES), _FILLER, np.uint8)
-    lanes[np.tri(LANE_BYTES + 1, LANE_BYTES, -1, bool)[filled]] = data
+    filled = np.minimum(sizes[text] - number * _LANE_BYTES, _LANE_BYTES)
+    lanes = np.full((len(text), _LANE_BYTES), _FILLER, np.uint8)
+    lanes[np.tri(_LANE_BYTES + 1, _LANE_BYTES, -1, bool)[filled]] = data
     lanes, firsts = np.ascontiguousarray(lanes.T), offsets_of(counts)[:-1]
     # A phrase names a place in the sample or spells out a byte.
     bits = [
-        np.add.reduceat(language.phrases(lanes), firsts) * math.log2(language.sample_bytes + 256)
+        np.add.reduceat(language.parser().phrases(lanes, number > 0), firsts)
+        * math.log2(language.sample_bytes + 256)
         for language in languages
     ]
     return np.column_stack(bits), sizes

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from sectionqc.llm import queries
 from sectionqc.llm.language_id import (
-    LANE_BYTES,
     description_bits,
     identify_languages,
     learn_languages,
@@ -99,19 +98,21 @@ def test_the_automaton_spells_exactly_the_substrings(text):
     assert len(moves) <= 2 * len(text) + 1
 
 
-def test_phrases_are_the_greedy_longest_matches(spark):
+def test_phrases_are_the_greedy_longest_matches_in_the_whole_text(spark):
     chance = random.Random(0)
-    sample = prose(chance, 40, "abcé", line=40)
+    sample = prose(chance, 40, "abcé", line=40) + " " + "x" * 7
     languages = learn_languages(documents(spark, [sample], langs=["one"]))
     texts = ["", sample, "zz", *(prose(chance, n, "abcdé", line=n) for n in (1, 7, 50, 400))]
+    # Parses of a periodic text that start at different places never fall into step.
+    texts += [sample * 9, "x" * 5000, "x" * 1024, "x" * 1500 + sample * 3 + "x" * 2000]
     bits, _ = description_bits(pa.array([text.upper() for text in texts]), languages)
     for text, found in zip(texts, bits[:, 0]):
-        phrases = 0
-        for start in range(0, len(text.encode()), LANE_BYTES):
-            lane = text.encode()[start : start + LANE_BYTES]
-            while lane:
-                longest = max(n for n in range(len(lane) + 1) if lane[:n] in sample.encode())
-                lane, phrases = lane[max(longest, 1) :], phrases + 1
+        rest, phrases = text.encode(), 0
+        while rest:
+            length = 1
+            while length < len(rest) and rest[: length + 1] in sample.encode():
+                length += 1
+            rest, phrases = rest[length:], phrases + 1
         assert found == pytest.approx(phrases * math.log2(len(sample.encode()) + 256))
 
 
