@@ -3,7 +3,8 @@
 Every distinct vector keeps a list of its nearest known neighbours. Random projections give the
 first lists. In each pass the neighbours of a vector, and the vectors that list it, *meet* and are
 compared, since a neighbour's neighbour is likely a neighbour. A *link* is an edge at or above the
-threshold.
+threshold. A vector whose links fill the longest list is *crowded*: it leaves the descent, and
+``crowds`` counts its links without listing them.
 """
 
 from __future__ import annotations
@@ -20,15 +21,16 @@ from pyspark.sql import functions as F
 
 from sectionqc.llm.arrays import list_array, runs, scramble
 from sectionqc.llm.blocks import BLOCKS, deal, pooled, records_of, unpack
-from sectionqc.llm.components import LINKS, smallest_reachable, stars
-from sectionqc.llm.frames import broadcast_if_small, bucket_count, look_up, total
-from sectionqc.llm.neighbour_lists import EDGE, best_edges, local_join, unit_vectors
+from sectionqc.llm.components import smallest_reachable
+from sectionqc.llm.crowds import count_links
+from sectionqc.llm.frames import broadcast_if_small, bucket_count, look_up, side_table, total
+from sectionqc.llm.neighbour_lists import EDGE, Lists, best_edges, local_join, unit_vectors
 from sectionqc.workspace import local_frame, staged
 
 _LISTS = ("other", "cosine", "copies")
 _GRAPH = (
     "bucket long, node long, n_links long, other array<long>, cosine array<double>,"
-    " copies array<long>"
+    " copies array<long>, leaders array<long>, crowded boolean"
 )
 _SHARD_SEATS = 30_000
 _SHARD_NODES = 5_000
@@ -37,14 +39,15 @@ _SHARD_NODES = 5_000
 class Descent(NamedTuple):
     """How hard to search.
 
-    ``neighbours`` is the size that lists start with, and ``tile_size`` bounds how many vectors
-    are compared at once. ``projections`` is the number of random partitions that seed the lists;
-    by default it follows from the threshold and the number of vectors. The audit compares
-    ``audit_vectors`` vectors, chosen by hash, with all others. While it finds less than
+    Lists start with ``neighbours`` entries and grow up to ``longest_list``. ``tile_size`` bounds
+    how many vectors are compared at once. ``projections`` is the number of random partitions that
+    seed the lists; by default it follows from the threshold and the number of vectors. The audit
+    compares ``audit_vectors`` vectors, chosen by hash, with all others. While it finds less than
     ``min_recall`` of their links, the search is seeded anew, up to ``attempts`` times.
     """
 
     neighbours: int = 6
+    longest_list: int = 192
     tile_size: int = 512
     projections: int | None = None
     audit_vectors: int = 2000
@@ -68,6 +71,8 @@ def near_duplicate_vectors(
     """
     if not 0 < threshold < 1:
         raise ValueError("threshold must lie between 0 and 1.")
+    if not 0 < search.neighbours <= search.longest_list or search.attempts < 1:
+        raise ValueError("The search needs an attempt, and 1 to longest_list neighbours.")
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
     vector = F.when(usable, F.col("embedding"))
@@ -83,13 +88,8 @@ def near_duplicate_vectors(
             F.first("vector").alias("vector"),
         )
     )
-    graph, recall = neighbour_graph(points.drop("digest"), threshold, search)
-
-    lists = graph.filter("n_links > 0").select("node", _linked("other").alias("links"))
-    roots = smallest_reachable(lists.mapInArrow(_as_stars, LINKS))
-    reach = F.aggregate(_linked("copies"), F.lit(0).cast("long"), lambda so_far, n: so_far + n)
-    classes = points.join(graph.select("node", reach.alias("reach")), "node", "left")
-    classes = classes.join(roots, "node", "left").select(
+    linked, recall = link_points(points.drop("digest"), threshold, search)
+    classes = points.join(linked, "node", "left").select(
         "digest",
         (F.zeroifnull("reach") + F.col("copies") - 1).alias("n_links"),
         F.coalesce("root", "node").alias("root"),
@@ -104,40 +104,76 @@ def near_duplicate_vectors(
     )
 
 
-def neighbour_graph(
-    points: DataFrame, threshold: float, search: Descent
-) -> tuple[DataFrame, float]:
-    """The neighbour lists of distinct ``points``, refined until a pass finds no new link, and the
-    recall that the last audit measured."""
+def link_points(points: DataFrame, threshold: float, search: Descent) -> tuple[DataFrame, float]:
+    """Refine the neighbour lists of distinct ``points`` until a pass finds no new link.
+
+    Returns each ``node`` with its ``n_links``, the rows that these stand for (``reach``) and the
+    smaller ``root`` that they lead to, if any; and the recall that the last audit measured.
+    """
     count = points.count()
     buckets = bucket_count(points, count, _SHARD_NODES)
+    lists = Lists(search.neighbours, search.longest_list, threshold)
     graph = local_frame(points.sparkSession, [], _GRAPH)
     for attempt in range(search.attempts):
         seed = search.seed + attempt
-        seats = _projection_seats(points, count, threshold, search, seed)
-        graph = _meet(points, graph, seats, threshold, search, buckets)
+        seeds = _in_tiles(_projection_seats(points, count, threshold, search, seed), search)
+        # Tiles first meet apart, which reveals the crowds. Only the others then meet across tiles.
+        apart = seeds.select(F.xxhash64("meeting", "tile").alias("meeting"), "node")
+        graph = _meet(points, graph, apart, lists, buckets)
         before, links = -1, total(graph, "n_links")
         while links > before:
-            seats = _neighbour_seats(graph, search.neighbours, links)
-            graph = _meet(points, graph, seats, threshold, search, buckets)
+            seats = _neighbour_seats(graph.filter("NOT crowded"), search.neighbours, links)
+            if before < 0:
+                seats = seats.union(seeds.dropna().select("meeting", "node"))
+            seats = _in_tiles(_outside_crowds(seats, graph), search)
+            graph = _meet(points, graph, _tile_pairs(seats), lists, buckets)
             before, links = links, total(graph, "n_links")
-        recall = _audit(points, graph, threshold, search.audit_vectors, seed)
+        linked = _with_all_links(points, graph, threshold, search)
+        recall = _audit(points, linked, threshold, search.audit_vectors, seed)
         if recall >= search.min_recall:
             break
     else:
         warnings.warn(f"The search found only {recall:.1%} of the audited links.", stacklevel=2)
-    return graph, recall
+    return linked, recall
 
 
 def _linked(values: str) -> Column:
     return F.slice(values, 1, F.col("n_links").cast("int"))
 
 
-def _as_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The fewest links that connect what a batch of lists does, instead of a row for each pair."""
-    for batch in batches:
-        nodes = np.repeat(batch["node"].to_numpy(), batch["links"].value_lengths())
-        yield pa.record_batch(stars(nodes, batch["links"].flatten().to_numpy()))
+def _with_all_links(
+    points: DataFrame, graph: DataFrame, threshold: float, search: Descent
+) -> DataFrame:
+    """Each node's counts and root. Links with a crowded end are counted anew, listed or not."""
+    roots = smallest_reachable(graph.select("node", F.explode("leaders").alias("root")))
+    reach = F.aggregate(_linked("copies"), F.lit(0).cast("long"), lambda so_far, n: so_far + n)
+    roomy, crowded = graph.filter("NOT crowded"), graph.filter("crowded")
+    counts = roomy.select("node", "n_links", reach.alias("reach"), "crowded")
+    if crowded.isEmpty():
+        return counts.join(roots, "node", "left")
+
+    crowd = F.coalesce("root", "node").alias("crowd")
+    hosts = crowded.join(roots, "node", "left").select(crowd, "node", "crowded")
+    entries = roomy.select("node", F.inline(F.arrays_zip(*_LISTS)))
+    visits = look_up(entries, hosts.select("crowd", F.col("node").alias("other")), "other", "node")
+    is_link = F.col("cosine") >= threshold
+    # The guests' listed links to a crowd are taken back, since its count includes them.
+    guests = staged(
+        visits.dropna(subset="crowd")
+        .groupBy("crowd", "node")
+        .agg(
+            (-F.count_if(is_link)).alias("n_links"),
+            (-F.sum(F.col("copies") * is_link.cast("int"))).alias("reach"),
+        )
+    )
+    members = hosts.union(guests.select("crowd", "node", F.lit(False))).join(points, "node")
+    recounted = count_links(members, threshold, 4 * search.tile_size).union(guests)
+    sums = F.sum("n_links").alias("n_links"), F.sum("reach").alias("reach")
+    gained = staged(recounted.groupBy("crowd", "node").agg(*sums).filter("n_links > 0"))
+    roots = smallest_reachable(roots.union(gained.select("node", "crowd")))
+    counts = counts.union(gained.select("node", "n_links", "reach", F.lit(True)))
+    counts = counts.groupBy("node").agg(*sums, F.bool_and("crowded").alias("crowded"))
+    return counts.join(roots, "node", "left")
 
 
 def _projection_seats(
@@ -174,78 +210,105 @@ def _neighbour_seats(graph: DataFrame, neighbours: int, seed: int) -> DataFrame:
     drawn = [F.get(links, F.pmod(x, F.greatest("n_links", F.lit(1))).cast("int")) for x in draws]
     visited = F.array_compact(F.concat(nearest, F.array(node, F.array_min(links), *drawn)))
     visits = graph.select(F.explode(visited).alias("meeting"), node)
-    return visits.union(graph.select(node, F.explode(nearest))).distinct()
+    return visits.union(graph.select(node, F.explode(nearest)))
+
+
+def _outside_crowds(seats: DataFrame, graph: DataFrame) -> DataFrame:
+    """The distinct seats of vectors that aren't crowded. Those that would visit a crowded one go
+    to its smallest leader, so the guests of a crowd gather in one meeting."""
+    crowded = broadcast_if_small(graph.filter("crowded").select("node", F.array_min("leaders")))
+    seats = seats.join(crowded, "node", "left_anti")
+    seats = seats.join(crowded.toDF("meeting", "leader"), "meeting", "left")
+    return seats.select(F.coalesce("leader", "meeting").alias("meeting"), "node").distinct()
 
 
-def _in_tiles(seats: DataFrame, tile_size: int) -> tuple[DataFrame, int]:
-    """Replace each crowded meeting by one for every pair of its tiles; also counts the seats."""
+def _in_tiles(seats: DataFrame, search: Descent) -> DataFrame:
+    """Add the ``tiles`` of an overfull meeting and each seat's ``tile``; else both are null."""
     seats = staged(seats)
-    sizes = seats.groupBy("meeting").count().filter(F.col("count") > 2 * tile_size)
-    crowded = staged(sizes.withColumn("tiles", F.ceil(F.col("count") / tile_size)))
-    count = seats.count() + total(crowded, F.col("count") * (F.col("tiles") - 2))
-    tile = F.pmod(F.xxhash64("node"), F.col("tiles"))
-    partners = F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), tile)
-    paired = seats.join(broadcast_if_small(crowded), "meeting", "left")
-    paired = paired.withColumn("partner", F.explode_outer(partners))
-    meeting = F.xxhash64("meeting", F.least(tile, "partner"), F.greatest(tile, "partner"))
-    return paired.select(meeting.alias("meeting"), "node"), count
+    sizes = seats.groupBy("meeting").agg(F.ceil(F.count("*") / search.tile_size).alias("tiles"))
+    tiled = seats.join(side_table(sizes.filter("tiles > 2")), "meeting", "left")
+    return tiled.withColumn("tile", F.pmod(F.xxhash64("meeting", "node"), F.col("tiles")))
+
+
+def _tile_pairs(seats: DataFrame) -> DataFrame:
+    """Replace each overfull meeting by one for every pair of its tiles."""
+    partners = F.array_remove(F.sequence(F.lit(0), F.col("tiles") - 1), F.col("tile"))
+    paired = seats.withColumn("partner", F.explode_outer(partners))
+    meeting = F.xxhash64("meeting", F.least("tile", "partner"), F.greatest("tile", "partner"))
+    return paired.select(meeting.alias("meeting"), "node")
 
 
 def _meet(
-    points: DataFrame,
-    graph: DataFrame,
-    seats: DataFrame,
-    threshold: float,
-    search: Descent,
-    buckets: int,
+    points: DataFrame, graph: DataFrame, seats: DataFrame, lists: Lists, buckets: int
 ) -> DataFrame:
     """Compare the vectors that share a meeting, and merge what they find into their lists."""
-    neighbours = search.neighbours
 
     def propose(shard: pa.Table) -> pa.Table:
-        found = pooled(local_join(shard, neighbours, threshold), 1 << 19)
-        best = (best_edges(edges, neighbours, threshold) for edges in found)
+        best = (best_edges(edges, lists) for edges in pooled(local_join(shard, lists), 1 << 19))
         blocks = [deal(edges, scramble(edges["node"]) % buckets) for edges in best]
         return pa.Table.from_batches(blocks, pa.schema({"bucket": "int64", "block": "binary"}))
 
-    def merge(key: tuple, blocks: pa.Table, lists: pa.Table) -> pa.Table:
-        columns = {name: lists[name].combine_chunks() for name in _LISTS}
-        edges = records_of(
-            EDGE,
-            node=np.repeat(lists["node"].to_numpy(), columns["other"].value_lengths()),
-            **{name: column.flatten().to_numpy() for name, column in columns.items()},
-        )
+    def merge(key: tuple, blocks: pa.Table, held: pa.Table) -> pa.Table:
+        edges = _as_edges(held)
         arriving = (unpack(blocks[row : row + 1], EDGE) for row in range(len(blocks)))
         for more in pooled(arriving, 1 << 20):
-            edges = best_edges(np.concatenate([edges, more]), neighbours, threshold)
-        starts, sizes = runs(edges["node"])
-        return pa.table(
-            {
-                "bucket": np.full(len(starts), key[0].as_py()),
-                "node": edges["node"][starts],
-                "n_links": np.add.reduceat(edges["cosine"] >= threshold, starts, dtype=np.int64),
-                **{name: list_array(sizes, edges[name].copy()) for name in _LISTS},
-            }
-        )
+            edges = best_edges(np.concatenate([edges, more]), lists)
+        return _as_rows(key[0].as_py(), edges, lists)
 
-    seats, count = _in_tiles(seats, search.tile_size)
-    floors = graph.select("node", F.get("cosine", neighbours - 1).alias("floor"))
+    floors = graph.select("node", F.get("cosine", lists.shortest - 1).alias("floor"))
     members = points.join(floors, "node", "left").fillna(-2.0, "floor")
-    shard = F.pmod("meeting", F.lit(bucket_count(points, count, _SHARD_SEATS)))
+    shard = F.pmod("meeting", F.lit(bucket_count(points, seats.count(), _SHARD_SEATS)))
     seated = seats.join(members, "node").withColumn("shard", shard)
     proposals = seated.groupBy("shard").applyInArrow(propose, BLOCKS).groupBy("bucket")
     return staged(proposals.cogroup(graph.groupBy("bucket")).applyInArrow(merge, _GRAPH))
 
 
-def _audit(points: DataFrame, graph: DataFrame, threshold: float, size: int, seed: int) -> float:
-    """The share of the true links of ``size`` vectors, by brute force, that the graph holds."""
+def _as_edges(rows: pa.Table) -> np.ndarray:
+    """Rows of the graph as edges, in the order that ``best_edges`` gives."""
+    nodes, leaders = rows["node"].to_numpy(), rows["leaders"].combine_chunks()
+    columns = {name: rows[name].combine_chunks() for name in _LISTS}
+    listed = records_of(
+        EDGE,
+        node=np.repeat(nodes, columns["other"].value_lengths()),
+        **{name: column.flatten().to_numpy() for name, column in columns.items()},
+    )
+    followers = np.repeat(nodes, leaders.value_lengths())
+    led = records_of(EDGE, node=followers, other=leaders.flatten().to_numpy(), cosine=-np.inf)
+    edges = np.concatenate([listed, led])
+    return edges.take(np.argsort(edges["node"], kind="stable"))
+
+
+def _as_rows(bucket: int, edges: np.ndarray, lists: Lists) -> pa.Table:
+    starts, sizes = runs(edges["node"])
+    listed = edges["copies"] > 0
+    lengths = np.add.reduceat(listed, starts, dtype=np.int64)
+    links = np.add.reduceat(edges["cosine"] >= lists.threshold, starts, dtype=np.int64)
+    return pa.table(
+        {
+            "bucket": np.full(len(starts), bucket),
+            "node": edges["node"][starts],
+            "n_links": links,
+            **{name: list_array(lengths, edges[name][listed]) for name in _LISTS},
+            "leaders": list_array(sizes - lengths, edges["other"][~listed]),
+            "crowded": links == lists.longest,
+        }
+    )
+
+
+def _audit(points: DataFrame, linked: DataFrame, threshold: float, size: int, seed: int) -> float:
+    """The share of the true links of ``size`` vectors, by brute force, that were found.
+
+    Crowded vectors and others are audited apart, and the lower share counts. The many links of a
+    crowd thus can't hide the loss of small groups.
+    """
     chosen = points.orderBy(F.xxhash64("node", F.lit(seed))).limit(size).toArrow()
     nodes = chosen["node"].to_numpy()
     context = points.sparkSession.sparkContext
     shipped = context.broadcast((nodes, *unit_vectors(chosen["vector"].combine_chunks())))
 
-    def count_links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def brute_force(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         probes, probe_units, probe_dimensions = shipped.value
+        links = np.zeros(len(probes), np.int64)
         for batch in batches:
             for start in range(0, len(batch), 256):
                 block = batch[start : start + 256]
@@ -254,9 +317,13 @@ def _audit(points: DataFrame, graph: DataFrame, threshold: float, size: int, see
                 close = units[:, :width] @ probe_units[:, :width].T >= threshold
                 close &= dimensions[:, None] == probe_dimensions
                 close &= block["node"].to_numpy()[:, None] != probes
-                yield pa.record_batch({"links": [np.count_nonzero(close)]})
+                links += close.sum(axis=0)
+        yield pa.record_batch({"node": probes[links > 0], "links": links[links > 0]})
 
-    true_links = total(points.mapInArrow(count_links, "links long"), "links")
+    true = points.mapInArrow(brute_force, "node long, links long")
+    true = true.groupBy("node").agg(F.sum("links").alias("links"))
     audited = local_frame(points.sparkSession, [(node,) for node in nodes.tolist()], "node long")
-    found = total(graph.join(F.broadcast(audited), "node", "left_semi"), "n_links")
-    return min(found / true_links, 1.0) if true_links else 1.0
+    both = true.join(linked.join(F.broadcast(audited), "node", "left_semi"), "node", "left")
+    share = F.sum(F.least(F.zeroifnull("n_links"), "links")) / F.sum("links")
+    shares = both.groupBy(F.coalesce("crowded", F.lit(False))).agg(share).collect()
+    return min((found for _, found in shares), default=1.0)

@@ -3,17 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 
 from sectionqc.llm.arrays import portions, ragged, runs
 from sectionqc.llm.blocks import records_of
+from sectionqc.llm.components import stars
 
-# ``copies`` is the number of rows that ``other`` stands for.
+# ``copies`` is the number of rows that ``other`` stands for. With 0 copies, ``other`` is a
+# *leader*: the smallest node that links led to in some meeting. Leaders outlast any list.
 EDGE = np.dtype([("node", "i8"), ("other", "i8"), ("cosine", "f8"), ("copies", "i8")])
 
 
+class Lists(NamedTuple):
+    """The size that lists start with, the size they can grow to, and the cosine of a link."""
+
+    shortest: int
+    longest: int
+    threshold: float
+
+
 def unit_vectors(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Vectors at length 1 in double precision, padded with zeros, and their dimensions."""
     dimensions = vectors.value_lengths().to_numpy()
@@ -24,30 +35,36 @@ def unit_vectors(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return matrix / np.linalg.norm(matrix, axis=1, keepdims=True), dimensions
 
 
-def best_edges(edges: np.ndarray, neighbours: int, threshold: float) -> np.ndarray:
-    """Each node's list, nearest first, without repeats.
+def best_edges(edges: np.ndarray, lists: Lists) -> np.ndarray:
+    """Each node's list, nearest first, and then its leaders, both without repeats.
 
-    A list holds ``neighbours`` edges. While links fill it, it is saturated and doubles, so it
-    never loses a link and still has room for the nearest other vectors.
+    While links fill a list, it is saturated and doubles, so it loses no link and still has room
+    for the nearest other vectors. Only the longest lists overflow.
     """
-    edges = edges.take(np.lexsort((edges["other"], edges["node"])))
-    starts = runs(edges["node"], edges["other"])[0]
+    edges = edges.take(np.lexsort((edges["copies"] == 0, edges["other"], edges["node"])))
+    starts = runs(edges["node"], edges["other"], edges["copies"])[0]
     cosines = np.maximum.reduceat(edges["cosine"], starts)
     edges = edges.take(starts)
     edges["cosine"] = cosines
     edges = edges.take(np.lexsort((-cosines, edges["node"])))
     starts, sizes = runs(edges["node"])
-    links = np.add.reduceat(edges["cosine"] >= threshold, starts, dtype=np.int64)
-    capacity = np.full(len(starts), neighbours)
+    links = np.add.reduceat(edges["cosine"] >= lists.threshold, starts, dtype=np.int64)
+    capacity = np.full(len(starts), lists.shortest)
     while (saturated := links >= capacity).any():
         capacity[saturated] *= 2
     owner, place = ragged(sizes)
-    return edges[place < capacity[owner]]
+    return edges[(place < np.minimum(capacity, lists.longest)[owner]) | (edges["copies"] == 0)]
 
 
-def local_join(seats: pa.Table, neighbours: int, threshold: float) -> Iterator[np.ndarray]:
-    """Compare the members of each meeting. Yields all links, and each member's nearest others
-    as far as they beat the ``floor`` of its present list."""
+def _highest(cosines: np.ndarray, count: int) -> np.ndarray | bool:
+    """Marks the ``count`` highest cosines of each member, and those that tie with them."""
+    last = cosines.shape[2] - count
+    return last <= 0 or cosines >= np.partition(cosines, last, axis=2)[:, :, last, None]
+
+
+def local_join(seats: pa.Table, lists: Lists) -> Iterator[np.ndarray]:
+    """Compare the members of each meeting. Yields for each its leader, the links that a list can
+    hold, and its nearest others as far as they beat the ``floor`` of its present list."""
     order = np.lexsort((seats["node"].to_numpy(), seats["meeting"].to_numpy()))
     seats = seats.take(order).combine_chunks().to_batches()[0]
     node, copies, floor = (seats[name].to_numpy() for name in ("node", "copies", "floor"))
@@ -62,9 +79,15 @@ def local_join(seats: pa.Table, neighbours: int, threshold: float) -> Iterator[n
             cosines = np.maximum(cosines, cosines.transpose(0, 2, 1))
             cosines[node[members][:, :, None] == node[members][:, None]] = -np.inf
             cosines[dimensions[:, :, None] != dimensions[:, None]] = -np.inf
-            last = max(size - neighbours, 0)
-            nearest = cosines >= np.partition(cosines, last, axis=2)[:, :, last, None]
-            wanted = (cosines >= threshold) | nearest & (cosines > floor[members][:, :, None])
+            linked = cosines >= lists.threshold
+            meeting, one, other = np.nonzero(np.triu(linked))
+            led = stars(node[members[meeting, one]], node[members[meeting, other]])
+            yield records_of(EDGE, node=led["node"], other=led["root"], cosine=-np.inf)
+
+            if len(meeting) > lists.longest and linked.sum(axis=2).max() > lists.longest:
+                linked &= _highest(cosines, lists.longest)
+            better = cosines > floor[members][:, :, None]
+            wanted = linked | _highest(cosines, lists.shortest) & better
             meeting, one, other = np.nonzero(wanted)
             partner = members[meeting, other]
             yield records_of(

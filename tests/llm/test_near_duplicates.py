@@ -5,11 +5,13 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import xxhash
 
 from sectionqc.llm.components import LINKS, smallest_reachable
 from sectionqc.llm.embedding_dedup import Descent, near_duplicate_vectors
+from sectionqc.llm.neighbour_lists import Lists, best_edges, local_join
 from sectionqc.llm.simhash import (
     bucket_masks,
     first_of_each_group,
@@ -141,6 +143,35 @@ def test_descent_repairs_poor_seeds_and_the_audit_tells_the_truth(spark, points)
     assert sum(row.n_links for row in mended) >= 0.99 * true_links(points).sum()
 
 
+def test_crowds_that_overflow_their_lists_keep_every_link(spark):
+    chance = np.random.default_rng(1)
+    axes = np.eye(32)
+
+    def cloud(angle, size, noise, plane=0):
+        centre = np.cos(angle) * axes[plane] + np.sin(angle) * axes[plane + 1]
+        return centre + chance.normal(size=(size, 32)) * noise
+
+    # Each of the two tight crowds fills its lists by itself, yet they link with each other.
+    tight = [cloud(0, 300, 0.002), cloud(0.25, 100, 0.002)]
+    fringe, loose = cloud(-0.318, 5, 0.002), cloud(0, 150, 0.032, plane=2)
+    copies = [tight[0][:3], tight[0][:1], fringe[:1], loose[:2]]
+    points = np.vstack([*tight, fringe, loose, *copies, chance.normal(size=(200, 32))])
+    points = chance.permutation(points).astype(np.float32)
+    found = search(spark, points, Descent(longest_list=12, tile_size=16))
+    linked = true_links(points)
+    assert [row.n_links for row in found] == linked.sum(axis=1).tolist()
+    assert [row.component_id for row in found] == components_of(linked)
+
+
+def test_a_meeting_of_near_copies_yields_bounded_lists_and_one_leader():
+    vectors = 1 + np.random.default_rng(2).normal(size=(200, 8)) * 0.01
+    seats = {"meeting": [0] * 200, "node": range(200), "copies": [1] * 200, "floor": [-2.0] * 200}
+    lists = Lists(3, 12, 0.95)
+    edges = np.concatenate(list(local_join(pa.table({**seats, "vector": list(vectors)}), lists)))
+    assert len(edges) == len(best_edges(edges, lists)) == 200 * 12 + 199
+    assert set(edges["other"][edges["copies"] == 0]) == {0}
+
+
 def test_odd_vectors_link_with_nothing(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, np.nan], [np.inf, 1.0]] * 2
     rows = [*enumerate(unusable), (20, [1.0, 0.0]), (20, [1.0, 0.0]), (21, [3e38, 1e30])]
