@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectionqc.llm.frames import bind, look_up
+from sectionqc.llm.frames import bind, look_up_measured
 from sectionqc.llm.neighbour_lists import unit_vectors
 from sectionqc.workspace import staged
 
@@ -40,7 +40,7 @@ def count_links(members: DataFrame, threshold: float, tile_size: int) -> DataFra
         F.ceil(F.count_if(core) / tile_size).alias("core_tiles"),
         F.ceil(F.count_if(~core) / tile_size).alias("rim_tiles"),
     )
-    members = look_up(members, staged(sizes), "crowd", "node")
+    members = look_up_measured(members, sizes, "crowd", "node")
     within_core = members.filter(core).select(
         "crowd", "node", F.col("core_nodes") - 1, F.col("core_copies") - F.col("copies")
     )
@@ -62,7 +62,8 @@ def _with_core(members: DataFrame, threshold: float) -> DataFrame:
     axes = members.filter("crowded").select("crowd", F.posexplode(scaled).alias("axis", "value"))
     means = axes.groupBy("crowd", "axis").agg(F.avg("value").alias("mean"))
     centre = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre")
-    centred = look_up(members, means.groupBy("crowd").agg(centre), "crowd", "node")
+    centres = means.groupBy("crowd").agg(centre)
+    centred = look_up_measured(members, centres, "crowd", "node", 8 * F.size("centre"))
     schema = members.withColumn("core", F.col("crowded")).schema
     return centred.select(*members.columns, "centre").mapInArrow(mark, schema)
 

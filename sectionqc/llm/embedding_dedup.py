@@ -23,7 +23,14 @@ from sectionqc.llm.arrays import list_array, runs, scramble
 from sectionqc.llm.blocks import BLOCKS, deal, pooled, records_of, unpack
 from sectionqc.llm.components import smallest_reachable
 from sectionqc.llm.crowds import count_links
-from sectionqc.llm.frames import broadcast_if_small, bucket_count, look_up, side_table, total
+from sectionqc.llm.frames import (
+    broadcast_if_small,
+    bucket_count,
+    look_up,
+    look_up_measured,
+    side_table,
+    total,
+)
 from sectionqc.llm.neighbour_lists import EDGE, Lists, best_edges, local_join, unit_vectors
 from sectionqc.workspace import local_frame, staged
 
@@ -155,7 +162,8 @@ def _with_all_links(
     crowd = F.coalesce("root", "node").alias("crowd")
     hosts = crowded.join(roots, "node", "left").select(crowd, "node", "crowded")
     entries = roomy.select("node", F.inline(F.arrays_zip(*_LISTS)))
-    visits = look_up(entries, hosts.select("crowd", F.col("node").alias("other")), "other", "node")
+    crowds = hosts.select("crowd", F.col("node").alias("other"))
+    visits = look_up_measured(entries, crowds, "other", "node")
     is_link = F.col("cosine") >= threshold
     # The guests' listed links to a crowd are taken back, since its count includes them.
     guests = staged(

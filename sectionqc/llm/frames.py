@@ -99,3 +99,13 @@ def look_up(rows: DataFrame, table: DataFrame, key: str, spread_by: str) -> Data
     salted = rows.withColumn("salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)))
     wanted = salted.select(key, "salt").distinct().join(table, key)
     return salted.join(wanted, [key, "salt"], "left").drop("salt")
+
+
+def look_up_measured(
+    rows: DataFrame, table: DataFrame, key: str, spread_by: str, payload_bytes: Column | int = 0
+) -> DataFrame:
+    """Like ``look_up``, but ``table`` is stored first, and broadcast if it proves small."""
+    stored = staged(table)
+    if is_small(stored, payload_bytes):
+        return rows.join(F.broadcast(stored), key, "left")
+    return look_up(rows, stored, key, spread_by)

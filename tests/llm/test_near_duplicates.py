@@ -9,6 +9,7 @@ import pyarrow as pa
 import pytest
 import xxhash
 
+from sectionqc.llm import frames
 from sectionqc.llm.components import LINKS, smallest_reachable
 from sectionqc.llm.embedding_dedup import Descent, near_duplicate_vectors
 from sectionqc.llm.neighbour_lists import Lists, best_edges, local_join
@@ -143,7 +144,9 @@ def test_descent_repairs_poor_seeds_and_the_audit_tells_the_truth(spark, points)
     assert sum(row.n_links for row in mended) >= 0.99 * true_links(points).sum()
 
 
-def test_crowds_that_overflow_their_lists_keep_every_link(spark):
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, -1])
+def test_crowds_that_overflow_their_lists_keep_every_link(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     chance = np.random.default_rng(1)
     axes = np.eye(32)
 
