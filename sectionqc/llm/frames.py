@@ -77,7 +77,7 @@ def bucketed(rows: DataFrame, key: str, buckets: int) -> DataFrame:
     """
     spark, buckets = rows.sparkSession, min(buckets, _MOST_BUCKETS)
     name = f"sectionqc_{uuid.uuid4().hex}"
-    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+    writer = rows.repartition(buckets, key).write.bucketBy(buckets, key)
     writer.saveAsTable(name, "parquet", path=output_folder(spark, None))
     stored = spark.table(name)
     spark.sql(f"DROP TABLE {name}")

@@ -2,7 +2,8 @@
 
 Identical lines are collapsed first. The others are indexed by their rarest words, pairs that
 pass the prefix, length and positional filters are verified on the words themselves. Each
-pass joins line numbers to the texts: by broadcast, or else to a copy that is bucketed once.
+pass joins line numbers to the texts: by broadcast, or else by a hash join to a copy that is
+bucketed once. No pass shuffles or sorts the texts again.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +25,11 @@ from sectionqc.llm.blocks import BLOCKS, deal, pack, pooled, records_of, unpack
 from sectionqc.llm.frames import (
     WORD,
     bind,
-    broadcast_if_small,
     bucket_count,
     bucketed,
     doc_id,
     is_small,
     once,
-    side_table,
     total,
     unused_name,
 )
@@ -50,11 +50,19 @@ _EARLIER = ["earlier_doc", "earlier_line"]
 _HITS = "doc_id long, line_no int, earlier_doc long, earlier_line int, needed int, differing int"
 _TALLY = np.dtype([("slot", "u2"), ("count", "i8")])
 _BUCKET_BYTES = 128 << 20
+_ROW_BYTES = 64
 _FIRST_TRIES = 4
 _PLANNING_STRIDE = 64
 _MOST_SLICED = 100_000
 
 
+class _Texts(NamedTuple):
+    """``doc_id`` and ``text``, and the join ``strategy`` under which they stay in place."""
+
+    rows: DataFrame
+    strategy: str
+
+
 def remove_similar_lines(
     docs: DataFrame, threshold: float = 0.8, bucket_entries: int = 400_000
 ) -> DataFrame:
@@ -66,23 +74,33 @@ def remove_similar_lines(
     Returns ``docs`` with the shortened ``text``, ``n_lines`` and ``n_removed_lines``.
 
     Lines without a word always stay. A null text stays null and has no lines. A row without
-    ``doc_id`` has no place in the order, so it neither loses lines nor removes any.
+    ``doc_id`` has no place in the order, so it neither loses lines nor removes any. Rows that
+    share a ``doc_id`` are taken as copies of one document and keep the same lines.
     ``bucket_entries`` sizes the tasks and has no effect on the result.
     """
     if not 0.001 <= threshold <= 1:
         raise ValueError("threshold must lie between 0.001 and 1.")
-    texts = docs.select(doc_id(), "text").dropna()
-    distinct = staged(_first_occurrences(texts))
+    key = unused_name(docs, "id")
+    keyed, strategy = docs.withColumn(key, doc_id()), "broadcast"
+    distinct = staged(_first_occurrences(docs.select(doc_id(), "text").dropna()))
+    # Every later list of line numbers is a part of this one, so one measurement covers them all.
     if not is_small(distinct, 4 * F.size("numbers")):
-        buckets = bucket_count(texts, total(texts, F.octet_length("text")), _BUCKET_BYTES)
-        texts = bucketed(texts, "doc_id", buckets)
+        n_bytes = total(docs, F.zeroifnull(F.octet_length("text")) + _ROW_BYTES)
+        buckets = bucket_count(docs, n_bytes, _BUCKET_BYTES)
+        keyed, strategy = bucketed(keyed.dropna(subset=key), key, buckets), "shuffle_hash"
+    texts = _Texts(keyed.select(F.col(key).alias("doc_id"), "text").dropna(), strategy)
     similarity = Fraction(threshold).limit_denominator(10_000)
     matched = _later_matches(texts, distinct, similarity, bucket_entries)
     dropped = matched.groupBy("doc_id").agg(F.collect_set("line_no").alias("dropped"))
     kept = distinct.join(dropped, "doc_id", "left").select(
         "doc_id", F.coalesce(F.array_except("numbers", "dropped"), "numbers").alias("numbers")
     )
-    return _with_only(docs, side_table(kept, 4 * F.size("numbers")))
+    working = unused_name(docs, "numbers")
+    joined = keyed.join(staged(kept).toDF(key, working).hint(strategy), key, "left").drop(key)
+    if strategy != "broadcast":
+        # Rows without an id would crowd one bucket, so they were left out of the copy.
+        joined = joined.unionByName(docs.filter(doc_id().isNull()), allowMissingColumns=True)
+    return _with_only(joined, working)
 
 
 def _first_occurrences(texts: DataFrame) -> DataFrame:
@@ -100,7 +118,7 @@ def _first_occurrences(texts: DataFrame) -> DataFrame:
     )
 
 
-def _lines_at(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+def _lines_at(texts: _Texts, wanted: DataFrame) -> DataFrame:
     """The lines with the ``numbers`` that ``wanted`` lists per document, each with a line end."""
 
     def pick(lines: Column) -> Column:
@@ -108,7 +126,7 @@ def _lines_at(texts: DataFrame, wanted: DataFrame) -> DataFrame:
             "numbers", lambda at: F.struct(at.alias("line_no"), F.get(lines, at).alias("line"))
         )
 
-    picked = texts.join(wanted, "doc_id").select(
+    picked = texts.rows.join(wanted.hint(texts.strategy), "doc_id").select(
         "doc_id", F.inline_outer(bind(F.split("text", "\n"), pick))
     )
     ended = F.concat("line", F.lit("\n")).cast("binary")
@@ -173,15 +191,14 @@ def _entries(
 
 
 def _sliced_index(
-    texts: DataFrame, distinct: DataFrame, threshold: Fraction, bucket_entries: int
+    texts: _Texts, distinct: DataFrame, threshold: Fraction, bucket_entries: int
 ) -> DataFrame:
     """The entries of all distinct lines. Buckets that a sample shows to be hot come in slices."""
-    wanted = broadcast_if_small(distinct.drop("n_bytes"), 4 * F.size("numbers"))
-    lines = _lines_at(texts, wanted)
-    frequency = texts.sparkSession.sparkContext.broadcast(_word_frequencies(lines))
+    lines = _lines_at(texts, distinct.drop("n_bytes"))
+    frequency = lines.sparkSession.sparkContext.broadcast(_word_frequencies(lines))
     # A word takes about six bytes, and a line lists one word more than it may lack.
     expected = total(distinct, F.col("n_bytes") / 6 * float(1 - threshold) + F.size("numbers"))
-    buckets = bucket_count(texts, expected, bucket_entries)
+    buckets = bucket_count(lines, expected, bucket_entries)
 
     sample = lines.filter(F.pmod(F.xxhash64("doc_id"), F.lit(_PLANNING_STRIDE)) == 0)
     slices = np.zeros(buckets, np.uint32)
@@ -193,7 +210,7 @@ def _sliced_index(
 
 
 def _later_matches(
-    texts: DataFrame, distinct: DataFrame, threshold: Fraction, bucket_entries: int
+    texts: _Texts, distinct: DataFrame, threshold: Fraction, bucket_entries: int
 ) -> DataFrame:
     """The distinct lines that are similar to an earlier one.
 
@@ -252,7 +269,7 @@ def _pairs(hits: DataFrame) -> DataFrame:
     return shared.filter(F.col("count") >= F.col("needed")).drop("count", "needed")
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFrame:
+def _verified(texts: _Texts, pairs: DataFrame, threshold: Fraction) -> DataFrame:
     """The later line of every pair whose words reach the threshold."""
 
     def similar(line: bytes, earlier: bytes) -> bool:
@@ -268,14 +285,13 @@ def _verified(texts: DataFrame, pairs: DataFrame, threshold: Fraction) -> DataFr
 
     involved = pairs.select(*_LINE).union(pairs.select(*_EARLIER))
     wanted = involved.groupBy("doc_id").agg(F.collect_set("line_no").alias("numbers"))
-    lines = staged(_lines_at(texts, side_table(wanted, 4 * F.size("numbers"))))
+    lines = staged(_lines_at(texts, staged(wanted)))
     both = pairs.join(lines.toDF(*_EARLIER, "earlier"), _EARLIER).join(lines, _LINE)
     return both.select(*_LINE, "line", "earlier").mapInArrow(verify, "doc_id long, line_no int")
 
 
-def _with_only(docs: DataFrame, kept: DataFrame) -> DataFrame:
-    """Rebuild each text from its blank lines and the ``numbers`` that ``kept`` lists for it."""
-    working = unused_name(docs, "numbers")
+def _with_only(docs: DataFrame, working: str) -> DataFrame:
+    """Rebuild each text from its blank lines and those that its column ``working`` lists."""
 
     def rebuild(lines: Column) -> Column:
         exempt = F.transform(
@@ -291,8 +307,7 @@ def _with_only(docs: DataFrame, kept: DataFrame) -> DataFrame:
             ),
         )
 
-    joined = docs.join(kept.withColumnRenamed("numbers", working), "doc_id", "left")
-    rebuilt = joined.withColumn(working, once(bind(F.split("text", "\n"), rebuild)))
+    rebuilt = docs.withColumn(working, once(bind(F.split("text", "\n"), rebuild)))
     outcome = F.col(working)
     columns = {
         "text": outcome["text"],

@@ -54,7 +54,9 @@ def test_the_threshold_itself_matches_and_removed_lines_still_remove(spark):
     assert cleaned_texts(spark, texts) == ["a b c d", "\nz", "", "p q r\np q r s"]
 
 
-def test_repeated_rows_missing_ids_and_other_columns(spark):
+@pytest.mark.parametrize("broadcast_bytes", [frames.BROADCAST_BYTES, -1])
+def test_repeated_rows_missing_ids_and_other_columns(spark, monkeypatch, broadcast_bytes):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", broadcast_bytes)
     docs = documents(spark, ["a b\nc", "a b\nc", "a b\na b", "a b\nd", None], [5, 5, None, 7, -1])
     rows = remove_similar_lines(docs).orderBy("doc_id").collect()
     assert [(row.text, row.n_lines, row.n_removed_lines) for row in rows] == [
@@ -71,6 +73,13 @@ def test_an_empty_table(spark):
     assert cleaned_texts(spark, []) == []
 
 
+def test_a_large_corpus_is_rebuilt_where_its_buckets_lie(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
+    plan = plan_of(remove_similar_lines(documents(spark, ["a b", "a b\nc"])))
+    assert "ShuffledHashJoin" in plan and "Bucketed: true" in plan
+    assert plan.count("Exchange") == 1 and "Sort " not in plan
+
+
 def test_bucketed_texts_are_not_shuffled_again(spark):
     texts = frames.bucketed(documents(spark, ["a", "b", "c"]), "doc_id", 2)
     joined = texts.join(spark.range(2).toDF("doc_id").hint("merge"), "doc_id")
