@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from sectionqc.llm.arrays import scramble, text_portions
 from sectionqc.llm.blocks import BLOCKS, deal, pack, pooled, records_of, unpack
@@ -47,7 +48,21 @@ from sectionqc.workspace import staged
 
 _LINE = ["doc_id", "line_no"]
 _EARLIER = ["earlier_doc", "earlier_line"]
-_HITS = "doc_id long, line_no int, earlier_doc long, earlier_line int, needed int, differing int"
+_HITS = pa.schema(
+    {
+        "doc_id": pa.int64(),
+        "line_no": pa.int32(),
+        "earlier_doc": pa.int64(),
+        "earlier_line": pa.int32(),
+        "needed": pa.int32(),
+        "differing": pa.int32(),
+    }
+)
+# Beside its hits, a first search leaves each unfinished ``probe`` and the ``block`` that it needs.
+_UNFINISHED = pa.schema(
+    {"bucket": pa.int64(), "probe": pa.binary(), "slice": pa.int64(), "block": pa.binary()}
+)
+_FINDINGS = pa.unify_schemas([_HITS, _UNFINISHED])
 _TALLY = np.dtype([("slot", "u2"), ("count", "i8")])
 _BUCKET_BYTES = 128 << 20
 _ROW_BYTES = 64
@@ -218,37 +233,35 @@ def _later_matches(
     of near copies without forming their pairs. Lines that remain are held against all the rest.
     """
 
-    def first_search(key: tuple, blocks: pa.Table) -> pa.Table:
+    def first_search(
+        key: tuple[pa.Scalar, ...], blocks: Iterator[pa.RecordBatch]
+    ) -> Iterator[pa.RecordBatch]:
         bucket, number = (part.as_py() for part in key)
-        index = in_search_order(unpack(blocks, ENTRY))
-        hits, paused = candidates(index, index, threshold, _FIRST_TRIES)
-        probes = index if number else index[paused]
-        crowded = [pack(index[np.isin(index["word"], probes["word"])])] if len(probes) else []
-        waiting = {
-            "doc_id": probes["doc_id"].copy(),
-            "line_no": probes["line_no"].copy(),
-            "bucket": np.full(len(probes), bucket),
-            "probe": pa.array([probe.tobytes() for probe in probes], pa.binary()),
-        }
-        retained = {
-            "bucket": np.full(len(crowded), bucket),
-            "slice": np.full(len(crowded), number),
-            "block": pa.array(crowded, pa.binary()),
-        }
-        tables = [hits, pa.table(waiting), pa.table(retained)]
-        return pa.concat_tables(tables, promote_options="default").combine_chunks()
+        index = in_search_order(unpack(pa.Table.from_batches(blocks), ENTRY))
+        paused = []
+        for hits, unfinished in candidates(index, index, threshold, _FIRST_TRIES):
+            paused.append(unfinished)
+            yield _findings(**dict(zip(hits.column_names, hits.columns)))
+        probes = index if number else np.concatenate(paused)
+        if len(probes):
+            raw = pa.py_buffer(probes.view(np.uint8))
+            yield _findings(
+                doc_id=probes["doc_id"].copy(),
+                line_no=probes["line_no"].copy(),
+                bucket=np.full(len(probes), bucket),
+                probe=pa.Array.from_buffers(pa.binary(ENTRY.itemsize), len(probes), [None, raw]),
+            )
+            crowded = pack(index[np.isin(index["word"], probes["word"])])
+            yield _findings(bucket=[bucket], slice=[number], block=[crowded])
 
     def full_search(waiting: pa.Table, blocks: pa.Table) -> pa.Table:
         probes = np.frombuffer(b"".join(waiting["probe"].to_pylist()), ENTRY)
-        return candidates(probes, unpack(blocks, ENTRY), threshold, math.inf)[0]
+        searched = candidates(probes, unpack(blocks, ENTRY), threshold, math.inf)
+        return pa.Table.from_batches([hits for hits, _ in searched], _HITS)
 
     index = _sliced_index(texts, distinct, threshold, bucket_entries).groupBy("bucket", "slice")
-    found = staged(
-        index.applyInArrow(
-            first_search, f"{_HITS}, bucket long, probe binary, slice long, block binary"
-        )
-    )
-    hits = found.dropna(subset="needed").drop("bucket", "probe", "slice", "block")
+    found = staged(index.applyInArrow(first_search, from_arrow_schema(_FINDINGS)))
+    hits = found.dropna(subset="needed").select(_HITS.names)
     promise = Window.partitionBy(*_LINE).orderBy("differing", *_EARLIER)
     ranked = _pairs(hits).withColumn("rank", F.row_number().over(promise))
     tried = staged(ranked.filter(F.col("rank") <= _FIRST_TRIES).select(*_LINE, *_EARLIER))
@@ -257,12 +270,21 @@ def _later_matches(
     retained = found.select("bucket", "slice", "block").dropna()
     waiting = found.select(*_LINE, "bucket", "probe").dropna().join(matched, _LINE, "left_anti")
     waiting = staged(waiting.join(retained.drop("block"), "bucket")).groupBy("bucket", "slice")
-    more = waiting.cogroup(retained.groupBy("bucket", "slice")).applyInArrow(full_search, _HITS)
+    searches = waiting.cogroup(retained.groupBy("bucket", "slice"))
+    more = searches.applyInArrow(full_search, from_arrow_schema(_HITS))
     rest = _pairs(hits.join(matched, _LINE, "left_anti").unionByName(more))
     rest = staged(rest.join(tried, _LINE + _EARLIER, "left_anti"))
     return matched if rest.isEmpty() else matched.union(_verified(texts, rest, threshold))
 
 
+def _findings(**columns: object) -> pa.RecordBatch:
+    """Rows of ``_FINDINGS`` that are null in all but these columns."""
+    given = pa.record_batch(columns)
+    nothing = pa.nulls(len(given))
+    filled = {name: given[name] if name in columns else nothing for name in _FINDINGS.names}
+    return pa.record_batch(filled).cast(_FINDINGS)
+
+
 def _pairs(hits: DataFrame) -> DataFrame:
     """The pairs of lines that share as many prefix words as their sizes demand."""
     shared = hits.groupBy(*_LINE, *_EARLIER, "needed", "differing").count()

@@ -7,6 +7,7 @@ Under one order of all words, two sets that overlap enough must share words near
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from fractions import Fraction
 
 import numpy as np
@@ -27,6 +28,7 @@ WORD_BITS = 40
 SLOT_BITS = 22
 # Holds fewer than 2^16 lines, so a line's number, a rarity and a word fit in one sort key.
 PORTION_BYTES = 1 << 19
+_PORTION_PROBES = 1 << 15
 
 # ``reach`` is the largest overlap that a line can have if this is among the first shared words.
 # The sketches hold, for 128 classes of words, whether the line has an odd number of them.
@@ -116,20 +118,38 @@ def in_search_order(entries: np.ndarray) -> np.ndarray:
     return entries.take(np.argsort(_search_keys(entries["word"], entries["size"])))
 
 
+def _columns(entries: np.ndarray, threshold: Fraction) -> dict[str, np.ndarray]:
+    """The entries' fields, and the ``largest`` partner that the positional filter lets pass."""
+    side = {name: entries[name].copy() for name in ENTRY.names}
+    overlap_share = threshold / (1 + threshold)
+    together = side["reach"].astype(np.int64) * overlap_share.denominator
+    return side | {"largest": together // overlap_share.numerator - side["size"]}
+
+
 def candidates(
     probes: np.ndarray, index: np.ndarray, threshold: Fraction, enough: float
-) -> tuple[pa.Table, np.ndarray]:
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     """Pair probes with the earlier entries of their word that pass all filters.
 
-    ``index`` must be in search order. A probe pauses once it has ``enough`` partners; the second
-    result marks those probes, which may have more.
+    ``index`` must be in search order. Probes are taken in portions, so that a bucket's pairs are
+    never held at once. A probe pauses once it has ``enough`` partners; each portion's pairs come
+    with those probes, which may have more.
     """
-    own, other = ({name: side[name].copy() for name in ENTRY.names} for side in (probes, index))
+    other, keys = _columns(index, threshold), _search_keys(index["word"], index["size"])
+    for start in range(0, len(probes), _PORTION_PROBES):
+        part = probes[start : start + _PORTION_PROBES]
+        hits, paused = _search(_columns(part, threshold), other, keys, threshold, enough)
+        yield hits, part[paused]
+
+
+def _search(
+    own: dict[str, np.ndarray],
+    other: dict[str, np.ndarray],
+    keys: np.ndarray,
+    threshold: Fraction,
+    enough: float,
+) -> tuple[pa.RecordBatch, np.ndarray]:
     overlap_share = threshold / (1 + threshold)
-    for side in (own, other):
-        together = side["reach"].astype(np.int64) * overlap_share.denominator
-        side["largest"] = together // overlap_share.numerator - side["size"]
-    keys = _search_keys(other["word"], other["size"])
     at = np.searchsorted(keys, _search_keys(own["word"], _at_least(threshold, own["size"])))
     stop = np.searchsorted(keys, _search_keys(own["word"], own["largest"]), side="right")
 
@@ -147,7 +167,7 @@ def candidates(
         earlier |= other["line_no"][y] < own["line_no"][x]
         return np.stack([x, y, differing])[:, earlier]
 
-    found, pairs = np.zeros(len(probes), np.int64), [np.empty((3, 0), np.int64)]
+    found, pairs = np.zeros(len(at), np.int64), [np.empty((3, 0), np.int64)]
     active, stride = np.flatnonzero(at < stop), 8
     while len(active):
         steps = np.minimum(stop[active] - at[active], stride)
@@ -170,4 +190,4 @@ def candidates(
         "needed": needed.astype(np.int32),
         "differing": differing.astype(np.int32),
     }
-    return pa.table(hits), at < stop
+    return pa.record_batch(hits), at < stop
