@@ -120,32 +120,44 @@ def _slots(plan: list[tuple[Counter[int], int]]) -> dict[int, list[dict[str, int
     return slots
 
 
+def _lottery(stored: DataFrame) -> Column:
+    """A hash that orders the pieces of one length, and is the same when a task is run again.
+
+    Copies of a document would draw the same lot, crowd one shard and fill a sequence together.
+    Only their places in the stored files tell them apart.
+    """
+    most = stored.groupBy("doc_id", "start").count().agg(F.max("count")).first()[0] or 0
+    place = [stored.metadataColumn("_metadata")["row_index"]] if most > 1 else []
+    return F.xxhash64("doc_id", "start", *place)
+
+
 def place_pieces(pieces: DataFrame, capacity: int = 2048, shard_pieces: int = 128) -> DataFrame:
     """Add each piece's ``sequence_id``, gapless from 0, and its ``offset`` in that sequence.
 
     ``pieces`` need ``doc_id``, ``start`` and a ``length`` from 1 to ``capacity``; other columns
     are handed on. The pieces of one length are ranked in hashed shards of ``shard_pieces``, or of
-    the root of their number if that is more. A common length is thus no bottleneck, and the result
-    does not depend on partitions.
+    the root of their number if that is more. A common length is thus no bottleneck. Pieces with
+    the same ``doc_id`` and ``start``, such as the copies in a mixture, are spread over shards and
+    sequences like any others; without such pieces the result does not depend on partitions.
     """
     stored = staged(pieces)
     valid = F.when(F.col("length").between(1, capacity), F.col("length"))
     histogram = dict(stored.groupBy(valid).count().collect())
     if None in histogram:
         raise ValueError(f"Every piece must have 1 to {capacity} tokens.")
-    shard, rank, slot = (unused_name(pieces, name) for name in ("shard", "rank", "slot"))
+    lot, shard, rank, slot = (unused_name(pieces, x) for x in ("lot", "shard", "rank", "slot"))
 
     def per_length(values: Mapping[int, object], column: str) -> DataFrame:
         schema = f"length long, {column}"
         return F.broadcast(local_frame(pieces.sparkSession, list(values.items()), schema))
 
     shards = {length: -(-n // max(shard_pieces, math.isqrt(n))) for length, n in histogram.items()}
-    lottery = F.xxhash64("doc_id", "start")
-    dealt = stored.join(per_length(shards, f"{shard} long"), "length")
-    dealt = dealt.withColumn(shard, F.pmod(lottery, F.col(shard)))
+    drawn = stored.withColumn(lot, _lottery(stored))
+    dealt = drawn.join(per_length(shards, f"{shard} long"), "length")
+    dealt = dealt.withColumn(shard, F.pmod(F.col(lot), F.col(shard)))
     before = F.sum("count").over(Window.partitionBy("length").orderBy(shard)) - F.col("count")
     firsts = dealt.groupBy("length", shard).count().select("length", shard, before.alias(rank))
-    in_shard = Window.partitionBy("length", shard).orderBy(lottery, "doc_id", "start")
+    in_shard = Window.partitionBy("length", shard).orderBy(lot, "doc_id", "start")
     ranked = dealt.join(side_table(firsts), ["length", shard])
     ranked = ranked.withColumn(rank, F.col(rank) + F.row_number().over(in_shard) - 1)
 

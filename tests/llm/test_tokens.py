@@ -128,6 +128,16 @@ def test_places_do_not_depend_on_partitions_or_other_columns(spark):
         place_pieces(pieces, 8)
 
 
+def test_copies_of_a_document_do_not_fill_sequences_together(spark):
+    rows = [(doc, 0, 8) for doc in range(40) for _ in range(50)]
+    placed = place_pieces(local_frame(spark, rows, "doc_id long, start long, length long"), 64)
+    sequences = defaultdict(dict)
+    for piece in placed.collect():
+        sequences[piece.sequence_id][piece.offset] = piece.doc_id
+    assert [sorted(held) for held in sequences.values()] == [list(range(0, 64, 8))] * 250
+    assert sum(len(set(held.values())) for held in sequences.values()) > 7 * 250
+
+
 def test_packing_repeated_rows_missing_ids_and_no_rows(spark):
     docs = documents(spark, ["a", "a", None], [1, 1, None])
     placed = place_pieces(cut_pieces(docs, PACKING_TOKENIZER, 1)).orderBy("offset")
