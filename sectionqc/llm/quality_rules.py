@@ -112,15 +112,13 @@ def allowed_rejections(good: Column, risk: Column, significance: Column | float)
     return F.aggregate(F.sequence(F.lit(0), F.floor(good * risk)), start, add_term)["allowed"]
 
 
-def certified_cutoffs(
-    holdout: DataFrame, rules: Sequence[Rule], confidence: float, rejection_cost: float
-) -> DataFrame:
+def certified_cutoffs(holdout: DataFrame, rules: Sequence[Rule], confidence: float) -> DataFrame:
     """A ``cutoff`` for each ``stratum`` and ``rule`` with enough labels to certify any.
 
     ``holdout`` has the signals, ``stratum`` and ``good``. A rule's cutoffs are nested and tested
     from loose to tight, which needs no correction; Bonferroni's covers the rules and strata. Of
-    the certified cutoffs the one that pays best is taken, midway to the next labelled value. It
-    is null if none catches enough bad documents to pay for the good ones that it rejects.
+    the certified cutoffs that catch the most bad documents the loosest is taken, midway to the
+    next labelled value. It is null only if none catches a bad document.
     """
     levels = [
         F.struct(
@@ -152,12 +150,9 @@ def certified_cutoffs(
     )
     bound = allowed_rejections(F.col("n_good"), F.col("risk"), (1 - confidence) / tests)
     allowed = F.max(F.when(F.col("cutoff").isNull(), bound)).over(family)
-    # In a fresh holdout, a cutoff is expected to lose one good document more than it does here.
-    losses = F.col("lost") + F.col("cutoff").isNotNull().cast("int")
-    gain = F.col("caught") - rejection_cost * losses
     certified = options.withColumn("allowed", allowed).filter("lost <= allowed")
     return certified.groupBy("stratum", "rule").agg(
-        F.max_by("cutoff", F.struct(gain, "level")).alias("cutoff")
+        F.max_by("cutoff", F.struct("caught", "level")).alias("cutoff")
     )
 
 
@@ -167,7 +162,6 @@ def judge_documents(
     stratum: str = "lang",
     rules: Sequence[Rule] = RULES,
     confidence: float = 0.95,
-    rejection_cost: float = 50.0,
     min_words: int = 50,
     max_repeat_percent: int = 50,
 ) -> DataFrame:
@@ -198,7 +192,7 @@ def judge_documents(
     )
     verdicts = labels.groupBy(doc_id()).agg((F.min("quality") == 1).alias("good")).dropna()
     holdout = signals.filter(~F.col("base_failed")).distinct().join(verdicts, "doc_id")
-    cutoffs = staged(certified_cutoffs(holdout, rules, confidence, rejection_cost))
+    cutoffs = staged(certified_cutoffs(holdout, rules, confidence))
 
     pooled = dict(cutoffs.filter(F.col("stratum") == _POOLED).select("rule", "cutoff").collect())
     by_stratum = cutoffs.groupBy("stratum").agg(

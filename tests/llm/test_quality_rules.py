@@ -6,6 +6,7 @@ from collections import Counter
 from fractions import Fraction
 from itertools import accumulate
 
+import pytest
 from pyspark.sql import functions as F
 
 from sectionqc.llm.quality_rules import (
@@ -77,7 +78,7 @@ def test_each_stratum_gets_its_own_cutoff_and_keeps_its_risk(spark):
     labels = labelled(spark, [*enumerate(quality[:4500]), (0, None), (None, 0), (10**9, 1)])
     rules = [Rule("symbols", "n_symbols / n_words", 0.05)]
     docs = documents(spark, texts, langs=langs)
-    found = sorted(judge_documents(docs, labels, rules=rules, rejection_cost=0.1).collect())
+    found = sorted(judge_documents(docs, labels, rules=rules).collect())
 
     def rejected(lang, good):
         unseen = [x.kept for x, row in zip(found[4500:], rows[4500:]) if row[:2] == (lang, good)]
@@ -90,6 +91,21 @@ def test_each_stratum_gets_its_own_cutoff_and_keeps_its_risk(spark):
     assert found[-2].failed_rules == ["symbols"]
 
 
+@pytest.mark.parametrize("good_outliers", [0, 1])
+def test_a_few_bad_labels_are_enough_to_reject_junk(spark, good_outliers):
+    # The texts are made up for the test; junk is a clean text with symbols appended.
+    clean = " ".join(map(str, range(60)))
+    junk, outlier = clean + "#" * 40, clean + "#" * 80
+    holdout = [(clean, 1)] * 300 + [(junk, 0)] * 30 + [(outlier, 1)] * good_outliers
+    texts, quality = zip(*holdout)
+    texts += (clean, junk)
+    verdicts = judge_documents(documents(spark, texts), labelled(spark, enumerate(quality)))
+    found = sorted(verdicts.collect())
+    assert [row.kept for row in found] == [text == clean for text in texts]
+    assert found[-1].failed_rules == ["symbols"]
+    assert all(row.guaranteed for row in found)
+
+
 def test_filtering_keeps_columns_repeated_rows_and_good_rows_without_id(spark):
     good = prose(random.Random(2), 80)
     docs = documents(spark, [good, good, good, "short", None], [1, 1, None, None, 2])
