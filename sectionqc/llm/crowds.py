@@ -1,9 +1,10 @@
 """Exact link counts for vectors that have more links than a neighbour list holds.
 
-The *crowded* vectors of one component form a *crowd*, and other vectors that list one of them are
-its *guests*. Its *core* lies within half the threshold's angle of its centre, so any two vectors
-of the core link and need no comparison. All other pairs with a crowded vector are compared tile by
-tile. Only counts leave a task, never pairs.
+The *crowded* vectors of one component form a *crowd*. Only a vector within the crowd's radius plus
+the threshold's angle of its centre can link with it. Such vectors are its *guests*, also if they
+belong to another crowd. Its *core* lies within half the threshold's angle of its centre, so any two
+vectors of the core link and need no comparison. All other pairs with a crowded vector are compared
+tile by tile. Links are only counted, never listed.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from sectionqc.llm.frames import bind, look_up_measured
+from sectionqc.llm.frames import bind, bucket_count, look_up_measured
 from sectionqc.llm.neighbour_lists import unit_vectors
 from sectionqc.workspace import staged
 
@@ -24,21 +25,38 @@ _COUNTS = "crowd long, node long, n_links long, reach long"
 _STRIP_ROWS = 256
 # Keeps rounding from admitting a vector to the core.
 _MARGIN = 1e-9
+# Keeps rounding from turning a guest away. Small angles are far less precise than their cosines.
+_ANGLE_MARGIN = 1e-5
 
 
-def count_links(members: DataFrame, threshold: float, tile_size: int) -> DataFrame:
-    """Rows that add up, per ``crowd`` and ``node``, to its links that have a crowded end:
-    ``n_links`` distinct vectors, which stand for ``reach`` rows.
+def count_links(points: DataFrame, hosts: DataFrame, threshold: float, tile_size: int) -> DataFrame:
+    """Rows that add up, per ``node``, to all its links that have a crowded end: ``n_links``
+    distinct vectors, which stand for ``reach`` rows and connect the node with ``crowd``.
 
-    ``members`` has ``crowd``, ``node``, ``crowded``, ``copies`` and ``vector``.
+    ``points`` has ``node``, ``copies`` and ``vector``. ``hosts`` has each crowded ``node`` and its
+    ``crowd``.
     """
-    members = staged(_with_core(staged(members), threshold))
-    core = F.col("core")
+    hosts = staged(hosts.join(points, "node"))
+    centres = staged(_centres(hosts))
+    hosts = staged(_with_core(hosts, centres, threshold))
+    radii = hosts.groupBy("crowd").agg(F.max("angle").alias("radius"))
+    nearby = _within_reach(points, staged(centres.join(radii, "crowd")), threshold, tile_size)
+    homes = hosts.select("node", F.col("crowd").alias("home"))
+    # Of two crowds only one visits the other, so that a link between them counts once.
+    guests = nearby.join(homes, "node", "left").filter("home IS NULL OR home < crowd")
+    guests = guests.drop("home").join(points, "node")
+    members = staged(
+        hosts.drop("angle")
+        .withColumn("guest", F.lit(False))
+        .unionByName(guests.withColumns({"core": F.lit(False), "guest": F.lit(True)}))
+    )
+    core, guest = F.col("core"), F.col("guest")
     sizes = members.groupBy("crowd").agg(
         F.count_if(core).alias("core_nodes"),
         F.sum(F.when(core, F.col("copies"))).alias("core_copies"),
         F.ceil(F.count_if(core) / tile_size).alias("core_tiles"),
-        F.ceil(F.count_if(~core) / tile_size).alias("rim_tiles"),
+        F.ceil(F.count_if(~core & ~guest) / tile_size).alias("rim_tiles"),
+        F.ceil(F.count_if(guest) / tile_size).alias("guest_tiles"),
     )
     members = look_up_measured(members, sizes, "crowd", "node")
     within_core = members.filter(core).select(
@@ -47,32 +65,72 @@ def count_links(members: DataFrame, threshold: float, tile_size: int) -> DataFra
     return _compared(members, threshold).union(within_core)
 
 
-def _with_core(members: DataFrame, threshold: float) -> DataFrame:
-    """Mark the ``core``. The centre decides only how much is compared, not what links."""
+def _centres(hosts: DataFrame) -> DataFrame:
+    """Each crowd's ``centre``. It decides only how much is compared, not what links."""
+    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
+    scaled = bind(largest, lambda scale: F.transform("vector", lambda x: x / scale))
+    axes = hosts.select("crowd", F.posexplode(scaled).alias("axis", "value"))
+    means = axes.groupBy("crowd", "axis").agg(F.avg("value").alias("mean"))
+    mean = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"]
+    # Where the vectors cancel out, any direction will do.
+    centre = F.when(F.exists(mean, lambda x: x != 0), mean)
+    centre = centre.otherwise(F.array_repeat(F.lit(1.0), F.size(mean)))
+    return means.groupBy("crowd").agg(centre.alias("centre"))
+
+
+def _with_core(hosts: DataFrame, centres: DataFrame, threshold: float) -> DataFrame:
+    """Add each vector's ``angle`` to its crowd's centre, and mark the ``core``."""
     half_angle = math.sqrt((1 + threshold) / 2) + _MARGIN
 
     def mark(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            units, centres = (unit_vectors(batch[name])[0] for name in ("vector", "centre"))
-            core = ((units * centres).sum(axis=1) >= half_angle) & batch["crowded"].to_numpy(False)
-            yield batch.drop_columns("centre").append_column("core", pa.array(core))
-
-    largest = F.greatest(F.array_max("vector"), -F.array_min("vector"))
-    scaled = bind(largest, lambda scale: F.transform("vector", lambda x: x / scale))
-    axes = members.filter("crowded").select("crowd", F.posexplode(scaled).alias("axis", "value"))
-    means = axes.groupBy("crowd", "axis").agg(F.avg("value").alias("mean"))
-    centre = F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre")
-    centres = means.groupBy("crowd").agg(centre)
-    centred = look_up_measured(members, centres, "crowd", "node", 8 * F.size("centre"))
-    schema = members.withColumn("core", F.col("crowded")).schema
-    return centred.select(*members.columns, "centre").mapInArrow(mark, schema)
+            units, middles = (unit_vectors(batch[name])[0] for name in ("vector", "centre"))
+            cosines = (units * middles).sum(axis=1).clip(-1, 1)
+            marked = batch.drop_columns("centre")
+            marked = marked.append_column("angle", pa.array(np.arccos(cosines)))
+            yield marked.append_column("core", pa.array(cosines >= half_angle))
+
+    centred = look_up_measured(hosts, centres, "crowd", "node", 8 * F.size("centre"))
+    schema = hosts.withColumns({"angle": F.lit(0.0), "core": F.lit(True)}).schema
+    return centred.select(*hosts.columns, "centre").mapInArrow(mark, schema)
+
+
+def _within_reach(
+    points: DataFrame, crowds: DataFrame, threshold: float, tile_size: int
+) -> DataFrame:
+    """Each ``crowd`` with every ``node`` that the triangle inequality allows to link with it."""
+    leeway = math.acos(threshold) + _ANGLE_MARGIN
+
+    def screen(vectors: pa.Table, targets: pa.Table) -> pa.Table:
+        units, dimensions = unit_vectors(vectors["vector"].combine_chunks())
+        centres, centre_dimensions = unit_vectors(targets["centre"].combine_chunks())
+        widest = targets["radius"].to_numpy() + leeway
+        lowest = np.where(widest < math.pi, np.cos(widest), -np.inf)
+        width = min(units.shape[1], centres.shape[1])
+        close = units[:, :width] @ centres[:, :width].T >= lowest
+        node, crowd = np.nonzero(close & (dimensions[:, None] == centre_dimensions))
+        return pa.table({"crowd": targets["crowd"].take(crowd), "node": vectors["node"].take(node)})
+
+    tiles = {
+        "node": bucket_count(points, points.count(), tile_size),
+        "crowd": math.ceil(crowds.count() / tile_size),
+    }
+
+    def paired(rows: DataFrame, own: str, other: str) -> DataFrame:
+        partners = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(tiles[other] - 1)))
+        tiled = rows.withColumn(f"{own}_tile", F.pmod(F.xxhash64(own), F.lit(tiles[own])))
+        return tiled.withColumn(f"{other}_tile", partners)
+
+    sides = paired(points, "node", "crowd"), paired(crowds, "crowd", "node")
+    left, right = (side.groupBy("node_tile", "crowd_tile") for side in sides)
+    return left.cogroup(right).applyInArrow(screen, "crowd long, node long")
 
 
 def _compared(members: DataFrame, threshold: float) -> DataFrame:
-    """Compare each tile of the rim, which is all but the core, with every tile of its crowd."""
+    """Compare the rim, which is the crowd without its core, and the guests with the whole crowd."""
 
     def compare(key: tuple, pair: pa.Table) -> pa.Table:
-        tile, crowded, copies = (pair[name].to_numpy() for name in ("tile", "crowded", "copies"))
+        tile, copies = (pair[name].to_numpy() for name in ("tile", "copies"))
         units, _ = unit_vectors(pair["vector"].combine_chunks())
         low, high = (np.flatnonzero(tile == number.as_py()) for number in key[1:])
         weights = np.column_stack([np.ones(len(pair)), copies])
@@ -80,7 +138,6 @@ def _compared(members: DataFrame, threshold: float) -> DataFrame:
         for start in range(0, len(low), _STRIP_ROWS):
             strip = low[start : start + _STRIP_ROWS]
             linked = units[strip] @ units[high].T >= threshold
-            linked &= crowded[strip, None] | crowded[high]
             if key[1] == key[2]:
                 linked &= strip[:, None] < high
             sums[strip] += linked @ weights[high]
@@ -89,13 +146,21 @@ def _compared(members: DataFrame, threshold: float) -> DataFrame:
         found = {"crowd": pair["crowd"], "node": pair["node"], "n_links": n_links, "reach": reach}
         return pa.table(found).filter(n_links > 0)
 
-    core, rim_tiles, lot = F.col("core"), F.col("rim_tiles"), F.xxhash64("node")
-    tile = F.when(core, rim_tiles + F.pmod(lot, "core_tiles")).otherwise(F.pmod(lot, rim_tiles))
-    partners = F.when(core, rim_tiles).otherwise(rim_tiles + F.col("core_tiles"))
-    seats = members.filter(rim_tiles > 0).select(
-        *("crowd", "node", "crowded", "copies", "vector"),
+    # Tiles are numbered core, rim, guests, so that the partners of each tile form one range.
+    core, guest, lot = F.col("core"), F.col("guest"), F.xxhash64("node")
+    first_rim = F.col("core_tiles")
+    first_guest = first_rim + F.col("rim_tiles")
+    tiles = first_guest + F.col("guest_tiles")
+    tile = (
+        F.when(core, F.pmod(lot, "core_tiles"))
+        .when(guest, first_guest + F.pmod(lot, "guest_tiles"))
+        .otherwise(first_rim + F.pmod(lot, "rim_tiles"))
+    )
+    first, end = F.when(core, first_rim).otherwise(0), F.when(guest, first_guest).otherwise(tiles)
+    seats = members.filter(first < end).select(
+        *("crowd", "node", "copies", "vector"),
         tile.alias("tile"),
-        F.explode(F.sequence(F.lit(0), partners - 1)).alias("partner"),
+        F.explode(F.sequence(first, end - 1)).alias("partner"),
     )
     ends = {"low": F.least("tile", "partner"), "high": F.greatest("tile", "partner")}
     return seats.withColumns(ends).groupBy("crowd", *ends).applyInArrow(compare, _COUNTS)

@@ -160,7 +160,7 @@ def _with_all_links(
         return counts.join(roots, "node", "left")
 
     crowd = F.coalesce("root", "node").alias("crowd")
-    hosts = crowded.join(roots, "node", "left").select(crowd, "node", "crowded")
+    hosts = crowded.join(roots, "node", "left").select(crowd, "node")
     entries = roomy.select("node", F.inline(F.arrays_zip(*_LISTS)))
     crowds = hosts.select("crowd", F.col("node").alias("other"))
     visits = look_up_measured(entries, crowds, "other", "node")
@@ -174,8 +174,7 @@ def _with_all_links(
             (-F.sum(F.col("copies") * is_link.cast("int"))).alias("reach"),
         )
     )
-    members = hosts.union(guests.select("crowd", "node", F.lit(False))).join(points, "node")
-    recounted = count_links(members, threshold, 4 * search.tile_size).union(guests)
+    recounted = count_links(points, hosts, threshold, 4 * search.tile_size).union(guests)
     sums = F.sum("n_links").alias("n_links"), F.sum("reach").alias("reach")
     gained = staged(recounted.groupBy("crowd", "node").agg(*sums).filter("n_links > 0"))
     roots = smallest_reachable(roots.union(gained.select("node", "crowd")))

@@ -11,6 +11,7 @@ import xxhash
 
 from sectionqc.llm import frames
 from sectionqc.llm.components import LINKS, smallest_reachable
+from sectionqc.llm.crowds import count_links
 from sectionqc.llm.embedding_dedup import Descent, near_duplicate_vectors
 from sectionqc.llm.neighbour_lists import Lists, best_edges, local_join
 from sectionqc.llm.simhash import (
@@ -166,6 +167,35 @@ def test_crowds_that_overflow_their_lists_keep_every_link(spark, monkeypatch, br
     assert [row.component_id for row in found] == components_of(linked)
 
 
+def test_crowds_that_touch_by_one_pair_form_one_component(spark):
+    chance = np.random.default_rng(3)
+    # Three crowds on an arc. Only the vectors at 0.05 and 0.35, and at 0.45 and 0.75, join them.
+    angles = np.repeat([0, 0.05, 0.35, 0.4, 0.45, 0.75, 0.8], [200, 1, 1, 200, 1, 1, 200])
+    points = chance.normal(size=(len(angles), 16)) * 0.001
+    points[:, :2] += np.column_stack([np.cos(angles), np.sin(angles)])
+    points = chance.permutation(np.vstack([points, points[200]])).astype(np.float32)
+    found = search(spark, points, Descent(longest_list=12, tile_size=16))
+    assert [row.n_links for row in found] == true_links(points).sum(axis=1).tolist()
+    assert {row.component_id for row in found} == {0}
+
+
+def test_every_link_with_a_crowded_end_counts_once(spark):
+    chance = np.random.default_rng(4)
+    points = np.vstack([np.eye(3), -np.eye(3), chance.normal(size=(300, 3))])
+    copies = chance.integers(1, 4, len(points))
+    # The first crowd's vectors cancel out, and the others are more than one tile holds.
+    crowds = [0] * 6 + (1 + (points[6:200] @ points[6:66].T).argmax(axis=1)).tolist()
+    rows = [*zip(range(len(points)), copies.tolist(), points.tolist()), (-1, 1, [1.0, 0.0])]
+    table = local_frame(spark, rows, "node long, copies long, vector array<double>")
+    hosts = local_frame(spark, list(enumerate(crowds)), "node long, crowd long")
+    counts = count_links(table, hosts, 0.95, 8).filter("n_links > 0")
+    crowded = np.arange(len(points)) < len(crowds)
+    linked = true_links(points) & (crowded[:, None] | crowded)
+    assert sorted(counts.groupBy("node").sum("n_links", "reach").collect()) == [
+        (at, links.sum(), copies[links].sum()) for at, links in enumerate(linked) if links.any()
+    ]
+
+
 def test_a_meeting_of_near_copies_yields_bounded_lists_and_one_leader():
     vectors = 1 + np.random.default_rng(2).normal(size=(200, 8)) * 0.01
     seats = {"meeting": [0] * 200, "node": range(200), "copies": [1] * 200, "floor": [-2.0] * 200}
