@@ -87,7 +87,8 @@ def ventricle_enrichment(
 
 def _counts_by_panel(counts: DataFrame, panels: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The counts with their ``gene_panel``, and each panel gene's total as ``pooled``."""
-    own = staged(counts.join(panels, "experiment_path"))
+    # Spark would broadcast the counts by their size in Parquet, a tiny part of that in memory.
+    own = staged(counts.join(panels, "experiment_path")).hint("merge")
     return own, own.groupBy(*_PANEL_GENE).agg(
         F.sum("n_transcripts").alias("pooled"), salts_in_use(["experiment_path"])
     )

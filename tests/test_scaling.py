@@ -166,3 +166,12 @@ def test_a_large_cluster_spreads_a_hot_key_further(spark):
     )
     assert ", 64)" in joined._jdf.queryExecution().optimizedPlan().toString()
     assert_same_rows(joined, [(key, at, -key if key < 40 else None) for key, at in rows.collect()])
+
+
+@pytest.mark.parametrize("name", ["gene_dropout", "panel_concordance"])
+def test_gene_counts_are_not_broadcast_by_their_size_on_disk(spark, awkward_dir, capsys, name):
+    result = JOBS[name](spark, awkward_dir)
+    steps = plan_of(result, capsys).split("\n\n")
+    # Only the sums that have one row per panel may be broadcast.
+    assert all("n_panel_genes" in step for step in steps if ") BroadcastExchange" in step)
+    assert_matches_sql(result, name, awkward_dir)
