@@ -63,15 +63,17 @@ def ventricle_enrichment(
         .groupBy(*BIN_KEY)
         .agg(F.max("region_no").alias("region_no"))
     )
+    # Masks take under a byte per bin in Parquet, so Spark would broadcast many millions of bins.
+    # With the hash in the key both sides are plain shuffles, in which a crowded bin can be split.
+    bin_hash = F.xxhash64(*BIN_KEY)
     genes = checkpointed(
         binned(transcripts.filter("feature_name IS NOT NULL"), settings)
-        .groupBy(*BIN_KEY, "feature_name")
-        .agg(F.count("*").alias("n"))
-        .join(classed, BIN_KEY)
+        .withColumn("bin_hash", bin_hash)
+        .join(classed.withColumn("bin_hash", bin_hash).hint("merge"), ["bin_hash", *BIN_KEY])
         .groupBy("feature_name")
         .agg(
-            F.expr(f"sum(if({in_region('ventricle')}, n, 0)) AS n_ventricle"),
-            F.expr(f"sum(if({in_region('transcripts')}, n, 0)) AS n_tissue"),
+            F.expr(f"count_if({in_region('ventricle')}) AS n_ventricle"),
+            F.expr(f"count_if({in_region('transcripts')}) AS n_tissue"),
         )
     )
 

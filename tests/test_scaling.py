@@ -175,3 +175,11 @@ def test_gene_counts_are_not_broadcast_by_their_size_on_disk(spark, awkward_dir,
     # Only the sums that have one row per panel may be broadcast.
     assert all("n_panel_genes" in step for step in steps if ") BroadcastExchange" in step)
     assert_matches_sql(result, name, awkward_dir)
+
+
+def test_masks_are_not_broadcast_by_their_size_on_disk(spark, awkward_dir, stored_plans):
+    result = JOBS["ventricle_gene_enrichment"](spark, awkward_dir)
+    (plan,) = [plan for plan in stored_plans if "mask_bins.parquet" in plan]
+    assert "BroadcastExchange" not in plan
+    assert plan.count("hashpartitioning(bin_hash") == 2
+    assert_matches_sql(result, "ventricle_gene_enrichment", awkward_dir)
