@@ -5,6 +5,9 @@ the next blocks and are only seen here. A bin's *cell* is ``x * stride + y``, an
 batch are laid side by side. Spare numbers between columns and blocks keep steps from wrapping.
 """
 
+from collections.abc import Iterable, Iterator
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 
@@ -14,6 +17,20 @@ def stride(edge: int) -> int:
     return edge + 3
 
 
+def in_slices(
+    batches: Iterable[pa.RecordBatch], edge: int, slice_cells: int
+) -> Iterator[pa.RecordBatch]:
+    """All blocks, in batches that exceed ``slice_cells`` by one block at most.
+
+    A block weighs its ``cells`` and its columns, since even an empty column is a vacant run.
+    """
+    for blocks in batches:
+        weights = blocks["cells"].value_lengths().to_numpy() + stride(edge)
+        cuts = np.flatnonzero(np.diff(np.cumsum(weights, dtype=np.int64) // slice_cells)) + 1
+        for start, end in pairwise([0, *cuts, len(blocks)]):
+            yield blocks.slice(start, end - start)
+
+
 def _side_by_side(cells: pa.ListArray, edge: int) -> np.ndarray:
     """The ``cell`` of each list element, offset by the place of its block in the batch."""
     block = np.repeat(np.arange(len(cells)), cells.value_lengths().fill_null(0).to_numpy())

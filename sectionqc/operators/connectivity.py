@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from sectionqc.kernels.blocks import (
     filled_pieces,
+    in_slices,
     link_roots,
     stride,
     vacant_pieces,
@@ -32,6 +33,9 @@ DISTANCE_BLOCK = 512
 # The most links between the pieces of one grid that a single task resolves.
 TASK_LINKS = 1_000_000
 
+# About this many cells and block columns are joined into pieces at once.
+SLICE_CELLS = 100_000
+
 _POINT = "struct<x: long, y: long>"
 _CORNER = ["block_x", "block_y"]
 
@@ -57,11 +61,14 @@ def _pieces(
     find: Callable[[pa.RecordBatch], pa.RecordBatch],
     keys: Sequence[str],
     sums: Sequence[str],
+    edge: int,
 ) -> DataFrame:
     totals = ", ".join(f"{name} long" for name in sums)
     places = f"block_x long, block_y long, anchor {_POINT}, ports array<{_POINT}>"
     schema = f"{_text_fields(keys)}, {places}, {totals}"
-    return checkpointed(blocks.mapInArrow(lambda batches: map(find, batches), schema))
+    return checkpointed(
+        blocks.mapInArrow(lambda batches: map(find, in_slices(batches, edge, SLICE_CELLS)), schema)
+    )
 
 
 def _renamed(rows: DataFrame, roots: DataFrame, keys: list[str], column: str) -> DataFrame:
@@ -137,7 +144,9 @@ def components(
     """
     keys, sums = list(keys), ["n_bins", *sums]
     blocks = _blocks(bins.withColumn("n_bins", F.lit(1)), keys, sums, edge)
-    pieces = _pieces(blocks, lambda batch: filled_pieces(batch, sums, edge, diagonal), keys, sums)
+    pieces = _pieces(
+        blocks, lambda batch: filled_pieces(batch, sums, edge, diagonal), keys, sums, edge
+    )
     return _merge_pieces(pieces, keys, sums, task_links)
 
 
@@ -151,7 +160,7 @@ def enclosed_gaps(
     """
     keys = ["experiment_path"]
     blocks = checkpointed(_blocks(bins, keys, [], edge))
-    pieces = _pieces(blocks, lambda batch: vacant_pieces(batch, edge), keys, ["n_bins"])
+    pieces = _pieces(blocks, lambda batch: vacant_pieces(batch, edge), keys, ["n_bins"], edge)
 
     # A block's top or bottom row is wholly vacant unless the next block exists, so one bin of
     # that row ties the space beyond to the block's pieces.

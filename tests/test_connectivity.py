@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import random
+import tracemalloc
 from collections import defaultdict, deque
 
 import pytest
 
 from sectionqc.jobs import defining_sql
+from sectionqc.operators import connectivity
 from sectionqc.operators.connectivity import components, enclosed_gaps, step_distances
 from sectionqc.plans import tissue
 from sectionqc.workspace import local_frame
@@ -146,3 +148,21 @@ def test_defect_regions(spark, data_dir):
                 measures = 100.0 * len(piece), 10.0 * len(outside), "background" in outside
                 expected.append((path, *min(piece), defect, *measures))
     assert_same_rows(tissue.defect_regions(spark, data_dir), expected)
+
+
+def test_holes_of_many_sections_are_found_in_little_memory(spark, monkeypatch):
+    find = connectivity.vacant_pieces
+
+    def within_30_mb(*arguments):
+        tracemalloc.start()
+        found = find(*arguments)
+        _, peak = tracemalloc.get_traced_memory()
+        tracemalloc.stop()
+        if peak > 30e6:
+            raise ValueError(f"One batch of blocks took {peak} bytes.")
+        return found
+
+    monkeypatch.setattr(connectivity, "vacant_pieces", within_30_mb)
+    sections = {str(number): ring(number % 50, 0, 3) for number in range(6000)}
+    found = enclosed_gaps(grid_frame(spark, sections, lambda cell: 0))
+    assert_same_rows(found, [(name, int(name) % 50 + 1, 1, 1) for name in sections])
