@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sectionqc.functions.bitsets import with_id_bit
 from sectionqc.functions.paths import last_segment, parent_folder
+from sectionqc.operators import ingest
 from sectionqc.operators.bins import tallied
 from sectionqc.operators.metrics import count_aggregates, with_densities
-from sectionqc.operators.skew import broadcast_or_salted_join, experiment_prefilter
+from sectionqc.operators.skew import broadcast_or_salted_join, experiment_prefilter, tasks_for
 from sectionqc.pipeline import QcPipeline
 from sectionqc.schemas import BIN, DENSITY, NEEDED_FILES
 from sectionqc.settings import Settings
@@ -88,20 +89,47 @@ def stream_bundle_readiness(
     return keep_current(states, table, pace, enlist)
 
 
-def _tally_new_molecules(
-    batch: DataFrame, earlier: DataFrame | None, settings: Settings
+def _new_molecules(
+    batch: DataFrame, runs: DataFrame, earlier: DataFrame | None, settings: Settings
 ) -> DataFrame:
-    """The tallies of the molecules that the ``earlier`` tallies haven't seen.
+    """The batch's distinct molecules that the ``earlier`` tallies haven't seen.
+
+    One shuffle by runs of ids brings together the copies and the ids seen before. It also keeps
+    each run in one task, so that its tallies are summed before they are shuffled in turn.
+    ``runs`` holds the ``count`` of the batch's rows in each.
+    """
+    n_rows, longest = runs.selectExpr("coalesce(sum(count), 0)", "coalesce(max(count), 0)").first()
+    rows = tallied(batch, settings, "transcript_id")
+    if longest > ingest.CROWDED_ROWS:
+        # A molecule that was delivered countless times must not reach one task uncombined.
+        rows = rows.distinct()
+    if earlier is not None:
+        words = earlier.filter("word IS NOT NULL").selectExpr(
+            "experiment_path", "shiftleft(word, 6) AS transcript_id", "ids AS seen"
+        )
+        rows = rows.unionByName(words, allowMissingColumns=True)
+        n_rows += words.count()
+    run = ["experiment_path", "run"]
+    molecules = with_id_bit(
+        rows.withColumn("run", ingest.id_range())
+        .repartition(tasks_for(batch.sparkSession, n_rows), *run)
+        .distinct()
+    )
+    if earlier is None:
+        return molecules
+    seen = F.bit_or("seen").over(Window.partitionBy("word", *run))
+    return molecules.withColumn("seen", seen).filter(
+        "passed IS NOT NULL AND coalesce(seen & bit, 0) = 0"
+    )
+
+
+def _tally(molecules: DataFrame) -> DataFrame:
+    """The tallies of distinct molecules.
 
     There are three kinds: counts per bin, counts per gene, and one bit per molecule id in words
     of 64. The bits recognise redeliveries at a tiny fraction of the size of a state store.
     """
-    word = ["experiment_path", "word"]
-    molecules = with_id_bit(tallied(batch, settings, "transcript_id").distinct())
-    if earlier is not None:
-        seen = earlier.filter("word IS NOT NULL").select(*word, F.col("ids").alias("seen"))
-        molecules = molecules.join(seen, word, "left").filter("coalesce(seen & bit, 0) = 0")
-    kinds = [list(BIN), ["experiment_path", "gene"], word]
+    kinds = [list(BIN), ["experiment_path", "gene"], ["experiment_path", "word"]]
     return molecules.groupingSets(kinds, *BIN, "gene", "word").agg(
         (F.grouping("bin_x") == 0).alias("by_bin"),
         F.sum("passed").alias("n"),
@@ -121,18 +149,19 @@ def stream_transcript_metrics(
     tallies = KeyedTable(spark, f"{folder}/tallies")
 
     def measure(batch: DataFrame, batch_no: int) -> DataFrame:
-        touched = checkpointed(batch.select("experiment_path").distinct())
-        of_touched = experiment_prefilter(touched)
+        runs = checkpointed(batch.groupBy("experiment_path", ingest.id_range()).count())
         earlier = None
         if tallies.exists():
-            keys, held = ["experiment_path"], of_touched(tallies.read())
+            touched = checkpointed(runs.select("experiment_path").distinct())
+            keys, held = ["experiment_path"], experiment_prefilter(touched)(tallies.read())
             earlier = staged(broadcast_or_salted_join(held, touched, keys, held.columns, "semi"))
-        new = _tally_new_molecules(batch, earlier, tables.settings)
-        merged = (
-            (new if earlier is None else new.unionByName(earlier))
-            .groupBy(*BIN, "gene", "word", "by_bin")
-            .agg(F.sum("n").alias("n"), F.bit_or("ids").alias("ids"))
-        )
+        merged = _tally(_new_molecules(batch, runs, earlier, tables.settings))
+        if earlier is not None:
+            merged = (
+                merged.unionByName(earlier)
+                .groupBy(*BIN, "gene", "word", "by_bin")
+                .agg(F.sum("n").alias("n"), F.bit_or("ids").alias("ids"))
+            )
         totals = (
             replace_compactly(tallies, merged)
             .groupBy("experiment_path")

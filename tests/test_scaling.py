@@ -7,17 +7,18 @@ from functools import partial
 from itertools import accumulate
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 
 from sectionqc import QcPipeline, Request, Tables, request_table
 from sectionqc.jobs import JOBS
-from sectionqc.operators import catalog, skew
+from sectionqc.operators import catalog, ingest, skew
 from sectionqc.operators.metrics import measure_experiments
 from sectionqc.operators.ordering import exact_quantiles, numbered, running_totals
 from sectionqc.sources.stored import SHARDS_SETTING
 from sectionqc.workspace import local_frame
-from tests.awkward import PATHS
-from tests.support import assert_matches_sql, assert_same_rows
+from tests.awkward import PATHS, awkward_tables
+from tests.support import arrow_table, assert_matches_sql, assert_same_rows, write_tables
 
 
 def plan_of(rows, capsys) -> str:
@@ -183,3 +184,21 @@ def test_masks_are_not_broadcast_by_their_size_on_disk(spark, awkward_dir, store
     assert "BroadcastExchange" not in plan
     assert plan.count("hashpartitioning(bin_hash") == 2
     assert_matches_sql(result, "ventricle_gene_enrichment", awkward_dir)
+
+
+@pytest.mark.parametrize("is_flooded", [False, True])
+def test_arriving_molecules_are_shuffled_in_runs_of_ids(
+    spark, tmp_path, monkeypatch, stored_plans, is_flooded
+):
+    if is_flooded:
+        monkeypatch.setattr(ingest, "CROWDED_ROWS", 0)
+    name, rows = "stream_transcript_metrics", awkward_tables()["transcripts"]
+    data_dir = write_tables(tmp_path / "in", transcripts=None)
+    inbox = tmp_path / "in" / "transcripts.parquet"
+    inbox.mkdir()
+    for part, delivered in enumerate([rows[::2], rows[::3] * 2]):
+        pq.write_table(arrow_table("transcripts", delivered), inbox / f"{part}.parquet")
+        assert_matches_sql(JOBS[name](spark, data_dir, tmp_path / "out"), name, data_dir)
+    plans = [plan for plan in stored_plans if "Expand" in plan]
+    assert [plan.count(") Exchange") for plan in plans] == [2 + is_flooded, 3 + is_flooded]
+    assert not any("Join" in plan for plan in plans)
