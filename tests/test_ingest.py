@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 import json
+from collections import Counter
 
 import pyarrow.parquet as pq
 import pytest
 
-from sectionqc.operators import ingest
+from sectionqc.operators import ingest, skew
 from sectionqc.plans.masks import mask_ingest
 from sectionqc.plans.transcripts import transcript_density, transcript_ingest
-from sectionqc.sources.stored import KeyedTable
+from sectionqc.sources.stored import SHARDS_SETTING, KeyedTable
 from tests.support import NAN, arrow_table, assert_same_rows, frame, write_tables
 
 
@@ -67,3 +68,33 @@ def test_the_stored_masks_hold_the_accepted_bins(spark, awkward_dir, tmp_path):
     accepted = KeyedTable(spark, tmp_path / "ingested_masks").read().filter("verdict = 'accepted'")
     expected = report.selectExpr("experiment_path", "n_bins - n_rejected").collect()
     assert_same_rows(accepted.groupBy("experiment_path").count(), expected)
+
+
+@pytest.fixture
+def small_tasks(spark, monkeypatch):
+    """A session with many shards, whose tasks should get about 250 rows."""
+    monkeypatch.setattr(skew, "TASK_ROWS", 250)
+    session = spark.newSession()
+    session.conf.set(SHARDS_SETTING, 32)
+    return session
+
+
+def lopsided_calls():
+    sizes = {"huge": 3000, **{f"small {number}": 50 for number in range(10)}}
+    return [call(path, n << 14, qv=30.0) for path, size in sizes.items() for n in range(size)]
+
+
+def rows_per_task(folder):
+    written = Counter()
+    for path in folder.rglob("part-*.parquet"):
+        written[path.name.split("-")[1]] += pq.read_metadata(path).num_rows
+    return written.values()
+
+
+def test_a_huge_experiment_is_loaded_by_many_small_tasks(small_tasks, tmp_path):
+    rows = lopsided_calls()
+    data_dir = write_tables(tmp_path / "in", transcripts=rows + rows[:7])
+    report = transcript_ingest(small_tasks, data_dir, tmp_path / "out")
+    small = [(f"small {number}", 50, 0, 0, 0, 0, 50) for number in range(10)]
+    assert_same_rows(report, [("huge", 3007, 7, 0, 0, 0, 3000), *small])
+    assert max(rows_per_task(tmp_path / "out")) < 400
