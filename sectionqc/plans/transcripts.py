@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sectionqc.operators import calls, genes, ingest, overviews
 from sectionqc.operators.metrics import transcript_densities
+from sectionqc.operators.skew import dealt_evenly
 from sectionqc.operators.summaries import known_panels
 from sectionqc.sources.stored import AppendTable, KeyedTable
 from sectionqc.sources.tables import Tables
@@ -34,7 +35,11 @@ def filtered_transcripts(
     tables = Tables(spark, data_dir)
     kept = calls.keep_filtered(tables["transcripts"], tables.settings)
     table = KeyedTable(spark, f"{output_folder(spark, out_dir)}/filtered_transcripts")
-    return table.publish(kept, clustered=True)
+    # A task sorts what it writes, and one split of compressed input holds too many rows for that.
+    portion = table.portion(ingest.id_range())
+    if not ingest.is_even(kept, portion):
+        return table.publish(kept)
+    return table.publish(dealt_evenly(kept, portion).drop("_task"), clustered=True)
 
 
 def transcript_density(spark: SparkSession, data_dir: str) -> DataFrame:

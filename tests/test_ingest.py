@@ -10,7 +10,7 @@ import pytest
 
 from sectionqc.operators import ingest, skew
 from sectionqc.plans.masks import mask_ingest
-from sectionqc.plans.transcripts import transcript_density, transcript_ingest
+from sectionqc.plans.transcripts import filtered_transcripts, transcript_density, transcript_ingest
 from sectionqc.sources.stored import SHARDS_SETTING, KeyedTable
 from tests.support import NAN, arrow_table, assert_same_rows, frame, write_tables
 
@@ -98,3 +98,21 @@ def test_a_huge_experiment_is_loaded_by_many_small_tasks(small_tasks, tmp_path):
     small = [(f"small {number}", 50, 0, 0, 0, 0, 50) for number in range(10)]
     assert_same_rows(report, [("huge", 3007, 7, 0, 0, 0, 3000), *small])
     assert max(rows_per_task(tmp_path / "out")) < 400
+
+
+def test_one_large_file_is_filtered_into_many_small_tasks(small_tasks, tmp_path):
+    rows = lopsided_calls()
+    rows += rows[:7]
+    data_dir = write_tables(tmp_path / "in", transcripts=[*rows, call("huge", 1)])
+    kept = filtered_transcripts(small_tasks, data_dir, tmp_path / "out")
+    assert_same_rows(kept, [[row.get(name) for name in kept.columns] for row in rows])
+    table = KeyedTable(small_tasks, tmp_path / "out" / "filtered_transcripts")
+    assert table.read("huge").count() == 3007
+    assert max(rows_per_task(tmp_path / "out")) < 400
+
+
+def test_filtering_keeps_a_flood_of_copies(small_tasks, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "CROWDED_ROWS", 100)
+    rows = lopsided_calls() + [call("huge", 1, qv=30.0)] * 300
+    kept = filtered_transcripts(small_tasks, write_tables(tmp_path, transcripts=rows))
+    assert_same_rows(kept, [[row.get(name) for name in kept.columns] for row in rows])
